@@ -27,12 +27,12 @@ def is_month_end(day: Column) -> Column:
 
 def month_name(month_number: Column) -> Column:
     """``Jan`` to ``Dec``."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), month_number)
+    return F.get(F.lit(list(MONTH_NAMES)), month_number - 1)
 
 
 def quarter_name(day: Column) -> Column:
-    """``Q1`` to ``Q4``."""
-    return F.element_at(F.lit(list(QUARTER_NAMES)), F.quarter(day))
+    """``Q1`` to ``Q4``, or null without a date."""
+    return F.get(F.lit(list(QUARTER_NAMES)), F.quarter(day) - 1)
 
 
 def year_month(day: Column) -> Column:

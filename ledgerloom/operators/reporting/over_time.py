@@ -79,7 +79,9 @@ def yearly_margins(fact: DataFrame, by: Sequence[str] = ("entity", "product")) -
 
 def running_kpis(fact: DataFrame, by: Sequence[str] = ("entity",)) -> DataFrame:
     """Revenue and EBITDA for the year to date against budget, and Actual over the last twelve calendar months."""
-    months = fill_months(total_kpis(fact, [*by, "year", "month_number"], HEADLINE_KPIS).repartition(*by), by)
+    monthly = total_kpis(fact, [*by, "year", "month_number"], HEADLINE_KPIS)
+    # One shuffle by group serves the filling and both windows.
+    months = fill_months(monthly.repartition(*by) if by else monthly, by)
     this_year = Window.partitionBy(*by, "year").orderBy("month_number").rowsBetween(Window.unboundedPreceding, 0)
     twelve_months = Window.partitionBy(*by).orderBy(F.col("year") * 12 + F.col("month_number")).rangeBetween(-11, 0)
     running = {}

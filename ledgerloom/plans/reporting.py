@@ -32,14 +32,8 @@ def register_standard_view(fact: DataFrame) -> DataFrame:
     return standard
 
 
-def prepare_kpi_pack(fact: DataFrame, location: str) -> DataFrame:
-    """Register ``vw_fact_pnl`` and ``vw_kpi_pack``, check the ledger, and return the pack.
-
-    The findings are published as ``duplicate_keys`` and ``missing_months``, and their numbers are logged and
-    kept in the release's notes. They warn the reader and never change the pack.
-    """
-    pack = build_pack(register_standard_view(fact))
-    pack.createOrReplaceTempView(PACK_VIEW)
+def check_ledger(fact: DataFrame, location: str) -> Release:
+    """Publish the ledger's ``duplicate_keys`` and ``missing_months``. Their numbers go to the log and the notes."""
     checks = {
         "duplicate_keys": quality.find_duplicate_keys(fact),
         "missing_months": quality.find_missing_months(fact, build_calendar(years_of(fact))),
@@ -49,8 +43,18 @@ def prepare_kpi_pack(fact: DataFrame, location: str) -> DataFrame:
             draft.add_table(name, findings)
         counts = {name: draft.table(name).count() for name in checks}
         draft.release.notes.update(counts)
-    level = logging.WARNING if any(counts.values()) else logging.INFO
-    _log.log(level, "ledger checks found %s; details are in %s", counts, draft.release.folder)
+    _log.log(logging.WARNING if any(counts.values()) else logging.INFO, "the ledger checks found %s", counts)
+    return draft.release
+
+
+def prepare_kpi_pack(fact: DataFrame, location: str) -> DataFrame:
+    """Register ``vw_fact_pnl`` and ``vw_kpi_pack``, check the ledger, and return the pack.
+
+    The findings, which are published at ``location``, warn the reader and never change the pack.
+    """
+    pack = build_pack(register_standard_view(fact))
+    pack.createOrReplaceTempView(PACK_VIEW)
+    check_ledger(fact, location)
     return pack
 
 

@@ -8,6 +8,7 @@ run that stops halfway changes nothing, and nothing is deleted from under a read
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
@@ -31,6 +32,8 @@ _CLAIM = "_started"
 _RELEASE_NAME = re.compile(r"release-(\d+)")
 _PARALLEL_WRITES = 6
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class Release:
@@ -104,6 +107,7 @@ def publish(spark: SparkSession, location: str) -> Iterator[Draft]:
         yield draft
         draft.wait()
     storage.commit_text(release.path(_MANIFEST), json.dumps({"outputs": release.outputs, "notes": release.notes}))
+    _log.info("published %s in %s", ", ".join(release.outputs), release.folder)
 
 
 def releases(spark: SparkSession, location: str) -> Iterator[Release]:

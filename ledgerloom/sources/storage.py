@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,10 @@ class Storage:
         file_system, target = self._resolve(path)
         return file_system.exists(target)
 
+    def modified_at(self, path: str) -> datetime:
+        file_system, target = self._resolve(path)
+        return datetime.fromtimestamp(file_system.getFileStatus(target).getModificationTime() / 1000, UTC)
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names directly inside ``folder``, none if it does not exist."""
         file_system, target = self._resolve(folder)

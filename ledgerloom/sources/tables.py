@@ -46,6 +46,11 @@ def table_path(folder: str, name: str) -> str:
     return child(folder, f"{name}.parquet")
 
 
+def is_table_path(path: str) -> bool:
+    """Whether a path is named like a table, and not like a folder of loose files."""
+    return str(path).rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

@@ -6,6 +6,7 @@ import re
 import sys
 from collections.abc import Iterator
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.sources import xlsx
 from ledgerloom.sources.storage import Storage
-from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.sources.tables import SCHEMAS, is_table_path
 
 LOOSE_FILE_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True}
 
@@ -45,17 +46,17 @@ def read_workbook_files(spark: SparkSession, source: DataFrame | str) -> DataFra
     """
     if isinstance(source, DataFrame):
         return source
-    path = str(source).rstrip("/")
+    path = str(source)
     if not Storage(spark).exists(path):
         raise FileNotFoundError(f"there are no workbook files at {path}")
-    if path.endswith(".parquet"):
+    if is_table_path(path):
         return spark.read.schema(SCHEMAS["workbook_files"]).parquet(path)
-    return describe_loose_files(spark.read.load(path, "binaryFile", **LOOSE_FILE_OPTIONS))
+    return describe_loose_files(_with_empty_files(spark.read.load(path, "binaryFile", **LOOSE_FILE_OPTIONS)))
 
 
 def describe_loose_files(files: DataFrame) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source in the shape of the workbook table."""
-    names = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
+    names = F.split("path", "/")
     since_epoch = F.unix_micros("modificationTime")
     return files.select(
         F.xxhash64("path").alias("file_id"),
@@ -109,6 +110,17 @@ def by_file_id(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("workbook_id", "file_id")
 
 
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Add the files of no length, which Spark lists but gives no row, so that they are reported as unreadable."""
+    spark, listed = files.sparkSession, files.inputFiles()
+    if files.count() == len(listed):
+        return files
+    skipped = spark.createDataFrame(pa.table({"uri": listed})).subtract(files.select("_metadata.file_path"))
+    storage = Storage(spark)
+    paths = [unquote(row.uri) for row in skipped.collect()]
+    return files.union(spark.createDataFrame([(path, storage.modified_at(path), 0, b"") for path in paths], files.schema))
+
+
 def _decode_file(
     file_id: int, content: bytes | None, sheet_pattern: str | None, max_rows: int | None
 ) -> list[pa.RecordBatch]:

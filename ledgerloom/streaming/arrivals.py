@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.scratch import new_folder
-from ledgerloom.sources.tables import SCHEMAS, read_table, table_path
+from ledgerloom.sources.tables import SCHEMAS, is_table_path, read_table, table_path
 from ledgerloom.sources.workbooks import LOOSE_FILE_OPTIONS, describe_loose_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -19,7 +19,12 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The .xlsx files that land below ``folder``. A path is read once, so a restatement needs a new file name."""
+    """The workbook files that land in a ``.parquet`` table, or as .xlsx files anywhere below another folder.
+
+    A path is read only once, so a restatement needs a new file name.
+    """
+    if is_table_path(folder):
+        return watch_table(spark, folder, "workbook_files", files_per_batch)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return describe_loose_files(reader.options(**LOOSE_FILE_OPTIONS, **_batch_limit(files_per_batch)).load(str(folder)))
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.session import build_session
+from tests.support.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +33,11 @@ def sample_dir() -> str:
 def small_dir() -> str:
     """The smallest realistic set of input tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """Input tables made of edge cases."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
