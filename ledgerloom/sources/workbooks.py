@@ -115,10 +115,11 @@ def _with_empty_files(files: DataFrame) -> DataFrame:
     spark, listed = files.sparkSession, files.inputFiles()
     if files.count() == len(listed):
         return files
-    skipped = spark.createDataFrame(pa.table({"uri": listed})).subtract(files.select("_metadata.file_path"))
+    paths = pa.table({"path": [unquote(uri).replace(":///", ":/", 1) for uri in listed]})
     storage = Storage(spark)
-    paths = [unquote(row.uri) for row in skipped.collect()]
-    return files.union(spark.createDataFrame([(path, storage.modified_at(path), 0, b"") for path in paths], files.schema))
+    skipped = spark.createDataFrame(paths).subtract(files.select("path")).collect()
+    empty = [(path, storage.modified_at(path), 0, b"") for (path,) in skipped]
+    return files.union(spark.createDataFrame(empty, files.schema))
 
 
 def _decode_file(
