@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,15 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
     return F.lit(default) if chain is None else chain.otherwise(default)
 
 
+def band_of(value: Column, bounds: Sequence, offset: int = 0) -> Column:
+    """How many of the ascending ``bounds`` the value has reached, found by halving. Null reaches none."""
+    if not bounds:
+        return F.lit(offset)
+    middle = len(bounds) // 2
+    above = band_of(value, bounds[middle + 1 :], offset + middle + 1)
+    return F.when(value >= bounds[middle], above).otherwise(band_of(value, bounds[:middle], offset))
+
+
 def is_true(condition: Column) -> Column:
     """The condition with null read as false."""
     return F.coalesce(condition, F.lit(False))

@@ -64,7 +64,7 @@ def to_cents(amount: Column) -> Column:
 def sum_cents(cents: Column) -> Column:
     """Aggregate: the exact total of ``cents`` as money, null if all are null.
 
-    Spark adds wide decimals through ``BigDecimal``, which doubles the cost of a ledger scan. Integers are far
+    Spark adds wide decimals through ``BigDecimal``, which dominates a scan with several totals. Integers are
     cheaper, but a single 64-bit total could overflow on a very large ledger, so lots of a million cents and
     the remaining cents are totalled apart and put together once per group.
     """
@@ -73,6 +73,12 @@ def sum_cents(cents: Column) -> Column:
     return ((lots.cast("decimal(19,0)") * _CENTS_PER_LOT + rest) * F.lit(Decimal("0.01"))).cast(MONEY_TOTAL)
 
 
+def sum_of_array(amounts: Column) -> Column:
+    """The total of an array of money, nulls as zero."""
+    zero = F.lit(0).cast(MONEY_TOTAL)
+    return F.aggregate(amounts, zero, lambda total, amount: (total + or_zero(amount)).cast(MONEY_TOTAL))
+
+
 def difference(amount: Column, base: Column) -> Column:
     """``amount - base`` as a money total."""
     return (amount - base).cast(MONEY_TOTAL)

@@ -1 +1,4 @@
-"""Functions from DataFrames to DataFrames. They read no paths and can be composed freely."""
+"""Functions from DataFrames to DataFrames, which can be composed freely.
+
+They take no paths. Most are lazy; the few that reuse or iterate on a result stage it in the shared folder.
+"""

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import ACTUAL, account_number, in_kpi_range
-from ledgerloom.functions.expressions import named
-from ledgerloom.functions.money import MONEY_TOTAL, difference, or_zero, ratio
+from ledgerloom.functions.money import MONEY_TOTAL, difference, or_zero, ratio, sum_of_array
 from ledgerloom.operators.posting.rollups import total_sales
 from ledgerloom.operators.reporting.measures import reported_rows, total
-from ledgerloom.operators.statements.checks import sum_of_months
 from ledgerloom.operators.statements.cleaning import account_rows
 from ledgerloom.operators.statements.versions import STATEMENT
 
@@ -20,7 +18,7 @@ def reconcile_with_ledger(rows: DataFrame, fact: DataFrame) -> DataFrame:
     key = [*STATEMENT, "account_number"]
     stated = (
         account_rows(rows)
-        .select(*STATEMENT, *named(account_number=account_number(F.col("account")), amount=sum_of_months()))
+        .withColumns({"account_number": account_number(F.col("account")), "amount": sum_of_array(F.col("amounts"))})
         .groupBy(*key)
         .agg(F.sum("amount").cast(MONEY_TOTAL).alias("statement_amount"))
     )

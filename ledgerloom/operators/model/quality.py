@@ -25,7 +25,8 @@ _KPI_GROUPS = {"revenue": ("Revenue", "Revenue"), "cogs": ("COGS", "COGS"), "ope
 def find_duplicate_keys(fact: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
     """Keys with more than one row, most frequent first. Scenarios are compared in their standard spelling."""
     counts = with_standard_scenario(fact).groupBy(*key).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1).orderBy(F.desc("row_count"), *key)
+    # Sorting samples its input first. Behind this small shuffle, that does not repeat the large aggregation.
+    return counts.where(F.col("row_count") > 1).hint("rebalance").orderBy(F.desc("row_count"), *key)
 
 
 def find_missing_months(fact: DataFrame, calendar: DataFrame) -> DataFrame:

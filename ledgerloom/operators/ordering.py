@@ -1,7 +1,8 @@
 """Order-dependent results over groups that are too large for one task.
 
 A window sorts each group in a single task. These helpers take a ``bucket`` expression that never decreases along
-the order, sort every bucket on its own, and tie the buckets together through a summary of one row each.
+the order, sort every bucket on its own, and tie the buckets together through a summary of one row each. They read
+their input twice, so one that is costly to compute should be staged first.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def with_position(rows: DataFrame, name: str, bucket: Column, order: Sequence[Co
     sizes = bucketed.groupBy("_bucket").count()
     offsets = sizes.select("_bucket", F.coalesce(F.sum("count").over(earlier_buckets), F.lit(0)).alias("_offset"))
     position = F.col("_offset") + F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return bucketed.join(offsets, "_bucket").select(*rows.columns, position.alias(name))
+    return bucketed.join(offsets, "_bucket", "left").select(*rows.columns, position.alias(name))
 
 
 def with_previous(
@@ -32,4 +33,4 @@ def with_previous(
     carried = last_values.select(*by, "_bucket", F.lag("_last").over(across_buckets).alias("_carried"))
     within_bucket = Window.partitionBy(*by, "_bucket").orderBy(*order)
     previous = F.coalesce(F.lag(column).over(within_bucket), "_carried")
-    return bucketed.join(carried, [*by, "_bucket"]).select(*rows.columns, previous.alias(name))
+    return bucketed.join(carried, [*by, "_bucket"], "left").select(*rows.columns, previous.alias(name))

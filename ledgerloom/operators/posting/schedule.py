@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import constant, first_match
+from ledgerloom.functions.expressions import band_of, constant
 from ledgerloom.operators.posting.rules import PostingRules
 
 FRACTION = "struct<numerator decimal(19,0), denominator decimal(19,0)>"
@@ -28,5 +28,4 @@ def scheduled(rules: PostingRules, value_on: Callable[[date], object], data_type
     """``value_on(month_end_date)`` for every row, given that it changes only when the rules do."""
     changes = rules.change_days()
     values = constant([value_on(day) for day in (date.min, *changes)], f"array<{data_type}>")
-    stretch = first_match(((F.col("month_end_date") < day, n) for n, day in enumerate(changes)), len(changes))
-    return values[stretch]
+    return values[band_of(F.col("month_end_date"), changes)]

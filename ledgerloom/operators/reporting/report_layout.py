@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -10,10 +10,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.accounts import ACTUAL, BUDGET
-from ledgerloom.functions.expressions import constant
+from ledgerloom.functions.expressions import band_of, constant
+from ledgerloom.functions.money import sum_of_array
 from ledgerloom.operators.model.star import with_account_attributes
-from ledgerloom.operators.reporting.measures import actual_and_budget, reported_rows, total, variance
+from ledgerloom.operators.reporting.measures import actual_and_budget, reported_rows, variance
 
 MAX_LINES = 2000
 
@@ -28,6 +28,9 @@ class ReportLine:
     line_type: str
     ranges: tuple[tuple[int, int], ...]
 
+    def includes(self, account_number: int) -> bool:
+        return any(first <= account_number <= last for first, last in self.ranges)
+
     def covers(self) -> Column:
         """Whether a reported row counts towards this line."""
         return reduce(or_, (F.col("account_number").between(*bounds) for bounds in self.ranges), F.lit(False))
@@ -48,19 +51,33 @@ def resolve_layout(layout: DataFrame) -> dict[str, ReportLine]:
     }
 
 
-def evaluate_lines(fact: DataFrame, lines: Iterable[ReportLine], by: Sequence[str] = ("entity", "year")) -> DataFrame:
-    """Actual, Budget and variance of every line per group, from one aggregation of the ledger."""
-    lines = list(lines)
-    sides = (
-        F.array(*(total(scenario, line.covers()) for line in lines)).cast("array<decimal(28,2)>").alias(name)
-        for name, scenario in (("actual", ACTUAL), ("budget", BUDGET))
+def evaluate_lines(fact: DataFrame, lines: Collection[ReportLine], by: Sequence[str] = ("entity", "year")) -> DataFrame:
+    """Actual, Budget and variance of every line per group.
+
+    The ends of all ranges cut the account numbers into bands, which a line covers either whole or not at all. The
+    ledger is totalled per band, at a cost that does not depend on the number of lines, and lines add up bands.
+    """
+    bounds = sorted({bound for line in lines for first, last in line.ranges for bound in (first, last + 1)})
+    definitions = constant(
+        [{**vars(line), "bands": [n for n, start in enumerate(bounds, 1) if line.includes(start)]} for line in lines],
+        "array<struct<line_code string, line_order int, label string, line_type string, bands array<int>>>",
     )
-    captions = constant(
-        [vars(line) for line in lines], "array<struct<line_code string, line_order int, label string, line_type string>>"
+    band = band_of(F.col("account_number"), bounds).alias("band")
+    groups = (
+        reported_rows(fact)
+        .groupBy(*by, band)
+        .agg(*actual_and_budget())
+        .groupBy(*by)
+        .agg(*(F.collect_list(_banded(side)).alias(side) for side in ("actual", "budget")))
     )
-    totals = reported_rows(fact).groupBy(*by).agg(*sides).withColumn("caption", captions)
-    report = totals.select(*by, F.inline(F.arrays_zip("caption", "actual", "budget")))
-    return report.select(*by, "caption.*", "actual", "budget", *variance())
+
+    def covered(side: str) -> Column:
+        parts = F.filter(side, lambda part: F.array_contains("bands", part["band"]))
+        return F.when(F.size(side) > 0, sum_of_array(parts["amount"]))
+
+    report = groups.select(*by, F.inline(definitions), "actual", "budget")
+    report = report.withColumns({side: covered(side) for side in ("actual", "budget")}).drop("bands")
+    return report.select("*", *variance())
 
 
 def break_down_line(
@@ -72,6 +89,10 @@ def break_down_line(
     return described.select(*by, "account_code", "account_name", "actual", "budget", *variance())
 
 
+def _banded(side: str) -> Column:
+    return F.when(F.col(side).isNotNull(), F.struct("band", F.col(side).alias("amount")))
+
+
 def _reached(start: str, by_code: Mapping[str, Row]) -> list[Row]:
     """The line and all lines that it takes in, at any depth."""
     seen, waiting = {}, [start]

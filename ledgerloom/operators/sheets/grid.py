@@ -37,7 +37,7 @@ def has_value() -> Column:
 
 def block_of(row_idx: Column) -> Column:
     """The run of :data:`BLOCK_ROWS` rows that a row lies in. Long sheets are spread over tasks by block."""
-    return (row_idx / BLOCK_ROWS).cast("int")
+    return (F.coalesce(row_idx, F.lit(0)) / BLOCK_ROWS).cast("int")
 
 
 def row_where(condition: Column, within: int) -> Column:
@@ -56,11 +56,18 @@ def describe_sheets(grid: DataFrame, **marks: Column) -> DataFrame:
 
 
 def with_layout(grid: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The rows of the sheets listed in ``layouts``, each with its sheet's layout and its ``block``.
+    """The rows and markers of the sheets in ``layouts``, each with its sheet's layout and its ``block``.
 
     A layout is repeated once per block of its sheet and joined by block, which splits long sheets across tasks
-    and costs short ones nothing.
+    and costs short ones nothing. Grouping the result by sheet and block takes no further shuffle.
     """
     blocks = F.sequence(F.lit(0), block_of(F.col("height")))
-    per_block = layouts.withColumn("block", F.explode(blocks))
+    # Left to its size estimates, Spark would sort the whole grid, or broadcast one that merely compresses well.
+    per_block = layouts.withColumn("block", F.explode(blocks)).hint("shuffle_hash")
     return grid.withColumn("block", block_of(F.col("row_idx"))).join(per_block, [*SHEET, "block"])
+
+
+def in_order(position: str, value: Column) -> Column:
+    """Aggregate: the non-null values as an array ordered by ``position``. Only for groups of a bounded size."""
+    entry = F.when(value.isNotNull(), F.struct(position, value.alias("value")))
+    return F.sort_array(F.collect_list(entry))["value"]

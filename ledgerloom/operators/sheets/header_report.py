@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.labels import sheet_kind
 from ledgerloom.functions.money import is_plain_number
 from ledgerloom.functions.text import trimmed, trimmed_or_null
-from ledgerloom.operators.sheets.grid import SHEET, cell, describe_sheets, padded_cells, row_where
+from ledgerloom.operators.sheets.grid import SHEET, cell, describe_sheets, in_order, padded_cells, row_where, with_layout
 from ledgerloom.operators.sheets.headers import TABLE_HEADER_ROWS, find_table_headers
 
 # How far down titles and the first number may lie, and the size of the preview.
@@ -52,10 +52,9 @@ def with_previews(sheets: DataFrame, grid: DataFrame) -> DataFrame:
     """Add to inspected sheets their row numbers as a spreadsheet shows them, and a ``preview`` of their data."""
     first_row = F.coalesce("data_row", F.col("header_row") + 1)
     reachable = grid.where(F.col("row_idx") < max(NUMBER_SEARCH_ROWS, TABLE_HEADER_ROWS) + PREVIEW_ROWS)
-    shown = reachable.join(sheets, SHEET).where(F.col("row_idx").between(first_row, first_row + PREVIEW_ROWS - 1))
+    shown = with_layout(reachable, sheets).where(F.col("row_idx").between(first_row, first_row + PREVIEW_ROWS - 1))
     width = F.least("width", F.when(F.col("kind") == "statement", STATEMENT_PREVIEW_COLUMNS))
-    row = F.struct("row_idx", padded_cells(width).alias("cells"))
-    previews = shown.groupBy(*SHEET).agg(F.sort_array(F.collect_list(row))["cells"].alias("preview"))
+    previews = shown.groupBy(*SHEET).agg(in_order("row_idx", padded_cells(width)).alias("preview"))
     counted_from_one = {"data_row_number": F.col("data_row") + 1, "header_row_number": F.col("header_row") + 1}
     return sheets.withColumns(counted_from_one).join(previews, SHEET, "left")
 

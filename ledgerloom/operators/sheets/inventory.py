@@ -69,7 +69,7 @@ def find_blank_columns(grid: DataFrame, layouts: DataFrame) -> DataFrame:
 def preview_rows(grid: DataFrame, sheet_pattern: str = PREVIEW_SHEETS, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The untouched top rows, at full width, of the sheets whose name contains the pattern in any case."""
     chosen = grid.where(F.col("sheet").rlike(f"(?i){sheet_pattern}"))
-    top = chosen.where(F.col("row_idx") < rows).join(describe_sheets(chosen), SHEET)
+    top = chosen.where(F.col("row_idx") < rows).join(describe_sheets(chosen), SHEET, "left")
     return top.select(
         "workbook_id",
         "sheet",

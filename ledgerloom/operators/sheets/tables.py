@@ -10,23 +10,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import is_code
+from ledgerloom.functions.expressions import named
 from ledgerloom.functions.headers import ACCOUNT, LINE_ITEM, header_word, month_of_word
 from ledgerloom.functions.labels import is_section_label, is_subtotal_label
-from ledgerloom.functions.text import is_white_space, normalized, trimmed
-from ledgerloom.operators.sheets.grid import SHEET, cell, has_value, padded_cells, with_layout
+from ledgerloom.functions.text import is_white_space, trimmed
+from ledgerloom.operators.sheets.grid import BLOCK_ROWS, SHEET, cell, has_value, in_order, padded_cells, with_layout
 
 _COLUMN = [*SHEET, "col_idx"]
 
 
 def find_tables(grid: DataFrame, headers: DataFrame) -> DataFrame:
     """Layouts of the sheets that have a body, with ``table_rows`` and the kept ``columns`` from left to right."""
-    value = F.col("value")
-    columns = (
-        _body_cells(grid, headers)
-        .groupBy(*_COLUMN, "height", "header_row", "heading")
-        .agg(F.count("*").alias("rows"), F.count(value).alias("filled"), F.count_if(is_white_space(value)).alias("white"))
-    )
-    kept = F.when(_is_kept(), F.struct("col_idx", normalized(F.col("heading")).alias("column_name")))
+    columns = _body_cells(grid, headers).groupBy(*_COLUMN, "height", "header_row", "heading").agg(*_fill_counts())
+    kept = F.when(_is_kept(), F.struct("col_idx", trimmed(F.col("heading")).alias("column_name")))
     return columns.groupBy(*SHEET).agg(
         F.max("height").alias("height"),
         F.max("header_row").alias("header_row"),
@@ -83,40 +79,36 @@ def count_row_types(grid: DataFrame, tables: DataFrame) -> DataFrame:
 def profile_columns(grid: DataFrame, headers: DataFrame, examples: int = 3) -> DataFrame:
     """Per kept column: ``null_fraction``, exact ``distinct_count`` and the first different ``examples``.
 
-    Values are counted as written, while examples are trimmed and never blank. Each task passes on only its own
-    earliest examples, so a column with billions of different values never meets in one place.
+    Values are counted as written, while examples are trimmed and never blank. Each block of rows is summarised
+    where it lies. Only the values of sheets that span several blocks are shuffled, to be counted once.
     """
-    value, copies = F.col("value"), F.col("copies")
-    column = [*_COLUMN, "heading"]
-    values = (
+    value = F.col("value")
+
+    def first_different(texts: Column) -> Column:
+        return F.slice(F.array_distinct(texts), 1, examples)
+
+    blocks = (
         _body_cells(grid, headers)
-        .groupBy(*column, "value")
-        .agg(F.count("*").alias("copies"), F.min("row_idx").alias("first_row"))
-    )
-    counts = values.groupBy(*column).agg(
-        F.sum(copies).alias("rows"),
-        F.sum(F.when(value.isNotNull(), copies).otherwise(0)).alias("filled"),
-        F.sum(F.when(is_white_space(value), copies).otherwise(0)).alias("white"),
-        F.count(value).alias("distinct_count"),
+        .groupBy(*_COLUMN, "heading", "block")
+        .agg(*_fill_counts(), F.array_distinct(in_order("row_idx", value)).alias("values"))
+        .withColumn("examples", first_different(F.filter(F.transform("values", trimmed), lambda text: text != "")))
     )
-    earliest = (
-        values.where(~is_white_space(value))
-        .groupBy(*column, trimmed(value).alias("text"))
-        .agg(F.min("first_row").alias("first_row"))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*column).orderBy("first_row")))
-        .where(F.col("place") <= examples)
-        .groupBy(*column)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "text")))["text"].alias("examples"))
+    columns = blocks.groupBy(*_COLUMN, "heading").agg(
+        *(F.sum(count).alias(count) for count in ("rows", "filled", "white")),
+        F.sum(F.size("values")).alias("distinct_in_block"),
+        first_different(F.flatten(in_order("block", F.col("examples")))).alias("examples"),
     )
+    long_sheets = _body_cells(grid, headers.where(F.col("height") > BLOCK_ROWS))
+    across_blocks = long_sheets.groupBy(*_COLUMN, "heading").agg(F.count_distinct(value).alias("distinct_in_sheet"))
     return (
-        counts.where(_is_kept())
-        .join(earliest, column, "left")
+        columns.where(_is_kept())
+        .join(across_blocks, [*_COLUMN, "heading"], "left")
         .select(
             *_COLUMN,
-            normalized(F.col("heading")).alias("column_name"),
+            trimmed(F.col("heading")).alias("column_name"),
             ((F.col("rows") - F.col("filled")) / F.col("rows")).alias("null_fraction"),
-            "distinct_count",
-            F.coalesce("examples", F.array()).alias("examples"),
+            F.coalesce("distinct_in_sheet", "distinct_in_block").alias("distinct_count"),
+            "examples",
         )
     )
 
@@ -130,6 +122,11 @@ def _body_cells(grid: DataFrame, headers: DataFrame) -> DataFrame:
     return cells.withColumn("heading", F.coalesce(F.get("header_cells", "col_idx"), F.lit("")))
 
 
+def _fill_counts() -> list[Column]:
+    value = F.col("value")
+    return named(rows=F.count("*"), filled=F.count(value), white=F.count_if(is_white_space(value)))
+
+
 def _is_kept() -> Column:
     return (F.col("filled") > 0) & (F.col("white") < F.col("rows"))
 

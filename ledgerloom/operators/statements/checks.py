@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.functions.labels import is_profit_label, is_total_label
-from ledgerloom.functions.money import MONEY_TOTAL, difference, or_zero
+from ledgerloom.functions.money import MONEY_TOTAL, difference, or_zero, sum_of_array
 from ledgerloom.functions.text import trimmed
 from ledgerloom.operators.sheets.grid import BLOCK_ROWS, SHEET
 from ledgerloom.operators.statements.cleaning import WIDTH_WITH_TOTAL, account_rows
@@ -21,16 +21,10 @@ _TALLIES = ("computed", "null_cells")
 _BLOCK_MONTH = [*SHEET, "block", "position"]
 
 
-def sum_of_months() -> Column:
-    """A statement row's twelve amounts added up, nulls as zero."""
-    zero = F.lit(0).cast(MONEY_TOTAL)
-    return F.aggregate("amounts", zero, lambda total, amount: (total + or_zero(amount)).cast(MONEY_TOTAL))
-
-
 def check_row_totals(rows: DataFrame, tolerance: Decimal = ROUNDING_TOLERANCE) -> DataFrame:
     """Account rows whose Total cell is unreadable or further than ``tolerance`` from the sum of their months."""
     measures = named(
-        months_sum=sum_of_months(),
+        months_sum=sum_of_array(F.col("amounts")),
         null_months=F.size(F.filter("amounts", F.isnull)),
         stated_total=F.col("total"),
     )
@@ -81,9 +75,7 @@ def _running_tallies(rows: DataFrame) -> DataFrame:
         F.when(~is_account, trimmed(label)).alias("label"),
         "amounts",
     )
-    # Rows are moved before they become twelve cells each; the window then needs no shuffle of its own.
-    months = F.posexplode_outer("amounts").alias("position", "amount")
-    cells = lines.repartition(*SHEET, "block").select("*", months).drop("amounts")
+    cells = lines.select("*", F.posexplode_outer("amounts").alias("position", "amount")).drop("amounts")
     down_the_block = Window.partitionBy(*_BLOCK_MONTH).orderBy("row_idx")
     so_far = down_the_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     above = down_the_block.rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ row near its top. :func:`unpivot_by_headings` reads the other sheets, as long as
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import is_code
@@ -22,6 +22,7 @@ from ledgerloom.operators.sheets.grid import (
     cell,
     describe_sheets,
     has_value,
+    in_order,
     padded_cells,
     row_where,
     with_layout,
@@ -203,20 +204,23 @@ def unpivot_by_headings(grid: DataFrame) -> DataFrame:
 
 def summarize_structure(grid: DataFrame, statements: DataFrame, samples: int = 5) -> DataFrame:
     """One row per statement sheet: shape, row counts, first accounts, and an ``error`` if it has no start row."""
-    start_row, is_account = F.col("start_row"), is_code(cell(0))
-    body = with_layout(grid, statements).where((F.col("row_idx") >= start_row) & has_value())
-    counts = body.groupBy(*SHEET).agg(
-        F.count("*").alias("rows_after_start"),
-        F.count_if(is_account).alias("account_rows"),
-    )
-    first_accounts = (
-        statement_grid(grid)
-        .where(is_account)
-        .select(*SHEET, "row_idx", cell(0).alias("account"), cell(1).alias("line_item"))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*SHEET).orderBy("row_idx")))
-        .where(F.col("place") <= samples)
-        .groupBy(*SHEET)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "account", "line_item"))).alias("sample"))
+    start_row, is_account = F.col("start_row"), F.col("is_account_row")
+    layout = [*SHEET, "height", "width", "start_row"]
+    labels = F.when(is_account, F.struct(*named(account=cell(0), line_item=cell(1))))
+    sheets = (
+        with_layout(grid, statements)
+        .withColumn("is_account_row", is_code(cell(0)))
+        .groupBy(*layout, "block")
+        .agg(
+            F.count_if((F.col("row_idx") >= start_row) & has_value()).alias("rows_after_start"),
+            F.count_if(is_account).alias("account_rows"),
+            F.slice(in_order("row_idx", labels), 1, samples).alias("sample"),
+        )
+        .groupBy(*layout)
+        .agg(
+            *(F.sum(count).alias(count) for count in ("rows_after_start", "account_rows")),
+            F.slice(F.flatten(in_order("block", F.col("sample"))), 1, samples).alias("sample"),
+        )
     )
     details = {
         "rows_after_start": F.col("rows_after_start"),
@@ -227,7 +231,6 @@ def summarize_structure(grid: DataFrame, statements: DataFrame, samples: int = 5
         "sample_accounts": F.array_join("sample.account", "|", ""),
         "sample_lines": F.array_join("sample.line_item", "|", ""),
     }
-    sheets = statements.join(counts, SHEET, "left").join(first_accounts, SHEET, "left")
     return sheets.select(
         "workbook_id",
         "sheet",

@@ -23,6 +23,7 @@ from ledgerloom.operators.statements.cleaning import (
     statement_rows,
     with_period_attributes,
 )
+from ledgerloom.sources.scratch import stage
 
 STATEMENT = ["entity", "scenario", "year"]
 ARRIVAL_ORDER = ["arrived_at", "workbook_id"]
@@ -74,6 +75,7 @@ def restatements(grid: DataFrame, versions: DataFrame) -> DataFrame:
     A version takes part in up to two comparisons, once as the new side and once as the old. Its rows are parsed
     once and sent to both, so a single aggregation replaces a full outer join of the facts with themselves.
     """
+    versions = stage(versions, "versions")
     pairs = with_previous(
         versions.select(*STATEMENT, *ARRIVAL_ORDER).distinct(),
         "previous_workbook_id",

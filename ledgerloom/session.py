@@ -12,7 +12,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression more than doubles the time to build a plan.
+    # Workbooks and ledgers compress well and cost much work per byte, so small inputs are still spread over tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A job with many outputs, or a stream's batch, needs more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

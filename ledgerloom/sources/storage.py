@@ -28,6 +28,10 @@ class Storage:
         file_system, target = self._resolve(path)
         return datetime.fromtimestamp(file_system.getFileStatus(target).getModificationTime() / 1000, UTC)
 
+    def set_modified_at(self, path: str, moment: datetime) -> None:
+        file_system, target = self._resolve(path)
+        file_system.setTimes(target, round(moment.timestamp() * 1000), -1)
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names directly inside ``folder``, none if it does not exist."""
         file_system, target = self._resolve(folder)

@@ -33,6 +33,7 @@ _MAX_ROWS = 1_048_576
 _MAX_COLUMNS = 16_384
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
+_CHUNK_BYTES = 1 << 16
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
@@ -49,10 +50,11 @@ class Workbook:
         if not book.tag.endswith("workbook"):
             raise ValueError("the file is no workbook")
         parts = dict(links.values())
-        self._namespace = book.tag.removesuffix("workbook")
+        namespace = book.tag.removesuffix("workbook")
+        self._value_tag, self._inline_tag, self._run_tag, self._text_tag = (namespace + n for n in ("v", "is", "r", "t"))
         self._counts_from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
         self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else set()
-        shared = self._stream(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        shared = self._stream(parts["sharedStrings"], "{*}sst") if "sharedStrings" in parts else ()
         self._shared_strings = [self._string(item) for item in shared]
         tabs = book.findall("{*}sheets/{*}sheet")
         self.sheet_names = [tab.attrib["name"] for tab in tabs]
@@ -66,7 +68,7 @@ class Workbook:
     def rows(self, sheet_idx: int) -> Iterator[list[str | None]]:
         """The rows from the first to the last one with a value. Each ends at its last value."""
         number = delivered = 0
-        for row in self._stream(self._sheet_paths[sheet_idx], "row"):
+        for row in self._stream(self._sheet_paths[sheet_idx], "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
             if cells := self._cells(row):
                 if not delivered < number <= _MAX_ROWS:
@@ -79,7 +81,7 @@ class Workbook:
         texts, position = {}, -1
         for cell in row:
             address = cell.get("r")
-            position = _column_index(address) if address else position + 1
+            position = _column_index(address.rstrip("0123456789")) if address else position + 1
             if text := self._text(cell):
                 texts[position] = text
         return list(map(texts.get, range(max(texts, default=-1) + 1)))
@@ -87,8 +89,8 @@ class Workbook:
     def _text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(self._string, cell.findall(self._namespace + "is")))
-        stored = cell.findtext(self._namespace + "v")
+            return "".join(map(self._string, cell.findall(self._inline_tag)))
+        stored = cell.findtext(self._value_tag)
         if not stored or kind == "e":
             return None
         if kind == "n":
@@ -104,8 +106,8 @@ class Workbook:
 
     def _string(self, item: Element) -> str:
         """Plain text or joined rich-text runs, without pronunciation hints."""
-        holders = [item, *item.findall(self._namespace + "r")]
-        return _unescape("".join([holder.findtext(self._namespace + "t", "") for holder in holders]))
+        holders = [item, *item.findall(self._run_tag)]
+        return _unescape("".join([holder.findtext(self._text_tag, "") for holder in holders]))
 
     def _date_text(self, days: float) -> str:
         # The 1900 calendar of spreadsheets has a 29 February that never was, as its day 60.
@@ -118,14 +120,18 @@ class Workbook:
     def _parse(self, path: str) -> Element:
         return ElementTree.fromstring(self._archive.read(path))
 
-    def _stream(self, path: str, name: str) -> Iterator[Element]:
-        """The elements called ``name``, each emptied after use so that a long part is never whole in memory."""
-        tag = self._namespace + name
+    def _stream(self, path: str, holder_path: str) -> Iterator[Element]:
+        """The children of one element of a part, dropped after use so that a long part is never whole in memory."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self._archive.open(path) as part:
-            for _, element in ElementTree.iterparse(part):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while chunk := part.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for holder in document.findall(holder_path):
+                    yield from holder[:-1]
+                    del holder[:-1]
+        parser.close()
+        yield from document.findall(f"{holder_path}/*")
 
     def _links(self, path: str) -> dict[str, tuple[str, str]]:
         """Link id to kind and path, for the parts that the part at ``path`` points to."""
@@ -153,13 +159,13 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, style in cell_styles if shows_date.get(style.get("numFmtId"))}
 
 
-def _column_index(address: str) -> int:
-    """0 for ``A7``, 27 for ``AB7``."""
+def _column_index(letters: str) -> int:
+    """0 for ``A``, 27 for ``AB``."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - 64
     if not 0 < number <= _MAX_COLUMNS:
-        raise ValueError(f"{address} is no cell address")
+        raise ValueError(f"there is no column {letters!r}")
     return number - 1
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.scratch import new_folder
+from ledgerloom.sources.storage import Storage, child
 from ledgerloom.sources.tables import SCHEMAS, is_table_path, read_table, table_path
 from ledgerloom.sources.workbooks import LOOSE_FILE_OPTIONS, describe_loose_files
 
@@ -35,12 +37,25 @@ def replay_table(spark: SparkSession, folder: str, table: str, batches: int = 3)
     A table of many files is streamed where it lies. One of too few is first split, in the shared folder.
     """
     rows, path = read_table(spark, folder, table), table_path(folder, table)
-    if len(rows.inputFiles()) < batches:
+    files = len(rows.inputFiles())
+    if files < batches:
         path = new_folder(spark, f"{table}-arrivals")
-        pieces = batches * spark.sparkContext.defaultParallelism
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
-        rows = spark.read.schema(rows.schema).parquet(path)
-    return watch_table(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
+        files = _split(rows, path, batches * spark.sparkContext.defaultParallelism)
+    return watch_table(spark, path, table, math.ceil(files / batches))
+
+
+def _split(rows: DataFrame, path: str, pieces: int) -> int:
+    """Write the rows as about ``pieces`` files that a stream meets in the rows' stored order, and count the files.
+
+    That is usually the order of arrival, in which a batch reopens few months.
+    """
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
+    storage = Storage(rows.sparkSession)
+    names = [name for name in storage.names_in(path) if name.startswith("part-")]
+    now = datetime.now(UTC)
+    for age, name in enumerate(reversed(names)):
+        storage.set_modified_at(child(path, name), now - timedelta(seconds=age))
+    return len(names)
 
 
 def _batch_limit(files_per_batch: int | None) -> dict[str, int]:

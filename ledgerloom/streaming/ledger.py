@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import ACTUAL, BUDGET, KPI_CODES, SCENARIOS, standard_scenario
 from ledgerloom.functions.expressions import first_match, is_true, named
-from ledgerloom.functions.money import MONEY_TOTAL, or_zero
+from ledgerloom.functions.money import MONEY_TOTAL, or_zero, to_cents
 from ledgerloom.functions.periods import is_month_end, year_month
 from ledgerloom.operators.model.quality import LEDGER_KEY
 from ledgerloom.operators.model.standard import with_standard_scenario
 from ledgerloom.operators.reporting.kpi_pack import in_pack_kpi, pack_ebitda
+from ledgerloom.operators.reporting.measures import total
 from ledgerloom.operators.reporting.trial_balance import BALANCE_KEY, debit_and_credit
 from ledgerloom.sources.releases import Draft
 from ledgerloom.streaming.merged_table import ChangesOf, Merge, MergedTable
@@ -27,8 +28,9 @@ def update_monthly_kpis(ledger: DataFrame, location: str) -> DataFrame:
     key = ["entity", "month_end_date", "scenario"]
 
     def changes_of(batch: DataFrame, _: Draft) -> DataFrame:
-        kpis = (or_zero(F.when(in_pack_kpi(kpi), F.col("amount"))).alias(kpi) for kpi in KPI_CODES)
-        return with_standard_scenario(batch).select(_by_year(), *key, *kpis, F.lit(1).alias("row_count"))
+        kpis = (total(covers=in_pack_kpi(kpi)).alias(kpi) for kpi in KPI_CODES)
+        rows = with_standard_scenario(batch).withColumn("cents", or_zero(to_cents(F.col("amount"))))
+        return rows.groupBy(*key).agg(*kpis, F.count("*").alias("row_count")).select(_by_year(), "*")
 
     def merge(rows: DataFrame) -> DataFrame:
         totals = rows.groupBy("period", *key).agg(*map(_money_sum, KPI_CODES), F.sum("row_count").alias("row_count"))
