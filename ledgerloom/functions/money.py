@@ -27,7 +27,7 @@ def is_plain_number(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A plain number as money, halves rounded away from zero. Anything else, or too large, is null."""
-    # An exponent such as 1e-999999999 would stall decimal arithmetic, so its size is judged as a double first.
+    # An exponent such as 1e-999999999 would stall decimal arithmetic, so its size is checked as a double first.
     size = F.abs(text.try_cast("double"))
     with_exponent = F.when(size < 1e-3, F.lit(0).cast(MONEY)).when(size < 1e17, text.try_cast(MONEY))
     return F.when(text.rlike(_FIXED_POINT), text.try_cast(MONEY)).when(is_plain_number(text), with_exponent)

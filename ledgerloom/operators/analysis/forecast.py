@@ -89,7 +89,10 @@ def _share_within_entity(fits: DataFrame) -> DataFrame:
         F.array(*(mean(F.col("season")[position]) for position in range(12))).alias("entity_season"),
     )
     return fits.join(entities, "entity", "left").withColumns(
-        {"growth": blend(F.col("growth"), F.col("entity_growth")), "season": F.zip_with("season", "entity_season", blend)}
+        {
+            "growth": blend(F.col("growth"), F.col("entity_growth")),
+            "season": F.zip_with("season", "entity_season", blend),
+        }
     )
 
 

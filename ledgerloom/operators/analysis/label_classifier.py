@@ -1,7 +1,7 @@
 """Telling a statement line's P&L group from its label, for rows whose code is lost or unknown.
 
 A label that was seen before gets the group that it most often had. Any other label, usually a misspelling, is
-judged by naive Bayes on its runs of three characters. The model is two tables, so it may be of any size, and all
+placed by naive Bayes on its runs of three characters. The model is two tables, so it may be of any size, and all
 work after the first aggregation is per distinct label rather than per row.
 """
 
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.expressions import named
 from ledgerloom.functions.money import or_zero, ratio
 from ledgerloom.functions.text import trimmed_or_null
+from ledgerloom.operators.lookup import look_up
 from ledgerloom.operators.statements.cleaning import account_rows
+from ledgerloom.sources.scratch import stage
 
 _GRAM_LENGTH = 3
 _SMOOTHING = 0.1
@@ -36,7 +38,8 @@ def labelled_lines(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Account rows that have a ``label``, lower-cased, with the ``known_group`` of their code if the chart has one."""
     lines = account_rows(rows).withColumn("label", F.lower(trimmed_or_null(F.col("line_item")))).dropna(subset="label")
     chart = accounts.select(F.col("account_code").alias("account"), F.col("pnl_group").alias("known_group"))
-    return lines.join(chart, "account", "left").select("workbook_id", "sheet", "row_idx", "year", "label", "known_group")
+    grouped = lines.join(chart, "account", "left")
+    return grouped.select("workbook_id", "sheet", "row_idx", "year", "label", "known_group")
 
 
 def count_labels(lines: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def predict_groups(lines: DataFrame, model: LabelModel) -> DataFrame:
     commonest = model.labels.groupBy("pnl_group").agg(F.sum("rows").alias("rows")).agg(_best_group("rows")).scalar()
     choices = labels.join(inferred, "label", "left").withColumn("commonest", commonest)
     predictions = choices.select("label", F.coalesce("remembered", "inferred", "commonest").alias("predicted_group"))
-    return lines.join(predictions, "label", "left").select(*lines.columns, "predicted_group")
+    return look_up(lines, stage(predictions, "label-groups"), "label").select(*lines.columns, "predicted_group")
 
 
 def prediction_accuracy(predictions: DataFrame) -> DataFrame:

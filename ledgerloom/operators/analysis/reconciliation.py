@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.accounts import ACTUAL, account_number, in_kpi_range
 from ledgerloom.functions.money import MONEY_TOTAL, difference, or_zero, ratio, sum_of_array
 from ledgerloom.operators.posting.rollups import total_sales
-from ledgerloom.operators.reporting.measures import reported_rows, total
+from ledgerloom.operators.reporting.measures import reported_rows, side_by_side, total
 from ledgerloom.operators.statements.cleaning import account_rows
 from ledgerloom.operators.statements.versions import STATEMENT
 
@@ -27,7 +27,7 @@ def reconcile_with_ledger(rows: DataFrame, fact: DataFrame) -> DataFrame:
     has_statement = F.count(in_statement).over(Window.partitionBy(*STATEMENT)) > 0
     side = F.when(in_ledger.isNull(), "statement_only").when(in_statement.isNull(), "ledger_only").otherwise("both")
     return (
-        _side_by_side(key, stated, booked, spread_by=STATEMENT)
+        side_by_side([stated, booked], key, spread_by=STATEMENT)
         .withColumn("is_compared", has_statement & F.col("account_number").isNotNull())
         .where("is_compared")
         .select(*key, in_statement, in_ledger)
@@ -48,7 +48,7 @@ def compare_with_operations(fact: DataFrame, sales: DataFrame, headcount: DataFr
     mean_heads = ratio(F.sum("headcount"), F.count("headcount")).alias("heads")
     staffed = monthly(headcount).groupBy(*key, "cost_center").agg(mean_heads)
     ledger_revenue = F.col("ledger_revenue")
-    return _side_by_side(key, booked, sold, staffed).select(
+    return side_by_side([booked, sold, staffed], key).select(
         *key,
         ledger_revenue,
         "sales_revenue",
@@ -69,14 +69,3 @@ def split_at_close(fact: DataFrame, close_day: int = 10) -> DataFrame:
         F.count_if(is_late).alias("late_rows"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-
-
-def _side_by_side(key: list[str], first: DataFrame, *others: DataFrame, spread_by: list[str] | None = None) -> DataFrame:
-    """The sums of several tables' measures per key. Unlike full outer joins, this takes one shuffle for all."""
-    rows = first
-    for other in others:
-        rows = rows.unionByName(other, allowMissingColumns=True)
-    if spread_by:
-        rows = rows.repartition(*spread_by)
-    measures = (field for field in rows.schema if field.name not in key)
-    return rows.groupBy(*key).agg(*(F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures))

@@ -92,13 +92,13 @@ def find_orphans(
     single scan. In the ``optional`` (fact, column) pairs, null and ``''`` mean that no member applies.
     """
 
-    def references(name: str, fact: DataFrame) -> DataFrame:
+    def keys_used(name: str, fact: DataFrame) -> DataFrame:
         keys = [key for key in dimensions if key in fact.columns]
         used = fact.select(F.lit(name).alias("fact_table"), F.inline(F.array(*map(_key_value, keys))))
         may_be_blank = F.col("column_name").isin([key for key in keys if (name, key) in optional])
         return used.where(~may_be_blank | (F.col("value") != ""))
 
-    used = append_all([references(name, fact) for name, fact in facts.items()])
+    used = append_all([keys_used(name, fact) for name, fact in facts.items()])
     counts = used.groupBy("fact_table", "column_name", "value").agg(F.count("*").alias("row_count"))
     return counts.join(_members(dimensions), ["column_name", "value"], "left_anti").select(*counts.columns)
 

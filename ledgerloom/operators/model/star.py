@@ -1,8 +1,4 @@
-"""Following the relationships from the ledger to its dimensions. Names and codes match exactly.
-
-No join here carries a broadcast hint. Spark broadcasts a dimension while its size is below the session's
-threshold, and beyond that shuffles it and splits the partitions of heavily used keys.
-"""
+"""Following the relationships from the ledger to its dimensions. Names and codes match exactly."""
 
 from __future__ import annotations
 
@@ -12,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import is_month_end, period_of
+from ledgerloom.operators.lookup import look_up
 
 ACCOUNT_ATTRIBUTES = ("account_name", "pnl_group", "level1", "level2", "sort_order")
 
@@ -23,7 +20,7 @@ def with_account_attributes(rows: DataFrame, accounts: DataFrame, *attributes: s
 
 def with_region(rows: DataFrame, entities: DataFrame) -> DataFrame:
     """The rows with their entity's ``region``, which is null for unknown entities."""
-    return rows.join(entities.select("entity", "region"), "entity", "left")
+    return look_up(rows, entities.select("entity", "region"), "entity")
 
 
 def enrich(fact: DataFrame, accounts: DataFrame, entities: DataFrame) -> DataFrame:
@@ -53,5 +50,5 @@ def slice_fact(fact: DataFrame, members: Mapping[str, DataFrame], where: Column
     """
     rows = fact if where is None else fact.where(where)
     for key, picked in members.items():
-        rows = rows.join(picked, key, "left_semi")
+        rows = look_up(rows, picked.select(key), key, "left_semi")
     return rows.select(*fact.columns)

@@ -42,7 +42,8 @@ _MILLIONTHS = 1_000_000
 
 def revenue_postings(revenue: DataFrame, entities: DataFrame, products: DataFrame, rules: PostingRules) -> DataFrame:
     """Each product's revenue, on the product's revenue account."""
-    sold = _of_known(revenue, entities, "entity").join(products.select("product", "revenue_account").dropna(), "product")
+    bookable = products.select("product", "revenue_account").dropna()
+    sold = _of_known(revenue, entities, "entity").join(bookable, "product")
     rows = _with_rates(sold, rules, [None], lambda _, scenario, day: rules.revenue_factor(scenario, day))
     base = _scenario_sales(F.col("actual_revenue"), _without_net_returns())
     return _book(rows.withColumn("account_code", F.col("revenue_account")), base, F.lit(SALES), F.col("product"))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.functions.money import MONEY_TOTAL, ratio
-from ledgerloom.operators.model.star import with_region
+from ledgerloom.functions.money import ratio
 from ledgerloom.operators.reporting.measures import (
     ALL_KPIS,
     HEADLINE_KPIS,
@@ -19,6 +18,7 @@ from ledgerloom.operators.reporting.measures import (
     kpis_by_scenario,
     reported_rows,
     row_per_kpi,
+    sums_except,
     variance,
 )
 
@@ -40,7 +40,8 @@ def compare_kpis(fact: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def regional_kpis(fact: DataFrame, entities: DataFrame) -> DataFrame:
     """Yearly KPI totals labelled with their entity's ``region``, which is looked up after the ledger is reduced."""
-    return with_region(total_kpis(fact, ["entity", "year"]), entities).drop("entity")
+    totals = total_kpis(fact, ["entity", "year"])
+    return totals.join(entities.select("entity", "region"), "entity", "left").drop("entity")
 
 
 def build_cards(totals: DataFrame, slicers: Sequence[str] = ("year", "region")) -> DataFrame:
@@ -50,8 +51,7 @@ def build_cards(totals: DataFrame, slicers: Sequence[str] = ("year", "region"))
     fixed, or is ``all``. Costs are shown without their sign.
     """
     fixed = F.concat_ws("_", *(F.when(F.grouping(slicer) == 0, slicer) for slicer in slicers))
-    sums = (F.sum(name).cast(MONEY_TOTAL).alias(name) for name in totals.columns if name not in slicers)
-    selections = totals.cube(*slicers).agg(fixed.alias("selection"), *sums)
+    selections = totals.cube(*slicers).agg(fixed.alias("selection"), *sums_except(totals, slicers))
     cards = named(
         revenue=F.col("revenue_actual"),
         cogs_abs=F.abs("cogs_actual"),

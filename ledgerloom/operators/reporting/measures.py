@@ -3,13 +3,14 @@
 Reports agree on three rules. Repeated rows count, because removing them is a bookkeeping decision. A null amount
 adds nothing. A scenario without any row in a group is null, while one that merely lacks an account is zero.
 
-Every report reduces the ledger with a partial aggregate before its first shuffle and joins dimensions afterwards,
-so an entity or account with most of the rows costs no more than any other.
+Every report reduces the ledger with a partial aggregate before its first shuffle, so an entity or account with most
+of the rows costs no more than any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,3 +95,21 @@ def fill_months(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
     month = F.try_element_at("months", "month_number")
     filled = (or_zero(month[measure]).alias(measure) for measure in measures)
     return for_each_month(years).select(*by, "year", "month_number", *filled)
+
+
+def side_by_side(totals: Sequence[DataFrame], key: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+    """Several tables of totals as one, with every other column summed per ``key``.
+
+    Unlike full outer joins, this matches null keys and takes a single shuffle. Give a part of the key as
+    ``spread_by`` if a window over that part follows.
+    """
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), totals)
+    if spread_by:
+        rows = rows.repartition(*spread_by)
+    return rows.groupBy(*key).agg(*sums_except(rows, key))
+
+
+def sums_except(totals: DataFrame, key: Sequence[str]) -> list[Column]:
+    """Aggregates: the sum of each column outside ``key``, under its own name and type."""
+    measures = (field for field in totals.schema if field.name not in key)
+    return [F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures]

@@ -24,6 +24,7 @@ from ledgerloom.operators.reporting.measures import (
     kpi_total,
     reported_rows,
     row_per_kpi,
+    side_by_side,
     variance,
 )
 
@@ -39,15 +40,16 @@ def pair_with_prior_year(fact: DataFrame, by: Sequence[str] = ("entity",)) -> Da
     """Monthly Actual KPIs beside their ``_py`` values, wherever either side has rows within the fact's years."""
     actuals = reported_rows(fact, [ACTUAL]).groupBy(*by, "year", "month_number")
     monthly = actuals.agg(*(kpi_total(kpi).alias(kpi) for kpi in ALL_KPIS))
-    is_prior = F.col("years_back") == 1
     placed = (
         monthly.withColumn("years_back", F.explode(F.lit([0, 1])))
         .withColumn("year", F.col("year") + F.col("years_back"))
         .join(years_of(fact), "year", "left_semi")
     )
-    sides = []
-    for kpi in ALL_KPIS:
-        sides += [F.max(F.when(~is_prior, F.col(kpi))).alias(kpi), F.max(F.when(is_prior, F.col(kpi))).alias(f"{kpi}_py")]
+    sides = (
+        F.max(F.when(F.col("years_back") == years_back, F.col(kpi))).alias(name)
+        for kpi in ALL_KPIS
+        for years_back, name in enumerate([kpi, f"{kpi}_py"])
+    )
     return placed.groupBy(*by, _month_end()).agg(*sides)
 
 
@@ -100,11 +102,7 @@ def monthly_measures(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     rows = reported_rows(fact)
     key = [*by, "year", "month_number"]
     every_month = for_each_month(for_each_year(rows.select(*by).distinct(), years_of(rows))).select(*key)
-    totals = total_kpis(fact, key)
-    # A union, unlike a join, matches groups whose key is null.
-    padded = totals.unionByName(every_month, allowMissingColumns=True)
-    months = padded.groupBy(*key).agg(*(F.max(name).alias(name) for name in totals.columns if name not in key))
-    kpis = months.select(*key, row_per_kpi(ALL_KPIS))
+    kpis = side_by_side([total_kpis(fact, key), every_month], key).select(*key, row_per_kpi(ALL_KPIS))
     return with_prior_year(kpis, [*by, "month_number", "kpi"], {"actual": "prior_year"}).select(
         *by,
         _month_end(),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY_TOTAL, or_zero
-from ledgerloom.operators.reporting.measures import HEADLINE_KPIS, kpi_total, reported_rows
+from ledgerloom.operators.reporting.measures import HEADLINE_KPIS, kpi_total, reported_rows, sums_except
 from ledgerloom.sources.scratch import stage
 
 
@@ -61,15 +61,14 @@ def trace_ownership(entities: DataFrame) -> Ownership:
 def sum_over_groups(values: DataFrame, ownership: Ownership, by: Sequence[str]) -> DataFrame:
     """Per ``entity_key`` and ``by``, the other columns of ``values`` summed over the entity's whole group."""
     links, levels = ownership.links, ownership.levels
-    measures = [field for field in values.schema if field.name not in ("entity_key", *by)]
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures]
+    sums = sums_except(values, ["entity_key", *by])
     ring_members = links.dropna(subset="ring").select(F.col("owners")[levels].alias("entity_key"), "ring").distinct()
 
     # After level n, an entity holds the total of everything less than 2**(n + 1) steps below it.
     totals = values
     for level in range(levels):
         itself_and_owner = F.explode(F.array_compact(F.array("entity_key", F.col("owners")[level])))
-        passed_up = totals.join(links, "entity_key").withColumn("entity_key", itself_and_owner)
+        passed_up = totals.join(links, "entity_key", "left").withColumn("entity_key", itself_and_owner)
         totals = passed_up.groupBy("entity_key", *by).agg(*sums)
 
     ring_totals = values.join(links.dropna(subset="ring"), "entity_key").groupBy("ring", *by).agg(*sums)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +18,8 @@ from ledgerloom.operators.reporting.measures import actual_and_budget, reported_
 
 MAX_LINES = 2000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ReportLine:
@@ -51,6 +54,14 @@ def resolve_layout(layout: DataFrame) -> dict[str, ReportLine]:
     }
 
 
+def find_line(layout: DataFrame, line_code: str) -> ReportLine:
+    """One resolved line. As among the includes, a code that the layout lacks covers no account."""
+    lines = resolve_layout(layout)
+    if line_code not in lines:
+        _log.warning("the report layout has no line %r, only %s", line_code, list(lines))
+    return lines.get(line_code, ReportLine(line_code, 0, line_code, "Account", ()))
+
+
 def evaluate_lines(fact: DataFrame, lines: Collection[ReportLine], by: Sequence[str] = ("entity", "year")) -> DataFrame:
     """Actual, Budget and variance of every line per group.
 

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.labels import sheet_kind
 from ledgerloom.functions.money import is_plain_number
 from ledgerloom.functions.text import trimmed, trimmed_or_null
-from ledgerloom.operators.sheets.grid import SHEET, cell, describe_sheets, in_order, padded_cells, row_where, with_layout
+from ledgerloom.operators.sheets.grid import (
+    SHEET,
+    cell,
+    describe_sheets,
+    in_order,
+    padded_cells,
+    row_where,
+    with_layout,
+)
 from ledgerloom.operators.sheets.headers import TABLE_HEADER_ROWS, find_table_headers
 
 # How far down titles and the first number may lie, and the size of the preview.

@@ -35,7 +35,8 @@ def positioned_cells(scan: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("error").isNotNull(), "unreadable").when(F.col("row_idx").isNull(), "empty").otherwise("cell")
     )
-    cells = scan.select(*SHEET, "row_idx", F.posexplode_outer("cells").alias("col_idx", "value"), status.alias("status"))
+    positions = F.posexplode_outer("cells").alias("col_idx", "value")
+    cells = scan.select(*SHEET, "row_idx", positions, status.alias("status"))
     return cells.where(F.col("value").isNotNull() | F.col("row_idx").isNull())
 
 

@@ -91,7 +91,11 @@ MODEL_TABLES = (
             "locked": "boolean",
         },
     ),
-    SheetTable("dim_account", "DimAccount", {"account_code": "string", "account_name": "string", "pnl_group": "string"}),
+    SheetTable(
+        "dim_account",
+        "DimAccount",
+        {"account_code": "string", "account_name": "string", "pnl_group": "string"},
+    ),
     SheetTable("dim_entity", "DimEntity", {"entity": "string", "sites": "int"}),
     SheetTable("dim_cost_center", "DimCostCenter", {"cost_center_key": "bigint", "cost_center": "string"}),
     SheetTable("dim_product", "DimProduct", {"product_key": "bigint", "product": "string", "base_price": "money"}),

@@ -94,10 +94,8 @@ def _carried_into_blocks(cells: DataFrame) -> DataFrame:
     )
     earlier = Window.partitionBy(*SHEET, "position").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = {f"{tally}_before_block": or_zero(F.sum(f"{tally}_at_end").over(earlier)) for tally in _TALLIES}
-    at_total = {
-        f"{tally}_at_earlier_total": F.last(F.col(f"{tally}_before_block") + F.col(f"{tally}_closed"), True).over(earlier)
-        for tally in _TALLIES
-    }
+    closed_at = {tally: F.col(f"{tally}_before_block") + F.col(f"{tally}_closed") for tally in _TALLIES}
+    at_total = {f"{tally}_at_earlier_total": F.last(closed_at[tally], True).over(earlier) for tally in _TALLIES}
     return blocks.withColumns(before).select(*_BLOCK_MONTH, *before, *named(**at_total))
 
 

@@ -20,7 +20,6 @@ from ledgerloom.operators.sheets.headers import find_statement_headers
 from ledgerloom.operators.sheets.structured import MODEL_TABLES, SheetTable, align_rows, malformed_rows, typed_rows
 from ledgerloom.operators.sheets.tables import find_tables
 from ledgerloom.sources.releases import Draft, Release, publish
-from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.workbooks import (
     by_file_id,
     read_workbook_files,
@@ -32,7 +31,7 @@ from ledgerloom.sources.workbooks import (
 
 def decode_once(draft: Draft, files: DataFrame, sheet_pattern: str | None = None) -> DataFrame:
     """The grid of the readable files, staged for any number of steps. The others are listed in the draft."""
-    scan = stage(scan_workbooks(files, sheet_pattern), "scan")
+    scan = draft.stage(scan_workbooks(files, sheet_pattern), "scan")
     draft.add_table("unreadable_files", unreadable_files(scan, files))
     return readable_rows(scan)
 
@@ -69,9 +68,9 @@ def audit_workbooks(
     files = read_workbook_files(spark, workbooks)
     with publish(spark, location) as draft:
         grid = decode_once(draft, files)
-        headers = stage(find_statement_headers(grid), "headers")
+        headers = draft.stage(find_statement_headers(grid), "headers")
         draft.add_csv("sheet_inventory", by_file_id(inventory.list_sheets(headers)))
-        tables = stage(find_tables(grid, headers), "tables")
+        tables = draft.stage(find_tables(grid, headers), "tables")
         draft.add_json("audit_records", by_file_id(audit_records(grid, headers, tables)))
         draft.add_table("summary", by_file_id(audit_summary(headers, tables)))
         previews = inventory.cells_as_columns(inventory.preview_rows(grid, preview_sheets))

@@ -10,7 +10,6 @@ from ledgerloom.operators.analysis.forecast import forecast_errors, forecast_rev
 from ledgerloom.operators.analysis.peers import assign_peer_groups, cost_shares, describe_groups
 from ledgerloom.operators.statements.cleaning import statement_rows
 from ledgerloom.sources.releases import Release, current_release, publish
-from ledgerloom.sources.scratch import stage
 
 
 def propose_budget(sales: DataFrame, year: int, location: str) -> Release:
@@ -26,9 +25,9 @@ def train_label_model(grid: DataFrame, accounts: DataFrame, holdout_from: int, l
 
     Publishes the model as ``labels`` and ``grams``, the later lines' ``predictions`` and their ``accuracy``.
     """
-    lines = stage(classifier.labelled_lines(statement_rows(grid), accounts), "lines")
     is_training = F.col("year") < holdout_from
     with publish(grid.sparkSession, location) as draft:
+        lines = draft.stage(classifier.labelled_lines(statement_rows(grid), accounts), "lines")
         draft.add_table("labels", classifier.count_labels(lines.where(is_training)))
         draft.add_table("grams", classifier.weigh_grams(draft.table("labels")))
         model = classifier.LabelModel(draft.table("labels"), draft.table("grams"))

@@ -11,7 +11,6 @@ from ledgerloom.operators.statements import cleaning
 from ledgerloom.operators.statements.versions import latest_versions, version_facts, versions_of
 from ledgerloom.plans.intake import add_csv_by_sheet, decode_once
 from ledgerloom.sources.releases import Draft, Release, publish
-from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.workbooks import by_file_id, read_workbook_files, uploads_of
 
 
@@ -36,7 +35,7 @@ def extract_statements(spark: SparkSession, workbooks: DataFrame | str, location
     files = read_workbook_files(spark, workbooks)
     with publish(spark, location) as draft:
         grid = decode_once(draft, files, STATEMENT_NAME)
-        statements = stage(cleaning.find_statements(grid), "statements")
+        statements = draft.stage(cleaning.find_statements(grid), "statements")
         if statements.isEmpty():
             raise ValueError("no workbook has a sheet named like 'Actual P&L 2024' or 'Budget P&L 2024'")
         summary = by_file_id(cleaning.summarize_structure(grid, statements))
@@ -44,7 +43,7 @@ def extract_statements(spark: SparkSession, workbooks: DataFrame | str, location
         readable = files.drop("content").join(draft.table("unreadable_files"), "file_id", "left_anti")
         draft.add_table("files_without_statements", readable.join(by_file_id(statements), "file_id", "left_anti"))
 
-        rows = stage(cleaning.statement_rows(grid, statements), "statement-rows")
+        rows = draft.stage(cleaning.statement_rows(grid, statements), "statement-rows")
         fact = by_file_id(cleaning.long_facts(rows))
         draft.add_table("fact", fact)
         draft.add_csv("long_fact", fact)
@@ -58,8 +57,8 @@ def rebuild_model(spark: SparkSession, workbooks: DataFrame | str, location: str
     files = read_workbook_files(spark, workbooks)
     with publish(spark, location) as draft:
         draft.add_table("fact_pnl", by_file_id(latest_facts(draft, files)), partition_by=["year", "scenario"])
-        fact = draft.table("fact_pnl")
-        draft.add_table("dim_account", derive_accounts(fact.withColumnRenamed("file_id", "workbook_id"), "account_code"))
+        fact = draft.table("fact_pnl").withColumnRenamed("file_id", "workbook_id")
+        draft.add_table("dim_account", derive_accounts(fact, "account_code"))
         draft.add_table("dim_date", build_calendar(fact.select("year").distinct()))
     return draft.release
 

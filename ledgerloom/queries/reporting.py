@@ -84,7 +84,7 @@ def drill_through(
 ) -> DataFrame:
     """The entities, cost centres and accounts behind one line of the management report in one period."""
     fact, accounts = _ledger_and_chart(spark, data_dir)
-    line = report_layout.resolve_layout(read_table(spark, data_dir, "report_layout"))[line_code]
+    line = report_layout.find_line(read_table(spark, data_dir, "report_layout"), line_code)
     in_period = fact.where(F.col("month_end_date").between(first_day, last_day))
     return report_layout.break_down_line(in_period, line, accounts)
 

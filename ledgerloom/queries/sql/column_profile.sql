@@ -1,7 +1,12 @@
 WITH {{ shared/tables }},
 examples AS (
     SELECT workbook_id, sheet, col_idx, list(trimmed ORDER BY first_row)[:3] AS earliest
-    FROM (SELECT workbook_id, sheet, col_idx, trimmed, min(row_idx) AS first_row FROM body WHERE trimmed <> '' GROUP BY ALL)
+    FROM (
+        SELECT workbook_id, sheet, col_idx, trimmed, min(row_idx) AS first_row
+        FROM body
+        WHERE trimmed <> ''
+        GROUP BY ALL
+    )
     GROUP BY workbook_id, sheet, col_idx
 )
 SELECT workbook_id, sheet, col_idx, column_name, avg((raw IS NULL)::INT) AS null_fraction,

@@ -13,8 +13,8 @@ found AS (
     WHERE row_idx > table_header_row AND has_value
 )
 SELECT workbook_id AS file_id, row_idx,
-    if(regexp_full_match(field[1], '\d{4}-\d\d-\d\d( \d\d?:\d\d(:\d\d(\.\d+)?)?)?'), try_cast(field[1] AS TIMESTAMP), NULL)::DATE
-        AS month_end_date,
+    if(regexp_full_match(field[1], '\d{4}-\d\d-\d\d( \d\d?:\d\d(:\d\d(\.\d+)?)?)?'),
+        try_cast(field[1] AS TIMESTAMP), NULL)::DATE AS month_end_date,
     field[2] AS scenario, field[3] AS entity, field[4] AS cost_center, field[5] AS product, field[6] AS account_code,
     if(regexp_full_match(field[7], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(field[7] AS DECIMAL(18, 2)), NULL)
         AS amount,

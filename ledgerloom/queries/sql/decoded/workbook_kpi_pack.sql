@@ -1,7 +1,8 @@
 WITH {{ shared/versions }},
 grouped AS (
     SELECT *, unnest(['revenue', 'cogs', 'opex', 'ebitda']) AS kpi,
-        CASE WHEN account IN ('4001', '4002', '4010') THEN 'revenue' WHEN account IN ('5001', '5002', '5003') THEN 'cogs'
+        CASE WHEN account IN ('4001', '4002', '4010') THEN 'revenue'
+            WHEN account IN ('5001', '5002', '5003') THEN 'cogs'
             WHEN account IN ('6001', '6002', '6003', '6004', '6005', '6006') THEN 'opex' END AS listed_as
     FROM latest_facts
 ),

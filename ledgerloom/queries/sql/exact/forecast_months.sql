@@ -1,5 +1,7 @@
 WITH {{ shared/sales }},
-monthly AS (SELECT entity, product, last_day(month_end_date) AS month_end, sum(actual_revenue) AS revenue FROM sold GROUP BY ALL),
+monthly AS (
+    SELECT entity, product, last_day(month_end_date) AS month_end, sum(actual_revenue) AS revenue FROM sold GROUP BY ALL
+),
 series AS (
     SELECT entity, product, unnest(range(1, 13)) AS m
     FROM monthly

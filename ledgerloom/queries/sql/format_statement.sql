@@ -8,8 +8,8 @@ WITH lines AS (
     FROM ({{ pnl_statement }})
 )
 SELECT year, scenario, line_order,
-    CASE WHEN account <> '' THEN 'account' WHEN line_item = '' THEN 'spacer' WHEN jan IS NULL THEN 'section' ELSE 'total' END
-        AS row_style,
+    CASE WHEN account <> '' THEN 'account' WHEN line_item = '' THEN 'spacer' WHEN jan IS NULL THEN 'section'
+        ELSE 'total' END AS row_style,
     account, line_item, shown[1] AS jan, shown[2] AS feb, shown[3] AS mar, shown[4] AS apr, shown[5] AS may,
     shown[6] AS jun, shown[7] AS jul, shown[8] AS aug, shown[9] AS sep, shown[10] AS oct, shown[11] AS nov,
     shown[12] AS dec, shown[13] AS total

@@ -1,8 +1,10 @@
 WITH {{ shared/ledger }},
 margins AS (
     SELECT entity, product, year,
-        (sum(in_gross_profit) FILTER (is_actual))::DOUBLE / nullif(sum(in_revenue) FILTER (is_actual), 0) AS margin_actual,
-        (sum(in_gross_profit) FILTER (is_budget))::DOUBLE / nullif(sum(in_revenue) FILTER (is_budget), 0) AS margin_budget
+        (sum(in_gross_profit) FILTER (is_actual))::DOUBLE
+            / nullif(sum(in_revenue) FILTER (is_actual), 0) AS margin_actual,
+        (sum(in_gross_profit) FILTER (is_budget))::DOUBLE
+            / nullif(sum(in_revenue) FILTER (is_budget), 0) AS margin_budget
     FROM reported
     WHERE number BETWEEN 4000 AND 5999
     GROUP BY entity, product, year

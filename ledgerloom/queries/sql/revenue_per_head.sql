@@ -6,7 +6,9 @@ posted AS (
     WHERE is_actual AND number BETWEEN 4000 AND 4999
     GROUP BY ALL
 ),
-invoiced AS (SELECT entity, last_day(month_end_date) AS month_end, sum(revenue) AS sales_revenue FROM sales GROUP BY ALL),
+invoiced AS (
+    SELECT entity, last_day(month_end_date) AS month_end, sum(revenue) AS sales_revenue FROM sales GROUP BY ALL
+),
 staffed AS (
     SELECT entity, month_end, sum(mean_heads) AS heads
     FROM (

@@ -17,7 +17,8 @@ reported AS (
     WHERE month_end_date IS NOT NULL AND scenario IN ('ACTUAL', 'BUDGET')
 ),
 reported_by_kpi AS (
-    SELECT *, unnest([1, 2, 3, 4, 5]) AS kpi_order, unnest(['revenue', 'cogs', 'gross_profit', 'opex', 'ebitda']) AS kpi,
+    SELECT *, unnest([1, 2, 3, 4, 5]) AS kpi_order,
+        unnest(['revenue', 'cogs', 'gross_profit', 'opex', 'ebitda']) AS kpi,
         unnest([in_revenue, in_cogs, in_gross_profit, in_opex, in_ebitda]) AS in_kpi
     FROM reported
 ),

@@ -12,6 +12,6 @@ posted AS (
     GROUP BY ALL
 )
 SELECT *, coalesce(statement_amount, 0) - coalesce(ledger_amount, 0) AS difference,
-    CASE WHEN ledger_amount IS NULL THEN 'statement_only' WHEN statement_amount IS NULL THEN 'ledger_only' ELSE 'both' END
-        AS side
+    CASE WHEN ledger_amount IS NULL THEN 'statement_only' WHEN statement_amount IS NULL THEN 'ledger_only'
+        ELSE 'both' END AS side
 FROM stated FULL JOIN posted USING (entity, scenario, year, account_number)

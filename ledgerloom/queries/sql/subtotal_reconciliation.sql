@@ -7,7 +7,8 @@ lines AS (
 ),
 sections AS (
     SELECT *, if(is_account_row, coalesce(stated, 0), 0) AS counted, (is_account_row AND stated IS NULL)::INT AS lost,
-        sum(is_total::INT) OVER (PARTITION BY workbook_id, sheet, month_number ORDER BY row_idx) - is_total::INT AS section
+        sum(is_total::INT) OVER (PARTITION BY workbook_id, sheet, month_number ORDER BY row_idx) - is_total::INT
+            AS section
     FROM lines
 ),
 covered AS (

@@ -7,8 +7,8 @@ offered AS (
 ),
 steps AS (
     SELECT entity, year, step_order, step,
-        sum(CASE WHEN upper(step) = scenario THEN booked WHEN step = pnl_group THEN if(is_actual, booked, -booked) ELSE 0 END)
-            AS amount
+        sum(CASE WHEN upper(step) = scenario THEN booked WHEN step = pnl_group THEN if(is_actual, booked, -booked)
+            ELSE 0 END) AS amount
     FROM offered
     GROUP BY entity, year, step_order, step
 )

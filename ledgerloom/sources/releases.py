@@ -19,6 +19,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerloom.sources.scratch import WorkingTables
 from ledgerloom.sources.storage import Storage, child
 
 # Standard quoting, and no trimming, so that commas, quotes, line breaks and indents survive an export.
@@ -60,8 +61,9 @@ class Release:
 class Draft:
     """A release being written. Its outputs are computed side by side, so one's last tasks leave no core idle."""
 
-    def __init__(self, release: Release, writers: Executor) -> None:
+    def __init__(self, release: Release, writers: Executor, working_tables: WorkingTables) -> None:
         self.release = release
+        self._working_tables = working_tables
         self._writers = writers
         self._writes: dict[str, Future] = {}
 
@@ -85,6 +87,10 @@ class Draft:
         self._writes[name].result()
         return self.release.table(name)
 
+    def stage(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute rows that several outputs need once. They are not published, and last only as long as the draft."""
+        return self._working_tables.stage(rows, purpose)
+
     def wait(self) -> None:
         for write in self._writes.values():
             write.result()
@@ -102,8 +108,8 @@ def publish(spark: SparkSession, location: str) -> Iterator[Draft]:
     storage = Storage(spark)
     release = Release(spark, _folder(location, max(_numbers(storage, location), default=0) + 1))
     storage.create_text(release.path(_CLAIM), spark.sparkContext.applicationId)
-    with ThreadPoolExecutor(_PARALLEL_WRITES) as writers:
-        draft = Draft(release, writers)
+    with WorkingTables(spark) as working_tables, ThreadPoolExecutor(_PARALLEL_WRITES) as writers:
+        draft = Draft(release, writers, working_tables)
         yield draft
         draft.wait()
     storage.commit_text(release.path(_MANIFEST), json.dumps({"outputs": release.outputs, "notes": release.notes}))

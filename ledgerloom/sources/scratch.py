@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.storage import child
+from ledgerloom.sources.storage import Storage, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,8 +39,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return them as a table without lineage."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    """Compute ``rows`` once into the shared folder and return them as a table without lineage. The table stays."""
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
+
+
+class WorkingTables:
+    """Staged tables that are needed only within a ``with`` block, and are removed when it ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._own_folders: list[str] = []
+
+    def stage(self, rows: DataFrame, purpose: str) -> DataFrame:
+        self._own_folders.append(new_folder(self._spark, purpose))
+        return _write_and_read(rows, self._own_folders[-1])
+
+    def __enter__(self) -> WorkingTables:
+        return self
+
+    def __exit__(self, *_) -> None:
+        storage = Storage(self._spark)
+        for folder in self._own_folders:
+            file_system, target = storage.resolve(folder)
+            file_system.delete(target, True)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

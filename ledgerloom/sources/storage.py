@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,26 +22,26 @@ class Storage:
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
 
     def exists(self, path: str) -> bool:
-        file_system, target = self._resolve(path)
+        file_system, target = self.resolve(path)
         return file_system.exists(target)
 
     def modified_at(self, path: str) -> datetime:
-        file_system, target = self._resolve(path)
+        file_system, target = self.resolve(path)
         return datetime.fromtimestamp(file_system.getFileStatus(target).getModificationTime() / 1000, UTC)
 
     def set_modified_at(self, path: str, moment: datetime) -> None:
-        file_system, target = self._resolve(path)
+        file_system, target = self.resolve(path)
         file_system.setTimes(target, round(moment.timestamp() * 1000), -1)
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names directly inside ``folder``, none if it does not exist."""
-        file_system, target = self._resolve(folder)
+        file_system, target = self.resolve(folder)
         if not file_system.exists(target):
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
     def read_text(self, path: str) -> str:
-        file_system, target = self._resolve(path)
+        file_system, target = self.resolve(path)
         stream = file_system.open(target)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -49,7 +50,7 @@ class Storage:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file, failing if it is already there."""
-        file_system, target = self._resolve(path)
+        file_system, target = self.resolve(path)
         stream = file_system.create(target, False)
         try:
             stream.write(text.encode())
@@ -60,10 +61,11 @@ class Storage:
         """Create a file that readers see either whole or not at all."""
         draft = f"{path}.draft"
         self.create_text(draft, text)
-        file_system, target = self._resolve(path)
+        file_system, target = self.resolve(path)
         if not file_system.rename(self._path_class(draft), target):
             raise OSError(f"could not commit {path}")
 
-    def _resolve(self, path: str):
+    def resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's ``FileSystem`` and ``Path`` for a path."""
         target = self._path_class(str(path))
         return target.getFileSystem(self._settings), target

@@ -51,7 +51,8 @@ class Workbook:
             raise ValueError("the file is no workbook")
         parts = dict(links.values())
         namespace = book.tag.removesuffix("workbook")
-        self._value_tag, self._inline_tag, self._run_tag, self._text_tag = (namespace + n for n in ("v", "is", "r", "t"))
+        self._value_tag, self._inline_tag = f"{namespace}v", f"{namespace}is"
+        self._run_tag, self._text_tag = f"{namespace}r", f"{namespace}t"
         self._counts_from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
         self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else set()
         shared = self._stream(parts["sharedStrings"], "{*}sst") if "sharedStrings" in parts else ()

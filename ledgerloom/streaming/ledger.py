@@ -14,6 +14,7 @@ from ledgerloom.functions.accounts import ACTUAL, BUDGET, KPI_CODES, SCENARIOS,
 from ledgerloom.functions.expressions import first_match, is_true, named
 from ledgerloom.functions.money import MONEY_TOTAL, or_zero, to_cents
 from ledgerloom.functions.periods import is_month_end, year_month
+from ledgerloom.operators.lookup import look_up
 from ledgerloom.operators.model.quality import LEDGER_KEY
 from ledgerloom.operators.model.standard import with_standard_scenario
 from ledgerloom.operators.reporting.kpi_pack import in_pack_kpi, pack_ebitda
@@ -43,7 +44,7 @@ def update_trial_balance(ledger: DataFrame, entities: DataFrame, accounts: DataF
     """Merge valid rows into a trial balance, and return it. All others go to the log ``quarantine``, with a reason."""
 
     def changes_of(batch: DataFrame, draft: Draft) -> DataFrame:
-        checked = with_rejection_reason(batch, entities, accounts)
+        checked = draft.stage(with_rejection_reason(batch, entities, accounts), "checked-rows")
         draft.add_table("quarantine", checked.dropna(subset="reason"))
         valid = with_standard_scenario(checked.where(F.col("reason").isNull()))
         return valid.select(_by_month(), *BALANCE_KEY, *named(postings=F.lit(1), net_amount=F.col("amount")))
@@ -67,7 +68,7 @@ def with_rejection_reason(rows: DataFrame, entities: DataFrame, accounts: DataFr
         "no amount": F.col("amount").isNotNull(),
     }
     reason = first_match((~is_true(holds), failure) for failure, holds in requirements.items())
-    looked_up = rows.join(known_entities, "entity", "left").join(known_accounts, "account_code", "left")
+    looked_up = look_up(rows, known_entities, "entity").join(known_accounts, "account_code", "left")
     return looked_up.select(*rows.columns, reason.alias("reason"))
 
 

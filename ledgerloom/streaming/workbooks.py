@@ -12,7 +12,6 @@ from ledgerloom.operators.model.quality import month_coverage, row_counts
 from ledgerloom.operators.statements.versions import drop_superseded
 from ledgerloom.plans.statements import latest_facts
 from ledgerloom.sources.releases import Draft, publish
-from ledgerloom.sources.scratch import stage
 from ledgerloom.sources.storage import child
 from ledgerloom.sources.workbooks import by_file_id
 from ledgerloom.streaming.merged_table import MergedTable
@@ -29,7 +28,7 @@ def update_statement_facts(files: DataFrame, location: str, refreshed_at: dateti
 
     def changes_of(batch: DataFrame, draft: Draft) -> DataFrame:
         facts = latest_facts(draft, batch).withColumn("period", F.concat_ws("-", "year", "scenario"))
-        return stage(facts, "new-facts")
+        return draft.stage(facts, "new-facts")
 
     table = MergedTable(files.sparkSession, location)
     table.update_from(files, changes_of, drop_superseded)

@@ -13,12 +13,16 @@ from tests.support.xlsx_files import files_from_grid, sent_file
 ENTITIES = ["North", "Süd", "north", "North ", "Idle", "Ring A", "Ring B", "Ring C", "Tail", "Own Owner"]
 OWNERS = [None, 1, 2, 99, 3, 7, 8, 6, 8, 10]
 CODES = ["4001", "4002", "4020", "5001", "5003", "6001", "6006", "6900", "7001", "950", "61500", "8000", "9001"]
-ODD_CODES = [None, "", " 4001", "004001", "4001.0", "6003\xa0", "4001\n", "-4001", "٤٠٠١", "3999", "4999", "6999", "SUSP"]
+ODD_CODES = [
+    *[None, "", " 4001", "004001", "4001.0", "6003\xa0", "4001\n", "-4001", "٤٠٠١"],
+    *["3999", "4999", "6999", "SUSP"],
+]
 SCENARIOS = ["Actual"] * 4 + ["Budget"] * 3 + [" actual", "BUDGET  ", "Forecast", "\tActual", "", None]
 YEARS = [2019, 2020, 2021, 2023, 2024]
 AMOUNT_TEXTS = [
     *["12", "-7.5", "1,250", "(300)", "0", "77.125", "-0.005", ".5", "5.", "+18.5", "2e3", "1E-2", "\xa0905\t"] * 3,
-    *[None, " ", "-", "()", "(-35)", "(61", " ( 1,5 ) ", "2.480,75", "12%", "1 250", "nan", "4_000", "15d", "−4", "1e30"],
+    *[None, " ", "-", "()", "(-35)", "(61", " ( 1,5 ) ", "2.480,75"],
+    *["12%", "1 250", "nan", "4_000", "15d", "−4", "1e30"],
 ]
 LABELS = ["  Goods", "goods ", "  Pay, \"net\"", "Rent\r\nand rates", "a\rb", "Total Goods", "CAFÉ", " ", None, "\\N"]
 CAPTIONS = ["Total Revenue", " TOTAL", "Totally new", "EBITDA", "gross profit ", "Net Income (group)", "REVENUE", "123"]
@@ -44,7 +48,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
 
 
 def _dimensions() -> dict[str, list[dict]]:
-    groups = ["Revenue", "Revenue", "Other", "COGS", "COGS", "Opex", "Opex", "Other", "Other", "Other", "Opex", None, "Memo"]
+    groups = ["Revenue", "Revenue", "Other", "COGS", "COGS", "Opex", "Opex", *["Other"] * 3, "Opex", None, "Memo"]
     regions = ["Northmark", "Eastvale", None, "Elsewhere", "Southmere"] * 2
     bases = [("100.25", "0.25"), (None, "10.50"), ("-500", "20"), (None, None), ("0", "0.03")] * 2
     products = [("Core", "50", "0.333333", "4001"), ("Pro", "49.99", None, "4444"), ("Care", None, "0.5", None)]
@@ -133,8 +137,8 @@ def _ledger(chance: random.Random) -> list[dict]:
             rows += [booking(day, "Actual", "4001", 100, "Flat"), booking(day, "Actual", "5001", -month, "Flat")]
             rows += [booking(day, "Actual", "4001", month**3, "Ring C"), booking(day, "Actual", "6001", -9, "Ring C")]
     # The median is 0.30 and the median deviation 0.01, so 0.40 lies exactly on the outlier threshold.
-    near_threshold = ["0.30"] * 4 + ["0.29"] * 3 + ["0.31", "0.31", "0.40", "0.41", "-0.30"]
-    rows += [booking(_month_end(2024, n), "Actual", "7001", amount, "Flat") for n, amount in enumerate(near_threshold, 1)]
+    borderline = ["0.30"] * 4 + ["0.29"] * 3 + ["0.31", "0.31", "0.40", "0.41", "-0.30"]
+    rows += [booking(_month_end(2024, n), "Actual", "7001", amount, "Flat") for n, amount in enumerate(borderline, 1)]
     rows += [booking("2026-03-31", "Forecast", "4001", 1), booking("2017-03-31", "Budget", "8000", None)]
     return rows + chance.sample(rows[:2500], 200)
 
@@ -182,9 +186,9 @@ def _sheets(chance: random.Random) -> tuple[list[dict], list[dict]]:
         for sheet_idx, (name, rows) in enumerate(book.items())
         for row in sheet(name, rows, workbook_id, sheet_idx)
     ]
-    arrivals = ["2024-09-08 00:30", "2024-09-08 01:15", "2024-12-31 23:59", "2025-02-01 00:00"]
+    times = ["2024-09-08 00:30", "2024-09-08 01:15", "2024-12-31 23:59", "2025-02-01 00:00"]
     uploads = [
-        dict(workbook_id=key, entity=chance.choice(ENTITIES[:2]), file_name="a.xlsx", arrived_at=chance.choice(arrivals))
+        dict(workbook_id=key, entity=chance.choice(ENTITIES[:2]), file_name="a.xlsx", arrived_at=chance.choice(times))
         for key in ids
     ]
     return grid, uploads
@@ -228,7 +232,8 @@ def _long_statement(chance: random.Random) -> list[list]:
 
 
 def _ledger_sheet(chance: random.Random) -> list[list]:
-    days = ["2024-01-31", " 2024-02-29 00:00:00", "2024-01-31 9:30", "2023-02-29", "31.01.2024", "2024-01-31T00:00", " "]
+    days = ["2024-01-31", " 2024-02-29 00:00:00", "2024-01-31 9:30", "2023-02-29", "31.01.2024"]
+    days += ["2024-01-31T00:00", " "]
     columns = [
         (" monthenddate ", days),
         ("Scenario", ["Actual ", None]),

@@ -54,7 +54,7 @@ def files_from_grid(grid: list[dict], uploads: list[dict]) -> list[dict]:
     for workbook_id, rows in groupby(in_order, lambda row: row["workbook_id"]):
         sheets = groupby(rows, lambda row: row["sheet"])
         contents[workbook_id] = workbook({name: [row["cells"] for row in lines] for name, lines in sheets})
-    return [{**upload, "file_id": upload["workbook_id"], "content": contents[upload["workbook_id"]]} for upload in uploads]
+    return [{**sent, "file_id": sent["workbook_id"], "content": contents[sent["workbook_id"]]} for sent in uploads]
 
 
 def _row_xml(numbered: tuple[int, list]) -> str:
@@ -65,5 +65,5 @@ def _row_xml(numbered: tuple[int, list]) -> str:
 
 
 def _links_xml(links: list[tuple[str, str, str]]) -> str:
-    body = "".join(f'<Relationship Id="{link}" Type="{LINKS}/{kind}" Target="{target}"/>' for link, kind, target in links)
+    body = "".join(f'<Relationship Id="{link}" Type="{LINKS}/{kind}" Target="{path}"/>' for link, kind, path in links)
     return f'<Relationships xmlns="{PACKAGE}">{body}</Relationships>'

@@ -18,7 +18,7 @@ def places(spark, small_dir, tmp_path_factory) -> dict[str, str]:
     (folder / "books" / "North" / "close.xlsx").write_bytes(workbook(sheets))
     (folder / "rules.json").write_text('{"payroll_tax_rate": 0.2}')
     write_table(folder / "arrivals", "fact_pnl", [booking("2024-01-31", "Actual", "4001", 1)])
-    paths = {"tables": small_dir, "books": folder / "books", "rules": folder / "rules.json", "arrivals": folder / "arrivals"}
+    paths = {"tables": small_dir, **{path.stem: path for path in folder.iterdir()}}
     return {name: shlex.quote(str(path)) for name, path in paths.items()}
 
 

@@ -86,7 +86,8 @@ def test_statement_names(spark):
     def period(sheet):
         return F.concat_ws("/", *labels.statement_period(sheet).values())
 
-    near_misses = [(name, "") for name in ("Actual_P_L_2021", "Forecast P&L 2024", "Actual P&L 2024 v2", "Actual P&L 24")]
+    misnamed = ("Actual_P_L_2021", "Forecast P&L 2024", "Actual P&L 2024 v2", "Actual P&L 24")
+    near_misses = [(name, "") for name in misnamed]
     check(spark, period, [("bUDGET p&l 2021", "Budget/2021"), (" ACTUAL\xa0 P&L\t2024\n", "Actual/2024"), *near_misses])
 
 

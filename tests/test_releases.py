@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.sources.releases import current_release, publish
 from ledgerloom.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage
+from ledgerloom.sources.storage import Storage
 from tests.support.building import frame
 from tests.support.comparing import rows_of
 
@@ -50,7 +51,8 @@ def test_an_empty_partitioned_table_can_be_read_back(spark, tmp_path):
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
-    texts = ["  indent ", "a,b", 'say "so"', "one\ntwo", "one\r\ntwo", "one\rtwo", "back\\slash\\", "é\xa0", " ", "", None]
+    texts = ["  indent ", "a,b", 'say "so"', "one\ntwo", "one\r\ntwo", "one\rtwo"]
+    texts += ["back\\slash\\", "é\xa0", " ", "", None]
     rows = frame(spark, "n int, text string", list(enumerate(texts))).coalesce(1)
     with publish(spark, str(tmp_path)) as draft:
         draft.add_csv("export", rows, order_by=["n"])
@@ -66,6 +68,16 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in staged.inputFiles())
 
 
+def test_a_draft_removes_its_own_working_tables_and_no_others(spark, tmp_path):
+    kept = stage(spark.range(3), "kept")
+    with publish(spark, str(tmp_path)) as draft:
+        working = draft.stage(kept, "working")
+        draft.add_table("numbers", working)
+    storage = Storage(spark)
+    assert not any(map(storage.exists, working.inputFiles()))
+    assert rows_of(draft.release.table("numbers")) == rows_of(kept) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -43,8 +43,8 @@ def fact(spark):
 
 def test_kpi_pack_with_views_and_checks(spark, fact, tmp_path):
     pack = prepare_kpi_pack(fact, str(tmp_path))
-    shown = pack.select("month_end_date", "revenue_actual", "revenue_variance_pct", "opex_variance", "opex_variance_pct")
-    assert list(map(tuple, shown.collect())) == [
+    shown = ["month_end_date", "revenue_actual", "revenue_variance_pct", "opex_variance", "opex_variance_pct"]
+    assert list(map(tuple, pack.select(shown).collect())) == [
         (date(2023, 2, 28), None, None, None, None),
         (date(2024, 1, 31), 0, None, -10, 0.1),
         (date(2024, 2, 29), 30, None, None, None),
@@ -107,6 +107,12 @@ def test_dashboard_refuses_a_dimension_that_would_double_amounts(spark, fact, ac
         refresh_dashboard(fact, entities, accounts, str(tmp_path), REFRESHED_AT)
 
 
+def test_an_unknown_report_line_has_no_detail_and_is_warned_of(spark, fact, accounts, caplog):
+    line = report_layout.find_line(table(spark, "report_layout", []), "opex")
+    assert report_layout.break_down_line(fact, line, accounts).isEmpty()
+    assert "no line 'opex'" in caplog.text
+
+
 def test_an_oversized_layout_is_refused(spark):
     lines = [{"line_code": str(n), "line_order": n} for n in range(report_layout.MAX_LINES + 1)]
     with pytest.raises(ValueError, match="at most"):
@@ -123,7 +129,8 @@ def test_a_printed_statement_reads_back_as_the_consolidated_ledger(spark, small_
         (F.col("line_order") - 1).alias("row_idx"),
         F.array("account", "line_item", *income_statement.AMOUNT_COLUMNS).alias("cells"),
     )
-    read_back = long_facts(statement_rows(grid)).select("year", F.upper("scenario"), "account", "month_number", "amount")
+    facts = long_facts(statement_rows(grid))
+    read_back = facts.select("year", F.upper("scenario"), "account", "month_number", "amount")
     in_statement = chart.where(F.col("pnl_group").isin(*income_statement.SECTIONS))
     consolidated = income_statement.consolidate(ledger.join(in_statement, "account_code", "left_semi"))
     expected = rows_of(consolidated.withColumn("amount", F.bround("amount")).where("amount <> 0"))

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.model.star import with_region
+from ledgerloom.operators.lookup import look_up
 from ledgerloom.operators.ordering import with_position, with_previous
 from ledgerloom.operators.sheets.grid import BLOCK_ROWS
 from ledgerloom.operators.statements.checks import reconcile_subtotals
 from ledgerloom.operators.statements.cleaning import statement_rows
-from ledgerloom.queries.catalog import QUERIES
-from tests.support.comparing import rows_of
+from ledgerloom.queries.catalog import QUERIES, equivalent_sql
+from tests.support.comparing import assert_matches_sql, rows_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -29,14 +29,12 @@ def plan_of(rows: DataFrame) -> str:
         "clean_wide_statement",
         "column_profile",
         "coverage_report",
-        "enrich_fact",
         "kpi_cards",
         "missing_months",
         "pnl_layout",
         "pnl_statement",
         "post_cogs",
         "post_fixed_costs",
-        "star_slice",
         "statement_ledger_reconciliation",
         "subtotal_reconciliation",
         "year_to_date_kpis",
@@ -47,6 +45,20 @@ def test_nothing_is_broadcast_beyond_the_threshold_crossed_or_run_in_python(spar
     assert not re.search("Broadcast|Cartesian|Python|Arrow|Pandas", plan_of(QUERIES[name](spark, small_dir)))
 
 
+@pytest.mark.parametrize("name", ["enrich_fact", "star_slice", "dashboard_refresh", "stream_trial_balance"])
+def test_results_are_the_same_when_no_dimension_can_be_broadcast(spark, awkward_dir, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), equivalent_sql(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["enrich_fact", "star_slice"])
+def test_beyond_the_threshold_only_the_list_of_heavy_keys_is_broadcast(spark, small_dir, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(QUERIES[name](spark, small_dir))
+    assert set(re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)) == {"_heavy_key"}
+    assert not re.search("NestedLoop|Cartesian|Python|Arrow|Pandas", plan)
+
+
 @pytest.mark.parametrize("name", ["month_snapshot", "drill_through", "star_slice"])
 def test_the_period_and_the_choice_of_columns_reach_the_scan(spark, small_dir, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
@@ -66,12 +78,13 @@ def test_one_long_sheet_is_spread_over_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     height = 40 * BLOCK_ROWS
     is_total = F.col("id") % 100 == 99
+    amount = F.when(is_total, "99").otherwise("1")
     grid = spark.range(height).select(
         F.lit(1).alias("workbook_id"),
         F.lit(0).alias("sheet_idx"),
         F.lit("Actual P&L 2024").alias("sheet"),
         F.col("id").cast("int").alias("row_idx"),
-        F.array(F.when(~is_total, "4001"), F.lit("Total"), *[F.when(is_total, "99").otherwise("1")] * 12).alias("cells"),
+        F.array(F.when(~is_total, "4001"), F.lit("Total"), *[amount] * 12).alias("cells"),
     )
     subtotals = reconcile_subtotals(statement_rows(grid.checkpoint())).withColumn("task", F.spark_partition_id())
     tasks = subtotals.groupBy("task").agg(F.count("*").alias("rows"), F.max(F.abs("difference")).alias("gap")).collect()
@@ -80,20 +93,17 @@ def test_one_long_sheet_is_spread_over_tasks(spark, configure):
     assert {task.gap for task in tasks} == {0}
 
 
-def test_the_rows_of_a_dominant_entity_are_split_when_entities_are_too_many_to_broadcast(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k",
-            "spark.sql.shuffle.partitions": "50",
-        }
-    )
-    entities = spark.range(5000).select(F.col("id").cast("string").alias("entity"), (F.col("id") % 7).alias("region"))
-    entity = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).cast("string")
-    enriched = with_region(spark.range(90_000, numPartitions=8).select(entity.alias("entity"), F.xxhash64("id")), entities)
-    assert enriched.toArrow().num_rows == 90_000
-    assert "skew=true" in plan_of(enriched)
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_dominant_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.shuffle.partitions": "36"})
+    configure({"spark.sql.adaptive.enabled": "false"})
+    dimension = spark.range(4000).select(F.col("id").alias("key"), (F.col("id") % 7).alias("region"))
+    # A third of the rows are copies of one row, and another third have no key.
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 5000)
+    rows = spark.range(60_000, numPartitions=24).select(key.alias("key"))
+    joined = look_up(rows, dimension, "key", how)
+    assert rows_of(joined) == rows_of(rows.join(dimension, "key", how))
+    assert max(size for (size,) in rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 20_000 / 2
 
 
 def test_bucketed_ordering_equals_one_big_window(spark):

@@ -70,9 +70,12 @@ def test_a_late_row_rewrites_only_its_month_and_invalid_rows_are_kept_aside(spar
 
 
 def test_a_stream_may_start_before_anything_has_arrived(spark, inbox, location):
-    assert ledger.update_completeness(watch_table(spark, inbox, "fact_pnl"), location).isEmpty()
+    def run():
+        return ledger.update_completeness(watch_table(spark, inbox, "fact_pnl"), location)
+
+    assert run().isEmpty()
     write_table(inbox, "fact_pnl", [booking("2024-01-31", "Budget", "4001", None)])
-    assert rows_of(ledger.update_completeness(watch_table(spark, inbox, "fact_pnl"), location), "status") == [("no_actual",)]
+    assert rows_of(run(), "status") == [("no_actual",)]
 
 
 def test_a_replay_has_several_batches_and_a_stale_checkpoint_is_refused(spark, small_dir, location):
@@ -96,14 +99,15 @@ def test_statements_are_replaced_by_arrival_time_and_not_by_batch(spark, inbox,
     run("first", [sent_file(5, original, arrived_at="2025-01-05"), sent_file(6, actuals("7"), "South")])
     unusable = sent_file(7, workbook({"Budget P&L 2024": [["to follow"]]}), arrived_at="2025-01-30")
     expected = [("North", "ACTUAL", "4001", 2), ("North", "BUDGET", "4001", 1), ("South", "ACTUAL", "4001", 7)]
-    assert run("restated", [sent_file(2, actuals("2"), arrived_at="2025-01-20"), unusable, sent_file(8, b"")]) == expected
+    restated = sent_file(2, actuals("2"), arrived_at="2025-01-20")
+    assert run("restated", [restated, unusable, sent_file(8, b"")]) == expected
     assert run("overtaken", [sent_file(9, actuals("3"), arrived_at="2025-01-19")]) == expected
 
     stored = MergedTable(spark, location)
     assert rows_of(stored.read_log("unreadable_files"), "file_id") == [(8,)]
     assert rows_of(stored.read_log("unusable_sheets"), "file_id") == [(7,)]
-    coverage = current_release(spark, f"{location}/completeness").table("coverage").where("month_end_date = '2024-01-31'")
-    assert rows_of(coverage, "scenario", "row_count", "refreshed_at") == [
+    coverage = current_release(spark, f"{location}/completeness").table("coverage")
+    assert rows_of(coverage.where("month_end_date = '2024-01-31'"), "scenario", "row_count", "refreshed_at") == [
         ("ACTUAL", 2, REFRESHED_AT),
         ("BUDGET", 1, REFRESHED_AT),
     ]

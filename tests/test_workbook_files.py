@@ -61,7 +61,8 @@ def test_gaps_keep_their_place_and_empty_cells_do_not_widen_the_sheet():
 
 
 def test_scan_keeps_tab_order_and_marks_empty_sheets(spark):
-    files = table(spark, "workbook_files", [sent_file(1, workbook({"First": [["a"]], "Empty": [], "Last": [[], ["b"]]}))])
+    content = workbook({"First": [["a"]], "Empty": [], "Last": [[], ["b"]]})
+    files = table(spark, "workbook_files", [sent_file(1, content)])
     assert rows_of(scan_workbooks(files), "sheet_idx", "sheet", "row_idx", "cells") == [
         (0, "First", 0, ["a"]),
         (1, "Empty", None, []),

@@ -64,7 +64,8 @@ def test_audit(spark, files, tmp_path):
     ]
     records = json_records(release, "audit_records")
     statement = records[1, "Actual P&L 2024"]
-    assert (statement["raw_shape"], statement["table_shape"]) == ({"rows": 9, "columns": 15}, {"rows": 5, "columns": 15})
+    assert statement["raw_shape"] == {"rows": 9, "columns": 15}
+    assert statement["table_shape"] == {"rows": 5, "columns": 15}
     assert statement["header_candidates"] == [{"rank": 1, "row_idx": 2, "score": 22, "preview": HEADER}]
     assert (statement["columns"], statement["month_columns"]) == (HEADER, MONTHS)
     assert list(statement["row_types"].values()) == [5, 2, 2, 2, 3]
