@@ -19,6 +19,7 @@ from ledgerloom.sources.releases import publish
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.streaming import ledger as ledger_streams
 from ledgerloom.streaming.arrivals import watch_table, watch_workbooks
+from ledgerloom.streaming.merged_table import MergedTable
 from ledgerloom.streaming.workbooks import update_statement_facts
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -42,6 +43,7 @@ _OPTIONS = {
     "--rules": {"type": Path, "help": "a JSON file of planning rules that replace the defaults"},
     "--refreshed-at": {"type": datetime.fromisoformat, "help": "the refresh time to report (default: now, in UTC)"},
     "--files-per-batch": {"type": int, "help": "the most files to take in at once"},
+    "--entity-buckets": {"type": int, "help": "how many buckets of entities a new table is partitioned into"},
     "--keep": {"required": True, "choices": list(_LEDGER_STREAMS), "help": "the table to keep current"},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "the name of a ready-made query"},
 }
@@ -108,10 +110,11 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     statements.rebuild_model(spark, args.workbooks, args.output)
 
 
-@_command("refresh", "--workbooks", "--output", "--refreshed-at", "--files-per-batch")
+@_command("refresh", "--workbooks", "--output", "--refreshed-at", "--files-per-batch", "--entity-buckets")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge the workbooks that are new since the last run into the fact table."""
-    update_statement_facts(watch_workbooks(spark, args.workbooks, args.files_per_batch), args.output, _time(args))
+    files = watch_workbooks(spark, args.workbooks, args.files_per_batch)
+    update_statement_facts(files, _merged_table(spark, args), _time(args))
 
 
 @_command("entity-pack", "--workbooks", "--output")
@@ -158,18 +161,19 @@ def _peers(spark: SparkSession, args: Namespace) -> None:
     learning.group_peers(*read_tables(spark, args.tables, "fact_pnl", "dim_entity"), args.output, args.groups)
 
 
-@_command("follow", "--arrivals", "--output", "--keep", "--files-per-batch")
+@_command("follow", "--arrivals", "--output", "--keep", "--files-per-batch", "--entity-buckets")
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Merge the ledger rows that are new since the last run into a summary table."""
-    _LEDGER_STREAMS[args.keep](watch_table(spark, args.arrivals, "fact_pnl", args.files_per_batch), args.output)
+    rows = watch_table(spark, args.arrivals, "fact_pnl", args.files_per_batch)
+    _LEDGER_STREAMS[args.keep](rows, _merged_table(spark, args))
 
 
-@_command("book", "--arrivals", "--tables", "--output", "--files-per-batch")
+@_command("book", "--arrivals", "--tables", "--output", "--files-per-batch", "--entity-buckets")
 def _book(spark: SparkSession, args: Namespace) -> None:
     """Merge the valid ledger rows that are new since the last run into the trial balance."""
     rows = watch_table(spark, args.arrivals, "fact_pnl", args.files_per_batch)
     entities, accounts = read_tables(spark, args.tables, "dim_entity", "dim_account")
-    ledger_streams.update_trial_balance(rows, entities, accounts, args.output)
+    ledger_streams.update_trial_balance(rows, entities, accounts, _merged_table(spark, args))
 
 
 @_command("query", "query", "--tables", "--output")
@@ -185,5 +189,9 @@ def _show(spark: SparkSession, args: Namespace) -> None:
     QUERIES[args.query](spark, args.tables).show(truncate=False)
 
 
+def _merged_table(spark: SparkSession, args: Namespace) -> MergedTable:
+    return MergedTable(spark, args.output, args.entity_buckets)
+
+
 def _time(args: Namespace) -> datetime:
     return args.refreshed_at or datetime.now(UTC).replace(tzinfo=None)

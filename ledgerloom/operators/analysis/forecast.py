@@ -8,6 +8,8 @@ inside a single row, by array functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,10 @@ from ledgerloom.functions.periods import month_end, month_numbers
 from ledgerloom.operators.posting.rollups import SALES_KEY, total_sales
 
 _SERIES = ["entity", "product"]
+
+# How many recent months set the level, and how far above its best month an erratic series may be forecast.
 _LEVEL_MONTHS = 24
+_TIMES_BEST_MONTH = 5
 
 
 def forecast_revenue(sales: DataFrame, year: int, min_months: int = 24) -> DataFrame:
@@ -37,11 +42,12 @@ def forecast_revenue(sales: DataFrame, year: int, min_months: int = 24) -> DataF
     )
     fits = _share_within_entity(_fit(series.where((F.col("past_months") >= min_months) & F.col("is_active"))))
     month = F.col("month_number")
-    months = fits.withColumn("level", _recent_level()).withColumn("month_number", F.explode(month_numbers()))
-    return months.select(
+    ceiling = F.array_max(F.map_values("history")) + math.log(_TIMES_BEST_MONTH)
+    levelled = fits.withColumns({"level": _recent_level(), "ceiling": ceiling})
+    return levelled.withColumn("month_number", F.explode(month_numbers())).select(
         *_SERIES,
         month_end(F.lit(year), month).alias("month_end"),
-        or_zero(F.exp(F.col("level") + _trend_and_season(month - 1))).alias("forecast"),
+        or_zero(F.exp(F.least(F.col("level") + _trend_and_season(month - 1), "ceiling"))).alias("forecast"),
         F.try_element_at("revenue", month - 1).alias("actual"),
         F.try_element_at("revenue", month - 13).alias("prior_year"),
     )
@@ -79,7 +85,7 @@ def _fit(series: DataFrame) -> DataFrame:
 def _share_within_entity(fits: DataFrame) -> DataFrame:
     def mean(value: Column) -> Column:
         # Decimals add up to the same total in any order, which keeps reruns identical.
-        return F.avg(value.cast("decimal(14,10)")).cast("double")
+        return F.avg(value.cast("decimal(18,10)")).cast("double")
 
     def blend(own: Column, shared: Column) -> Column:
         return F.coalesce((own + shared) / 2, shared, F.lit(0.0))

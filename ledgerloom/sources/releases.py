@@ -45,6 +45,10 @@ class Release:
     outputs: dict[str, dict] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
     def path(self, name: str) -> str:
         return child(self.folder, name)
 

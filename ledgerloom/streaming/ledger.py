@@ -21,39 +21,39 @@ from ledgerloom.operators.reporting.kpi_pack import in_pack_kpi, pack_ebitda
 from ledgerloom.operators.reporting.measures import total
 from ledgerloom.operators.reporting.trial_balance import BALANCE_KEY, debit_and_credit
 from ledgerloom.sources.releases import Draft
-from ledgerloom.streaming.merged_table import ChangesOf, Merge, MergedTable
+from ledgerloom.streaming.merged_table import MergedTable, MergeRule
 
 
-def update_monthly_kpis(ledger: DataFrame, location: str) -> DataFrame:
+def update_monthly_kpis(ledger: DataFrame, table: MergedTable) -> DataFrame:
     """Keep the pack's KPIs and a row count per entity, date and scenario, and return the stored table."""
     key = ["entity", "month_end_date", "scenario"]
 
     def changes_of(batch: DataFrame, _: Draft) -> DataFrame:
         kpis = (total(covers=in_pack_kpi(kpi)).alias(kpi) for kpi in KPI_CODES)
         rows = with_standard_scenario(batch).withColumn("cents", or_zero(to_cents(F.col("amount"))))
-        return rows.groupBy(*key).agg(*kpis, F.count("*").alias("row_count")).select(_by_year(), "*")
+        return rows.groupBy(*key).agg(*kpis, F.count("*").alias("row_count"))
 
     def merge(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("period", *key).agg(*map(_money_sum, KPI_CODES), F.sum("row_count").alias("row_count"))
-        return totals.select("period", *key, *KPI_CODES, pack_ebitda(), "row_count")
+        totals = rows.groupBy(*key).agg(*map(_money_sum, KPI_CODES), F.sum("row_count").alias("row_count"))
+        return totals.select(*key, *KPI_CODES, pack_ebitda(), "row_count")
 
-    return _updated(ledger, location, changes_of, merge)
+    return table.update_from(ledger, MergeRule(changes_of, merge, _year()))
 
 
-def update_trial_balance(ledger: DataFrame, entities: DataFrame, accounts: DataFrame, location: str) -> DataFrame:
+def update_trial_balance(ledger: DataFrame, entities: DataFrame, accounts: DataFrame, table: MergedTable) -> DataFrame:
     """Merge valid rows into a trial balance, and return it. All others go to the log ``quarantine``, with a reason."""
 
     def changes_of(batch: DataFrame, draft: Draft) -> DataFrame:
         checked = draft.stage(with_rejection_reason(batch, entities, accounts), "checked-rows")
         draft.add_table("quarantine", checked.dropna(subset="reason"))
         valid = with_standard_scenario(checked.where(F.col("reason").isNull()))
-        return valid.select(_by_month(), *BALANCE_KEY, *named(postings=F.lit(1), net_amount=F.col("amount")))
+        return valid.select(*BALANCE_KEY, *named(postings=F.lit(1), net_amount=F.col("amount")))
 
     def merge(rows: DataFrame) -> DataFrame:
-        nets = rows.groupBy("period", *BALANCE_KEY).agg(F.sum("postings").alias("postings"), _money_sum("net_amount"))
-        return nets.select("period", *BALANCE_KEY, "postings", *debit_and_credit(), "net_amount")
+        nets = rows.groupBy(*BALANCE_KEY).agg(F.sum("postings").alias("postings"), _money_sum("net_amount"))
+        return nets.select(*BALANCE_KEY, "postings", *debit_and_credit(), "net_amount")
 
-    return _updated(ledger, location, changes_of, merge)
+    return table.update_from(ledger, MergeRule(changes_of, merge, _month()))
 
 
 def with_rejection_reason(rows: DataFrame, entities: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def with_rejection_reason(rows: DataFrame, entities: DataFrame, accounts: DataFr
     return looked_up.select(*rows.columns, reason.alias("reason"))
 
 
-def update_completeness(ledger: DataFrame, location: str) -> DataFrame:
+def update_completeness(ledger: DataFrame, table: MergedTable) -> DataFrame:
     """Track since when each entity's month has had its Actual and its Budget, and return the stored table."""
     key = ["entity", "month_end_date"]
     first_loads = {"actual_loaded_at": ACTUAL, "budget_loaded_at": BUDGET}
@@ -81,19 +81,19 @@ def update_completeness(ledger: DataFrame, location: str) -> DataFrame:
         scenario = F.col("scenario")
         counts = F.col("entity").isNotNull() & is_month_end(F.col("month_end_date")) & scenario.isin(*SCENARIOS)
         loads = (F.when(scenario == wanted, F.col("loaded_at")).alias(name) for name, wanted in first_loads.items())
-        return with_standard_scenario(batch).where(counts).select(_by_year(), *key, *loads)
+        return with_standard_scenario(batch).where(counts).select(*key, *loads)
 
     def merge(rows: DataFrame) -> DataFrame:
         actual, budget = map(F.col, first_loads)
         status = F.when(actual.isNull(), "no_actual").when(budget.isNull(), "no_budget").otherwise("complete")
-        months = rows.groupBy("period", *key).agg(*(F.min(name).alias(name) for name in first_loads))
+        months = rows.groupBy(*key).agg(*(F.min(name).alias(name) for name in first_loads))
         complete_at = F.when(status == "complete", F.greatest(actual, budget))
         return months.withColumns({"status": status, "complete_at": complete_at})
 
-    return _updated(ledger, location, changes_of, merge)
+    return table.update_from(ledger, MergeRule(changes_of, merge, _year()))
 
 
-def update_repeated_postings(ledger: DataFrame, location: str) -> DataFrame:
+def update_repeated_postings(ledger: DataFrame, table: MergedTable) -> DataFrame:
     """Count the copies of every posting, and return those with more than one and the amount counted too often.
 
     Single postings are stored too, because a copy may follow at any later time.
@@ -102,31 +102,25 @@ def update_repeated_postings(ledger: DataFrame, location: str) -> DataFrame:
 
     def changes_of(batch: DataFrame, _: Draft) -> DataFrame:
         seen = named(copies=F.lit(1), first_loaded_at=F.col("loaded_at"), last_loaded_at=F.col("loaded_at"))
-        return with_standard_scenario(batch).dropna(subset="amount").select(_by_month(), *key, *seen)
+        return with_standard_scenario(batch).dropna(subset="amount").select(*key, *seen)
 
     def merge(rows: DataFrame) -> DataFrame:
-        postings = rows.groupBy("period", *key).agg(
+        postings = rows.groupBy(*key).agg(
             F.sum("copies").alias("copies"),
             F.min("first_loaded_at").alias("first_loaded_at"),
             F.max("last_loaded_at").alias("last_loaded_at"),
         )
         return postings.withColumn("excess_amount", ((F.col("copies") - 1) * F.col("amount")).cast(MONEY_TOTAL))
 
-    return _updated(ledger, location, changes_of, merge).where(F.col("copies") > 1)
+    return table.update_from(ledger, MergeRule(changes_of, merge, _month())).where(F.col("copies") > 1)
 
 
-def _updated(ledger: DataFrame, location: str, changes_of: ChangesOf, merge: Merge) -> DataFrame:
-    table = MergedTable(ledger.sparkSession, location)
-    table.update_from(ledger, changes_of, merge)
-    return table.read().drop("period")
+def _month() -> Column:
+    return F.coalesce(year_month(F.col("month_end_date")), F.lit("undated"))
 
 
-def _by_month() -> Column:
-    return F.coalesce(year_month(F.col("month_end_date")), F.lit("undated")).alias("period")
-
-
-def _by_year() -> Column:
-    return F.coalesce(F.year("month_end_date").cast("string"), F.lit("undated")).alias("period")
+def _year() -> Column:
+    return F.coalesce(F.year("month_end_date").cast("string"), F.lit("undated"))
 
 
 def _money_sum(name: str) -> Column:

@@ -1,86 +1,105 @@
 """A partitioned table that the batches of a stream are merged into, each exactly once.
 
-A batch rewrites only the partitions that it touches, into a new release. The release's notes record the batch's
-number and which release holds each partition now, so the data and the progress are committed together.
+A partition holds one period of one bucket of entities. A batch rewrites only the partitions that it touches, into a
+new release. The release's notes record the batch's number and which release holds each partition now, so the data
+and the stream's progress are committed together.
 """
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerloom.operators.model.standard import append_all
 from ledgerloom.sources.releases import Draft, Release, current_release, publish, releases
 from ledgerloom.sources.storage import child
 
-ChangesOf = Callable[[DataFrame, Draft], DataFrame]
-Merge = Callable[[DataFrame], DataFrame]
-
 _ROWS = "rows"
+_PART = "part"
+_SHUFFLE_PARTITIONS_PER_BUCKET = 200
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How batches change a table that has an ``entity`` column.
+
+    ``changes_of`` turns a batch into rows of the table, and may add logs to the batch's release. ``merge`` reduces
+    those rows, together with the stored rows of the same partitions, to the partitions' new contents. ``period``
+    gives a row's period as short text that is never null.
+    """
+
+    changes_of: Callable[[DataFrame, Draft], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    period: Column
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """The table at ``location``. Its rows carry a ``partition`` column of short, non-null, path-safe values."""
+    """The table at ``location``.
+
+    With more ``entity_buckets``, a correction from a few entities rewrites less. The number is fixed by the first
+    batch, and by default grows with the session's shuffle partitions.
+    """
 
     spark: SparkSession
     location: str
-    partition: str = "period"
+    entity_buckets: int | None = None
 
     def read(self) -> DataFrame:
         """The current rows."""
         release = current_release(self.spark, self.location)
-        return self._read(release, release.notes["partitions"])
+        return self._read(release, release.notes["holders"])
 
     def read_log(self, name: str) -> DataFrame:
         """A table that every batch added to its release, such as a quarantine, over all batches."""
-        finished = list(releases(self.spark, self.location))
-        return self.spark.read.schema(finished[0].schema(name)).parquet(*(release.path(name) for release in finished))
-
-    def update_from(self, stream: DataFrame, changes_of: ChangesOf, merge: Merge) -> None:
-        """Take in everything that has arrived since the last call, also after a stop or a crash.
+        schema = current_release(self.spark, self.location).schema(name)
+        paths = [release.path(name) for release in releases(self.spark, self.location)]
+        return self.spark.read.schema(schema).parquet(*paths)
 
-        ``changes_of`` turns a batch into rows of the table and may add further tables to the batch's release.
-        ``merge`` reduces those rows, together with the stored rows of the same partitions, to the new contents.
-        """
+    def update_from(self, stream: DataFrame, rule: MergeRule) -> DataFrame:
+        """Take in all that has arrived since the last call, also after a stop or a crash, and return the table."""
 
         def take_in(batch: DataFrame, batch_id: int) -> None:
-            MergedTable(batch.sparkSession, self.location, self.partition).apply(batch, batch_id, changes_of, merge)
+            replace(self, spark=batch.sparkSession).apply(batch, batch_id, rule)
 
         writer = stream.writeStream.foreachBatch(take_in).trigger(availableNow=True)
         writer.option("checkpointLocation", child(self.location, "_checkpoint")).start().awaitTermination()
-        if next(releases(self.spark, self.location), None) is None:
+        if self._last_release() is None:
+            # Nothing has arrived yet. An empty batch gives the table its columns.
             take_in(self.spark.createDataFrame([], stream.schema), -1)
+        return self.read()
 
-    def apply(self, batch: DataFrame, batch_id: int, changes_of: ChangesOf, merge: Merge) -> None:
+    def apply(self, batch: DataFrame, batch_id: int, rule: MergeRule) -> None:
         """Merge one batch, unless it is the one that was merged last and is being delivered again."""
-        previous = next(releases(self.spark, self.location), None)
-        if previous and batch_id == previous.notes["batch"]:
+        last = self._last_release()
+        if last and batch_id == last.notes["batch"]:
             return
-        if previous and batch_id < previous.notes["batch"]:
+        if last and batch_id < last.notes["batch"]:
             raise RuntimeError(f"the stream's checkpoint is older than the table at {self.location}")
-        holders = previous.notes["partitions"] if previous else {}
+        holders, buckets = (last.notes["holders"], last.notes["buckets"]) if last else ({}, self._first_buckets())
+        part = F.concat_ws("_", rule.period, F.pmod(F.xxhash64("entity"), F.lit(buckets)))
         with publish(self.spark, self.location) as draft:
-            rows = changes_of(batch, draft)
-            touched = rows.agg(F.collect_set(F.col(self.partition).cast("string"))).first()[0]
+            rows = rule.changes_of(batch, draft)
+            touched = rows.agg(F.collect_set(part)).first()[0]
             if reopened := {value: holders[value] for value in touched if value in holders}:
-                rows = rows.unionByName(self._read(previous, reopened).select(*rows.columns))
+                rows = rows.unionByName(self._read(last, reopened).select(*rows.columns))
             # Rebalancing keeps files few and still splits a partition that is too large for one task.
-            draft.add_table(_ROWS, merge(rows).hint("rebalance", self.partition), [self.partition])
-            rewritten = dict.fromkeys(touched, posixpath.basename(draft.release.folder))
-            draft.release.notes.update(batch=batch_id, partitions=holders | rewritten)
+            draft.add_table(_ROWS, rule.merge(rows).withColumn(_PART, part).hint("rebalance", _PART), [_PART])
+            rewritten = dict.fromkeys(touched, draft.release.name)
+            draft.release.notes.update(batch=batch_id, buckets=buckets, holders=holders | rewritten)
+
+    def _last_release(self) -> Release | None:
+        return next(releases(self.spark, self.location), None)
+
+    def _first_buckets(self) -> int:
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.entity_buckets or max(1, partitions // _SHUFFLE_PARTITIONS_PER_BUCKET)
 
     def _read(self, release: Release, holders: dict[str, str]) -> DataFrame:
         """The given partitions, each from the release that holds it."""
-        schema = release.schema(_ROWS)
-        parts = []
-        for holder, values in groupby(sorted(holders, key=holders.get), holders.get):
-            base = child(self.location, holder, _ROWS)
-            pattern = child(base, f"{self.partition}={{{','.join(values)}}}")
-            parts.append(self.spark.read.schema(schema).option("basePath", base).parquet(pattern))
-        return append_all(parts).select(*schema.names) if parts else self.spark.createDataFrame([], schema)
+        schema = StructType([field for field in release.schema(_ROWS) if field.name != _PART])
+        folders = [child(self.location, holder, _ROWS, f"{_PART}={value}") for value, holder in holders.items()]
+        return self.spark.read.schema(schema).parquet(*folders)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,27 +15,25 @@ from ledgerloom.plans.statements import latest_facts
 from ledgerloom.sources.releases import Draft, publish
 from ledgerloom.sources.storage import child
 from ledgerloom.sources.workbooks import by_file_id
-from ledgerloom.streaming.merged_table import MergedTable
+from ledgerloom.streaming.merged_table import MergedTable, MergeRule
 
 
-def update_statement_facts(files: DataFrame, location: str, refreshed_at: datetime) -> DataFrame:
+def update_statement_facts(files: DataFrame, table: MergedTable, refreshed_at: datetime) -> DataFrame:
     """Merge newly arrived workbook files into the stored fact, and return the fact.
 
     A statement replaces its earlier versions whole. Which one is later is decided by arrival time and not by
     batch, so the fact always equals a rebuild from all files. What cannot be used goes to the logs
     ``unreadable_files`` and ``unusable_sheets``. Afterwards, the ``coverage`` of every month and scenario is
-    published at ``<location>/completeness``.
+    published in ``completeness`` below the table's location.
     """
 
     def changes_of(batch: DataFrame, draft: Draft) -> DataFrame:
-        facts = latest_facts(draft, batch).withColumn("period", F.concat_ws("-", "year", "scenario"))
-        return draft.stage(facts, "new-facts")
+        return draft.stage(by_file_id(latest_facts(draft, batch)), "new-facts")
 
-    table = MergedTable(files.sparkSession, location)
-    table.update_from(files, changes_of, drop_superseded)
-    fact = by_file_id(table.read().drop("period"))
+    rule = MergeRule(changes_of, partial(drop_superseded, workbook="file_id"), F.concat_ws("-", "year", "scenario"))
+    fact = table.update_from(files, rule)
 
     counts = fact.groupBy("month_end_date", "scenario").agg(*row_counts())
-    with publish(files.sparkSession, child(location, "completeness")) as draft:
+    with publish(table.spark, child(table.location, "completeness")) as draft:
         draft.add_table("coverage", month_coverage(counts, build_calendar(years_of(fact)), refreshed_at))
     return fact

@@ -4,12 +4,13 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ledgerloom.sources.releases import current_release
 from ledgerloom.sources.storage import Storage
 from ledgerloom.streaming import ledger
 from ledgerloom.streaming.arrivals import replay_table, watch_table, watch_workbooks
-from ledgerloom.streaming.merged_table import MergedTable
+from ledgerloom.streaming.merged_table import MergedTable, MergeRule
 from ledgerloom.streaming.workbooks import update_statement_facts
 from tests.support.building import booking, line, table, write_table
 from tests.support.comparing import rows_of
@@ -25,14 +26,14 @@ def inbox(tmp_path):
 
 
 @pytest.fixture
-def location(tmp_path) -> str:
-    return str(tmp_path / "table")
+def stored(spark, tmp_path) -> MergedTable:
+    return MergedTable(spark, str(tmp_path / "table"))
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
-def test_a_crash_neither_loses_nor_doubles_a_batch(spark, inbox, location, monkeypatch, committed):
+def test_a_crash_neither_loses_nor_doubles_a_batch(spark, inbox, stored, monkeypatch, committed):
     def run():
-        return ledger.update_monthly_kpis(watch_table(spark, inbox, "fact_pnl"), location)
+        return ledger.update_monthly_kpis(watch_table(spark, inbox, "fact_pnl"), stored)
 
     def crash(storage, path, text, commit=Storage.commit_text):
         if committed:
@@ -45,17 +46,17 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(spark, inbox, location, monke
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Storage, "commit_text", crash)
         run()
-    assert rows_of(MergedTable(spark, location).read(), "revenue") == [(11 if committed else 1,)]
+    assert rows_of(stored.read(), "revenue") == [(11 if committed else 1,)]
     assert rows_of(run(), "revenue", "row_count") == [(11, 2)]
 
 
-def test_a_late_row_rewrites_only_its_month_and_invalid_rows_are_kept_aside(spark, inbox, location):
+def test_a_late_row_rewrites_only_its_month_and_invalid_rows_are_kept_aside(spark, inbox, stored):
     entities = table(spark, "dim_entity", [{"entity": "North"}])
     accounts = table(spark, "dim_account", [{"account_code": "4001"}])
 
     def run(name: str, rows: list[dict]):
         write_table(inbox, "fact_pnl", rows, name)
-        return ledger.update_trial_balance(watch_table(spark, inbox, "fact_pnl"), entities, accounts, location)
+        return ledger.update_trial_balance(watch_table(spark, inbox, "fact_pnl"), entities, accounts, stored)
 
     days = ("2024-01-31", "2024-02-29", "2024-02-28")
     before = set(run("on-time", [booking(day, "Actual", "4001", 5) for day in days]).inputFiles())
@@ -64,31 +65,45 @@ def test_a_late_row_rewrites_only_its_month_and_invalid_rows_are_kept_aside(spar
         (date(2024, 1, 31), 2, 3, 0),
         (date(2024, 2, 29), 1, 0, 5),
     ]
-    assert [path.split("/")[-2] for path in before & set(balance.inputFiles())] == ["period=2024-02"]
-    quarantine = MergedTable(spark, location).read_log("quarantine")
+    assert [path.split("/")[-2] for path in before & set(balance.inputFiles())] == ["part=2024-02_0"]
+    quarantine = stored.read_log("quarantine")
     assert rows_of(quarantine, "reason", "amount") == [("date is no month end", 5), ("unknown entity", -8)]
 
 
-def test_a_stream_may_start_before_anything_has_arrived(spark, inbox, location):
+def test_one_entitys_correction_rewrites_only_its_bucket(spark, inbox, stored):
+    def run(name: str, rows: list[dict], target: MergedTable):
+        write_table(inbox, "fact_pnl", rows, name)
+        return ledger.update_repeated_postings(watch_table(spark, inbox, "fact_pnl"), target)
+
+    load = [booking("2024-01-31", "Actual", "4001", 5, entity) for entity in (None, *"ABCDEFGHIJKLMNOP")]
+    assert run("load", load, MergedTable(spark, stored.location, entity_buckets=4)).isEmpty()
+    assert rows_of(run("sent-again", load[:1], stored), "entity", "copies", "excess_amount") == [(None, 2, 5)]
+    holders = current_release(spark, stored.location).notes["holders"]
+    assert sorted(holders.values()) == ["release-000001"] * 3 + ["release-000002"]
+    assert stored.read().count() == len(load)
+
+
+def test_a_stream_may_start_before_anything_has_arrived(spark, inbox, stored):
     def run():
-        return ledger.update_completeness(watch_table(spark, inbox, "fact_pnl"), location)
+        return ledger.update_completeness(watch_table(spark, inbox, "fact_pnl"), stored)
 
     assert run().isEmpty()
     write_table(inbox, "fact_pnl", [booking("2024-01-31", "Budget", "4001", None)])
     assert rows_of(run(), "status") == [("no_actual",)]
 
 
-def test_a_replay_has_several_batches_and_a_stale_checkpoint_is_refused(spark, small_dir, location):
-    ledger.update_completeness(replay_table(spark, small_dir, "fact_pnl", batches=4), location)
-    assert current_release(spark, location).notes["batch"] == 3
+def test_a_replay_has_several_batches_and_a_stale_checkpoint_is_refused(spark, small_dir, stored):
+    ledger.update_completeness(replay_table(spark, small_dir, "fact_pnl", batches=4), stored)
+    assert current_release(spark, stored.location).notes["batch"] == 3
+    keep_all = MergeRule(lambda batch, _: batch, lambda rows: rows, F.lit("all"))
     with pytest.raises(RuntimeError, match="older than the table"):
-        MergedTable(spark, location).apply(table(spark, "fact_pnl", []), 0, lambda batch, _: batch, lambda rows: rows)
+        stored.apply(table(spark, "fact_pnl", []), 0, keep_all)
 
 
-def test_statements_are_replaced_by_arrival_time_and_not_by_batch(spark, inbox, location):
+def test_statements_are_replaced_by_arrival_time_and_not_by_batch(spark, inbox, stored):
     def run(name: str, files: list[dict]):
         write_table(inbox, "workbook_files", files, name)
-        fact = update_statement_facts(watch_table(spark, inbox, "workbook_files"), location, REFRESHED_AT)
+        fact = update_statement_facts(watch_table(spark, inbox, "workbook_files"), stored, REFRESHED_AT)
         return rows_of(fact.where("month_number = 1"), "entity", "scenario", "account_code", "amount")
 
     def actuals(amount: str) -> bytes:
@@ -103,18 +118,17 @@ def test_statements_are_replaced_by_arrival_time_and_not_by_batch(spark, inbox,
     assert run("restated", [restated, unusable, sent_file(8, b"")]) == expected
     assert run("overtaken", [sent_file(9, actuals("3"), arrived_at="2025-01-19")]) == expected
 
-    stored = MergedTable(spark, location)
     assert rows_of(stored.read_log("unreadable_files"), "file_id") == [(8,)]
     assert rows_of(stored.read_log("unusable_sheets"), "file_id") == [(7,)]
-    coverage = current_release(spark, f"{location}/completeness").table("coverage")
+    coverage = current_release(spark, f"{stored.location}/completeness").table("coverage")
     assert rows_of(coverage.where("month_end_date = '2024-01-31'"), "scenario", "row_count", "refreshed_at") == [
         ("ACTUAL", 2, REFRESHED_AT),
         ("BUDGET", 1, REFRESHED_AT),
     ]
 
 
-def test_loose_workbook_files_can_be_streamed(spark, inbox, location):
+def test_loose_workbook_files_can_be_streamed(spark, inbox, stored):
     (inbox / "North").mkdir()
     (inbox / "North" / "close.xlsx").write_bytes(workbook({"Actual P&L 2024": [line("4001", "Goods", "4")]}))
-    fact = update_statement_facts(watch_workbooks(spark, inbox), location, REFRESHED_AT)
+    fact = update_statement_facts(watch_workbooks(spark, inbox), stored, REFRESHED_AT)
     assert rows_of(fact, "entity", "amount") == [("North", 4)] * 12
