@@ -13,6 +13,9 @@ from ledgerloom.functions.text import trimmed
 
 ACTUAL = "ACTUAL"
 BUDGET = "BUDGET"
+FORECAST = "FORECAST"
+
+# The scenarios that reports compare.
 SCENARIOS = (ACTUAL, BUDGET)
 
 # The groups of the chart of accounts that make up net income, in statement order.
@@ -34,17 +37,17 @@ KPI_CODES = {
     "opex": ("6001", "6002", "6003", "6004", "6005", "6006"),
 }
 
-_CODE = "[0-9]{3,6}"
+CODE_DIGITS = "[0-9]{3,6}"
 
 
 def is_code(text: Column) -> Column:
     """Whether the trimmed text is an account code, which is three to six digits. Never null."""
-    return is_true(text.rlike(rf"(?U)^\s*+{_CODE}\s*+\z"))
+    return is_true(text.rlike(rf"(?U)^\s*+{CODE_DIGITS}\s*+\z"))
 
 
 def account_number(text: Column) -> Column:
     """The value of a code, so that ``' 4001'`` and ``'004001'`` are both 4001. Null for other text."""
-    is_bare = text.rlike(rf"^{_CODE}\z")
+    is_bare = text.rlike(rf"^{CODE_DIGITS}\z")
     return F.when(is_bare, text).when(is_code(text), trimmed(text)).cast("int")
 
 

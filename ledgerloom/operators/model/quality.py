@@ -15,6 +15,7 @@ from ledgerloom.functions.periods import is_month_end, month_end
 from ledgerloom.operators.model.dimensions import for_each_year, years_of
 from ledgerloom.operators.model.standard import append_all, with_standard_scenario
 from ledgerloom.operators.model.star import with_account_attributes
+from ledgerloom.operators.reporting.measures import reported_rows, total
 
 LEDGER_KEY = ("month_end_date", "scenario", "entity", "cost_center", "product", "account_code")
 
@@ -131,6 +132,18 @@ def compare_account_groupings(fact: DataFrame, accounts: DataFrame) -> DataFrame
     )
 
 
+def find_wrong_signs(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly balances that run against their account's natural sign, such as a cost that shows as income.
+
+    Single rows are not tested, because refunds and reversals rightly have the opposite sign.
+    """
+    key = ["entity", "month_end", "scenario", "account_code"]
+    balances = reported_rows(fact).groupBy(*key).agg(total().alias("amount"), F.count("*").alias("row_count"))
+    described = with_account_attributes(balances, accounts, "account_name", "natural_sign")
+    wrong = described.where(F.col("amount") * F.col("natural_sign") < 0)
+    return wrong.select(*key, "account_name", "natural_sign", "amount", "row_count")
+
+
 def _for_each_scenario(rows: DataFrame) -> DataFrame:
     return rows.withColumn("scenario", F.explode(F.lit(list(SCENARIOS))))
 

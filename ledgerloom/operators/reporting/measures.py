@@ -62,9 +62,9 @@ def actual_and_budget() -> list[Column]:
     return named(actual=total(ACTUAL), budget=total(BUDGET))
 
 
-def kpis_by_scenario(kpis: Sequence[str]) -> list[Column]:
-    """Aggregates over reported rows: ``<kpi>_actual`` and ``<kpi>_budget`` for each KPI."""
-    return [kpi_total(kpi, scenario).alias(f"{kpi}_{scenario.lower()}") for kpi in kpis for scenario in SCENARIOS]
+def kpis_by_scenario(kpis: Sequence[str], scenarios: Sequence[str] = SCENARIOS) -> list[Column]:
+    """Aggregates over reported rows: each KPI for each scenario, named like ``revenue_actual``."""
+    return [kpi_total(kpi, scenario).alias(f"{kpi}_{scenario.lower()}") for kpi in kpis for scenario in scenarios]
 
 
 def variance() -> list[Column]:

@@ -7,13 +7,14 @@ rows back, so a missing month shifts nothing. Windows here run over totals, at m
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.accounts import ACTUAL, BUDGET, in_kpi_range
+from ledgerloom.functions.accounts import ACTUAL, BUDGET, FORECAST, in_kpi_range
 from ledgerloom.functions.expressions import named
-from ledgerloom.functions.money import MONEY_TOTAL, change_columns, difference, ratio
+from ledgerloom.functions.money import MONEY_TOTAL, change_columns, difference, or_zero, ratio
 from ledgerloom.functions.periods import month_end
 from ledgerloom.operators.model.dimensions import for_each_month, for_each_year, years_of
 from ledgerloom.operators.reporting.kpis import total_kpis
@@ -22,6 +23,7 @@ from ledgerloom.operators.reporting.measures import (
     HEADLINE_KPIS,
     fill_months,
     kpi_total,
+    kpis_by_scenario,
     reported_rows,
     row_per_kpi,
     side_by_side,
@@ -97,6 +99,32 @@ def running_kpis(fact: DataFrame, by: Sequence[str] = ("entity",)) -> DataFrame:
     return kpis.select(*by, "month_end", "kpi", "actual_ytd", "budget_ytd", gap, "actual_ltm")
 
 
+def project_year(fact: DataFrame, closed_through: date, by: Sequence[str] = ("entity",)) -> DataFrame:
+    """Where revenue and EBITDA are heading in the year of ``closed_through``, against the full year's budget.
+
+    Months that have ended by that day count as booked. Each open month counts as its Forecast if the group has
+    one for it, and otherwise as its Budget.
+    """
+    closed, forecast, budget = F.col("month_end") <= closed_through, F.col("forecast"), F.col("budget")
+    year = F.col("month_end_date").between(date(closed_through.year, 1, 1), date(closed_through.year, 12, 31))
+    scenarios = (ACTUAL, BUDGET, FORECAST)
+    return (
+        reported_rows(fact.where(year), scenarios)
+        .groupBy(*by, "month_end")
+        .agg(*kpis_by_scenario(HEADLINE_KPIS, scenarios))
+        .select(*by, "month_end", row_per_kpi(HEADLINE_KPIS, ("actual", "budget", "forecast")))
+        .groupBy(*by, "kpi")
+        .agg(
+            or_zero(F.sum(F.when(closed, F.col("actual")))).cast(MONEY_TOTAL).alias("booked"),
+            or_zero(F.sum(F.when(~closed, F.coalesce(forecast, budget)))).cast(MONEY_TOTAL).alias("to_come"),
+            F.count_if(~closed & forecast.isNotNull()).alias("forecast_months"),
+            F.sum(budget).cast(MONEY_TOTAL).alias("budget"),
+        )
+        .withColumn("outlook", (F.col("booked") + F.col("to_come")).cast(MONEY_TOTAL))
+        .select("*", *change_columns(F.col("outlook"), budget, "variance"))
+    )
+
+
 def monthly_measures(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every KPI against budget and prior year, for each group and each month of the years that are reported."""
     rows = reported_rows(fact)

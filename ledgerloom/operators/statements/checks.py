@@ -7,8 +7,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.accounts import CODE_DIGITS
 from ledgerloom.functions.expressions import named
-from ledgerloom.functions.labels import is_profit_label, is_total_label
+from ledgerloom.functions.labels import is_profit_label, is_subtotal_label, is_total_label
 from ledgerloom.functions.money import MONEY_TOTAL, difference, or_zero, sum_of_array
 from ledgerloom.functions.text import trimmed
 from ledgerloom.operators.sheets.grid import BLOCK_ROWS, SHEET
@@ -35,6 +36,25 @@ def check_row_totals(rows: DataFrame, tolerance: Decimal = ROUNDING_TOLERANCE) -
     return checked.where(F.col("stated_total").isNull() | (F.abs("difference") > tolerance))
 
 
+def find_uncoded_amounts(rows: DataFrame) -> DataFrame:
+    """Rows that carry amounts but are neither accounts nor subtotals, with the ``months_sum`` that the fact lacks.
+
+    Their code is missing or damaged. Where the first cell still holds one run of digits of a code's length, as
+    ``4001.0`` does, that is given as ``likely_code``.
+    """
+    runs = F.regexp_extract_all("account", F.lit(f"(?<![0-9]){CODE_DIGITS}(?![0-9])"), 0)
+    uncoded = rows.where(~F.col("is_account_row") & ~is_subtotal_label(F.col("line_item")))
+    return uncoded.where(F.exists("amounts", F.isnotnull)).select(
+        "workbook_id",
+        "sheet",
+        "row_idx",
+        "account",
+        "line_item",
+        F.when(F.size(runs) == 1, runs[0]).alias("likely_code"),
+        sum_of_array(F.col("amounts")).alias("months_sum"),
+    )
+
+
 def reconcile_subtotals(rows: DataFrame) -> DataFrame:
     """Each stated subtotal and month beside the sum of the account rows that it covers.
 

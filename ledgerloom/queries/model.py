@@ -81,5 +81,10 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.find_orphans(facts, _dimensions(spark, data_dir), optional=[("fact_pnl", "product")])
 
 
+def wrong_sign_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly account balances whose sign contradicts the chart of accounts."""
+    return quality.find_wrong_signs(*read_tables(spark, data_dir, "fact_pnl", "dim_account"))
+
+
 def _dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {key: read_table(spark, data_dir, name) for key, name in _DIMENSIONS.items()}

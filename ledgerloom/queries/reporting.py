@@ -154,6 +154,11 @@ def year_to_date_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_time.running_kpis(_ledger(spark, data_dir))
 
 
+def full_year_outlook(spark: SparkSession, data_dir: str, closed_through: date = date(2024, 6, 30)) -> DataFrame:
+    """Each entity's expected revenue and EBITDA for the year: booked months plus forecast or budgeted ones."""
+    return over_time.project_year(_ledger(spark, data_dir), closed_through)
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fact_pnl")
 

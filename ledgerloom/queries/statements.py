@@ -100,6 +100,11 @@ def row_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_row_totals(_rows(spark, data_dir))
 
 
+def uncoded_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement rows whose amounts miss the fact because their account code is lost or damaged."""
+    return checks.find_uncoded_amounts(_rows(spark, data_dir))
+
+
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each statement changed when it was sent again."""
     return versions.restatements(*_grid_and_versions(spark, data_dir))

@@ -73,6 +73,7 @@ def _dimensions() -> dict[str, list[dict]]:
                 level1=group,
                 level2=[None, "First", "Second"][n % 3],
                 sort_order=100 - n,
+                natural_sign=[1, -1, -1, None][n % 4],
             )
             for n, (code, group) in enumerate(zip(CODES, groups))
         ],
