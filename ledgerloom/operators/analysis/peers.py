@@ -16,8 +16,6 @@ from ledgerloom.sources.scratch import stage
 
 SHARES = ("cogs_share", "opex_share")
 
-_SORT_BUCKETS = 100_000
-
 
 def cost_shares(fact: DataFrame, entities: DataFrame) -> DataFrame:
     """COGS and OPEX as shares of all-time Actual revenue, for the known entities whose revenue is positive."""
@@ -28,36 +26,41 @@ def cost_shares(fact: DataFrame, entities: DataFrame) -> DataFrame:
     return totals.where(revenue > 0).join(entities.select("entity"), "entity").select("entity", *shares)
 
 
-def assign_peer_groups(shares: DataFrame, groups: int = 4, max_steps: int = 20, tolerance: float = 1e-3) -> DataFrame:
+def assign_peer_groups(shares: DataFrame, groups: int = 4, max_steps: int = 20, min_gain: float = 0.01) -> DataFrame:
     """Add ``peer_group``, the nearest of up to ``groups`` centres.
 
     The first centres are those of equal-sized runs along ``cogs_share``. A k-means step can only tighten groups,
-    so the result is never worse than that simple split, and it needs no random seed. Steps end once no centre
-    moves by more than ``tolerance``; each brings back only the centres.
+    so the result is never worse than that simple split, and it needs no random seed. Each step brings back only
+    the centres, and the last is the one that lowers the scatter by less than the share ``min_gain``.
     """
     points = stage(shares, "cost-shares")
-    centres = sorted(describe_groups(_equal_runs(points, groups)).collect())
+    centres, scatter = _measure(_equal_runs(points, groups))
     for _ in range(max_steps):
-        previous = centres
-        centres = sorted(describe_groups(points.withColumn("peer_group", _nearest(previous))).collect())
-        moves = (abs(new[share] - old[share]) for new, old in zip(centres, previous) for share in SHARES)
-        if max(moves, default=0) <= tolerance:
+        scatter_before = scatter
+        centres, scatter = _measure(points.withColumn("peer_group", _nearest(centres)))
+        if scatter >= scatter_before * (1 - min_gain):
             break
     return points.withColumn("peer_group", _nearest(centres))
 
 
-def describe_groups(assigned: DataFrame) -> DataFrame:
+def describe_groups(assigned: DataFrame, *more: Column) -> DataFrame:
     """Each peer group's centre and size. Shares are added as decimals, so the order of rows cannot matter."""
     centre = (ratio(F.sum(F.col(share).cast("decimal(38,12)")), F.count("*")).alias(share) for share in SHARES)
-    return assigned.groupBy("peer_group").agg(*centre, F.count("*").alias("entities"))
+    return assigned.groupBy("peer_group").agg(*centre, F.count("*").alias("entities"), *more)
+
+
+def _measure(assigned: DataFrame) -> tuple[list[Row], float]:
+    """The groups in order, and the total squared distance of all points from their group's centre."""
+    scatter = F.count("*") * sum(F.var_pop(share) for share in SHARES)
+    groups = sorted(describe_groups(assigned, scatter.alias("scatter")).collect())
+    return groups, sum(group.scatter for group in groups)
 
 
 def _equal_runs(points: DataFrame, groups: int) -> DataFrame:
     """What ``ntile`` gives, without sorting all points in one task: the longer runs come first."""
     length, longer_runs = divmod(points.count(), groups)
     starts = [run * length + min(run, longer_runs) for run in range(groups)]
-    bucket = F.width_bucket("cogs_share", F.lit(0.0), F.lit(2.0), F.lit(_SORT_BUCKETS))
-    ranked = with_position(points, "position", bucket, ["cogs_share", "entity"])
+    ranked = with_position(points, "position", ["cogs_share", "entity"])
     return ranked.withColumn("peer_group", sum((F.col("position") > start).cast("int") for start in starts) - 1)
 
 

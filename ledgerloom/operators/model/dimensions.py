@@ -9,9 +9,6 @@ from ledgerloom.functions.accounts import account_number
 from ledgerloom.functions.periods import month_end, month_name, month_numbers, quarter_name, year_month
 from ledgerloom.functions.text import trimmed_or_null
 from ledgerloom.operators.ordering import with_position
-from ledgerloom.sources.scratch import stage
-
-_NUMBERS_PER_BUCKET = 1000
 
 
 def years_of(rows: DataFrame) -> DataFrame:
@@ -54,7 +51,6 @@ def derive_accounts(rows: DataFrame, code: str = "account") -> DataFrame:
     """
     label = trimmed_or_null(F.col("line_item"))
     recency = F.when(label.isNotNull(), F.struct("year", "arrived_at", "workbook_id", "sheet_idx", "row_idx"))
-    accounts = stage(rows.groupBy(code).agg(F.max_by(label, recency).alias("line_item")), "accounts")
-    number = account_number(F.col(code))
-    ordered = with_position(accounts, "sort_order", F.floor(number / _NUMBERS_PER_BUCKET), [number, code])
+    accounts = rows.groupBy(code).agg(F.max_by(label, recency).alias("line_item"))
+    ordered = with_position(accounts, "sort_order", [account_number(F.col(code)), code])
     return ordered.withColumn("sort_order", F.col("sort_order").cast("int"))

@@ -1,8 +1,7 @@
 """Order-dependent results over groups that are too large for one task.
 
-A window sorts each group in a single task. These helpers take a ``bucket`` expression that never decreases along
-the order, sort every bucket on its own, and tie the buckets together through a summary of one row each. They read
-their input twice, so one that is costly to compute should be staged first.
+A window sorts each group in a single task. These helpers cut the rows into ranges of about equal size, sort every
+range on its own, and tie the ranges together through a summary of one row each. The order must have no ties.
 """
 
 from __future__ import annotations
@@ -12,25 +11,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.scratch import stage
 
-def with_position(rows: DataFrame, name: str, bucket: Column, order: Sequence[Column | str]) -> DataFrame:
+
+def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Add ``name``, which numbers all rows from 1 in the given order."""
-    bucketed = rows.withColumn("_bucket", bucket)
-    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = bucketed.groupBy("_bucket").count()
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("count").over(earlier_buckets), F.lit(0)).alias("_offset"))
-    position = F.col("_offset") + F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return bucketed.join(offsets, "_bucket", "left").select(*rows.columns, position.alias(name))
+    ranged = _in_ranges(rows, order)
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_range").count()
+    offsets = sizes.select("_range", F.coalesce(F.sum("count").over(earlier_ranges), F.lit(0)).alias("_offset"))
+    position = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(offsets, "_range", "left").select(*rows.columns, position.alias(name))
 
 
-def with_previous(
-    rows: DataFrame, name: str, column: str, by: Sequence[str], bucket: Column, order: Sequence[str]
-) -> DataFrame:
+def with_previous(rows: DataFrame, name: str, column: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``name``, the ``column`` of the row just before in the same ``by`` group. No input may be null."""
-    bucketed = rows.withColumn("_bucket", bucket)
-    last_values = bucketed.groupBy(*by, "_bucket").agg(F.max_by(column, F.struct(*order)).alias("_last"))
-    across_buckets = Window.partitionBy(*by).orderBy("_bucket")
-    carried = last_values.select(*by, "_bucket", F.lag("_last").over(across_buckets).alias("_carried"))
-    within_bucket = Window.partitionBy(*by, "_bucket").orderBy(*order)
-    previous = F.coalesce(F.lag(column).over(within_bucket), "_carried")
-    return bucketed.join(carried, [*by, "_bucket"], "left").select(*rows.columns, previous.alias(name))
+    ranged = _in_ranges(rows, [*by, *order])
+    last_values = ranged.groupBy(*by, "_range").agg(F.max_by(column, F.struct(*order)).alias("_last"))
+    across_ranges = Window.partitionBy(*by).orderBy("_range")
+    carried = last_values.select(*by, "_range", F.lag("_last").over(across_ranges).alias("_carried"))
+    within_range = Window.partitionBy(*by, "_range").orderBy(*order)
+    previous = F.coalesce(F.lag(column).over(within_range), "_carried")
+    return ranged.join(carried, [*by, "_range"], "left").select(*rows.columns, previous.alias(name))
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_range``, which never decreases along the order and has at most one value per shuffle partition."""
+    # The cuts come from a sample. Staging makes every later reader see the same ones.
+    return stage(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")

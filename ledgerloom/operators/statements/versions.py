@@ -76,25 +76,7 @@ def restatements(grid: DataFrame, versions: DataFrame) -> DataFrame:
     once and sent to both, so a single aggregation replaces a full outer join of the facts with themselves.
     """
     versions = stage(versions, "versions")
-    pairs = with_previous(
-        versions.select(*STATEMENT, *ARRIVAL_ORDER).distinct(),
-        "previous_workbook_id",
-        "workbook_id",
-        by=STATEMENT,
-        bucket=F.to_date("arrived_at"),
-        order=ARRIVAL_ORDER,
-    ).dropna(subset="previous_workbook_id")
-    comparisons = (
-        pairs.select(
-            F.explode(F.array("workbook_id", "previous_workbook_id")).alias("member"),
-            "scenario",
-            "year",
-            F.struct(F.col("workbook_id").alias("new_workbook_id"), "previous_workbook_id").alias("comparison"),
-        )
-        .groupBy(F.col("member").alias("workbook_id"), "scenario", "year")
-        .agg(F.collect_list("comparison").alias("comparisons"))
-    )
-    compared = versions.join(comparisons, ["workbook_id", "scenario", "year"])
+    compared = versions.join(_comparisons(versions), ["workbook_id", "scenario", "year"])
     rows = account_rows(statement_rows(grid, compared)).select("*", F.inline("comparisons"))
     is_new = F.col("workbook_id") == F.col("new_workbook_id")
     accounts = rows.groupBy(*STATEMENT, "new_workbook_id", "previous_workbook_id", "account").agg(
@@ -132,5 +114,14 @@ def group_layouts(grid: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+def _comparisons(versions: DataFrame) -> DataFrame:
+    """Per version, the one or two ``comparisons`` of a new workbook with the previous one that it takes part in."""
+    sent = versions.select(*STATEMENT, *ARRIVAL_ORDER).distinct()
+    pairs = with_previous(sent, "previous_workbook_id", "workbook_id", STATEMENT, ARRIVAL_ORDER).dropna()
+    both = ("new_workbook_id", "previous_workbook_id")
+    members = pairs.withColumnRenamed("workbook_id", both[0]).withColumn("workbook_id", F.explode(F.array(*both)))
+    return members.groupBy("workbook_id", "scenario", "year").agg(F.collect_list(F.struct(*both)).alias("comparisons"))
+
+
 def _monthly_sums(side: Column) -> Column:
     return F.array(*(F.sum(F.when(side, F.col("amounts")[position])) for position in range(len(MONTH_NAMES))))

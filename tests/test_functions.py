@@ -44,6 +44,7 @@ def test_accounting_text_becomes_money(spark):
         "1e-999999999": "0",
         "0e99": "0",
     }
+    # Corrupted cells, made up for the test.
     junk = [None, "", "-", "()", "€5", "5%", "1 2", "nan", "inf", "1_000", "12d", "٥", "1e16", "1e2147483647", "."]
     cases = [(cell, Decimal(amount)) for cell, amount in readable.items()] + [(cell, None) for cell in junk]
     check(spark, money.parse_amount, cases)

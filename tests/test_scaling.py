@@ -106,10 +106,11 @@ def test_a_dominant_key_is_split_when_the_dimension_is_too_large_to_broadcast(sp
     assert max(size for (size,) in rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 20_000 / 2
 
 
-def test_bucketed_ordering_equals_one_big_window(spark):
+def test_ordering_by_ranges_equals_one_big_window(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(500).select((F.col("id") % 3).alias("group"), F.hash("id").alias("value"))
-    bucket = F.floor(F.col("value") / 10**8)
-    numbered = rows.withColumn("position", F.row_number().over(Window.orderBy("value")))
-    assert rows_of(with_position(rows, "position", bucket, ["value"])) == rows_of(numbered)
+    positioned = with_position(rows, "position", ["value"])
+    assert len(positioned.inputFiles()) == 8
+    assert rows_of(positioned) == rows_of(rows.withColumn("position", F.row_number().over(Window.orderBy("value"))))
     lagged = rows.withColumn("previous", F.lag("value").over(Window.partitionBy("group").orderBy("value")))
-    assert rows_of(with_previous(rows, "previous", "value", ["group"], bucket, ["value"])) == rows_of(lagged)
+    assert rows_of(with_previous(rows, "previous", "value", ["group"], ["value"])) == rows_of(lagged)
