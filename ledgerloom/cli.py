@@ -15,7 +15,7 @@ from ledgerloom.operators.posting.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.plans import intake, learning, ledger, reporting, statements
 from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.session import build_session
-from ledgerloom.sources.releases import publish
+from ledgerloom.sources.releases import current_release, publish, releases
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.streaming import ledger as ledger_streams
 from ledgerloom.streaming.arrivals import watch_table, watch_workbooks
@@ -24,6 +24,8 @@ from ledgerloom.streaming.workbooks import update_statement_facts
 
 Command = Callable[[SparkSession, Namespace], None]
 
+_ROWS_SHOWN = 100
+
 _LEDGER_STREAMS = {
     "monthly-kpis": ledger_streams.update_monthly_kpis,
     "completeness": ledger_streams.update_completeness,
@@ -32,7 +34,7 @@ _LEDGER_STREAMS = {
 
 _OPTIONS = {
     "--workbooks": {"required": True, "help": "a folder of .xlsx files, or a .parquet table of workbook files"},
-    "--tables": {"required": True, "help": "the folder of input tables"},
+    "--tables": {"required": True, "help": "a folder of input tables, or a location that a job published them to"},
     "--arrivals": {"required": True, "help": "the folder in which Parquet files of ledger rows land"},
     "--output": {"required": True, "help": "the location to publish to"},
     "--sheets": {"metavar": "PATTERN", "help": "read only sheets whose name contains this pattern"},
@@ -45,6 +47,8 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "the most files to take in at once"},
     "--entity-buckets": {"type": int, "help": "how many buckets of entities a new table is partitioned into"},
     "--keep": {"required": True, "choices": list(_LEDGER_STREAMS), "help": "the table to keep current"},
+    "--release": {"required": True, "metavar": "LOCATION", "help": "the location that a job published to"},
+    "statement": {"help": "Spark SQL, in which each output of the job is a table"},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "the name of a ready-made query"},
 }
 
@@ -63,7 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    if "tables" in args:
+        args.tables = next((release.folder for release in releases(spark, args.tables)), args.tables)
+    args.run(spark, args)
 
 
 def _command(name: str, *options: str) -> Callable[[Command], Command]:
@@ -186,7 +193,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 @_command("show", "query", "--tables")
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of a ready-made query."""
-    QUERIES[args.query](spark, args.tables).show(truncate=False)
+    QUERIES[args.query](spark, args.tables).show(_ROWS_SHOWN, truncate=False)
+
+
+@_command("sql", "statement", "--release")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Print the first rows of your own SQL over what a job last published."""
+    current_release(spark, args.release).register_views()
+    spark.sql(args.statement).show(_ROWS_SHOWN, truncate=False)
 
 
 def _merged_table(spark: SparkSession, args: Namespace) -> MergedTable:

@@ -18,8 +18,10 @@ FORECAST = "FORECAST"
 # The scenarios that reports compare.
 SCENARIOS = (ACTUAL, BUDGET)
 
-# The groups of the chart of accounts that make up net income, in statement order.
-PNL_GROUPS = ("Revenue", "COGS", "Opex", "Other")
+# The groups of the chart of accounts that make up net income, in statement order. Three correspond to a KPI.
+KPI_GROUPS = {"revenue": "Revenue", "cogs": "COGS", "opex": "Opex"}
+OTHER_GROUP = "Other"
+PNL_GROUPS = (*KPI_GROUPS.values(), OTHER_GROUP)
 
 # The dashboard's KPIs: first and last account number of each.
 KPI_RANGES = {

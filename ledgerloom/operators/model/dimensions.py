@@ -1,11 +1,12 @@
-"""Dimensions that are derived from facts: the calendar and the list of accounts."""
+"""Dimensions that are derived from facts: the calendar, the accounts and the entities."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.accounts import account_number
+from ledgerloom.functions.accounts import KPI_GROUPS, OTHER_GROUP, account_number, in_kpi_range
+from ledgerloom.functions.expressions import first_match
 from ledgerloom.functions.periods import month_end, month_name, month_numbers, quarter_name, year_month
 from ledgerloom.functions.text import trimmed_or_null
 from ledgerloom.operators.ordering import with_position
@@ -54,3 +55,16 @@ def derive_accounts(rows: DataFrame, code: str = "account") -> DataFrame:
     accounts = rows.groupBy(code).agg(F.max_by(label, recency).alias("line_item"))
     ordered = with_position(accounts, "sort_order", [account_number(F.col(code)), code])
     return ordered.withColumn("sort_order", F.col("sort_order").cast("int"))
+
+
+def as_chart(accounts: DataFrame) -> DataFrame:
+    """Derived accounts with the attributes that reports expect of a chart, grouped by their number's range."""
+    number = account_number(F.col("account_code"))
+    group = first_match(((in_kpi_range(number, kpi), group) for kpi, group in KPI_GROUPS.items()), OTHER_GROUP)
+    name = F.coalesce("line_item", "account_code")
+    return accounts.withColumns({"account_name": name, "pnl_group": group, "level1": group})
+
+
+def derive_entities(fact: DataFrame) -> DataFrame:
+    """Each entity of the fact once, with a key that stays the same from one rebuild to the next."""
+    return fact.select("entity").distinct().withColumn("entity_key", F.xxhash64("entity"))

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.accounts import ACTUAL, KPI_CODES, SCENARIOS, account_number, in_kpi_range
+from ledgerloom.functions.accounts import ACTUAL, KPI_CODES, KPI_GROUPS, SCENARIOS, account_number, in_kpi_range
 from ledgerloom.functions.expressions import first_match, named
 from ledgerloom.functions.money import or_zero, sum_cents, to_cents
 from ledgerloom.functions.periods import is_month_end, month_end
@@ -19,8 +19,7 @@ from ledgerloom.operators.reporting.measures import reported_rows, total
 
 LEDGER_KEY = ("month_end_date", "scenario", "entity", "cost_center", "product", "account_code")
 
-# Each KPI's name in reports and its group in the chart of accounts.
-_KPI_GROUPS = {"revenue": ("Revenue", "Revenue"), "cogs": ("COGS", "COGS"), "opex": ("OPEX", "Opex")}
+_KPI_LABELS = {"revenue": "Revenue", "cogs": "COGS", "opex": "OPEX"}
 
 
 def find_duplicate_keys(fact: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
@@ -119,10 +118,10 @@ def compare_account_groupings(fact: DataFrame, accounts: DataFrame) -> DataFrame
         .groupBy(code)
         .agg(F.count("*").alias("row_count"), or_zero(actual).alias("actual_amount"))
     )
-    groups = _KPI_GROUPS.items()
-    by_range = first_match((in_kpi_range(account_number(code), kpi), label) for kpi, (label, _) in groups)
-    by_list = first_match((code.isin(*KPI_CODES[kpi]), label) for kpi, (label, _) in groups)
-    by_chart = first_match((F.col("pnl_group") == group, label) for _, (label, group) in groups)
+    labels = _KPI_LABELS.items()
+    by_range = first_match((in_kpi_range(account_number(code), kpi), label) for kpi, label in labels)
+    by_list = first_match((code.isin(*KPI_CODES[kpi]), label) for kpi, label in labels)
+    by_chart = first_match((F.col("pnl_group") == KPI_GROUPS[kpi], label) for kpi, label in labels)
     agree = by_range.eqNullSafe(by_list) & by_list.eqNullSafe(by_chart)
     return with_account_attributes(booked, accounts, "pnl_group").select(
         code,

@@ -7,21 +7,22 @@ range on its own, and tie the ranges together through a summary of one row each.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.expressions import constant
 from ledgerloom.sources.scratch import stage
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Add ``name``, which numbers all rows from 1 in the given order."""
     ranged = _in_ranges(rows, order)
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ranged.groupBy("_range").count()
-    offsets = sizes.select("_range", F.coalesce(F.sum("count").over(earlier_ranges), F.lit(0)).alias("_offset"))
-    position = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranged.join(offsets, "_range", "left").select(*rows.columns, position.alias(name))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    offsets = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
+    within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.withColumn(name, constant(offsets, "array<bigint>")[F.col("_range")] + within_range).drop("_range")
 
 
 def with_previous(rows: DataFrame, name: str, column: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:

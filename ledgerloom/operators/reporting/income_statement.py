@@ -100,6 +100,7 @@ def build_statements(fact: DataFrame, accounts: DataFrame) -> DataFrame:
             "line_item",
             *(F.when(has_amounts, F.col(name)).alias(name) for name in AMOUNT_COLUMNS),
         )
+        .orderBy(*_STATEMENT, "line_order")
     )
 
 

@@ -30,14 +30,12 @@ def list_sheets(layouts: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
     ).withColumns(statement_period(name))
 
 
-def positioned_cells(scan: DataFrame) -> DataFrame:
-    """A scan as one row per value. Empty sheets and unreadable files keep one row each, told apart by ``status``."""
-    status = (
-        F.when(F.col("error").isNotNull(), "unreadable").when(F.col("row_idx").isNull(), "empty").otherwise("cell")
-    )
-    positions = F.posexplode_outer("cells").alias("col_idx", "value")
-    cells = scan.select(*SHEET, "row_idx", positions, status.alias("status"))
-    return cells.where(F.col("value").isNotNull() | F.col("row_idx").isNull())
+def positioned_cells(grid: DataFrame) -> DataFrame:
+    """One row per value, with the ``status`` cell, and one per empty sheet, with the ``status`` empty."""
+    is_marker = F.col("row_idx").isNull()
+    cells = grid.select(*SHEET, "row_idx", F.posexplode_outer("cells").alias("col_idx", "value"))
+    status = F.when(is_marker, "empty").otherwise("cell")
+    return cells.where(F.col("value").isNotNull() | is_marker).withColumn("status", status)
 
 
 def mark_account_rows(grid: DataFrame) -> DataFrame:

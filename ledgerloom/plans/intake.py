@@ -26,12 +26,15 @@ from ledgerloom.sources.workbooks import (
     readable_rows,
     scan_workbooks,
     unreadable_files,
+    uploads_of,
 )
 
 
-def decode_once(draft: Draft, files: DataFrame, sheet_pattern: str | None = None) -> DataFrame:
+def decode_once(
+    draft: Draft, files: DataFrame, sheet_pattern: str | None = None, max_rows: int | None = None
+) -> DataFrame:
     """The grid of the readable files, staged for any number of steps. The others are listed in the draft."""
-    scan = draft.stage(scan_workbooks(files, sheet_pattern), "scan")
+    scan = draft.stage(scan_workbooks(files, sheet_pattern, max_rows), "scan")
     draft.add_table("unreadable_files", unreadable_files(scan, files))
     return readable_rows(scan)
 
@@ -49,11 +52,11 @@ def decode_workbooks(
     sheet_pattern: str | None = None,
     max_rows: int | None = None,
 ) -> Release:
-    """Decode workbooks to the table ``scan``, so that later jobs need not open the files again."""
+    """Decode workbooks to the input tables ``sheet_rows`` and ``sheet_uploads``, on which all sheet queries run."""
     files = read_workbook_files(spark, workbooks)
     with publish(spark, location) as draft:
-        draft.add_table("scan", scan_workbooks(files, sheet_pattern, max_rows))
-        draft.add_table("files", files.drop("content"))
+        draft.add_table("sheet_uploads", uploads_of(files))
+        draft.add_table("sheet_rows", decode_once(draft, files, sheet_pattern, max_rows))
     return draft.release
 
 

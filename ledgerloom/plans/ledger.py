@@ -37,7 +37,7 @@ class PostingInputs:
 
 
 def publish_ledger(inputs: PostingInputs, location: str, rules: PostingRules = DEFAULT_RULES) -> Release:
-    """Post the Actual and Budget ``ledger`` and publish it by year and scenario."""
+    """Post the Actual and Budget ledger and publish it as ``fact_pnl``, by year and scenario."""
     with publish(inputs.sales.sparkSession, location) as draft:
         _add_ledger(draft, inputs, rules)
     return draft.release
@@ -46,7 +46,7 @@ def publish_ledger(inputs: PostingInputs, location: str, rules: PostingRules = D
 def publish_model(inputs: PostingInputs, location: str, rules: PostingRules = DEFAULT_RULES) -> Release:
     """Post the ledger and publish the whole model.
 
-    That is the facts ``ledger``, ``trial_balance``, ``sales_ops`` and ``headcount_ops``, by year and, where they
+    That is the facts ``fact_pnl``, ``trial_balance``, ``sales_ops`` and ``headcount_ops``, by year and, where they
     have one, scenario; five ``dim_`` tables; and the consolidated ``statements``.
     """
     with publish(inputs.sales.sparkSession, location) as draft:
@@ -61,11 +61,11 @@ def publish_model(inputs: PostingInputs, location: str, rules: PostingRules = DE
         days = append_all([rows.select("month_end_date") for rows in operations.values()])
         draft.add_table("dim_date", build_calendar(years_of(days)))
 
-        ledger = draft.table("ledger")
+        ledger = draft.table("fact_pnl")
         draft.add_table("trial_balance", net_ledger(ledger, inputs.accounts), _BY_YEAR_AND_SCENARIO)
         draft.add_table("statements", build_statements(ledger, inputs.accounts))
     return draft.release
 
 
 def _add_ledger(draft: Draft, inputs: PostingInputs, rules: PostingRules) -> None:
-    draft.add_table("ledger", post_ledger(**vars(inputs), rules=rules), _BY_YEAR_AND_SCENARIO)
+    draft.add_table("fact_pnl", post_ledger(**vars(inputs), rules=rules), _BY_YEAR_AND_SCENARIO)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.labels import STATEMENT_NAME
-from ledgerloom.operators.model.dimensions import build_calendar, derive_accounts
+from ledgerloom.operators.model.dimensions import as_chart, build_calendar, derive_accounts, derive_entities
 from ledgerloom.operators.reporting.kpi_pack import build_entity_pack
 from ledgerloom.operators.statements import cleaning
 from ledgerloom.operators.statements.versions import latest_versions, version_facts, versions_of
@@ -53,13 +53,17 @@ def extract_statements(spark: SparkSession, workbooks: DataFrame | str, location
 
 
 def rebuild_model(spark: SparkSession, workbooks: DataFrame | str, location: str) -> Release:
-    """Rebuild the star schema from all files: ``fact_pnl`` by year and scenario, ``dim_account`` and ``dim_date``."""
+    """Rebuild the star schema from all files, in the shape that the reports and the dashboard read.
+
+    Publishes ``fact_pnl`` by year and scenario, ``dim_account``, ``dim_date`` and ``dim_entity``.
+    """
     files = read_workbook_files(spark, workbooks)
     with publish(spark, location) as draft:
         draft.add_table("fact_pnl", by_file_id(latest_facts(draft, files)), partition_by=["year", "scenario"])
         fact = draft.table("fact_pnl").withColumnRenamed("file_id", "workbook_id")
-        draft.add_table("dim_account", derive_accounts(fact, "account_code"))
         draft.add_table("dim_date", build_calendar(fact.select("year").distinct()))
+        draft.add_table("dim_entity", derive_entities(fact))
+        draft.add_table("dim_account", as_chart(derive_accounts(fact, "account_code")))
     return draft.release
 
 

@@ -70,7 +70,7 @@ def post_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post and publish the whole ledger, and return it as read back."""
-    return publish_ledger(PostingInputs.read(spark, data_dir), new_folder(spark, "ledger")).table("ledger")
+    return publish_ledger(PostingInputs.read(spark, data_dir), new_folder(spark, "ledger")).table("fact_pnl")
 
 
 def model_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from ledgerloom.sources.workbooks import by_file_id
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode all files, and return every value with its position."""
+    """Decode all files, and return every value with its position, the empty sheets and the unreadable files."""
     release = intake.decode_workbooks(spark, _files(data_dir), new_folder(spark, "workbook-scan"))
-    return by_file_id(positioned_cells(release.table("scan")))
+    unreadable = release.table("unreadable_files").select("file_id", F.lit("unreadable").alias("status"))
+    return by_file_id(positioned_cells(release.table("sheet_rows"))).unionByName(unreadable, allowMissingColumns=True)
 
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:

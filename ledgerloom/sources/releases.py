@@ -50,7 +50,8 @@ class Release:
         return self.folder.rpartition("/")[2]
 
     def path(self, name: str) -> str:
-        return child(self.folder, name)
+        """Where an output lies. Tables are named like input tables, so a release can be another job's input."""
+        return child(self.folder, f"{name}.{self.outputs[name]['format']}")
 
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self.outputs[name]["schema"])
@@ -61,6 +62,11 @@ class Release:
         rows = self.spark.read.load(self.path(name), file_format, schema, **_READ_OPTIONS[file_format])
         return rows.select(*schema.names)
 
+    def register_views(self) -> None:
+        """Make every output available to the session's SQL under its name."""
+        for name in self.outputs:
+            self.table(name).createOrReplaceTempView(name)
+
 
 class Draft:
     """A release being written. Its outputs are computed side by side, so one's last tasks leave no core idle."""
@@ -111,12 +117,14 @@ def publish(spark: SparkSession, location: str) -> Iterator[Draft]:
     """Write a new release. It becomes the current one when the block and all its writes end without error."""
     storage = Storage(spark)
     release = Release(spark, _folder(location, max(_numbers(storage, location), default=0) + 1))
-    storage.create_text(release.path(_CLAIM), spark.sparkContext.applicationId)
+    # Of two runs that pick the same number, the second fails here instead of mixing its files in.
+    storage.create_text(child(release.folder, _CLAIM), spark.sparkContext.applicationId)
     with WorkingTables(spark) as working_tables, ThreadPoolExecutor(_PARALLEL_WRITES) as writers:
         draft = Draft(release, writers, working_tables)
         yield draft
         draft.wait()
-    storage.commit_text(release.path(_MANIFEST), json.dumps({"outputs": release.outputs, "notes": release.notes}))
+    manifest = json.dumps({"outputs": release.outputs, "notes": release.notes})
+    storage.commit_text(child(release.folder, _MANIFEST), manifest)
     _log.info("published %s in %s", ", ".join(release.outputs), release.folder)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.sources.storage import child
 
@@ -52,8 +53,9 @@ def is_table_path(path: str) -> bool:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """One input table with exactly its declared columns. Those that its files lack are null."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.names)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

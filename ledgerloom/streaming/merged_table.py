@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.sources.releases import Draft, Release, current_release, publish, releases
 from ledgerloom.sources.storage import child
+from ledgerloom.sources.tables import table_path
 
 _ROWS = "rows"
 _PART = "part"
@@ -101,5 +102,8 @@ class MergedTable:
     def _read(self, release: Release, holders: dict[str, str]) -> DataFrame:
         """The given partitions, each from the release that holds it."""
         schema = StructType([field for field in release.schema(_ROWS) if field.name != _PART])
-        folders = [child(self.location, holder, _ROWS, f"{_PART}={value}") for value, holder in holders.items()]
+        folders = [
+            child(table_path(child(self.location, holder), _ROWS), f"{_PART}={value}")
+            for value, holder in holders.items()
+        ]
         return self.spark.read.schema(schema).parquet(*folders)

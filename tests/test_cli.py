@@ -1,5 +1,6 @@
 """Each command runs its job and publishes where it was told to."""
 
+import re
 import shlex
 
 import pytest
@@ -25,7 +26,7 @@ def places(spark, small_dir, tmp_path_factory) -> dict[str, str]:
 @pytest.mark.parametrize(
     ("command", "output"),
     [
-        ("scan --workbooks {books} --sheets Dim --max-rows 1", "scan"),
+        ("scan --workbooks {books} --sheets Dim --max-rows 1", "sheet_rows"),
         ("audit --workbooks {books}", "audit_records"),
         ("inspect --workbooks {books} --skip DimEntity", "header_report"),
         ("load-tables --workbooks {books}", "dim_entity"),
@@ -53,3 +54,16 @@ def test_command_publishes(spark, places, tmp_path, command, output):
 def test_show_prints_rows(spark, small_dir, capsys):
     main(["show", "format_statement", "--tables", small_dir])
     assert "Total Revenue" in capsys.readouterr().out
+
+
+def test_one_jobs_output_is_the_next_ones_input(spark, places, tmp_path, capsys):
+    def run(command: str) -> str:
+        main(shlex.split(command.format(**places, out=shlex.quote(str(tmp_path)))))
+        return capsys.readouterr().out
+
+    run("scan --workbooks {books} --output {out}/sheets")
+    assert "Goods" in run("show structure_summary --tables {out}/sheets")
+    run("rebuild --workbooks {books} --output {out}/model")
+    assert re.search(r"Net Income.*\|48 ", run("show format_statement --tables {out}/model"))
+    run("dashboard --tables {out}/model --output {out}/dashboard")
+    assert "|48.00 " in run("sql 'SELECT max(ebitda) FROM cards' --release {out}/dashboard")

@@ -53,17 +53,17 @@ def test_default_rules(model):
         "7001": ("1040.00", "1110.00"),
         "7002": ("-12.96", "-12.15"),
     }
-    actual, budget = (march_amounts(model.table("ledger"), scenario) for scenario in ("ACTUAL", "BUDGET"))
+    actual, budget = (march_amounts(model.table("fact_pnl"), scenario) for scenario in ("ACTUAL", "BUDGET"))
     assert {code: (actual[code], budget[code]) for code in actual} == expected
 
 
 def test_the_published_model_is_whole_and_ties_together(model):
-    facts = {"ledger", "trial_balance", "sales_ops", "headcount_ops"}
+    facts = {"fact_pnl", "trial_balance", "sales_ops", "headcount_ops"}
     dimensions = {"dim_date", "dim_account", "dim_entity", "dim_cost_center", "dim_product"}
     assert set(model.outputs) == facts | dimensions | {"statements"}
     assert model.table("dim_date").count() == 12
     balance = model.table("trial_balance").groupBy("year", "scenario").agg(F.sum("credit") - F.sum("debit"))
-    assert rows_of(balance) == rows_of(model.table("ledger").groupBy("year", "scenario").sum("amount"))
+    assert rows_of(balance) == rows_of(model.table("fact_pnl").groupBy("year", "scenario").sum("amount"))
     net_income = model.table("statements").where("line_item = 'Net Income'")
     assert rows_of(net_income, "scenario", "total") == [("ACTUAL", Decimal(1100)), ("BUDGET", Decimal(1120))]
 

@@ -1,9 +1,12 @@
 """Decoding .xlsx files. The damaged files are made up for these tests."""
 
 import os
+import re
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerloom.sources.workbooks import read_workbook_files, scan_workbooks, unreadable_files
 from ledgerloom.sources.xlsx import Workbook
@@ -50,6 +53,19 @@ def test_cell_text(cell, expected):
     assert decode(f"<row>{cell}</row>") == [[expected]]
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.floats(allow_nan=False, allow_infinity=False))
+def test_any_number_is_plain_text_that_reads_back_exactly(number):
+    ((text,),) = decode(f"<row><c><v>{number:.17G}</v></c></row>")
+    assert re.fullmatch(r"-?[0-9]+(\.[0-9]*[1-9])?", text)
+    assert float(text) == number
+
+
+def test_a_sheet_of_many_chunks_loses_nothing_at_their_edges():
+    rows = [[f"{n} é😀 <&>" * (n % 7 + 1), None, str(n)] if n % 11 else [] for n in range(6000)] + [["x" * 200_000]]
+    assert list(Workbook(workbook({"Long": rows})).rows(0)) == rows
+
+
 def test_dates_may_count_from_1904():
     assert decode('<row><c s="1"><v>1</v></c></row>', '<workbookPr date1904="1"/>') == [["1904-01-02 00:00:00"]]
 

@@ -122,7 +122,10 @@ def test_extraction_fails_without_any_statement(spark, files, tmp_path):
 
 def test_rebuild_uses_only_the_latest_version(spark, files, tmp_path):
     release = statements.rebuild_model(spark, files, str(tmp_path))
-    assert rows_of(release.table("dim_account")) == [("4001", 'Goods, "new"', 2), ("950", "Rounding", 1)]
+    assert rows_of(release.table("dim_account"), "account_code", "line_item", "sort_order", "pnl_group") == [
+        ("4001", 'Goods, "new"', 2, "Revenue"),
+        ("950", "Rounding", 1, "Other"),
+    ]
     assert rows_of(release.table("dim_date"), "date_key")[:2] == [(20240131,), (20240229,)]
     assert rows_of(release.table("unusable_sheets"), "file_id", "sheet") == [(1, "Budget P&L 2024")]
     assert spark.read.parquet(f"{release.path('fact_pnl')}/year=2024/scenario=ACTUAL").count() == 2 * 12
