@@ -17,6 +17,7 @@ _FIXED_POINT = rf"^{_DIGITS}\z"
 _PLAIN_NUMBER = rf"^{_DIGITS}(?:[eE][+-]?+[0-9]++)?+\z"
 _IN_PARENTHESES = r"(?Us)^\s*+\(.*\)\s*+\z"
 
+_CENT = Decimal("0.01")
 _CENTS_PER_LOT = 1_000_000
 
 
@@ -61,6 +62,11 @@ def to_cents(amount: Column) -> Column:
     return (amount * 100).cast("bigint")
 
 
+def from_cents(cents: Column) -> Column:
+    """A whole number of cents as money."""
+    return (cents * _CENT).cast(MONEY)
+
+
 def sum_cents(cents: Column) -> Column:
     """Aggregate: the exact total of ``cents`` as money, null if all are null.
 
@@ -70,7 +76,7 @@ def sum_cents(cents: Column) -> Column:
     """
     lots = F.sum(F.call_function("div", cents, F.lit(_CENTS_PER_LOT)))
     rest = F.sum(cents % _CENTS_PER_LOT)
-    return ((lots.cast("decimal(19,0)") * _CENTS_PER_LOT + rest) * F.lit(Decimal("0.01"))).cast(MONEY_TOTAL)
+    return ((lots.cast("decimal(19,0)") * _CENTS_PER_LOT + rest) * _CENT).cast(MONEY_TOTAL)
 
 
 def sum_of_array(amounts: Column) -> Column:

@@ -13,6 +13,7 @@ def fit_costs(fact: DataFrame, min_months: int = 12) -> DataFrame:
     """Least-squares fit of ``cost = fixed_cost + variable_rate * revenue`` for each entity and cost account.
 
     A month counts if it has both revenue and the account. Revenue must vary, or the two parts cannot be told apart.
+    The fit is in doubles, so it is good to about 15 digits of a series' largest amount.
     """
     number = F.col("account_number")
     # All revenue accounts share the null account, so a month's revenue is one row among its cost rows.
@@ -29,7 +30,7 @@ def fit_costs(fact: DataFrame, min_months: int = 12) -> DataFrame:
         F.count("*").alias("months"),
         F.regr_intercept("cost", "revenue").alias("fixed_cost"),
         F.regr_slope("cost", "revenue").alias("variable_rate"),
-        F.when(F.min("cost") < F.max("cost"), F.regr_r2("cost", "revenue")).alias("r_squared"),
+        F.when(F.min("cost") < F.max("cost"), F.least(F.regr_r2("cost", "revenue"), F.lit(1.0))).alias("r_squared"),
         (F.min("revenue") < F.max("revenue")).alias("revenue_varies"),
     )
     return fits.where((F.col("months") >= min_months) & F.col("revenue_varies")).drop("revenue_varies")

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import ACTUAL
 from ledgerloom.functions.expressions import array_median, named
-from ledgerloom.functions.money import ratio
+from ledgerloom.functions.money import from_cents, ratio, to_cents
 from ledgerloom.operators.model.quality import row_counts
 from ledgerloom.operators.model.standard import standardize
 from ledgerloom.operators.reporting.kpis import compare_scenarios
 from ledgerloom.operators.reporting.measures import reported_rows, total
 
-# Sketch sizes: distinct counts have a standard error of 0.6%, and a quantile is at most 0.05% of the rows off.
+# Sketch sizes: distinct counts have a standard error of 0.6%, and a quantile is within about 0.1% of the rows.
 _DISTINCT_SKETCH_BITS = 15
+_AMOUNT_SKETCH_SIZE = 4096
 _QUANTILE_ACCURACY = 2000
 
 
@@ -23,14 +24,17 @@ def sketch_ledger(fact: DataFrame) -> DataFrame:
 
     Each task passes on fixed-size sketches, so the ledger is read once and none of its rows is shuffled.
     """
+    # Sketching whole cents keeps each quantile an amount that was really booked, even beyond a double's precision.
+    cents = F.kll_sketch_agg_bigint(to_cents(F.col("amount")), _AMOUNT_SKETCH_SIZE)
+    levels = {"amount_p01": 0.01, "amount_p50": 0.5, "amount_p99": 0.99}
+    quantiles = F.when(F.count("amount") > 0, F.kll_sketch_get_quantile_bigint(cents, F.lit(list(levels.values()))))
+    distinct = named(entities=_distinct("entity"), accounts=_distinct("account_code"), amounts=_distinct("amount"))
     return (
         standardize(fact, keep=["entity"])
         .groupBy("year", "scenario")
-        .agg(
-            *row_counts(),
-            *named(entities=_distinct("entity"), accounts=_distinct("account_code"), amounts=_distinct("amount")),
-            *_quantiles("amount", amount_p01=0.01, amount_p50=0.5, amount_p99=0.99),
-        )
+        .agg(*row_counts(), *distinct, quantiles.alias("quantiles"))
+        .withColumns({name: from_cents(F.get("quantiles", position)) for position, name in enumerate(levels)})
+        .drop("quantiles")
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY_TOTAL, or_zero
+from ledgerloom.operators.lookup import look_up
 from ledgerloom.operators.reporting.measures import HEADLINE_KPIS, kpi_total, reported_rows, sums_except
 from ledgerloom.sources.scratch import stage
 
@@ -42,7 +43,7 @@ def trace_ownership(entities: DataFrame) -> Ownership:
             F.col("owners")[levels].alias("owner_ahead"),
             F.col("least").alias("least_ahead"),
         )
-        doubled = links.join(ahead, F.col("owners")[levels] == F.col("via"), "left").select(
+        doubled = look_up(links.withColumn("via", F.col("owners")[levels]), ahead, "via").select(
             "entity_key",
             F.array_append("owners", F.col("owner_ahead")).alias("owners"),
             F.least("least", "least_ahead").alias("least"),

@@ -141,6 +141,9 @@ def _ledger(chance: random.Random) -> list[dict]:
     borderline = ["0.30"] * 4 + ["0.29"] * 3 + ["0.31", "0.31", "0.40", "0.41", "-0.30"]
     rows += [booking(_month_end(2024, n), "Actual", "7001", amount, "Flat") for n, amount in enumerate(borderline, 1)]
     rows += [booking("2026-03-31", "Forecast", "4001", 1), booking("2017-03-31", "Budget", "8000", None)]
+    # These have an entity of their own. Within a longer series, no regression in doubles would be exact to compare.
+    rows += [booking("2015-06-30", "Actual", code, "9999999999999999.99", "Giant") for code in ("4001", "4001", "5001")]
+    rows += [booking("2015-06-30", "Budget", "4001", "-1234567890123456.78", "Giant")]
     return rows + chance.sample(rows[:2500], 200)
 
 
