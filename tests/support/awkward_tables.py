@@ -18,6 +18,7 @@ ODD_CODES = [
     *["3999", "4999", "6999", "SUSP"],
 ]
 SCENARIOS = ["Actual"] * 4 + ["Budget"] * 3 + [" actual", "BUDGET  ", "Forecast", "\tActual", "", None]
+UNREADABLE_FILE_IDS = [901, 902, 903]
 YEARS = [2019, 2020, 2021, 2023, 2024]
 AMOUNT_TEXTS = [
     *["12", "-7.5", "1,250", "(300)", "0", "77.125", "-0.005", ".5", "5.", "+18.5", "2e3", "1E-2", "\xa0905\t"] * 3,
@@ -33,7 +34,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     chance = random.Random(seed)
     grid, uploads = _sheets(chance)
     files = files_from_grid(grid, uploads)
-    unreadable = [sent_file(901, None), sent_file(902, b""), sent_file(903, files[0]["content"][:200])]
+    unreadable = list(map(sent_file, UNREADABLE_FILE_IDS, [None, b"", files[0]["content"][:200]]))
     tables = {
         **_dimensions(),
         "fact_pnl": _ledger(chance),

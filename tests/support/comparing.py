@@ -28,15 +28,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
     """Check that the frame has the SQL's columns and rows, and return how many rows that is."""
     names, expected = run_sql(sql, data_dir)
-    assert frame.columns == names
-    assert_same_rows(rows_of(frame), expected)
-    return len(expected)
-
-
-def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
-    for row, wanted in zip(_sorted(found), _sorted(expected)):
+    assert frame.columns == names, f"found the columns {frame.columns}, expected {names}"
+    found = rows_of(frame)
+    for row, wanted in zip(found, _sorted(expected)):
         assert row == wanted or all(map(_agree, row, wanted)), f"found {row}, expected {wanted}"
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
+    return len(expected)
 
 
 def _agree(value, wanted) -> bool:

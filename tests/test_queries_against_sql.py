@@ -1,10 +1,16 @@
-"""Every query that SQL can state returns the same rows as its SQL does in DuckDB."""
+"""Every query that SQL can state returns the same rows as its SQL does in DuckDB.
 
+DuckDB cannot read workbooks. Among the awkward tables, though, the files hold the same sheets as the uploads, so the
+queries on files are compared with SQL on the uploads.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
 
 from ledgerloom.queries.catalog import QUERIES, equivalent_sql
+from tests.support.awkward_tables import UNREADABLE_FILE_IDS
 from tests.support.comparing import assert_matches_sql
 
 
@@ -13,16 +19,37 @@ def names_in(folder: str) -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in files if file.is_file())
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-@pytest.mark.parametrize("name", names_in("sql"))
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(name), data_dir) > 0
+CASES = [
+    *((name, tables) for name in names_in("sql") for tables in ("awkward", "sample")),
+    *((f"decoded/{name}", "awkward") for name in names_in("sql/decoded")),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir):
+    """The selected cases, run a few at a time because one small query leaves most cores idle."""
+
+    def compare(sql_name: str, tables: str) -> int:
+        data_dir = {"awkward": awkward_dir, "sample": sample_dir}[tables]
+        name, sql = sql_name.removeprefix("decoded/"), equivalent_sql(sql_name)
+        if name == "workbook_scan":
+            sql += f" UNION ALL BY NAME SELECT unnest({UNREADABLE_FILE_IDS}) AS file_id, 'unreadable' AS status"
+        return assert_matches_sql(QUERIES[name](spark, data_dir), sql, data_dir)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    matching_rows = comparisons[case].result()
+    assert matching_rows > 0
 
 
-@pytest.mark.parametrize("name", names_in("sql/decoded"))
-def test_query_on_files_matches_sql_on_their_contents(spark, awkward_dir, name):
-    sql = equivalent_sql(f"decoded/{name}")
-    if name == "workbook_scan":
-        sql += " UNION ALL BY NAME SELECT unnest([901, 902, 903]) AS file_id, 'unreadable' AS status"
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), sql, awkward_dir) > 0
+def test_audit_records_survive_their_json_export(spark, awkward_dir):
+    records, exported = (QUERIES[name](spark, awkward_dir) for name in ("sheet_audit", "audit_json_export"))
+    assert sorted(exported.collect()) == sorted(records.collect())
+    headers = exported.select("workbook_id", "sheet", "header_row", "header_score")
+    assert_matches_sql(headers, equivalent_sql("header_row_detect"), awkward_dir)
