@@ -103,10 +103,11 @@ def find_orphans(
     return counts.join(_members(dimensions), ["column_name", "value"], "left_anti").select(*counts.columns)
 
 
-def find_repeated_members(dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Keys that a dimension lists more than once. Joining on them would multiply amounts."""
+def require_unique_members(dimensions: Mapping[str, DataFrame]) -> None:
+    """Fail unless every relationship is many-to-one. Joining to a key that is listed twice would double amounts."""
     counts = _members(dimensions).dropna().groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+    if repeated := counts.where(F.col("row_count") > 1).first():
+        raise ValueError(f"the dimension of {repeated.column_name} lists {repeated.value!r} {repeated.row_count} times")
 
 
 def compare_account_groupings(fact: DataFrame, accounts: DataFrame) -> DataFrame:

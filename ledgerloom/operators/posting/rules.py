@@ -32,6 +32,7 @@ class DatedRate:
     last_day: date = date.max
 
     def applies(self, account_code: str, scenario: str, day: date) -> bool:
+        """Whether the rate holds for a posting."""
         return (self.account_code, self.scenario) == (account_code, scenario) and self.first_day <= day <= self.last_day
 
 
@@ -113,9 +114,11 @@ class PostingRules:
         return Fraction(1) if scenario == ACTUAL else exact(self.budget_head_uplift) * exact(self.budget_salary_uplift)
 
     def price_index(self, day: date) -> Fraction:
+        """The day's fixed costs per unit of an entity's base."""
         return exact(self.inflation.get(day.year, 1))
 
     def revenue_share(self, account_code: str, scenario: str, day: date) -> Fraction:
+        """The share of revenue that is spent on an account, zero if no line applies."""
         shares = (share.rate for share in self.revenue_shares if share.applies(account_code, scenario, day))
         return exact(next(shares, 0))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY_TOTAL, or_zero
 from ledgerloom.operators.lookup import look_up
+from ledgerloom.operators.model.quality import require_unique_members
 from ledgerloom.operators.reporting.measures import HEADLINE_KPIS, kpi_total, reported_rows, sums_except
 from ledgerloom.sources.scratch import stage
 
@@ -35,6 +36,7 @@ class Ownership:
 
 def trace_ownership(entities: DataFrame) -> Ownership:
     """Double every entity's reach until each chain has ended or has been all the way around its ring."""
+    require_unique_members({"entity_key": entities})
     links = entities.select("entity_key", F.array("parent_key").alias("owners"), F.col("parent_key").alias("least"))
     levels = 0
     while True:
@@ -68,9 +70,9 @@ def sum_over_groups(values: DataFrame, ownership: Ownership, by: Sequence[str])
     # After level n, an entity holds the total of everything less than 2**(n + 1) steps below it.
     totals = values
     for level in range(levels):
-        itself_and_owner = F.explode(F.array_compact(F.array("entity_key", F.col("owners")[level])))
+        itself_and_owner = F.explode(F.array("entity_key", F.col("owners")[level]))
         passed_up = totals.join(links, "entity_key", "left").withColumn("entity_key", itself_and_owner)
-        totals = passed_up.groupBy("entity_key", *by).agg(*sums)
+        totals = passed_up.dropna(subset="entity_key").groupBy("entity_key", *by).agg(*sums)
 
     ring_totals = values.join(links.dropna(subset="ring"), "entity_key").groupBy("ring", *by).agg(*sums)
     in_rings = ring_members.join(ring_totals, "ring").drop("ring")

@@ -31,7 +31,8 @@ class ReportLine:
     line_type: str
     ranges: tuple[tuple[int, int], ...]
 
-    def includes(self, account_number: int) -> bool:
+    def has_number(self, account_number: int) -> bool:
+        """Whether an account number counts towards this line."""
         return any(first <= account_number <= last for first, last in self.ranges)
 
     def covers(self) -> Column:
@@ -66,11 +67,11 @@ def evaluate_lines(fact: DataFrame, lines: Collection[ReportLine], by: Sequence[
     """Actual, Budget and variance of every line per group.
 
     The ends of all ranges cut the account numbers into bands, which a line covers either whole or not at all. The
-    ledger is totalled per band, at a cost that does not depend on the number of lines, and lines add up bands.
+    ledger is totalled per band, at a cost that hardly grows with the number of lines, and lines add up bands.
     """
     bounds = sorted({bound for line in lines for first, last in line.ranges for bound in (first, last + 1)})
     definitions = constant(
-        [{**vars(line), "bands": [n for n, start in enumerate(bounds, 1) if line.includes(start)]} for line in lines],
+        [{**vars(line), "bands": [n for n, low in enumerate(bounds, 1) if line.has_number(low)]} for line in lines],
         "array<struct<line_code string, line_order int, label string, line_type string, bands array<int>>>",
     )
     band = band_of(F.col("account_number"), bounds).alias("band")

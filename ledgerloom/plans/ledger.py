@@ -32,6 +32,7 @@ class PostingInputs:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> PostingInputs:
+        """The inputs from a folder of tables."""
         names = ("sales_ops", "headcount_ops", "dim_entity", "dim_product", "dim_cost_center", "dim_account")
         return cls(*read_tables(spark, folder, *names))
 

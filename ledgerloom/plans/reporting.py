@@ -66,9 +66,7 @@ def refresh_dashboard(
     The ledger is read once, into ``regional_ledger``, which does not grow with the number of entities. All other
     tables are derived from that. Fails if a dimension repeats a key, since every amount joined to it would double.
     """
-    repeated = quality.find_repeated_members({"entity": entities, "account_code": accounts}).first()
-    if repeated:
-        raise ValueError(f"the dimension of {repeated.column_name} lists {repeated.value!r} {repeated.row_count} times")
+    quality.require_unique_members({"entity": entities, "account_code": accounts})
     by_region = (
         with_region(with_standard_scenario(fact), entities)
         .groupBy("region", "month_end_date", "scenario", "account_code")

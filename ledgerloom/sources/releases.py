@@ -47,6 +47,7 @@ class Release:
 
     @property
     def name(self) -> str:
+        """The folder's name within its location."""
         return self.folder.rpartition("/")[2]
 
     def path(self, name: str) -> str:
@@ -54,6 +55,7 @@ class Release:
         return child(self.folder, f"{name}.{self.outputs[name]['format']}")
 
     def schema(self, name: str) -> StructType:
+        """The columns that an output was written with."""
         return StructType.fromJson(self.outputs[name]["schema"])
 
     def table(self, name: str) -> DataFrame:
@@ -78,6 +80,7 @@ class Draft:
         self._writes: dict[str, Future] = {}
 
     def add_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Start writing a Parquet table."""
         self._start(name, rows, "parquet", partition_by)
 
     def add_csv(
@@ -102,6 +105,7 @@ class Draft:
         return self._working_tables.stage(rows, purpose)
 
     def wait(self) -> None:
+        """Wait for all outputs, and raise the first error among them."""
         for write in self._writes.values():
             write.result()
 

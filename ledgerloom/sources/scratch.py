@@ -51,6 +51,7 @@ class WorkingTables:
         self._own_folders: list[str] = []
 
     def stage(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute ``rows`` once into a new folder, and return them as read back."""
         self._own_folders.append(new_folder(self._spark, purpose))
         return _write_and_read(rows, self._own_folders[-1])
 

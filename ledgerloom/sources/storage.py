@@ -22,14 +22,17 @@ class Storage:
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         file_system, target = self.resolve(path)
         return file_system.exists(target)
 
     def modified_at(self, path: str) -> datetime:
+        """When a file was last changed."""
         file_system, target = self.resolve(path)
         return datetime.fromtimestamp(file_system.getFileStatus(target).getModificationTime() / 1000, UTC)
 
     def set_modified_at(self, path: str, moment: datetime) -> None:
+        """Set the time by which a file stream orders a file."""
         file_system, target = self.resolve(path)
         file_system.setTimes(target, round(moment.timestamp() * 1000), -1)
 
@@ -41,6 +44,7 @@ class Storage:
         return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
     def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
         file_system, target = self.resolve(path)
         stream = file_system.open(target)
         try:

@@ -36,3 +36,9 @@ def test_groups_match_brute_force(spark, owners):
     groups = consolidate_groups(table(spark, "fact_pnl", bookings), table(spark, "dim_entity", entities))
     expected = sorted((f"E{key}", members[key], revenue[key], key**2) for key in owners)
     assert rows_of(groups, "entity", "members", "revenue", "own_ebitda") == expected
+
+
+def test_an_ambiguous_owner_is_refused(spark):
+    entities = table(spark, "dim_entity", [{"entity": name, "entity_key": 1, "parent_key": 1} for name in "AB"])
+    with pytest.raises(ValueError, match="entity_key"):
+        consolidate_groups(table(spark, "fact_pnl", []), entities)
