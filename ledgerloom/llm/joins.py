@@ -1,0 +1,34 @@
+"""Bringing results back to the rows that they are about."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """What tells documents apart even if ids repeat or are null. Equal keys join, whatever nulls they hold."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def join_salted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """The same as ``rows.join(per_key, key, how)``, for two large tables and keys that may hold most of the rows.
+
+    A key with more than one shuffle partition's share of ``rows`` is dealt into lanes by the hash of ``spread_by``,
+    and only its row of ``per_key`` is repeated. There are fewer such keys than partitions, so they are broadcast.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.col("count") / rows.groupBy().count().scalar() * partitions
+    hot = F.broadcast(rows.groupBy(key).count().select(key, F.ceil(shares).alias("_lanes")).where("_lanes > 1"))
+    lanes = F.coalesce("_lanes", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
+    repeated = per_key.join(hot, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(repeated, [key, "_lane"], how).drop("_lane", "_lanes")
