@@ -8,8 +8,6 @@ inside a single row, by array functions.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,8 @@ from ledgerloom.operators.posting.rollups import SALES_KEY, total_sales
 
 _SERIES = ["entity", "product"]
 
-# How many recent months set the level, and how far above its best month an erratic series may be forecast.
-_LEVEL_MONTHS = 24
-_TIMES_BEST_MONTH = 5
+# Every month has a say in the level, which halves with each such number of months of its age.
+_HALF_LIFE_MONTHS = 12
 
 
 def forecast_revenue(sales: DataFrame, year: int, min_months: int = 24) -> DataFrame:
@@ -42,12 +39,11 @@ def forecast_revenue(sales: DataFrame, year: int, min_months: int = 24) -> DataF
     )
     fits = _share_within_entity(_fit(series.where((F.col("past_months") >= min_months) & F.col("is_active"))))
     month = F.col("month_number")
-    ceiling = F.array_max(F.map_values("history")) + math.log(_TIMES_BEST_MONTH)
-    levelled = fits.withColumns({"level": _recent_level(), "ceiling": ceiling})
+    levelled = fits.withColumn("level", _recent_level())
     return levelled.withColumn("month_number", F.explode(month_numbers())).select(
         *_SERIES,
         month_end(F.lit(year), month).alias("month_end"),
-        or_zero(F.exp(F.least(F.col("level") + _trend_and_season(month - 1), "ceiling"))).alias("forecast"),
+        or_zero(F.exp(F.col("level") + _trend_and_season(month - 1))).alias("forecast"),
         F.try_element_at("revenue", month - 1).alias("actual"),
         F.try_element_at("revenue", month - 13).alias("prior_year"),
     )
@@ -107,5 +103,17 @@ def _trend_and_season(time: Column) -> Column:
 
 
 def _recent_level() -> Column:
-    recent = F.slice(F.sort_array(F.map_entries("history"), asc=False), 1, _LEVEL_MONTHS)
-    return array_median(F.transform(recent, lambda point: point["value"] - _trend_and_season(point["key"])))
+    """The weighted median of the levels that the months imply, which is the one with the least weighted error."""
+
+    def implied(point: Column) -> Column:
+        weight = F.pow(2, point["key"] / _HALF_LIFE_MONTHS)
+        return F.struct(*named(level=point["value"] - _trend_and_season(point["key"]), weight=weight))
+
+    def median(months: Column) -> Column:
+        def error_of(level: Column) -> Column:
+            return F.aggregate(months, F.lit(0.0), lambda error, m: error + m["weight"] * F.abs(m["level"] - level))
+
+        options = F.transform(months["level"], lambda level: F.struct(*named(error=error_of(level), level=level)))
+        return F.array_min(options)["level"]
+
+    return bind(F.transform(F.map_entries("history"), implied), median)

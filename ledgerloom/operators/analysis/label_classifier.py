@@ -81,7 +81,8 @@ def predict_groups(lines: DataFrame, model: LabelModel) -> DataFrame:
     commonest = model.labels.groupBy("pnl_group").agg(F.sum("rows").alias("rows")).agg(_best_group("rows")).scalar()
     choices = labels.join(inferred, "label", "left").withColumn("commonest", commonest)
     predictions = choices.select("label", F.coalesce("remembered", "inferred", "commonest").alias("predicted_group"))
-    return look_up(lines, stage(predictions, "label-groups"), "label").select(*lines.columns, "predicted_group")
+    predicted = look_up(lines, stage(predictions, "label-groups"), "label", spread_by=lines.columns)
+    return predicted.select(*lines.columns, "predicted_group")
 
 
 def prediction_accuracy(predictions: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def cost_shares(fact: DataFrame, entities: DataFrame) -> DataFrame:
     return totals.where(revenue > 0).join(entities.select("entity"), "entity").select("entity", *shares)
 
 
-def assign_peer_groups(shares: DataFrame, groups: int = 4, max_steps: int = 20, min_gain: float = 0.01) -> DataFrame:
+def assign_peer_groups(shares: DataFrame, groups: int = 4, min_gain: float = 0.01) -> DataFrame:
     """Add ``peer_group``, the nearest of up to ``groups`` centres.
 
     The first centres are those of equal-sized runs along ``cogs_share``. A k-means step can only tighten groups,
@@ -35,10 +35,10 @@ def assign_peer_groups(shares: DataFrame, groups: int = 4, max_steps: int = 20,
     """
     points = stage(shares, "cost-shares")
     centres, scatter = _measure(_equal_runs(points, groups))
-    for _ in range(max_steps):
+    while True:
         scatter_before = scatter
         centres, scatter = _measure(points.withColumn("peer_group", _nearest(centres)))
-        if scatter >= scatter_before * (1 - min_gain):
+        if scatter >= scatter_before * (1 - max(min_gain, 0)):
             break
     return points.withColumn("peer_group", _nearest(centres))
 

@@ -1,42 +1,57 @@
-"""Joining unreduced rows to a table that grows with the data, when one key may hold most of the rows."""
+"""Joining unreduced rows to a table that grows with the data, when one key may hold most of the rows.
+
+Both joins deal a key's rows into *lanes* by the hash of other columns. That is lazy and deterministic, so filters
+still reach the scan and a task that is run again deals alike. Rows that are equal in all those columns share a lane,
+which adaptive execution splits if it must.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_FEWEST_LANES = 16
+
 
-def look_up(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """The same as ``rows.join(dimension, key, how)`` for a left, inner, semi or anti join.
+def look_up(rows: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+    """The same as ``rows.join(dimension, key, how)`` for a left, inner, semi or anti join with a much smaller table.
 
-    The dimension is broadcast if it is within the session's threshold. Otherwise, the rows of a key that would
-    overfill a shuffle partition are dealt into several lanes, and only that key's dimension rows are repeated.
+    The dimension is broadcast if it is within the session's threshold. Otherwise it is repeated in every lane, and
+    there are as many lanes as keep those copies to about a quarter of the size of ``rows``.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
-    heavy = F.broadcast(_heavy_keys(rows, key))
-    is_heavy, lanes = F.col(key).eqNullSafe(F.col("_heavy_key")), F.coalesce("_lanes", F.lit(1))
-    # Dealing by task separates even identical rows, and gives a row the same lane when its task is run again.
-    dealt = rows.join(heavy, is_heavy, "left").select(*rows.columns, (F.spark_partition_id() % lanes).alias("_lane"))
-    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
-    repeated = dimension.join(heavy, is_heavy, "left").select(*dimension.columns, every_lane)
+    lanes = min(max(_size(rows) // (4 * _size(dimension) + 1), _FEWEST_LANES), _partitions(rows))
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(*spread_by), F.lit(lanes)))
+    repeated = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return dealt.join(repeated, [key, "_lane"], how).drop("_lane")
 
 
+def join_salted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """The same as an inner or left ``rows.join(per_key, key, how)``, where ``per_key`` is too large to repeat.
+
+    The keys of ``rows`` are counted, and only those with more than one shuffle partition's share get several lanes.
+    There are necessarily fewer of them than partitions, so they are broadcast.
+    """
+    shares = F.col("count") / rows.groupBy().count().scalar() * _partitions(rows)
+    counts = rows.groupBy(F.col(key).alias("_hot_key")).count()
+    hot = F.broadcast(counts.select("_hot_key", F.ceil(shares).alias("_lanes")).where("_lanes > 1"))
+    is_hot, lanes = F.col(key).eqNullSafe(F.col("_hot_key")), F.coalesce("_lanes", F.lit(1))
+    dealt = rows.join(hot, is_hot, "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
+    repeated = per_key.join(hot, is_hot, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(repeated, [key, "_lane"], how).drop("_hot_key", "_lanes", "_lane")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _size(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _heavy_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys with more than one shuffle partition's share of the rows, and how many ``_lanes`` each needs.
+def _size(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    There are necessarily fewer of them than partitions, so they can be fetched and put into the plan as they are.
-    """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.col(key).alias("_heavy_key")).count()
-    needed = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * partitions)
-    heavy = counts.select("_heavy_key", needed.alias("_lanes")).where(F.col("_lanes") > 1)
-    return spark.createDataFrame(heavy.toArrow(), heavy.schema)
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,15 +12,18 @@ from ledgerloom.operators.lookup import look_up
 
 ACCOUNT_ATTRIBUTES = ("account_name", "pnl_group", "level1", "level2", "sort_order")
 
+# The columns by which one member's ledger rows are spread over tasks when its dimension cannot be broadcast.
+_LEDGER_SPREAD = ("month_end_date", "account_code", "amount")
+
 
 def with_account_attributes(rows: DataFrame, accounts: DataFrame, *attributes: str) -> DataFrame:
     """The rows with attributes from the chart of accounts, which are null for unknown codes."""
     return rows.join(accounts.select("account_code", *attributes), "account_code", "left")
 
 
-def with_region(rows: DataFrame, entities: DataFrame) -> DataFrame:
+def with_region(rows: DataFrame, entities: DataFrame, spread_by: Sequence[str] = _LEDGER_SPREAD) -> DataFrame:
     """The rows with their entity's ``region``, which is null for unknown entities."""
-    return look_up(rows, entities.select("entity", "region"), "entity")
+    return look_up(rows, entities.select("entity", "region"), "entity", spread_by)
 
 
 def enrich(fact: DataFrame, accounts: DataFrame, entities: DataFrame) -> DataFrame:
@@ -50,5 +53,5 @@ def slice_fact(fact: DataFrame, members: Mapping[str, DataFrame], where: Column
     """
     rows = fact if where is None else fact.where(where)
     for key, picked in members.items():
-        rows = look_up(rows, picked.select(key), key, "left_semi")
+        rows = look_up(rows, picked.select(key), key, _LEDGER_SPREAD, "left_semi")
     return rows.select(*fact.columns)

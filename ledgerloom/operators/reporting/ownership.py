@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY_TOTAL, or_zero
-from ledgerloom.operators.lookup import look_up
+from ledgerloom.operators.lookup import join_salted
 from ledgerloom.operators.model.quality import require_unique_members
 from ledgerloom.operators.reporting.measures import HEADLINE_KPIS, kpi_total, reported_rows, sums_except
 from ledgerloom.sources.scratch import stage
@@ -45,7 +45,8 @@ def trace_ownership(entities: DataFrame) -> Ownership:
             F.col("owners")[levels].alias("owner_ahead"),
             F.col("least").alias("least_ahead"),
         )
-        doubled = look_up(links.withColumn("via", F.col("owners")[levels]), ahead, "via").select(
+        reached = links.withColumn("via", F.col("owners")[levels])
+        doubled = join_salted(reached, ahead, "via", spread_by="entity_key", how="left").select(
             "entity_key",
             F.array_append("owners", F.col("owner_ahead")).alias("owners"),
             F.least("least", "least_ahead").alias("least"),
@@ -75,7 +76,7 @@ def sum_over_groups(values: DataFrame, ownership: Ownership, by: Sequence[str])
         totals = passed_up.dropna(subset="entity_key").groupBy("entity_key", *by).agg(*sums)
 
     ring_totals = values.join(links.dropna(subset="ring"), "entity_key").groupBy("ring", *by).agg(*sums)
-    in_rings = ring_members.join(ring_totals, "ring").drop("ring")
+    in_rings = join_salted(ring_members, ring_totals, "ring", spread_by="entity_key").drop("ring")
     return totals.join(ring_members, "entity_key", "left_anti").unionByName(in_rings)
 
 
