@@ -40,6 +40,7 @@ KPI_CODES = {
 }
 
 CODE_DIGITS = "[0-9]{3,6}"
+LAST_ACCOUNT_NUMBER = 999_999
 
 
 def is_code(text: Column) -> Column:

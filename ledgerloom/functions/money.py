@@ -57,9 +57,9 @@ def or_zero(amount: Column) -> Column:
     return F.coalesce(amount, F.lit(0))
 
 
-def to_cents(amount: Column) -> Column:
-    """Money as a whole number of cents, the input of :func:`sum_cents`."""
-    return (amount * 100).cast("bigint")
+def to_cents(amount: Column, is_total: bool = False) -> Column:
+    """Money as a whole number of cents, the input of :func:`sum_cents`. Those of a total may not fit in a long."""
+    return (amount * 100).cast("decimal(28,0)" if is_total else "bigint")
 
 
 def from_cents(cents: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +45,8 @@ def year_month(day: Column) -> Column:
 def period_of(day: Column) -> dict[str, Column]:
     """``year``, ``quarter`` and ``month_number`` of a date, for ``withColumns``."""
     return {"year": F.year(day), "quarter": quarter_name(day), "month_number": F.month(day)}
+
+
+def local_time(moment: datetime) -> Column:
+    """The time as written. A ``datetime`` literal would be shifted through the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -51,8 +51,8 @@ def star_slice(spark: SparkSession, data_dir: str) -> DataFrame:
         "product": F.col("base_price") >= 50,
     }
     members = {key: table.where(slicers[key]) for key, table in _dimensions(spark, data_dir).items()}
-    period = F.col("month_end_date").between(date(2023, 1, 1), date(2024, 12, 31))
-    return star.slice_fact(read_table(spark, data_dir, "fact_pnl").drop("loaded_at"), members, period)
+    fact = read_table(spark, data_dir, "fact_pnl", period=(date(2023, 1, 1), date(2024, 12, 31)))
+    return star.slice_fact(fact.drop("loaded_at"), members)
 
 
 def account_range_classify(spark: SparkSession, data_dir: str) -> DataFrame:

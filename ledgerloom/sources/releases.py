@@ -16,7 +16,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.scratch import WorkingTables
@@ -50,6 +51,10 @@ class Release:
         """The folder's name within its location."""
         return self.folder.rpartition("/")[2]
 
+    @property
+    def _location(self) -> str:
+        return self.folder.rpartition("/")[0]
+
     def path(self, name: str) -> str:
         """Where an output lies. Tables are named like input tables, so a release can be another job's input."""
         return child(self.folder, f"{name}.{self.outputs[name]['format']}")
@@ -58,11 +63,29 @@ class Release:
         """The columns that an output was written with."""
         return StructType.fromJson(self.outputs[name]["schema"])
 
+    def segments(self, name: str) -> list[str]:
+        """The folders that hold an output's rows: its own, unless they are shared with other releases."""
+        listed = self.outputs[name].get("segments")
+        if listed is None:
+            return [self.path(name)]
+        return [self._location + path.removeprefix(".") if path.startswith("./") else path for path in listed]
+
+    def set_segments(self, name: str, paths: Sequence[str], merge: str | None = None) -> None:
+        """Let an output consist of these folders. If there are several, the SQL ``merge`` reduces their ``{rows}``.
+
+        Folders within the release's location are noted relative to it, so that it can be moved as a whole.
+        """
+        inside = f"{self._location}/"
+        listed = [f"./{path.removeprefix(inside)}" if path.startswith(inside) else path for path in paths]
+        self.outputs[name] = {**self.outputs[name], "segments": listed, "merge": merge}
+
     def table(self, name: str) -> DataFrame:
-        """An output read back, with the columns and types that were written, even if it has no rows."""
-        schema, file_format = self.schema(name), self.outputs[name]["format"]
-        rows = self.spark.read.load(self.path(name), file_format, schema, **_READ_OPTIONS[file_format])
-        return rows.select(*schema.names)
+        """The whole of an output, with the columns and types that were written, even if it has no rows."""
+        schema, file_format, paths = self.schema(name), self.outputs[name]["format"], self.segments(name)
+        options = _READ_OPTIONS[file_format] | self.outputs[name].get("options", {})
+        rows = self.spark.read.load(paths, file_format, schema, **options).select(*schema.names)
+        merge = self.outputs[name].get("merge")
+        return self.spark.sql(merge, rows=rows) if merge and len(paths) > 1 else rows
 
     def register_views(self) -> None:
         """Make every output available to the session's SQL under its name."""
@@ -95,6 +118,25 @@ class Draft:
         """Export with one record per line."""
         self._start(name, rows, "json")
 
+    def add_ragged_csv(
+        self, name: str, rows: DataFrame, cells: str, partition_by: Sequence[str], order_by: Sequence[str]
+    ) -> None:
+        """Export without a header: each row's ``order_by`` columns, then as many fields as its array ``cells`` has.
+
+        Read back as a table, the export has no ``cells``.
+        """
+        fields = F.concat(F.array(*(F.col(column).cast("string") for column in order_by)), cells)
+        line = F.array_join(F.transform(fields, _csv_field), ",", "")
+        lines = rows.sortWithinPartitions(*partition_by, *order_by).select(*partition_by, line)
+        schema = rows.select(*order_by, *partition_by).schema
+        self._submit(name, "csv", schema, lines.write.format("text"), partition_by)
+        self.release.outputs[name]["options"] = {"header": False}
+
+    def link(self, name: str, source: Release, source_name: str) -> None:
+        """Publish a table of another release without copying it."""
+        self.release.outputs[name] = source.outputs[source_name]
+        self.release.set_segments(name, source.segments(source_name), source.outputs[source_name].get("merge"))
+
     def table(self, name: str) -> DataFrame:
         """Wait for a table of this draft and read it back, so that later steps do not compute it again."""
         self._writes[name].result()
@@ -110,10 +152,15 @@ class Draft:
             write.result()
 
     def _start(self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()) -> None:
-        self.release.outputs[name] = {"format": file_format, "schema": rows.schema.jsonValue()}
-        writer = rows.write.format(file_format).partitionBy(*partition_by).options(**_WRITE_OPTIONS[file_format])
-        in_callers_job_group = inheritable_thread_target(self.release.spark)
-        self._writes[name] = self._writers.submit(in_callers_job_group(writer.save), self.release.path(name))
+        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+        self._submit(name, file_format, rows.schema, writer, partition_by)
+
+    def _submit(
+        self, name: str, file_format: str, schema: StructType, writer: DataFrameWriter, partition_by: Sequence[str]
+    ) -> None:
+        self.release.outputs[name] = {"format": file_format, "schema": schema.jsonValue()}
+        save = inheritable_thread_target(self.release.spark)(writer.partitionBy(*partition_by).save)
+        self._writes[name] = self._writers.submit(save, self.release.path(name))
 
 
 @contextmanager
@@ -134,11 +181,16 @@ def publish(spark: SparkSession, location: str) -> Iterator[Draft]:
 
 def releases(spark: SparkSession, location: str) -> Iterator[Release]:
     """The finished releases at ``location``, newest first."""
-    storage = Storage(spark)
-    for number in sorted(_numbers(storage, location), reverse=True):
-        folder = _folder(location, number)
-        if storage.exists(child(folder, _MANIFEST)):
-            yield Release(spark, folder, **json.loads(storage.read_text(child(folder, _MANIFEST))))
+    numbers = sorted(_numbers(Storage(spark), location), reverse=True)
+    return filter(None, (open_release(spark, _folder(location, number)) for number in numbers))
+
+
+def open_release(spark: SparkSession, folder: str) -> Release | None:
+    """The release in ``folder``, or None if it holds no finished one."""
+    storage, manifest = Storage(spark), child(folder, _MANIFEST)
+    if not storage.exists(manifest):
+        return None
+    return Release(spark, child(folder), **json.loads(storage.read_text(manifest)))
 
 
 def current_release(spark: SparkSession, location: str) -> Release:
@@ -149,6 +201,11 @@ def current_release(spark: SparkSession, location: str) -> Release:
     return release
 
 
+def _csv_field(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r"\A[\w.-]+\z"), text).otherwise(quoted)
+
+
 def _numbers(storage: Storage, location: str) -> list[int]:
     matches = map(_RELEASE_NAME.fullmatch, storage.names_in(location))
     return [int(match[1]) for match in matches if match]

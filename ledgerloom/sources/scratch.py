@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can read and write")
-    own_folder = tempfile.mkdtemp(prefix="ledgerloom-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return _process_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,10 +48,14 @@ class WorkingTables:
         self._spark = spark
         self._own_folders: list[str] = []
 
+    def new_folder(self, purpose: str) -> str:
+        """An unused path for a table that the caller writes."""
+        self._own_folders.append(folder := new_folder(self._spark, purpose))
+        return folder
+
     def stage(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Compute ``rows`` once into a new folder, and return them as read back."""
-        self._own_folders.append(new_folder(self._spark, purpose))
-        return _write_and_read(rows, self._own_folders[-1])
+        return _write_and_read(rows, self.new_folder(purpose))
 
     def __enter__(self) -> WorkingTables:
         return self
@@ -65,6 +67,13 @@ class WorkingTables:
             file_system.delete(target, True)
 
 
+@cache
+def _process_folder() -> str:
+    own_folder = tempfile.mkdtemp(prefix="ledgerloom-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return f"file:{own_folder}"
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -43,6 +45,39 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
+    def data_files(self, path: str) -> Iterator[str]:
+        """The files of a table at any depth, without markers and checksums. They are listed as they are asked for."""
+        file_system, target = self.resolve(path)
+        listing = file_system.listStatusIterator(target)
+        while listing.hasNext():
+            status = listing.next()
+            found = status.getPath().toString()
+            if not found.rpartition("/")[2].startswith(("_", ".")):
+                yield from self.data_files(found) if status.isDirectory() else [found]
+
+    def size(self, path: str) -> int:
+        """The bytes in a file or below a folder."""
+        file_system, target = self.resolve(path)
+        return file_system.getContentSummary(target).getLength()
+
+    def qualified(self, path: str) -> str:
+        """The path as Spark reports it: absolute, and with its scheme."""
+        file_system, target = self.resolve(path)
+        return file_system.makeQualified(target).toString()
+
+    def parquet_columns(self, path: str) -> list[str]:
+        """The names of one Parquet file's columns. Unlike Spark's inference of a schema, this starts no job."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path_class(path), self._settings)
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return [column.getName() for column in reader.getFileMetaData().getSchema().getFields().toArray()]
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder another path on the same file system."""
+        file_system, target = self.resolve(path)
+        if not file_system.rename(target, self._path_class(new_path)):
+            raise OSError(f"could not rename {path} to {new_path}")
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         file_system, target = self.resolve(path)
@@ -65,9 +100,7 @@ class Storage:
         """Create a file that readers see either whole or not at all."""
         draft = f"{path}.draft"
         self.create_text(draft, text)
-        file_system, target = self.resolve(path)
-        if not file_system.rename(self._path_class(draft), target):
-            raise OSError(f"could not commit {path}")
+        self.rename(draft, path)
 
     def resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         """Hadoop's ``FileSystem`` and ``Path`` for a path."""

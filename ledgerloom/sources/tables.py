@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.storage import child
+from ledgerloom.sources.releases import Release, open_release
+from ledgerloom.sources.storage import Storage, child
 
 SCHEMAS = {
     "fact_pnl": (
@@ -41,6 +46,14 @@ SCHEMAS = {
     ),
 }
 
+# The attributes that a source may simply not have.
+OPTIONAL_COLUMNS = {
+    "fact_pnl": ("cost_center", "product"),
+    "dim_entity": ("parent_key", "region", "rent_base", "software_base"),
+    "dim_account": ("level1", "level2", "sort_order", "natural_sign"),
+    "dim_product": ("base_price", "cogs_rate", "revenue_account"),
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where an input table lies."""
@@ -52,10 +65,41 @@ def is_table_path(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table with exactly its declared columns. Those that its files lack are null."""
-    schema = StructType.fromDDL(SCHEMAS[name])
-    return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.names)
+def read_table(spark: SparkSession, folder: str, name: str, period: tuple[date, date] | None = None) -> DataFrame:
+    """One input table, from a plain folder or a release, with exactly its declared columns.
+
+    Those of :data:`OPTIONAL_COLUMNS` are null if the table lacks them, and lacking any other is an error. ``period``
+    keeps the rows from its first to its last day, and opens no other years of a table that is stored by year.
+    """
+    source, schema = as_release(spark, folder, name), StructType.fromDDL(SCHEMAS[name])
+    rows = source.table(name)
+    if missing := [column for column in schema.names if column not in (*rows.columns, *OPTIONAL_COLUMNS.get(name, ()))]:
+        raise ValueError(f"the table {name} in {folder} lacks the columns {', '.join(missing)}")
+    if period:
+        rows = rows.where(F.col("month_end_date").between(*period))
+    if period and "year" in rows.columns:
+        rows = rows.where(F.col("year").between(*(day.year for day in period)))
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
+    return (rows.withColumns(absent) if absent else rows).select(*schema.names)
+
+
+def as_release(spark: SparkSession, folder: str, name: str) -> Release:
+    """The release in ``folder``, or one that describes the table of this name in a plain folder."""
+    if release := open_release(spark, folder):
+        if name not in release.outputs:
+            raise FileNotFoundError(f"{folder} has no table {name}, only {', '.join(release.outputs)}")
+        return release
+    storage, declared = Storage(spark), StructType.fromDDL(SCHEMAS[name])
+    folder = storage.qualified(folder)
+    if not storage.exists(path := table_path(folder, name)):
+        raise FileNotFoundError(f"there is no table at {path}")
+    if file := next(storage.data_files(path), None):
+        partitions = re.findall(r"/(\w+)=", file.removeprefix(path))
+        stored = {column.lower() for column in (*storage.parquet_columns(file), *partitions)}
+        declared = StructType([field for field in declared if field.name in stored])
+        if "year" in partitions:
+            declared.add("year", "integer")
+    return Release(spark, folder, {name: {"format": "parquet", "schema": declared.jsonValue()}})
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

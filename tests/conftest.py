@@ -41,13 +41,13 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic set of input tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _test_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest realistic set of input tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _test_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +56,9 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+def _test_data(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
