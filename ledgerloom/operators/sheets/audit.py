@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.expressions import named
 from ledgerloom.operators.sheets.grid import SHEET
 from ledgerloom.operators.sheets.headers import rank_candidates
-from ledgerloom.operators.sheets.inventory import find_blank_columns
-from ledgerloom.operators.sheets.tables import count_row_types, month_columns, profile_columns
+from ledgerloom.operators.sheets.inventory import blanks_among
+from ledgerloom.operators.sheets.tables import count_row_types, month_columns, profile_of, tables_of
 
 
 def audit_summary(headers: DataFrame, tables: DataFrame) -> DataFrame:
@@ -26,15 +26,15 @@ def audit_summary(headers: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
-def audit_records(grid: DataFrame, headers: DataFrame, tables: DataFrame) -> DataFrame:
-    """One nested record per sheet. Its lists are bounded by the sheet's width, whatever its length."""
-    with_header = headers.where(F.col("header_row").isNotNull())
+def audit_records(grid: DataFrame, headers: DataFrame, columns: DataFrame) -> DataFrame:
+    """One nested record per sheet, given its described ``columns``. Its lists are bounded by the sheet's width."""
+    tables = tables_of(columns)
     row_types = count_row_types(grid, tables)
     parts = [
         tables.select(*SHEET, "table_rows", "columns"),
         _listed(rank_candidates(grid, headers), "header_candidates"),
-        _listed(find_blank_columns(grid, with_header), "blank_columns"),
-        _listed(profile_columns(grid, with_header), "profile"),
+        _listed(blanks_among(columns), "blank_columns"),
+        _listed(profile_of(columns), "profile"),
         row_types.select(*SHEET, _details(row_types).alias("row_types")),
     ]
     sheets = headers

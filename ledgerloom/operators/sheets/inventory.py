@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import is_code
+from ledgerloom.functions.expressions import named
 from ledgerloom.functions.labels import sheet_kind, statement_period
 from ledgerloom.functions.text import is_white_space, normalized, safe_name
 from ledgerloom.operators.sheets.grid import SHEET, cell, describe_sheets, padded_cells, with_layout
@@ -54,15 +55,20 @@ def normalized_cells(grid: DataFrame) -> DataFrame:
 def find_blank_columns(grid: DataFrame, layouts: DataFrame) -> DataFrame:
     """Columns whose cells are, from top to bottom, all ``missing`` or all ``whitespace``. A mix is neither."""
     cells = grid.select(*SHEET, F.posexplode("cells").alias("col_idx", "value"))
-    columns = cells.groupBy(*SHEET, "col_idx").agg(
-        F.count("value").alias("filled"),
-        F.count_if(is_white_space(F.col("value"))).alias("white"),
-    )
-    without_text = columns.where(F.col("filled") == F.col("white")).join(layouts, SHEET)
-    kind = F.when(F.col("filled") == 0, "missing").when(F.col("white") == F.col("height"), "whitespace")
+    columns = cells.groupBy(*SHEET, "col_idx").agg(*sheet_fill_counts())
+    return blanks_among(columns.where("sheet_filled = sheet_white").join(layouts, SHEET))
+
+
+def sheet_fill_counts() -> list[Column]:
+    """Aggregates over a column's cells in the whole sheet: how many have a ``value``, and how many only white space."""
+    return named(sheet_filled=F.count("value"), sheet_white=F.count_if(is_white_space(F.col("value"))))
+
+
+def blanks_among(columns: DataFrame) -> DataFrame:
+    """The blank ones of columns that have :func:`sheet_fill_counts` and their sheet's ``height``."""
+    kind = F.when(F.col("sheet_filled") == 0, "missing").when(F.col("sheet_white") == F.col("height"), "whitespace")
     name = F.concat(F.lit("Column"), F.col("col_idx") + 1)
-    blanks = without_text.select(*SHEET, "col_idx", name.alias("column_name"), kind.alias("blank_kind"))
-    return blanks.where(F.col("blank_kind").isNotNull())
+    return columns.select(*SHEET, "col_idx", *named(column_name=name, blank_kind=kind)).dropna(subset="blank_kind")
 
 
 def preview_rows(grid: DataFrame, sheet_pattern: str = PREVIEW_SHEETS, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -76,9 +82,3 @@ def preview_rows(grid: DataFrame, sheet_pattern: str = PREVIEW_SHEETS, rows: int
         safe_name(F.col("sheet")).alias("safe_name"),
         padded_cells(F.col("width")).alias("cells"),
     )
-
-
-def cells_as_columns(rows: DataFrame) -> DataFrame:
-    """Spread ``cells`` over ``cell_0``, ``cell_1`` and so on, for formats without arrays. Measures the width first."""
-    width = rows.agg(F.max(F.size("cells"))).first()[0] or 0
-    return rows.withColumns({f"cell_{position}": cell(position) for position in range(width)}).drop("cells")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -102,6 +103,11 @@ MODEL_TABLES = (
 )
 
 
+def sheet_pattern(tables: Sequence[SheetTable]) -> str:
+    """A pattern that the names of the tables' sheets contain, so that a scan can skip all others."""
+    return "|".join(re.escape(table.sheet) for table in tables)
+
+
 def align_rows(grid: DataFrame, tables: Sequence[SheetTable]) -> DataFrame:
     """The data rows of all the tables' sheets, in one pass and whatever the order of their columns.
 
@@ -147,3 +153,14 @@ def typed_rows(aligned: DataFrame, table: SheetTable) -> DataFrame:
 def malformed_rows(aligned: DataFrame) -> DataFrame:
     """The rows that cannot be loaded, with their raw cells and the columns at fault."""
     return aligned.where(F.size("malformed") > 0).drop("values")
+
+
+def rejection_reason(tables: Sequence[SheetTable], required: Mapping[str, Sequence[str]]) -> Column:
+    """Why an aligned row cannot be used, or null: a malformed cell, or an empty one that is ``required``."""
+    malformed = (F.size("malformed") > 0, F.concat(F.lit("malformed "), F.array_join("malformed", ", ")))
+    gaps = (
+        ((F.col("sheet") == table.sheet) & F.get("values", list(table.columns).index(name)).isNull(), f"no {name}")
+        for table in tables
+        for name in required[table.name]
+    )
+    return first_match([malformed, *gaps])

@@ -15,15 +15,21 @@ from ledgerloom.functions.headers import ACCOUNT, LINE_ITEM, header_word, month_
 from ledgerloom.functions.labels import is_section_label, is_subtotal_label
 from ledgerloom.functions.text import is_white_space, trimmed
 from ledgerloom.operators.sheets.grid import BLOCK_ROWS, SHEET, cell, has_value, in_order, padded_cells, with_layout
+from ledgerloom.operators.sheets.inventory import sheet_fill_counts
 
 _COLUMN = [*SHEET, "col_idx"]
+_HEADED_COLUMN = [*_COLUMN, "height", "header_row", "heading"]
 
 
 def find_tables(grid: DataFrame, headers: DataFrame) -> DataFrame:
     """Layouts of the sheets that have a body, with ``table_rows`` and the kept ``columns`` from left to right."""
-    columns = _body_cells(grid, headers).groupBy(*_COLUMN, "height", "header_row", "heading").agg(*_fill_counts())
+    return tables_of(_cells(grid, headers).groupBy(*_HEADED_COLUMN).agg(*_fill_counts()))
+
+
+def tables_of(columns: DataFrame) -> DataFrame:
+    """What :func:`find_tables` gives, from the result of :func:`describe_columns`."""
     kept = F.when(_is_kept(), F.struct("col_idx", trimmed(F.col("heading")).alias("column_name")))
-    return columns.groupBy(*SHEET).agg(
+    return columns.where("rows > 0").groupBy(*SHEET).agg(
         F.max("height").alias("height"),
         F.max("header_row").alias("header_row"),
         F.max("rows").alias("table_rows"),
@@ -76,55 +82,67 @@ def count_row_types(grid: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
-def profile_columns(grid: DataFrame, headers: DataFrame, examples: int = 3) -> DataFrame:
-    """Per kept column: ``null_fraction``, exact ``distinct_count`` and the first different ``examples``.
+def describe_columns(grid: DataFrame, headers: DataFrame, examples: int = 3) -> DataFrame:
+    """All counts and examples for each column of the sheets that have a header, from one pass over their cells.
 
-    Values are counted as written, while examples are trimmed and never blank. Each block of rows is summarised
-    where it lies. Only the values of sheets that span several blocks are shuffled, to be counted once.
+    Each block of rows is summarised where it lies. Only the values of sheets that span several blocks are shuffled,
+    to be counted once.
     """
-    value = F.col("value")
+    value = F.col("body_value")
 
     def first_different(texts: Column) -> Column:
         return F.slice(F.array_distinct(texts), 1, examples)
 
     blocks = (
-        _body_cells(grid, headers)
-        .groupBy(*_COLUMN, "heading", "block")
-        .agg(*_fill_counts(), F.array_distinct(in_order("row_idx", value)).alias("values"))
+        _cells(grid, headers)
+        .groupBy(*_HEADED_COLUMN, "block")
+        .agg(*_fill_counts(), *sheet_fill_counts(), F.array_distinct(in_order("row_idx", value)).alias("values"))
         .withColumn("examples", first_different(F.filter(F.transform("values", trimmed), lambda text: text != "")))
     )
-    columns = blocks.groupBy(*_COLUMN, "heading").agg(
-        *(F.sum(count).alias(count) for count in ("rows", "filled", "white")),
+    columns = blocks.groupBy(*_HEADED_COLUMN).agg(
+        *(F.sum(count).alias(count) for count in ("rows", "filled", "white", "sheet_filled", "sheet_white")),
         F.sum(F.size("values")).alias("distinct_in_block"),
         first_different(F.flatten(in_order("block", F.col("examples")))).alias("examples"),
     )
-    long_sheets = _body_cells(grid, headers.where(F.col("height") > BLOCK_ROWS))
-    across_blocks = long_sheets.groupBy(*_COLUMN, "heading").agg(F.count_distinct(value).alias("distinct_in_sheet"))
-    return (
-        columns.where(_is_kept())
-        .join(across_blocks, [*_COLUMN, "heading"], "left")
-        .select(
-            *_COLUMN,
-            trimmed(F.col("heading")).alias("column_name"),
-            ((F.col("rows") - F.col("filled")) / F.col("rows")).alias("null_fraction"),
-            F.coalesce("distinct_in_sheet", "distinct_in_block").alias("distinct_count"),
-            "examples",
-        )
+    long_sheets = _cells(grid, headers.where(F.col("height") > BLOCK_ROWS))
+    across_blocks = long_sheets.groupBy(*_HEADED_COLUMN).agg(F.count_distinct(value).alias("distinct_in_sheet"))
+    distinct_count = F.coalesce("distinct_in_sheet", "distinct_in_block")
+    return columns.join(across_blocks, _HEADED_COLUMN, "left").withColumn("distinct_count", distinct_count)
+
+
+def profile_of(columns: DataFrame) -> DataFrame:
+    """Per kept column of :func:`describe_columns`: ``null_fraction``, exact ``distinct_count`` and first ``examples``.
+
+    Values are counted as written, while examples are trimmed, different and never blank.
+    """
+    return columns.where(_is_kept()).select(
+        *_COLUMN,
+        trimmed(F.col("heading")).alias("column_name"),
+        ((F.col("rows") - F.col("filled")) / F.col("rows")).alias("null_fraction"),
+        "distinct_count",
+        "examples",
     )
 
 
+def _in_body() -> Column:
+    return (F.col("row_idx") > F.col("header_row")) & has_value()
+
+
 def _body_rows(grid: DataFrame, layouts: DataFrame) -> DataFrame:
-    return with_layout(grid, layouts).where((F.col("row_idx") > F.col("header_row")) & has_value())
+    return with_layout(grid, layouts).where(_in_body())
 
 
-def _body_cells(grid: DataFrame, headers: DataFrame) -> DataFrame:
-    cells = _body_rows(grid, headers).select("*", F.posexplode(padded_cells(F.col("width"))).alias("col_idx", "value"))
-    return cells.withColumn("heading", F.coalesce(F.get("header_cells", "col_idx"), F.lit("")))
+def _cells(grid: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every position of the sheets with a header. ``body_value`` is its ``value`` if it lies in the body."""
+    rows = with_layout(grid, headers.dropna(subset="header_row")).withColumn("in_body", _in_body())
+    cells = rows.select("*", F.posexplode(padded_cells(F.col("width"))).alias("col_idx", "value"))
+    heading = F.coalesce(F.get("header_cells", "col_idx"), F.lit(""))
+    return cells.withColumns({"heading": heading, "body_value": F.when(F.col("in_body"), F.col("value"))})
 
 
 def _fill_counts() -> list[Column]:
-    value = F.col("value")
-    return named(rows=F.count("*"), filled=F.count(value), white=F.count_if(is_white_space(value)))
+    value = F.col("body_value")
+    return named(rows=F.count_if("in_body"), filled=F.count(value), white=F.count_if(is_white_space(value)))
 
 
 def _is_kept() -> Column:

@@ -6,19 +6,18 @@ that it cannot read in ``unreadable_files`` instead of failing.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import safe_name
-from ledgerloom.operators.sheets import inventory
+from ledgerloom.operators.sheets import inventory, structured
 from ledgerloom.operators.sheets.audit import audit_records, audit_summary
 from ledgerloom.operators.sheets.header_report import inspect_sheets, with_previews
 from ledgerloom.operators.sheets.headers import find_statement_headers
-from ledgerloom.operators.sheets.structured import MODEL_TABLES, SheetTable, align_rows, malformed_rows, typed_rows
-from ledgerloom.operators.sheets.tables import find_tables
+from ledgerloom.operators.sheets.structured import MODEL_TABLES, SheetTable
+from ledgerloom.operators.sheets.tables import describe_columns, tables_of
 from ledgerloom.sources.releases import Draft, Release, publish
 from ledgerloom.sources.workbooks import (
     by_file_id,
@@ -30,19 +29,25 @@ from ledgerloom.sources.workbooks import (
 )
 
 
-def decode_once(
+def scan_once(
     draft: Draft, files: DataFrame, sheet_pattern: str | None = None, max_rows: int | None = None
 ) -> DataFrame:
-    """The grid of the readable files, staged for any number of steps. The others are listed in the draft."""
+    """The scan of the files, staged for any number of steps. The unreadable ones are listed in the draft."""
     scan = draft.stage(scan_workbooks(files, sheet_pattern, max_rows), "scan")
-    draft.add_table("unreadable_files", unreadable_files(scan, files))
-    return readable_rows(scan)
+    draft.add_table("unreadable_files", unreadable_files(scan))
+    return scan
+
+
+def decode_once(
+    draft: Draft, files: DataFrame, sheet_pattern: str | None = None, max_rows: int | None = None
+) -> DataFrame:
+    """The grid within :func:`scan_once`."""
+    return readable_rows(scan_once(draft, files, sheet_pattern, max_rows))
 
 
 def add_csv_by_sheet(draft: Draft, name: str, rows: DataFrame) -> None:
     """Export sheet rows in reading order, in one folder per file-safe sheet name."""
-    order = [column for column in ("file_id", "workbook_id", "sheet", "row_idx") if column in rows.columns]
-    draft.add_csv(name, rows.withColumn("safe_name", safe_name(F.col("sheet"))), ["safe_name"], order)
+    draft.add_csv(name, rows.withColumn("safe_name", safe_name(F.col("sheet"))), ["safe_name"], _reading_order(rows))
 
 
 def decode_workbooks(
@@ -73,11 +78,10 @@ def audit_workbooks(
         grid = decode_once(draft, files)
         headers = draft.stage(find_statement_headers(grid), "headers")
         draft.add_csv("sheet_inventory", by_file_id(inventory.list_sheets(headers)))
-        tables = draft.stage(find_tables(grid, headers), "tables")
-        draft.add_json("audit_records", by_file_id(audit_records(grid, headers, tables)))
-        draft.add_table("summary", by_file_id(audit_summary(headers, tables)))
-        previews = inventory.cells_as_columns(inventory.preview_rows(grid, preview_sheets))
-        add_csv_by_sheet(draft, "previews", by_file_id(previews))
+        columns = draft.stage(describe_columns(grid, headers), "columns")
+        draft.add_json("audit_records", by_file_id(audit_records(grid, headers, columns)))
+        draft.add_table("summary", by_file_id(audit_summary(headers, tables_of(columns))))
+        _add_previews(draft, by_file_id(inventory.preview_rows(grid, preview_sheets)))
     return draft.release
 
 
@@ -87,7 +91,7 @@ def export_previews(
     """Publish the top rows of the chosen sheets as the table ``preview_rows`` and as CSV in ``previews``."""
     with publish(grid.sparkSession, location) as draft:
         draft.add_table("preview_rows", inventory.preview_rows(grid, sheet_pattern, rows))
-        add_csv_by_sheet(draft, "previews", inventory.cells_as_columns(draft.table("preview_rows")))
+        _add_previews(draft, draft.table("preview_rows"))
     return draft.release
 
 
@@ -113,10 +117,19 @@ def load_tables(
     """
     files = read_workbook_files(spark, workbooks)
     with publish(spark, location) as draft:
-        grid = decode_once(draft, files, "|".join(re.escape(table.sheet) for table in tables))
-        draft.add_table("loaded_rows", align_rows(grid, tables), partition_by=["sheet"])
+        grid = decode_once(draft, files, structured.sheet_pattern(tables))
+        draft.add_table("loaded_rows", structured.align_rows(grid, tables), partition_by=["sheet"])
         aligned = draft.table("loaded_rows")
-        draft.add_table("quarantine", by_file_id(malformed_rows(aligned)))
+        draft.add_table("quarantine", by_file_id(structured.malformed_rows(aligned)))
         for table in tables:
-            draft.add_table(table.name, by_file_id(typed_rows(aligned, table)).where("valid").drop("valid"))
+            draft.add_table(table.name, by_file_id(structured.typed_rows(aligned, table)).where("valid").drop("valid"))
     return draft.release
+
+
+def _add_previews(draft: Draft, rows: DataFrame) -> None:
+    """Export each row after its workbook, sheet and position, as wide as its own sheet."""
+    draft.add_ragged_csv("previews", rows, "cells", ["safe_name"], _reading_order(rows))
+
+
+def _reading_order(rows: DataFrame) -> list[str]:
+    return [column for column in ("file_id", "workbook_id", "sheet", "row_idx") if column in rows.columns]

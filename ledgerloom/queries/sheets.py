@@ -104,7 +104,7 @@ def row_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null share, distinct count and three examples for each column under a header."""
     grid = _grid(spark, data_dir)
-    profile = tables.profile_columns(grid, headers.find_statement_headers(grid), examples=3)
+    profile = tables.profile_of(tables.describe_columns(grid, headers.find_statement_headers(grid), examples=3))
     examples = {f"example_{place + 1}": F.get("examples", place) for place in range(3)}
     return profile.withColumns(examples).drop("sheet_idx", "examples")
 
@@ -113,7 +113,7 @@ def sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested audit record per sheet."""
     grid = _grid(spark, data_dir)
     layouts = stage(headers.find_statement_headers(grid), "headers")
-    return audit_records(grid, layouts, stage(tables.find_tables(grid, layouts), "tables"))
+    return audit_records(grid, layouts, stage(tables.describe_columns(grid, layouts), "columns"))
 
 
 def audit_json_export(spark: SparkSession, data_dir: str) -> DataFrame:

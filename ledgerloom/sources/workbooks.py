@@ -13,9 +13,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerloom.sources import xlsx
-from ledgerloom.sources.storage import Storage
+from ledgerloom.sources.storage import Storage, child
 from ledgerloom.sources.tables import SCHEMAS, is_table_path
 
 LOOSE_FILE_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True}
@@ -30,7 +31,9 @@ _SCAN_SCHEMA = pa.schema(
         ("error", pa.string()),
     ]
 )
+_SENDER = ["entity", "file_name", "arrived_at"]
 _ROWS_PER_BATCH = 4096
+_BATCHES_HELD = 16
 
 # The decoder travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -41,8 +44,7 @@ def read_workbook_files(spark: SparkSession, source: DataFrame | str) -> DataFra
     """Workbook files as ``file_id, entity, file_name, arrived_at, content``.
 
     ``source`` is such a DataFrame, a table whose path ends in ``.parquet``, an .xlsx file, or a folder with
-    .xlsx files at any depth. A loose file belongs to the entity that its folder is named after, arrived when it
-    was last modified (in UTC), and gets the hash of its path as its id.
+    .xlsx files at any depth. See :func:`describe_loose_files` for what is known about those.
     """
     if isinstance(source, DataFrame):
         return source
@@ -51,53 +53,73 @@ def read_workbook_files(spark: SparkSession, source: DataFrame | str) -> DataFra
         raise FileNotFoundError(f"there are no workbook files at {path}")
     if is_table_path(path):
         return spark.read.schema(SCHEMAS["workbook_files"]).parquet(path)
-    return describe_loose_files(_with_empty_files(spark.read.load(path, "binaryFile", **LOOSE_FILE_OPTIONS)))
+    return describe_loose_files(_with_empty_files(spark.read.load(path, "binaryFile", **LOOSE_FILE_OPTIONS)), path)
 
 
-def describe_loose_files(files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source in the shape of the workbook table."""
+def describe_loose_files(files: DataFrame, root: str) -> DataFrame:
+    """Rows of Spark's ``binaryFile`` source in the shape of the workbook table.
+
+    A file belongs to the entity that the first folder below ``root`` is named after, or without one its own folder.
+    It arrived when it was last modified (in UTC), and gets the hash of its path as its id.
+    """
     names = F.split("path", "/")
+    depth = Storage(files.sparkSession).qualified(root).rstrip("/").count("/") + 1
     since_epoch = F.unix_micros("modificationTime")
     return files.select(
         F.xxhash64("path").alias("file_id"),
-        F.element_at(names, -2).alias("entity"),
+        F.get(names, F.least(F.lit(depth), F.size(names) - 2)).alias("entity"),
         F.element_at(names, -1).alias("file_name"),
         F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz")).alias("arrived_at"),
         "content",
     )
 
 
+def write_loose_files(files: DataFrame, folder: str) -> None:
+    """Write each ``content``, a zip archive without comment, as ``<name>/<name>.xlsx`` in a new folder.
+
+    Spark's text writer does it, so the executors write to any file system and lost tasks leave nothing behind. It
+    ends each record with a line break, which the archive is told to expect as a comment of one byte.
+    """
+    archive = F.overlay("content", F.lit(b"\x01\x00"), F.length("content") - 1)
+    files.select("name", archive.cast("string")).write.partitionBy("name").text(folder, compression="none")
+    storage = Storage(files.sparkSession)
+    for part in storage.data_files(folder):
+        written = part.rpartition("/")[0]
+        if (name := written.rpartition("/")[2]).startswith("name="):
+            name = name.removeprefix("name=")
+            storage.rename(part, child(written, f"{name}.xlsx"))
+            storage.rename(written, child(folder, name))
+
+
 def scan_workbooks(files: DataFrame, sheet_pattern: str | None = None, max_rows: int | None = None) -> DataFrame:
     """Decode files to ``workbook_id, sheet_idx, sheet, row_idx, cells, error``, one row per sheet row.
 
-    An empty sheet gives one marker with a null ``row_idx``. A file that cannot be read gives one row with the
-    ``error`` and nothing else, and never fails the job. Spark cannot push filters into the decoder, so they are
-    arguments: ``sheet_pattern`` is searched in sheet names, in any case, and ``max_rows`` ends each sheet early.
+    Each row also has its file's ``entity, file_name, arrived_at``, so that the files need not be read again. An
+    empty sheet gives one marker with a null ``row_idx``. A file that cannot be read gives one row with the ``error``
+    and no sheet, and never fails the job. Spark cannot push filters into the decoder, so they are arguments:
+    ``sheet_pattern`` is searched in sheet names, in any case, and ``max_rows`` ends each sheet early.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_id, content in zip(batch["file_id"], batch["content"]):
-                yield from _decode_file(file_id.as_py(), content.as_py(), sheet_pattern, max_rows)
+            for file_id, content, *sender in zip(*batch.columns):
+                for rows in _decode_file(file_id.as_py(), content.as_py(), sheet_pattern, max_rows):
+                    repeated = [pa.repeat(value, rows.num_rows) for value in sender]
+                    yield pa.record_batch([*rows.columns, *repeated], [*_SCAN_SCHEMA.names, *_SENDER])
 
-    contents = files.select("file_id", "content")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
-        # Decoding costs far more than moving the compressed bytes, so a table of few files is spread out first.
-        contents = contents.repartition(cores, "file_id")
-    return contents.mapInArrow(decode, from_arrow_schema(_SCAN_SCHEMA))
+    # Decoding costs far more than moving the compressed bytes, so they are first dealt into tasks of equal size.
+    contents = files.select("file_id", "content", *_SENDER).hint("rebalance", "file_id")
+    return contents.mapInArrow(decode, StructType([*from_arrow_schema(_SCAN_SCHEMA), *contents.schema[2:]]))
 
 
 def readable_rows(scan: DataFrame) -> DataFrame:
     """The grid within a scan, in the shape that the sheet operators take."""
-    return scan.where(F.col("error").isNull()).drop("error")
+    return scan.where(F.col("error").isNull()).drop("error", *_SENDER)
 
 
-def unreadable_files(scan: DataFrame, files: DataFrame) -> DataFrame:
+def unreadable_files(scan: DataFrame) -> DataFrame:
     """The files that could not be decoded, with their sender and the ``reason``."""
-    failures = scan.where(F.col("error").isNotNull())
-    reasons = failures.select(F.col("workbook_id").alias("file_id"), F.col("error").alias("reason"))
-    return files.drop("content").join(reasons, "file_id")
+    return by_file_id(scan.dropna(subset="error")).select("file_id", *_SENDER, F.col("error").alias("reason"))
 
 
 def uploads_of(files: DataFrame) -> DataFrame:
@@ -124,13 +146,28 @@ def _with_empty_files(files: DataFrame) -> DataFrame:
 
 def _decode_file(
     file_id: int, content: bytes | None, sheet_pattern: str | None, max_rows: int | None
-) -> list[pa.RecordBatch]:
-    """All rows of a file, or its error. Damage may show only at the end, so nothing is passed on before then."""
+) -> Iterator[pa.RecordBatch]:
+    """All rows of a file, or its error.
+
+    Damage may show only at the end, so the whole file is read before anything is passed on. That pass holds on to
+    the first few batches only, and whatever follows them is decoded again as it is passed on.
+    """
     try:
-        rows = _file_rows(file_id, xlsx.Workbook(content), sheet_pattern, max_rows)
-        return [_to_batch(chunk) for chunk in iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])]
+        book = xlsx.Workbook(content)
+        rows = _file_rows(file_id, book, sheet_pattern, max_rows)
+        held = list(islice(_batches(rows), _BATCHES_HELD))
+        remaining = sum(1 for _ in rows)
     except xlsx.DAMAGE as damage:
-        return [_to_batch([(file_id, None, None, None, None, f"{type(damage).__name__}: {damage}")])]
+        yield _to_batch([(file_id, None, None, None, None, f"{type(damage).__name__}: {damage}")])
+        return
+    yield from held
+    if remaining:
+        again = _file_rows(file_id, book, sheet_pattern, max_rows)
+        yield from _batches(islice(again, _BATCHES_HELD * _ROWS_PER_BATCH, None))
+
+
+def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    return map(_to_batch, iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), []))
 
 
 def _file_rows(file_id: int, book: xlsx.Workbook, sheet_pattern: str | None, max_rows: int | None) -> Iterator[tuple]:

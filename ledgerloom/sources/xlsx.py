@@ -1,4 +1,4 @@
-"""Cell text out of one .xlsx file. This is the only step that runs in Python, as Spark has no reader for it."""
+"""Cell text out of one .xlsx file, for which Spark has no reader."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 
 _CHUNK_BYTES = 1 << 16
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff]|FFF[EF])_")
 
 
 class Workbook:

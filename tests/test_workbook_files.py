@@ -104,7 +104,7 @@ def test_a_damaged_file_gives_one_reason_and_no_rows(spark, sheet_pattern):
     files = table(spark, "workbook_files", [sent_file(n, content) for n, content in enumerate(contents)])
     scan = scan_workbooks(files, sheet_pattern)
     assert rows_of(scan, "workbook_id", "sheet") == [(n, None) for n in range(len(contents))]
-    assert [bool(reason) for (reason,) in rows_of(unreadable_files(scan, files), "reason")] == [True] * len(contents)
+    assert [bool(reason) for (reason,) in rows_of(unreadable_files(scan), "reason")] == [True] * len(contents)
 
 
 def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
@@ -119,10 +119,24 @@ def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
         (folder.name, "May close.XLSX", arrived_at),
         (folder.name, "empty.xlsx", arrived_at),
     ]
-    assert rows_of(unreadable_files(scan_workbooks(files), files), "file_name") == [("empty.xlsx",)]
+    assert rows_of(unreadable_files(scan_workbooks(files)), "file_name") == [("empty.xlsx",)]
     assert rows_of(scan_workbooks(read_workbook_files(spark, str(folder / "May close.XLSX"))), "cells") == [(["a"],)]
 
 
+def test_the_first_folder_names_the_entity_however_deep_a_file_lies(spark, tmp_path):
+    for folder in ("North/2024", "South/2024/final"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "close.xlsx").write_bytes(workbook({"Sheet": [["a"]]}))
+    assert rows_of(read_workbook_files(spark, f"{tmp_path}/"), "entity") == [("North",), ("South",)]
+
+
+@pytest.mark.parametrize(("ending", "expected"), [("", (70_000, 70_000, 0)), ("<row><c>", (1, 0, 1))])
+def test_a_file_too_long_to_hold_gives_all_its_rows_or_only_its_error(spark, ending, expected):
+    content = workbook_from_xml({"Long": "<row><c><v>1</v></c></row>" * 70_000 + ending})
+    scan = scan_workbooks(table(spark, "workbook_files", [sent_file(1, content)]))
+    assert rows_of(scan.selectExpr("count(*)", "count(DISTINCT row_idx)", "count(error)")) == [expected]
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_workbook_files(spark, str(tmp_path / "nowhere"))

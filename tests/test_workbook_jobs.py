@@ -1,5 +1,7 @@
 """What the jobs on workbook files publish, beyond the tables that are compared with SQL."""
 
+import csv
+import io
 import json
 from datetime import date
 from decimal import Decimal
@@ -8,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.plans import intake, statements
-from tests.support.building import HEADER, MONTHS, line, table
+from tests.support.building import HEADER, MONTHS, line, sheet, table
 from tests.support.comparing import rows_of
 from tests.support.xlsx_files import sent_file, workbook
 
@@ -54,6 +56,11 @@ def json_records(release, name: str) -> dict:
     return {(record["file_id"], record["sheet"]): record for record in map(json.loads, lines)}
 
 
+def preview_lines(release, safe_name: str) -> list[list[str]]:
+    files = Path(release.path("previews"), f"safe_name={safe_name}").glob("part-*")
+    return sorted(row for file in files for row in csv.reader(io.StringIO(file.read_bytes().decode(), newline="")))
+
+
 def test_audit(spark, files, tmp_path):
     release = intake.audit_workbooks(spark, files, str(tmp_path))
     assert rows_of(release.table("unreadable_files"), "file_id") == [(4,)]
@@ -79,8 +86,19 @@ def test_audit(spark, files, tmp_path):
     assert records[1, "Budget P&L 2024"]["blank_columns"] == ["Column1"]
     headerless = records[2, "Actual P&L 2024"]
     assert (headerless["header_row"], headerless["table_shape"], headerless["profile"]) == (None, None, [])
-    previews = release.table("previews").where("file_id = 1 AND row_idx = 4")
-    assert rows_of(previews, "safe_name", "cell_1", "cell_2") == [("actual_p_l_2024", '  Goods, "new"', "1,000")]
+    assert ["1", "Actual P&L 2024", "4", *STATEMENT[4]] in preview_lines(release, "actual_p_l_2024")
+
+
+def test_each_preview_is_as_wide_as_its_own_sheet(spark, tmp_path):
+    narrow, wide = [" a, b ", 'say "so"\r\n', None], [None] * 4000 + ["stray"]
+    grid = table(spark, "sheet_rows", sheet("Actual P&L 2024", [narrow, []]) + sheet("actual p&l 2024", [wide], 2))
+    release = intake.export_previews(grid, str(tmp_path))
+    assert preview_lines(release, "actual_p_l_2024") == [
+        ["1", "Actual P&L 2024", "0", *narrow[:2], ""],
+        ["1", "Actual P&L 2024", "1", "", "", ""],
+        ["2", "actual p&l 2024", "0", *[""] * 4000, "stray"],
+    ]
+    assert rows_of(release.table("previews"), "workbook_id", "row_idx") == [(1, 0), (1, 1), (2, 0)]
 
 
 def test_header_report(spark, files, tmp_path):
