@@ -8,7 +8,7 @@ members of the dimensions are posted.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from datetime import date
 from fractions import Fraction
 
@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import ACTUAL, SCENARIOS
-from ledgerloom.functions.expressions import constant
+from ledgerloom.functions.expressions import constant, first_match
 from ledgerloom.functions.money import MONEY, divide_to_cents, or_zero
 from ledgerloom.functions.periods import period_of
 from ledgerloom.operators.model.dimensions import for_each_month, for_each_year, years_of
 from ledgerloom.operators.model.standard import append_all
 from ledgerloom.operators.model.star import ACCOUNT_ATTRIBUTES, with_account_attributes
-from ledgerloom.operators.posting.rollups import roll_up_headcount, roll_up_sales
+from ledgerloom.operators.posting.rollups import SALES_KEY, roll_up_headcount
 from ledgerloom.operators.posting.rules import PostingRules, exact
 from ledgerloom.operators.posting.schedule import FRACTION, as_fields, scheduled
 
@@ -38,28 +38,18 @@ OPERATIONS = "Operations"
 ADMINISTRATION = "G&A"
 
 _MILLIONTHS = 1_000_000
+# In a list of account codes, this stands for each product's own revenue account.
+_PRODUCTS_OWN = None
 
 
 def revenue_postings(revenue: DataFrame, entities: DataFrame, products: DataFrame, rules: PostingRules) -> DataFrame:
     """Each product's revenue, on the product's revenue account."""
-    bookable = products.select("product", "revenue_account").dropna()
-    sold = _of_known(revenue, entities, "entity").join(bookable, "product")
-    rows = _with_rates(sold, rules, [None], lambda _, scenario, day: rules.revenue_factor(scenario, day))
-    base = _scenario_sales(F.col("actual_revenue"), _without_net_returns())
-    return _book(rows.withColumn("account_code", F.col("revenue_account")), base, F.lit(SALES), F.col("product"))
+    return _product_postings(revenue, entities, products, rules, [_PRODUCTS_OWN])
 
 
 def cogs_postings(revenue: DataFrame, entities: DataFrame, products: DataFrame, rules: PostingRules) -> DataFrame:
     """Each product's cost, as its rate of revenue, split into materials, labour and freight."""
-
-    def rate(account_code: str, scenario: str, day: date) -> Fraction:
-        return -rules.revenue_factor(scenario, day) * exact(rules.cogs_shares[account_code]) / _MILLIONTHS
-
-    # As whole millionths, the product's rate adds no decimal places that Spark would round away.
-    rates = products.select("product", (F.col("cogs_rate") * _MILLIONTHS).cast("bigint").alias("millionths")).dropna()
-    rows = _with_rates(_of_known(revenue, entities, "entity").join(rates, "product"), rules, rules.cogs_shares, rate)
-    base = _scenario_sales(F.col("actual_revenue"), _without_net_returns()) * F.col("millionths")
-    return _book(rows, base, F.lit(OPERATIONS), F.col("product"))
+    return _product_postings(revenue, entities, products, rules, rules.cogs_shares)
 
 
 def revenue_linked_postings(revenue: DataFrame, entities: DataFrame, rules: PostingRules) -> DataFrame:
@@ -90,33 +80,16 @@ def payroll_postings(
 
 def fixed_cost_postings(entities: DataFrame, years: DataFrame, rules: PostingRules) -> DataFrame:
     """Indexed rent and software for every month of the years, whether or not the entity sold anything."""
-    months = _entity_months(entities, years)
-    rows = _with_rates(months, rules, [RENT, SOFTWARE], lambda _code, _scenario, day: -rules.price_index(day))
-    base = F.when(F.col("account_code") == RENT, F.col("rent_base")).otherwise(F.col("software_base"))
-    return _book(rows.where(base.isNotNull()), base, F.lit(ADMINISTRATION))
+    return _overhead_postings(entities, years, rules, [RENT, SOFTWARE])
 
 
 def interest_postings(entities: DataFrame, years: DataFrame, rules: PostingRules) -> DataFrame:
     """Interest income that swings with the season, and interest on a debt estimated from the fixed costs."""
-
-    def rate(account_code: str, scenario: str, day: date) -> Fraction:
-        if account_code == INTEREST_INCOME:
-            return Fraction(1)
-        return -exact(rules.interest_rates[scenario]) * exact(rules.debt_share) * rules.price_index(day)
-
-    seasons = {
-        scenario: [mean + swing * math.sin(2 * math.pi * month / 12) for month in range(1, 13)]
-        for scenario, (mean, swing) in rules.interest_income.items()
-    }
-    income = constant(seasons, "map<string, array<decimal(22,6)>>")[F.col("scenario")][F.col("month_number") - 1]
-    fixed_costs = F.greatest(or_zero(F.col("rent_base")) + or_zero(F.col("software_base")), F.lit(0))
-    rows = _with_rates(_entity_months(entities, years), rules, [INTEREST_INCOME, INTEREST_EXPENSE], rate)
-    base = F.when(F.col("account_code") == INTEREST_INCOME, income).otherwise(fixed_costs)
-    return _book(rows, base, F.lit(ADMINISTRATION))
+    return _overhead_postings(entities, years, rules, [INTEREST_INCOME, INTEREST_EXPENSE])
 
 
 def post_ledger(
-    sales: DataFrame,
+    sales_totals: DataFrame,
     headcount: DataFrame,
     entities: DataFrame,
     products: DataFrame,
@@ -124,16 +97,18 @@ def post_ledger(
     accounts: DataFrame,
     rules: PostingRules,
 ) -> DataFrame:
-    """All postings, with period attributes and the account hierarchy."""
-    revenue, years = roll_up_sales(sales), years_of(sales)
+    """All postings, with period attributes and the account hierarchy.
+
+    ``sales_totals`` is the result of ``total_sales_by_key``. It is used three times, so it is best staged.
+    """
+    revenue = sales_totals.dropna(subset=SALES_KEY)
+    overheads = [RENT, SOFTWARE, INTEREST_INCOME, INTEREST_EXPENSE]
     postings = append_all(
         [
-            revenue_postings(revenue, entities, products, rules),
-            cogs_postings(revenue, entities, products, rules),
+            _product_postings(revenue, entities, products, rules, [_PRODUCTS_OWN, *rules.cogs_shares]),
             revenue_linked_postings(revenue, entities, rules),
             payroll_postings(roll_up_headcount(headcount), entities, cost_centers, rules),
-            fixed_cost_postings(entities, years, rules),
-            interest_postings(entities, years, rules),
+            _overhead_postings(entities, years_of(sales_totals), rules, overheads),
         ]
     )
     period = period_of(F.col("month_end_date"))
@@ -142,10 +117,58 @@ def post_ledger(
     return ledger.select("month_end_date", *period, *keys, *ACCOUNT_ATTRIBUTES, "amount")
 
 
+def _product_postings(
+    revenue: DataFrame, entities: DataFrame, products: DataFrame, rules: PostingRules, codes: Collection[str | None]
+) -> DataFrame:
+    """The postings on the given accounts, of revenue and of product cost, from one pass over the sales."""
+
+    def rate(account_code: str | None, scenario: str, day: date) -> Fraction:
+        share = 1 if account_code is _PRODUCTS_OWN else -exact(rules.cogs_shares[account_code])
+        return rules.revenue_factor(scenario, day) * share
+
+    terms = products.select("product", "revenue_account", "cogs_rate")
+    rows = _with_rates(_of_known(revenue, entities, "entity").join(terms, "product"), rules, codes, rate)
+    is_revenue = F.col("account_code").isNull()
+    # As whole millionths, the product's rate adds no decimal places that Spark would round away.
+    placed = {
+        "millionths": (F.when(is_revenue, 1).otherwise(F.col("cogs_rate")) * _MILLIONTHS).cast("bigint"),
+        "cost_center": F.when(is_revenue, SALES).otherwise(OPERATIONS),
+        "account_code": F.coalesce("account_code", "revenue_account"),
+    }
+    bookable = rows.withColumns(placed).dropna(subset=["millionths", "account_code"])
+    base = _scenario_sales(F.col("actual_revenue"), _without_net_returns()) * F.col("millionths")
+    return _book(bookable, base, F.col("cost_center"), F.col("product"), divisor=_MILLIONTHS)
+
+
+def _overhead_postings(entities: DataFrame, years: DataFrame, rules: PostingRules, codes: Collection[str]) -> DataFrame:
+    """The postings on the given accounts, of fixed costs and of interest, from one grid of entities and months."""
+
+    def rate(account_code: str, scenario: str, day: date) -> Fraction:
+        if account_code == INTEREST_INCOME:
+            return Fraction(1)
+        debt_cost = exact(rules.interest_rates[scenario]) * exact(rules.debt_share)
+        return -rules.price_index(day) * (debt_cost if account_code == INTEREST_EXPENSE else 1)
+
+    seasons = {
+        scenario: [mean + swing * math.sin(2 * math.pi * month / 12) for month in range(1, 13)]
+        for scenario, (mean, swing) in rules.interest_income.items()
+    }
+    incomes = constant(seasons, "map<string, array<decimal(22,6)>>")
+    bases = {
+        RENT: F.col("rent_base"),
+        SOFTWARE: F.col("software_base"),
+        INTEREST_INCOME: incomes[F.col("scenario")][F.col("month_number") - 1],
+        INTEREST_EXPENSE: F.greatest(or_zero(F.col("rent_base")) + or_zero(F.col("software_base")), F.lit(0)),
+    }
+    base = first_match((F.col("account_code") == code, bases[code]) for code in codes)
+    rows = _with_rates(_entity_months(entities, years), rules, codes, rate)
+    return _book(rows.where(base.isNotNull()), base, F.lit(ADMINISTRATION))
+
+
 def _with_rates(
     rows: DataFrame,
     rules: PostingRules,
-    account_codes: Iterable[str | None],
+    account_codes: Collection[str | None],
     rate_of: Callable[[str, str, date], Fraction],
 ) -> DataFrame:
     """Each row once per ``scenario`` and ``account_code``, with the adjusted ``rate`` of its date."""

@@ -23,10 +23,14 @@ def total_sales() -> Column:
     return F.sum(F.coalesce("revenue", from_price, F.lit(0))).cast(MONEY_TOTAL)
 
 
+def total_sales_by_key(sales: DataFrame) -> DataFrame:
+    """``sales_rows`` and ``actual_revenue`` per date, entity and product, any of which may be null."""
+    return sales.groupBy(*SALES_KEY).agg(F.count("*").alias("sales_rows"), total_sales().alias("actual_revenue"))
+
+
 def roll_up_sales(sales: DataFrame) -> DataFrame:
-    """``sales_rows`` and ``actual_revenue`` per date, entity and product. Rows lacking one of these are left out."""
-    keyed = sales.dropna(subset=SALES_KEY)
-    return keyed.groupBy(*SALES_KEY).agg(F.count("*").alias("sales_rows"), total_sales().alias("actual_revenue"))
+    """The totals of the sales that have a date, an entity and a product."""
+    return total_sales_by_key(sales.dropna(subset=SALES_KEY))
 
 
 def with_budget_revenue(revenue: DataFrame, rules: PostingRules) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from datetime import date, timedelta
 from fractions import Fraction
 from math import prod
+from typing import ClassVar
 
 from ledgerloom.functions.accounts import ACTUAL, BUDGET
 
@@ -69,7 +70,14 @@ INTEREST_RATES = {ACTUAL: 0.08, BUDGET: 0.075}
 
 @dataclass(frozen=True)
 class PostingRules:
-    """Every rate and factor of the ledger. A year that a table does not list has the factor 1."""
+    """Every rate and factor of the ledger. A year that a table does not list has the factor 1.
+
+    Rates may have any number of digits. The product of those in one posting is taken as the nearest fraction whose
+    denominator is at most ``MAX_DENOMINATOR``. That is exact for short decimals and for 1/3, and otherwise off by less
+    than a billionth.
+    """
+
+    MAX_DENOMINATOR: ClassVar[int] = 10**9
 
     actual_factors: Mapping[int, float] = field(default_factory=ACTUAL_FACTORS.copy)
     budget_factors: Mapping[int, float] = field(default_factory=BUDGET_FACTORS.copy)

@@ -20,7 +20,8 @@ FRACTION = "struct<numerator decimal(19,0), denominator decimal(19,0)>"
 
 
 def as_fields(fraction: Fraction) -> dict[str, int]:
-    """A fraction as a value of the type :data:`FRACTION`."""
+    """A product of rates, at the precision that the rules define, as a value of the type :data:`FRACTION`."""
+    fraction = fraction.limit_denominator(PostingRules.MAX_DENOMINATOR)
     return {"numerator": fraction.numerator, "denominator": fraction.denominator}
 
 

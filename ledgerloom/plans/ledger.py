@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.periods import local_time
 from ledgerloom.operators.model.dimensions import build_calendar, years_of
 from ledgerloom.operators.model.standard import append_all
 from ledgerloom.operators.posting.postings import post_ledger
+from ledgerloom.operators.posting.rollups import total_sales_by_key
 from ledgerloom.operators.posting.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.operators.reporting.income_statement import build_statements
 from ledgerloom.operators.reporting.trial_balance import net_ledger
+from ledgerloom.plans.reporting import add_standard_layout
 from ledgerloom.sources.releases import Draft, Release, publish
 from ledgerloom.sources.tables import read_tables
 
@@ -37,21 +41,26 @@ class PostingInputs:
         return cls(*read_tables(spark, folder, *names))
 
 
-def publish_ledger(inputs: PostingInputs, location: str, rules: PostingRules = DEFAULT_RULES) -> Release:
-    """Post the Actual and Budget ledger and publish it as ``fact_pnl``, by year and scenario."""
+def publish_ledger(
+    inputs: PostingInputs, location: str, posted_at: datetime, rules: PostingRules = DEFAULT_RULES
+) -> Release:
+    """Post the Actual and Budget ledger and publish it as ``fact_pnl``, by year and scenario, loaded ``posted_at``."""
     with publish(inputs.sales.sparkSession, location) as draft:
-        _add_ledger(draft, inputs, rules)
+        _add_ledger(draft, inputs, posted_at, rules)
     return draft.release
 
 
-def publish_model(inputs: PostingInputs, location: str, rules: PostingRules = DEFAULT_RULES) -> Release:
+def publish_model(
+    inputs: PostingInputs, location: str, posted_at: datetime, rules: PostingRules = DEFAULT_RULES
+) -> Release:
     """Post the ledger and publish the whole model.
 
     That is the facts ``fact_pnl``, ``trial_balance``, ``sales_ops`` and ``headcount_ops``, by year and, where they
-    have one, scenario; five ``dim_`` tables; and the consolidated ``statements``.
+    have one, scenario; five ``dim_`` tables; a ``report_layout``; and the consolidated ``statements``.
     """
     with publish(inputs.sales.sparkSession, location) as draft:
-        _add_ledger(draft, inputs, rules)
+        _add_ledger(draft, inputs, posted_at, rules)
+        add_standard_layout(draft)
         draft.add_table("dim_account", inputs.accounts)
         draft.add_table("dim_entity", inputs.entities)
         draft.add_table("dim_cost_center", inputs.cost_centers)
@@ -68,5 +77,8 @@ def publish_model(inputs: PostingInputs, location: str, rules: PostingRules = DE
     return draft.release
 
 
-def _add_ledger(draft: Draft, inputs: PostingInputs, rules: PostingRules) -> None:
-    draft.add_table("fact_pnl", post_ledger(**vars(inputs), rules=rules), _BY_YEAR_AND_SCENARIO)
+def _add_ledger(draft: Draft, inputs: PostingInputs, posted_at: datetime, rules: PostingRules) -> None:
+    sales_totals = draft.stage(total_sales_by_key(inputs.sales), "sales-totals")
+    dimensions = (inputs.entities, inputs.products, inputs.cost_centers, inputs.accounts)
+    ledger = post_ledger(sales_totals, inputs.headcount, *dimensions, rules)
+    draft.add_table("fact_pnl", ledger.withColumn("loaded_at", local_time(posted_at)), _BY_YEAR_AND_SCENARIO)

@@ -8,6 +8,7 @@ from ledgerloom.operators.model.dimensions import years_of
 from ledgerloom.operators.posting import postings, rollups
 from ledgerloom.operators.posting.rules import DEFAULT_RULES
 from ledgerloom.plans.ledger import PostingInputs, publish_ledger, publish_model
+from ledgerloom.queries.model import REFRESHED_AT
 from ledgerloom.sources.scratch import new_folder
 from ledgerloom.sources.tables import read_table, read_tables
 
@@ -70,9 +71,11 @@ def post_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post and publish the whole ledger, and return it as read back."""
-    return publish_ledger(PostingInputs.read(spark, data_dir), new_folder(spark, "ledger")).table("fact_pnl")
+    release = publish_ledger(PostingInputs.read(spark, data_dir), new_folder(spark, "ledger"), REFRESHED_AT)
+    return release.table("fact_pnl").drop("loaded_at")
 
 
 def model_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole model, and return its trial balance as read back."""
-    return publish_model(PostingInputs.read(spark, data_dir), new_folder(spark, "model")).table("trial_balance")
+    release = publish_model(PostingInputs.read(spark, data_dir), new_folder(spark, "model"), REFRESHED_AT)
+    return release.table("trial_balance")

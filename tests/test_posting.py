@@ -1,17 +1,18 @@
 """Posting the ledger, against amounts worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.posting.postings import post_ledger
 from ledgerloom.operators.posting.rules import DatedRate, PostingRules
-from ledgerloom.plans.ledger import PostingInputs, publish_model
+from ledgerloom.plans.ledger import PostingInputs, publish_ledger, publish_model
 from tests.support.building import table
 from tests.support.comparing import rows_of
 
+POSTED_AT = datetime(2022, 4, 5)
+
 
 @pytest.fixture(scope="module")
 def inputs(spark):
@@ -30,7 +31,7 @@ def inputs(spark):
 
 @pytest.fixture(scope="module")
 def model(inputs, tmp_path_factory):
-    return publish_model(inputs, str(tmp_path_factory.mktemp("model")))
+    return publish_model(inputs, str(tmp_path_factory.mktemp("model")), POSTED_AT)
 
 
 def march_amounts(ledger, scenario: str) -> dict[str, str]:
@@ -60,7 +61,8 @@ def test_default_rules(model):
 def test_the_published_model_is_whole_and_ties_together(model):
     facts = {"fact_pnl", "trial_balance", "sales_ops", "headcount_ops"}
     dimensions = {"dim_date", "dim_account", "dim_entity", "dim_cost_center", "dim_product"}
-    assert set(model.outputs) == facts | dimensions | {"statements"}
+    assert set(model.outputs) == facts | dimensions | {"statements", "report_layout"}
+    assert rows_of(model.table("fact_pnl").select("loaded_at").distinct()) == [(POSTED_AT,)]
     assert model.table("dim_date").count() == 12
     balance = model.table("trial_balance").groupBy("year", "scenario").agg(F.sum("credit") - F.sum("debit"))
     assert rows_of(balance) == rows_of(model.table("fact_pnl").groupBy("year", "scenario").sum("amount"))
@@ -68,7 +70,7 @@ def test_the_published_model_is_whole_and_ties_together(model):
     assert rows_of(net_income, "scenario", "total") == [("ACTUAL", Decimal(1100)), ("BUDGET", Decimal(1120))]
 
 
-def test_rules_can_be_replaced(inputs):
+def test_rules_can_be_replaced(inputs, tmp_path):
     rules = PostingRules.from_json(
         """{
             "budget_factors": {"2022": 2.2},
@@ -78,11 +80,22 @@ def test_rules_can_be_replaced(inputs):
         }"""
     )
     assert rules.adjustments == [DatedRate("6003", "BUDGET", 0.5, last_day=date(2022, 3, 31))]
-    budget = march_amounts(post_ledger(**vars(inputs), rules=rules), "BUDGET")
+    budget = march_amounts(publish_ledger(inputs, str(tmp_path), POSTED_AT, rules).table("fact_pnl"), "BUDGET")
     assert [budget[code] for code in ("4001", "5500", "6100", "6003")] == ["2200.00", "-1100.00", "-220.00", "-108.00"]
     assert not budget.keys() & {"5001", "6004"}
 
 
+def test_rates_may_have_as_many_digits_as_a_fit_gives(inputs, tmp_path):
+    fitted = [DatedRate("6004", scenario, 0.06512345678901234) for scenario in ("ACTUAL", "BUDGET")]
+    rules = PostingRules(
+        cogs_shares={"5002": 1 / 3}, revenue_shares=fitted, budget_factors={2022: 22 / 7}, payroll_tax_rate=1 / 7
+    )
+    ledger = publish_ledger(inputs, str(tmp_path), POSTED_AT, rules).table("fact_pnl")
+    actual, budget = (march_amounts(ledger, scenario) for scenario in ("ACTUAL", "BUDGET"))
+    assert [actual[code] for code in ("5002", "6002", "6004")] == ["-183.33", "-642.86", "-71.64"]
+    assert [budget[code] for code in ("4001", "5002", "6004")] == ["3142.86", "-523.81", "-204.67"]
+
+
 def test_year_factors_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         PostingRules(actual_factors={2024: 0})

@@ -1,14 +1,14 @@
 """A small, regular group from sales to printed statements and back: three entities, products and cost centres."""
 
 import calendar
-from datetime import date
+from datetime import date, datetime
 from itertools import product
 
 import pytest
 
 from ledgerloom.operators.reporting.income_statement import AMOUNT_COLUMNS, as_text
 from ledgerloom.operators.sheets.headers import find_statement_headers
-from ledgerloom.operators.sheets.tables import count_row_types, find_tables, profile_columns
+from ledgerloom.operators.sheets.tables import count_row_types, describe_columns, find_tables, profile_of
 from ledgerloom.operators.statements import checks, cleaning
 from ledgerloom.plans.ledger import PostingInputs, publish_model
 from tests.support.building import HEADER, sheet, table
@@ -44,7 +44,7 @@ def model(spark, tmp_path_factory):
         ],
     }
     inputs = PostingInputs(*(table(spark, name, rows) for name, rows in tables.items()))
-    return publish_model(inputs, str(tmp_path_factory.mktemp("model")))
+    return publish_model(inputs, str(tmp_path_factory.mktemp("model")), datetime(2025, 1, 1))
 
 
 def printed(statements) -> list[list]:
@@ -85,6 +85,6 @@ def test_a_calendar_row_passes_for_a_header_unless_more_points_are_asked_for(spa
     grid = table(spark, "sheet_rows", sheet("DimDate", rows))
     headers = find_statement_headers(grid)
     assert rows_of(headers, "header_row", "header_score") == [(1, 1)]
-    distinct = [count for _, count in rows_of(profile_columns(grid, headers), "col_idx", "distinct_count")]
+    distinct = [count for _, count in rows_of(profile_of(describe_columns(grid, headers)), "col_idx", "distinct_count")]
     assert distinct == [59, 59, 5, 12, 12, 4, 59]
     assert rows_of(find_statement_headers(grid, min_score=9), "header_row") == [(None,)]
