@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.accounts import ACTUAL, KPI_CODES, KPI_GROUPS, SCENARIOS, account_number, in_kpi_range
 from ledgerloom.functions.expressions import first_match, named
 from ledgerloom.functions.money import or_zero, sum_cents, to_cents
-from ledgerloom.functions.periods import is_month_end, month_end
+from ledgerloom.functions.periods import is_month_end, local_time, month_end
 from ledgerloom.operators.model.dimensions import for_each_year, years_of
 from ledgerloom.operators.model.standard import append_all, with_standard_scenario
 from ledgerloom.operators.model.star import with_account_attributes
@@ -44,7 +44,7 @@ def month_coverage(counts: DataFrame, calendar: DataFrame, refreshed_at: datetim
     key = ["month_end_date", "scenario"]
     totals = counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("row_count", "null_amounts")))
     coverage = _for_each_scenario(calendar).select(*key, "year").join(totals, key, "left").fillna(0)
-    return coverage.withColumns({"is_present": F.col("row_count") > 0, "refreshed_at": _local_time(refreshed_at)})
+    return coverage.withColumns({"is_present": F.col("row_count") > 0, "refreshed_at": local_time(refreshed_at)})
 
 
 def row_counts() -> list[Column]:
@@ -78,7 +78,7 @@ def entity_coverage(fact: DataFrame, entities: DataFrame, refreshed_at: datetime
             "row_count",
             "null_amounts",
             "last_loaded_at",
-            _local_time(refreshed_at).alias("refreshed_at"),
+            local_time(refreshed_at).alias("refreshed_at"),
         )
     )
 
@@ -148,11 +148,6 @@ def _for_each_scenario(rows: DataFrame) -> DataFrame:
     return rows.withColumn("scenario", F.explode(F.lit(list(SCENARIOS))))
 
 
-def _local_time(moment: datetime) -> Column:
-    """The time as written. A ``datetime`` literal would be shifted through the machine's zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
 def _key_value(key: str) -> Column:
     return F.struct(F.lit(key).alias("column_name"), F.col(key).cast("string").alias("value"))
 

@@ -28,9 +28,9 @@ _SPACER, _HEADING, _ACCOUNTS, _TOTAL, _PROFIT = range(5)
 _LINE_TYPE = "struct<section int, slot int, row_style string, account string, line_item string, groups array<string>>"
 
 
-def consolidate(fact: DataFrame) -> DataFrame:
-    """The ``amount`` of each year, scenario, account and month, over all entities, cost centres and products."""
-    return reported_rows(fact).groupBy(*_STATEMENT, "account_code", "month_number").agg(total().alias("amount"))
+def consolidate(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``amount`` of each year, scenario, account and month, over everything but the columns ``by``."""
+    return reported_rows(fact).groupBy(*by, *_STATEMENT, "account_code", "month_number").agg(total().alias("amount"))
 
 
 def accounts_by_month(fact: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -65,11 +65,17 @@ def monthly_subtotals(fact: DataFrame, accounts: DataFrame, by: Sequence[str] =
 
 
 def build_statements(fact: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The consolidated statement of every year and scenario, in ``line_order`` and with each line's ``row_style``.
+    """The consolidated statement of every year and scenario, in ``line_order`` and with each line's ``row_style``."""
+    return statement_lines(fact, accounts).orderBy(*_STATEMENT, "line_order")
 
-    Each consolidated amount is offered to its own account line and to all fixed lines, which take it if they
-    cover its group. One pass thus yields every line, also those of sections that have no accounts.
+
+def statement_lines(fact: DataFrame, accounts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The numbered lines of one statement per ``by``, year and scenario.
+
+    Each account is offered to its own line and to all fixed lines, which take it if they cover its group. One pass
+    thus yields every line, also those of sections that have no accounts.
     """
+    statement = [*by, *_STATEMENT]
     group = F.col("pnl_group")
     label = F.replace("account_name", F.concat(group, F.lit(" - ")))
     own_line = F.struct(
@@ -84,23 +90,26 @@ def build_statements(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     fixed_lines = constant(_fixed_lines(), f"array<{_LINE_TYPE}>")
     lines = F.when(group.isin(*SECTIONS), F.concat(fixed_lines, F.array(own_line))).otherwise(fixed_lines)
-    taken = F.when(F.array_contains("groups", group), F.col("amount")).otherwise(0)
-    down_the_page = Window.partitionBy(*_STATEMENT).orderBy("section", "slot", "account")
+    covers = F.array_contains("groups", group)
+    taken = (F.sum(F.when(covers, F.col(name)).otherwise(0)).cast(MONEY_TOTAL).alias(name) for name in AMOUNT_COLUMNS)
+    down_the_page = Window.partitionBy(*statement).orderBy("section", "slot", "account")
     has_amounts = F.col("slot") >= _ACCOUNTS
+    # One shuffle by statement serves all further steps.
+    monthly = consolidate(fact, by).repartition(*(by or _STATEMENT))
+    wide = monthly.groupBy(*statement, "account_code").agg(*_month_sums(F.col("amount")))
     return (
-        with_account_attributes(consolidate(fact), accounts, "account_name", "pnl_group")
+        with_account_attributes(wide, accounts, "account_name", "pnl_group")
         .select("*", F.inline(lines))
-        .groupBy(*_STATEMENT, "section", "slot", "row_style", "account", "line_item")
-        .agg(*_month_sums(taken))
+        .groupBy(*statement, "section", "slot", "row_style", "account", "line_item")
+        .agg(*taken)
         .select(
-            *_STATEMENT,
+            *statement,
             F.row_number().over(down_the_page).alias("line_order"),
             "row_style",
             "account",
             "line_item",
             *(F.when(has_amounts, F.col(name)).alias(name) for name in AMOUNT_COLUMNS),
         )
-        .orderBy(*_STATEMENT, "line_order")
     )
 
 

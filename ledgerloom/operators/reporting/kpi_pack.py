@@ -46,9 +46,9 @@ def scenarios_side_by_side(kpis: DataFrame, by: Sequence[str] = ("month_end_date
     return kpis.groupBy(*by).agg(*sides)
 
 
-def build_pack(standard: DataFrame, by: Sequence[str] = ("month_end_date",)) -> DataFrame:
-    """Actual, Budget, variance and relative variance of revenue, COGS, OPEX and EBITDA, ordered by ``by``."""
-    pack = scenarios_side_by_side(kpis_per_scenario(standard, by), by).select("*", *kpi_variances(PACK_KPIS))
+def build_pack(kpis: DataFrame, by: Sequence[str] = ("month_end_date",)) -> DataFrame:
+    """From :func:`kpis_per_scenario`: each KPI's Actual, Budget, variance and relative variance, ordered by ``by``."""
+    pack = scenarios_side_by_side(kpis, by).select("*", *kpi_variances(PACK_KPIS))
     measures = (f"{kpi}_{part}" for kpi in PACK_KPIS for part in ("actual", "budget", "variance", "variance_pct"))
     return pack.select(*by, *measures).orderBy(*by)
 

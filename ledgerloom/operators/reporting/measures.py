@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import ACTUAL, BUDGET, KPI_RANGES, SCENARIOS, account_number, in_kpi_range
 from ledgerloom.functions.expressions import named
-from ledgerloom.functions.money import change_columns, or_zero, sum_cents, to_cents
+from ledgerloom.functions.money import MONEY, change_columns, or_zero, sum_cents, to_cents
 from ledgerloom.functions.periods import quarter_name
 from ledgerloom.operators.model.dimensions import for_each_month
 from ledgerloom.operators.model.standard import with_standard_scenario
@@ -30,7 +30,7 @@ def reported_rows(fact: DataFrame, scenarios: Sequence[str] = SCENARIOS) -> Data
     """The dated rows of the given scenarios, with what reports group and add by.
 
     Adds ``year``, ``quarter``, ``month_number``, ``month_end``, ``account_number`` and ``cents``. Spark computes
-    only those that a report uses.
+    only those that a report uses. The amounts may be totals already.
     """
     day = F.col("month_end_date")
     rows = with_standard_scenario(fact).where(day.isNotNull() & F.col("scenario").isin(*scenarios))
@@ -41,7 +41,7 @@ def reported_rows(fact: DataFrame, scenarios: Sequence[str] = SCENARIOS) -> Data
             "month_number": F.month(day),
             "month_end": F.last_day(day),
             "account_number": account_number(F.col("account_code")),
-            "cents": or_zero(to_cents(F.col("amount"))),
+            "cents": or_zero(to_cents(F.col("amount"), is_total=dict(fact.dtypes)["amount"] != MONEY)),
         }
     )
 

@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.accounts import ACTUAL, BUDGET, FORECAST, in_kpi_range
-from ledgerloom.functions.expressions import named
+from ledgerloom.functions.accounts import ACTUAL, BUDGET, FORECAST, KPI_GROUPS, in_kpi_range
+from ledgerloom.functions.expressions import first_match, named
 from ledgerloom.functions.money import MONEY_TOTAL, change_columns, difference, or_zero, ratio
 from ledgerloom.functions.periods import month_end
 from ledgerloom.operators.model.dimensions import for_each_month, for_each_year, years_of
@@ -23,10 +23,10 @@ from ledgerloom.operators.reporting.measures import (
     HEADLINE_KPIS,
     fill_months,
     kpi_total,
-    kpis_by_scenario,
     reported_rows,
     row_per_kpi,
     side_by_side,
+    total,
     variance,
 )
 
@@ -72,13 +72,16 @@ def yearly_margins(fact: DataFrame, by: Sequence[str] = ("entity", "product")) -
     def margin(scenario: str) -> Column:
         return ratio(kpi_total("gross_profit", scenario), kpi_total("revenue", scenario))
 
-    def points_above(base: str) -> Column:
-        return 100 * (F.col("margin_actual") - F.col(base))
-
     trading = reported_rows(fact).where(in_kpi_range(F.col("account_number"), "gross_profit"))
     margins = trading.groupBy(*by, "year").agg(*named(margin_actual=margin(ACTUAL), margin_budget=margin(BUDGET)))
     paired = with_prior_year(margins, by, {"margin_actual": "margin_py"})
-    return paired.withColumns({"variance_pp": points_above("margin_budget"), "yoy_pp": points_above("margin_py")})
+    return paired.withColumns(margin_gaps())
+
+
+def margin_gaps() -> dict[str, Column]:
+    """By how many percentage points ``margin_actual`` lies above ``margin_budget`` and above ``margin_py``."""
+    bases = {"variance_pp": "margin_budget", "yoy_pp": "margin_py"}
+    return {name: 100 * (F.col("margin_actual") - F.col(base)) for name, base in bases.items()}
 
 
 def running_kpis(fact: DataFrame, by: Sequence[str] = ("entity",)) -> DataFrame:
@@ -102,35 +105,52 @@ def running_kpis(fact: DataFrame, by: Sequence[str] = ("entity",)) -> DataFrame:
 def project_year(fact: DataFrame, closed_through: date, by: Sequence[str] = ("entity",)) -> DataFrame:
     """Where revenue and EBITDA are heading in the year of ``closed_through``, against the full year's budget.
 
-    Months that have ended by that day count as booked. Each open month counts as its Forecast if the group has
-    one for it, and otherwise as its Budget.
+    Months that have ended by that day count as booked. In an open month, revenue, COGS and OPEX each count as their
+    Forecast if they have one, and otherwise as their Budget. ``forecast_months`` have some Forecast in the KPI.
     """
     closed, forecast, budget = F.col("month_end") <= closed_through, F.col("forecast"), F.col("budget")
     year = F.col("month_end_date").between(date(closed_through.year, 1, 1), date(closed_through.year, 12, 31))
     scenarios = (ACTUAL, BUDGET, FORECAST)
+    group = first_match((in_kpi_range(F.col("account_number"), kpi), kpi) for kpi in KPI_GROUPS)
+    in_kpi = F.col("account_group") == F.when(F.col("kpi") == "ebitda", F.col("account_group")).otherwise(F.col("kpi"))
+    forecast_month = F.when(in_kpi & ~closed & forecast.isNotNull(), F.col("month_end"))
+
+    def kpi_sum(amount: Column) -> Column:
+        return or_zero(F.sum(F.when(in_kpi, amount))).cast(MONEY_TOTAL)
+
     return (
         reported_rows(fact.where(year), scenarios)
-        .groupBy(*by, "month_end")
-        .agg(*kpis_by_scenario(HEADLINE_KPIS, scenarios))
-        .select(*by, "month_end", row_per_kpi(HEADLINE_KPIS, ("actual", "budget", "forecast")))
+        .where(F.col("amount").isNotNull() | (F.col("scenario") != FORECAST))
+        .groupBy(*by, "month_end", group.alias("account_group"))
+        .agg(*(total(scenario).alias(scenario.lower()) for scenario in scenarios))
+        .withColumn("kpi", F.explode(F.lit(list(HEADLINE_KPIS))))
         .groupBy(*by, "kpi")
         .agg(
-            or_zero(F.sum(F.when(closed, F.col("actual")))).cast(MONEY_TOTAL).alias("booked"),
-            or_zero(F.sum(F.when(~closed, F.coalesce(forecast, budget)))).cast(MONEY_TOTAL).alias("to_come"),
-            F.count_if(~closed & forecast.isNotNull()).alias("forecast_months"),
-            F.sum(budget).cast(MONEY_TOTAL).alias("budget"),
+            kpi_sum(F.when(closed, F.col("actual"))).alias("booked"),
+            kpi_sum(F.when(~closed, F.coalesce(forecast, budget))).alias("to_come"),
+            F.count_distinct(forecast_month).alias("forecast_months"),
+            F.when(F.count(budget) > 0, kpi_sum(budget)).alias("budget"),
         )
         .withColumn("outlook", (F.col("booked") + F.col("to_come")).cast(MONEY_TOTAL))
         .select("*", *change_columns(F.col("outlook"), budget, "variance"))
     )
 
 
-def monthly_measures(fact: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Every KPI against budget and prior year, for each group and each month of the years that are reported."""
-    rows = reported_rows(fact)
+def every_month(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``year`` and ``month_number`` for each group of the rows, through all years in which any of them lies."""
+    months = for_each_month(for_each_year(rows.select(*by).distinct(), years_of(rows)))
+    return months.select(*by, "year", "month_number")
+
+
+def monthly_measures(fact: DataFrame, by: Sequence[str], *beside: DataFrame) -> DataFrame:
+    """Every KPI against budget and prior year, for each group and each month of the years that are reported.
+
+    The tables ``beside`` have further counts per group, ``year`` and ``month_number``, which are 0 where absent.
+    """
     key = [*by, "year", "month_number"]
-    every_month = for_each_month(for_each_year(rows.select(*by).distinct(), years_of(rows))).select(*key)
-    kpis = side_by_side([total_kpis(fact, key), every_month], key).select(*key, row_per_kpi(ALL_KPIS))
+    counts = [name for table in beside for name in table.columns if name not in key]
+    months = side_by_side([total_kpis(fact, key), every_month(reported_rows(fact), by), *beside], key)
+    kpis = months.select(*key, *counts, row_per_kpi(ALL_KPIS))
     return with_prior_year(kpis, [*by, "month_number", "kpi"], {"actual": "prior_year"}).select(
         *by,
         _month_end(),
@@ -140,6 +160,7 @@ def monthly_measures(fact: DataFrame, by: Sequence[str]) -> DataFrame:
         "prior_year",
         *variance(),
         *change_columns(F.col("actual"), F.col("prior_year"), "yoy"),
+        *(or_zero(F.col(name)).alias(name) for name in counts),
     )
 
 

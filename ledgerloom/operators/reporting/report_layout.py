@@ -1,127 +1,170 @@
-"""The configurable management report, whose lines cover account ranges and may take in other lines."""
+"""The configurable management report, whose lines cover account ranges and may take in other lines.
+
+A layout is first resolved to *ranges*: per ``line_code``, the disjoint runs of account numbers from ``first`` to
+``last`` that it covers. Totals are then joined to those, so each amount counts once per line.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import band_of, constant
-from ledgerloom.functions.money import sum_of_array
+from ledgerloom.functions.accounts import KPI_RANGES, LAST_ACCOUNT_NUMBER, account_number
+from ledgerloom.functions.expressions import constant, named
+from ledgerloom.functions.money import MONEY_TOTAL, ratio
+from ledgerloom.functions.periods import month_end
 from ledgerloom.operators.model.star import with_account_attributes
-from ledgerloom.operators.reporting.measures import actual_and_budget, reported_rows, variance
+from ledgerloom.operators.reporting.kpis import compare_scenarios
+from ledgerloom.operators.reporting.measures import reported_rows, variance
+from ledgerloom.operators.reporting.over_time import every_month, margin_gaps, with_prior_year
+from ledgerloom.sources.scratch import WorkingTables, stage
+from ledgerloom.sources.tables import SCHEMAS
+
+# The report of a model that has no other: each line's code, label, type, own account numbers and included lines.
+STANDARD_LINES = (
+    ("revenue", "Revenue", "Account", KPI_RANGES["revenue"], []),
+    ("cogs", "COGS", "Account", KPI_RANGES["cogs"], []),
+    ("gross_profit", "Gross Profit", "Calc", (None, None), ["revenue", "cogs"]),
+    ("opex", "Operating Expenses", "Account", KPI_RANGES["opex"], []),
+    ("ebitda", "EBITDA", "Calc", (None, None), ["gross_profit", "opex"]),
+    ("other", "Other Income / (Expense)", "Account", (KPI_RANGES["ebitda"][1] + 1, LAST_ACCOUNT_NUMBER), []),
+    ("unclassified", "Unclassified", "Account", (0, KPI_RANGES["ebitda"][0] - 1), []),
+    ("net_income", "Net Income", "Calc", (None, None), ["ebitda", "other", "unclassified"]),
+)
+
+_LINE = ["line_code", "line_order", "label", "line_type"]
+_SIDES = ("actual", "budget")
+# Ranges and account numbers meet by their thousand. Every total also meets every line, under a thousand of its own.
+_BUCKET_SIZE, _EVERY_LINE = 1000, -1
+
+
+def standard_layout(spark: SparkSession) -> DataFrame:
+    """:data:`STANDARD_LINES` as a ``report_layout`` table."""
+    fields = ("line_order", "line_code", "label", "line_type", "account_from", "account_to", "includes")
+    lines = [
+        dict(zip(fields, (order, code, label, line_type, *numbers, includes)))
+        for order, (code, label, line_type, numbers, includes) in enumerate(STANDARD_LINES, 1)
+    ]
+    return spark.tvf.inline(constant(lines, f"array<struct<{SCHEMAS['report_layout']}>>"))
+
+
+def resolve_layout(layout: DataFrame) -> DataFrame:
+    """The ranges of all lines. Includes may nest to any depth, repeat, form a loop or name no line.
+
+    Each step doubles how far down the includes are followed.
+    """
+    itself = layout.selectExpr("line_code", "line_code AS reached", "0 AS steps")
+    reach, depth = itself.union(layout.selectExpr("line_code", "explode(includes)", "1")), 1
+    with WorkingTables(layout.sparkSession) as tables:
+        while True:
+            furthest = reach.where(F.col("steps") == depth).selectExpr("line_code", "reached AS via")
+            onward = furthest.join(reach.withColumnRenamed("line_code", "via"), "via")
+            paths = reach.union(onward.select("line_code", "reached", F.col("steps") + depth))
+            shortest, seen = paths.groupBy("line_code", "reached").agg(F.min("steps").alias("steps")), Observation()
+            depth *= 2
+            reach = tables.stage(shortest.observe(seen, F.count_if(F.col("steps") == depth).alias("open")), "includes")
+            if not seen.get["open"]:
+                break
+        own = layout.select(F.col("line_code").alias("reached"), "account_from", "account_to").dropna()
+        return stage(_merged(reach.join(own, "reached")), "line-ranges")
+
+
+def line_accounts(ranges: DataFrame, rows: DataFrame) -> DataFrame:
+    """The bridge ``line_code, account_code`` between the lines and the account codes that occur in ``rows``."""
+    codes = rows.select("account_code").distinct()
+    return _within(codes, ranges).select("line_code", "account_code")
+
+
+def evaluate_lines(
+    fact: DataFrame, layout: DataFrame, ranges: DataFrame, by: Sequence[str] = ("entity", "year")
+) -> DataFrame:
+    """Actual, Budget and variance of every line per group."""
+    totals = compare_scenarios(fact, [*by, "account_number"])
+    return _per_line(totals, layout, ranges, by).select("*", *variance())
+
+
+def monthly_lines(fact: DataFrame, layout: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every line against budget and prior year, also as a share of revenue, for each group and each reported month."""
+    key = [*by, "year", "month_number"]
+    totals = compare_scenarios(fact, [*key, "account_number"])
+    totals = totals.unionByName(every_month(reported_rows(fact), by), allowMissingColumns=True)
+    is_revenue = (F.col("bucket") == _EVERY_LINE) & F.col("account_number").between(*KPI_RANGES["revenue"])
+    revenues = (_covered(side, is_revenue).alias(f"revenue_{side}") for side in _SIDES)
+    margins = {f"margin_{side}": ratio(F.col(side), F.col(f"revenue_{side}")) for side in _SIDES}
+    lines = _per_line(totals, layout, ranges, key, *revenues).withColumns(margins)
+    earlier = {"actual": "prior_year", "margin_actual": "margin_py"}
+    return with_prior_year(lines, [*by, "month_number", "line_code"], earlier).select(
+        *by,
+        month_end(F.col("year"), F.col("month_number")).alias("month_end"),
+        *_LINE,
+        *_SIDES,
+        "prior_year",
+        *variance(),
+        *margins,
+        "margin_py",
+        *named(**margin_gaps()),
+    )
 
-MAX_LINES = 2000
 
-_log = logging.getLogger(__name__)
+def account_detail(fact: DataFrame, accounts: DataFrame, by: Sequence[str] = ("entity", "cost_center")) -> DataFrame:
+    """Actual, Budget and variance per ``by`` and named account."""
+    described = with_account_attributes(compare_scenarios(fact, [*by, "account_code"]), accounts, "account_name")
+    return described.select(*by, "account_code", "account_name", *_SIDES, *variance())
 
 
-@dataclass(frozen=True)
-class ReportLine:
-    """A line with everything that it takes in resolved to disjoint ranges of account numbers."""
+def break_down_line(detail: DataFrame, ranges: DataFrame, line_code: str) -> DataFrame:
+    """The rows of :func:`account_detail` that lie behind one line. A code that the layout lacks covers none."""
+    return _within(detail, ranges.where(F.col("line_code") == line_code)).select(*detail.columns)
 
-    line_code: str
-    line_order: int
-    label: str
-    line_type: str
-    ranges: tuple[tuple[int, int], ...]
 
-    def has_number(self, account_number: int) -> bool:
-        """Whether an account number counts towards this line."""
-        return any(first <= account_number <= last for first, last in self.ranges)
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Each line's ranges without overlaps, and within the numbers that accounts can have."""
+    bounds = named(first=F.greatest("account_from", F.lit(0)), last=F.least("account_to", F.lit(LAST_ACCOUNT_NUMBER)))
+    ascending = Window.partitionBy("line_code").orderBy("first", "last")
+    covered_so_far = F.max("last").over(ascending.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.select("line_code", *bounds)
+        .where("first <= last")
+        .withColumn("after_gap", F.col("first") > covered_so_far + 1)
+        .withColumn("run", F.count_if("after_gap").over(ascending))
+        .groupBy("line_code", "run")
+        .agg(*named(first=F.min("first"), last=F.max("last")))
+        .drop("run")
+    )
 
-    def covers(self) -> Column:
-        """Whether a reported row counts towards this line."""
-        return reduce(or_, (F.col("account_number").between(*bounds) for bounds in self.ranges), F.lit(False))
 
+def _bucket(number: str) -> Column:
+    return (F.col(number) / _BUCKET_SIZE).cast("int")
 
-def resolve_layout(layout: DataFrame) -> dict[str, ReportLine]:
-    """The lines by code. A layout is configuration that shapes the query, so it is read up front, within a bound.
 
-    Includes may nest, repeat, form a loop or name no line: each account still counts once per line.
-    """
-    rows = layout.take(MAX_LINES + 1)
-    if len(rows) > MAX_LINES:
-        raise ValueError(f"a report layout may have at most {MAX_LINES} lines")
-    by_code = {row.line_code: row for row in sorted(rows, key=lambda row: row.line_order)}
-    return {
-        code: ReportLine(code, row.line_order, row.label, row.line_type, _merged_ranges(_reached(code, by_code)))
-        for code, row in by_code.items()
-    }
+def _by_bucket(ranges: DataFrame) -> DataFrame:
+    return ranges.withColumn("bucket", F.explode(F.sequence(_bucket("first"), _bucket("last"))))
 
 
-def find_line(layout: DataFrame, line_code: str) -> ReportLine:
-    """One resolved line. As among the includes, a code that the layout lacks covers no account."""
-    lines = resolve_layout(layout)
-    if line_code not in lines:
-        _log.warning("the report layout has no line %r, only %s", line_code, list(lines))
-    return lines.get(line_code, ReportLine(line_code, 0, line_code, "Account", ()))
+def _in_range() -> Column:
+    return F.col("account_number").between(F.col("first"), F.col("last"))
 
 
-def evaluate_lines(fact: DataFrame, lines: Collection[ReportLine], by: Sequence[str] = ("entity", "year")) -> DataFrame:
-    """Actual, Budget and variance of every line per group.
+def _within(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    numbered = rows.withColumn("account_number", account_number(F.col("account_code")))
+    bucketed = numbered.withColumn("bucket", _bucket("account_number"))
+    return bucketed.join(_by_bucket(ranges), "bucket").where(_in_range())
 
-    The ends of all ranges cut the account numbers into bands, which a line covers either whole or not at all. The
-    ledger is totalled per band, at a cost that hardly grows with the number of lines, and lines add up bands.
-    """
-    bounds = sorted({bound for line in lines for first, last in line.ranges for bound in (first, last + 1)})
-    definitions = constant(
-        [{**vars(line), "bands": [n for n, low in enumerate(bounds, 1) if line.has_number(low)]} for line in lines],
-        "array<struct<line_code string, line_order int, label string, line_type string, bands array<int>>>",
-    )
-    band = band_of(F.col("account_number"), bounds).alias("band")
-    groups = (
-        reported_rows(fact)
-        .groupBy(*by, band)
-        .agg(*actual_and_budget())
-        .groupBy(*by)
-        .agg(*(F.collect_list(_banded(side)).alias(side) for side in ("actual", "budget")))
-    )
 
-    def covered(side: str) -> Column:
-        parts = F.filter(side, lambda part: F.array_contains("bands", part["band"]))
-        return F.when(F.size(side) > 0, sum_of_array(parts["amount"]))
+def _covered(side: str, covers: Column) -> Column:
+    """Aggregate: a side's totals where ``covers`` holds, which is 0 and not null if the side has any others."""
+    return F.sum(F.when(covers, F.col(side)).when(F.col(side).isNotNull(), 0)).cast(MONEY_TOTAL)
 
-    report = groups.select(*by, F.inline(definitions), "actual", "budget")
-    report = report.withColumns({side: covered(side) for side in ("actual", "budget")}).drop("bands")
-    return report.select("*", *variance())
 
-
-def break_down_line(
-    fact: DataFrame, line: ReportLine, accounts: DataFrame, by: Sequence[str] = ("entity", "cost_center")
-) -> DataFrame:
-    """What lies behind one line: its Actual, Budget and variance per ``by`` and account."""
-    detail = reported_rows(fact).where(line.covers()).groupBy(*by, "account_code").agg(*actual_and_budget())
-    described = with_account_attributes(detail, accounts, "account_name")
-    return described.select(*by, "account_code", "account_name", "actual", "budget", *variance())
-
-
-def _banded(side: str) -> Column:
-    return F.when(F.col(side).isNotNull(), F.struct("band", F.col(side).alias("amount")))
-
-
-def _reached(start: str, by_code: Mapping[str, Row]) -> list[Row]:
-    """The line and all lines that it takes in, at any depth."""
-    seen, waiting = {}, [start]
-    while waiting:
-        code = waiting.pop()
-        if code in by_code and code not in seen:
-            seen[code] = by_code[code]
-            waiting += by_code[code].includes or []
-    return list(seen.values())
-
-
-def _merged_ranges(rows: Iterable[Row]) -> tuple[tuple[int, int], ...]:
-    own_ranges = [(row.account_from, row.account_to) for row in rows]
-    merged: list[tuple[int, int]] = []
-    for first, last in sorted(bounds for bounds in own_ranges if None not in bounds and bounds[0] <= bounds[1]):
-        if merged and first <= merged[-1][1] + 1:
-            merged[-1] = (merged[-1][0], max(last, merged[-1][1]))
-        else:
-            merged.append((first, last))
-    return tuple(merged)
+def _per_line(totals: DataFrame, layout: DataFrame, ranges: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """Totals per ``by`` and ``account_number``, added up for every line."""
+    lines = layout.select(*_LINE)
+    bridge = _by_bucket(ranges).join(lines, "line_code")
+    bridge = bridge.unionByName(lines.withColumn("bucket", F.lit(_EVERY_LINE)), allowMissingColumns=True)
+    # With a group's totals in one task, its lines are added up there and never shuffled.
+    grouped = totals.repartition(*by) if by else totals
+    offered = grouped.withColumn("bucket", F.explode(F.array(_bucket("account_number"), F.lit(_EVERY_LINE))))
+    met = offered.join(bridge, "bucket").where(_in_range() | (F.col("bucket") == _EVERY_LINE))
+    return met.groupBy(*by, *_LINE).agg(*(_covered(side, _in_range()).alias(side) for side in _SIDES), *more)

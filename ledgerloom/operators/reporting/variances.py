@@ -5,33 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import ACTUAL, BUDGET, PNL_GROUPS
 from ledgerloom.functions.expressions import named
-from ledgerloom.functions.money import MONEY_TOTAL, sum_cents
+from ledgerloom.functions.money import MONEY_TOTAL, sum_cents, sum_of_array
 from ledgerloom.operators.model.star import with_account_attributes
 from ledgerloom.operators.reporting.kpis import compare_scenarios
 from ledgerloom.operators.reporting.measures import reported_rows, total, variance
 
 
-def build_bridge(
-    fact: DataFrame,
-    accounts: DataFrame,
-    by: Sequence[str] = ("entity", "year"),
-    level: str = "pnl_group",
-    steps: Sequence[str] = PNL_GROUPS,
-) -> DataFrame:
-    """A waterfall from Budget to Actual, through the given values of one level of the chart of accounts.
+def build_bridge(fact: DataFrame, accounts: DataFrame, by: Sequence[str] = ("entity", "year")) -> DataFrame:
+    """A waterfall from Budget to Actual through the four groups of the chart of accounts.
 
-    A missing step or scenario counts as zero, so the bridge always closes.
+    A missing group or scenario counts as zero, so the bridge always closes.
     """
-    is_actual = F.col("scenario") == ACTUAL
-    signed_cents = F.when(is_actual, F.col("cents")).otherwise(-F.col("cents"))
-    moves = [sum_cents(F.when(F.col(level) == step, signed_cents).otherwise(0)) for step in steps]
+    steps, group = PNL_GROUPS, F.col("pnl_group")
+    moves = [sum_cents(F.when(group == step, _signed_cents()).otherwise(0)) for step in steps]
     amounts = F.array(total(covers=F.col("scenario") == BUDGET), *moves)
-    rows = with_account_attributes(reported_rows(fact), accounts, level).where(F.col(level).isin(*steps))
+    rows = with_account_attributes(reported_rows(fact), accounts, "pnl_group").where(group.isin(*steps))
     totals = rows.groupBy(*by).agg(amounts.alias("amounts"))
 
     walk = [F.col("amounts")[position] for position in range(len(steps) + 1)]
@@ -44,6 +37,37 @@ def build_bridge(
     return totals.select(*by, F.inline(F.array(*waterfall)))
 
 
+def build_level_bridge(
+    fact: DataFrame, accounts: DataFrame, by: Sequence[str] = ("entity", "year"), level: str = "level1"
+) -> DataFrame:
+    """The waterfall of :func:`build_bridge` through every value, null too, that the chart has at one of its levels.
+
+    Steps are ordered by their least ``sort_order``, then by name, and appear even if nothing is booked on them.
+    ``step_kind`` tells them from the two ends, whatever they are called.
+    """
+    chart = accounts.where(F.col("pnl_group").isin(*PNL_GROUPS)).withColumn("step", F.col(level))
+    levels = chart.groupBy("step").agg(F.min("sort_order").alias("sort_order"))
+    nulls_last = F.struct(F.isnull("sort_order"), "sort_order", F.isnull("step"), "step")
+    steps = levels.agg(F.sort_array(F.collect_list(nulls_last))["step"]).scalar()
+    groups = (
+        reported_rows(fact)
+        .join(chart.select("account_code", "step"), "account_code")
+        .groupBy(*by, "step")
+        .agg(*named(budget=total(covers=F.col("scenario") == BUDGET), change=sum_cents(_signed_cents())))
+        .groupBy(*by)
+        .agg(F.collect_list(F.struct("step", "budget", "change")).alias("booked"))
+        .withColumn("bars", F.concat(F.lit(["Budget"]), steps, F.lit(["Actual"])))
+    )
+    order, budget = F.col("step_order"), sum_of_array(F.col("booked.budget"))
+    kind = F.when(order == 0, "start").when(order == F.size("bars") - 1, "end").otherwise("change")
+    change = sum_of_array(F.filter("booked", lambda booked: booked["step"].eqNullSafe(F.col("step")))["change"])
+    bars = groups.select("*", F.posexplode_outer("bars").alias("step_order", "step"))
+    move = F.when(kind == "start", budget).when(kind == "change", change)
+    bars = bars.select(*by, order, kind.alias("step_kind"), "step", move.alias("amount"))
+    reached = F.sum("amount").over(Window.partitionBy(*by).orderBy(order)).cast(MONEY_TOTAL)
+    return bars.withColumns({"amount": F.coalesce("amount", reached), "running_total": reached})
+
+
 def build_matrix(
     fact: DataFrame, accounts: DataFrame, by: Sequence[str] = ("year",), levels: Sequence[str] = ("level1", "level2")
 ) -> DataFrame:
@@ -69,3 +93,8 @@ def largest_variances(fact: DataFrame, accounts: DataFrame, by: Sequence[str] =
     return with_account_attributes(ranked, accounts, "account_name").select(
         *by, "rank", "account_code", "account_name", "actual", "budget", "variance", "variance_pct"
     )
+
+
+def _signed_cents() -> Column:
+    """What a reported row adds to Actual minus Budget."""
+    return F.when(F.col("scenario") == ACTUAL, F.col("cents")).otherwise(-F.col("cents"))

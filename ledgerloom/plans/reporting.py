@@ -5,23 +5,25 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.money import sum_cents, to_cents
 from ledgerloom.operators.model import quality
 from ledgerloom.operators.model.dimensions import build_calendar, years_of
-from ledgerloom.operators.model.standard import standardize, with_standard_scenario
+from ledgerloom.operators.model.standard import standardize
 from ledgerloom.operators.model.star import with_region
-from ledgerloom.operators.reporting.kpi_pack import build_pack
+from ledgerloom.operators.reporting import report_layout, variances
+from ledgerloom.operators.reporting.kpi_pack import build_pack, kpis_per_scenario
 from ledgerloom.operators.reporting.kpis import build_cards, build_trend, total_kpis
 from ledgerloom.operators.reporting.over_time import monthly_measures
-from ledgerloom.operators.reporting.variances import build_bridge, build_matrix, largest_variances
-from ledgerloom.sources.releases import Release, publish
+from ledgerloom.operators.reporting.regions import regional_ledger, reporting_entities
+from ledgerloom.sources.releases import Draft, Release, publish
+from ledgerloom.sources.tables import as_release, read_tables
 
 STANDARD_VIEW = "vw_fact_pnl"
 PACK_VIEW = "vw_kpi_pack"
 
+_MODEL = ("fact_pnl", "dim_entity", "dim_account")
+
 _log = logging.getLogger(__name__)
 
 
@@ -33,15 +35,16 @@ def register_standard_view(fact: DataFrame) -> DataFrame:
 
 
 def check_ledger(fact: DataFrame, location: str) -> Release:
-    """Publish the ledger's ``duplicate_keys`` and ``missing_months``. Their numbers go to the log and the notes."""
-    checks = {
-        "duplicate_keys": quality.find_duplicate_keys(fact),
-        "missing_months": quality.find_missing_months(fact, build_calendar(years_of(fact))),
-    }
+    """Publish the ledger's ``duplicate_keys`` and ``missing_months``. Their numbers go to the log and the notes.
+
+    The ledger is read twice: for its keys, and for ``monthly_kpis``, the small table in which the gaps are found.
+    """
     with publish(fact.sparkSession, location) as draft:
-        for name, findings in checks.items():
-            draft.add_table(name, findings)
-        counts = {name: draft.table(name).count() for name in checks}
+        draft.add_table("monthly_kpis", kpis_per_scenario(standardize(fact)))
+        draft.add_table("duplicate_keys", quality.find_duplicate_keys(fact))
+        monthly = draft.table("monthly_kpis")
+        draft.add_table("missing_months", quality.find_missing_months(monthly, build_calendar(years_of(monthly))))
+        counts = {name: draft.table(name).count() for name in ("duplicate_keys", "missing_months")}
         draft.release.notes.update(counts)
     _log.log(logging.WARNING if any(counts.values()) else logging.INFO, "the ledger checks found %s", counts)
     return draft.release
@@ -52,35 +55,75 @@ def prepare_kpi_pack(fact: DataFrame, location: str) -> DataFrame:
 
     The findings, which are published at ``location``, warn the reader and never change the pack.
     """
-    pack = build_pack(register_standard_view(fact))
+    register_standard_view(fact)
+    pack = build_pack(check_ledger(fact, location).table("monthly_kpis"))
     pack.createOrReplaceTempView(PACK_VIEW)
-    check_ledger(fact, location)
     return pack
 
 
 def refresh_dashboard(
-    fact: DataFrame, entities: DataFrame, accounts: DataFrame, location: str, refreshed_at: datetime
+    fact: DataFrame,
+    entities: DataFrame,
+    accounts: DataFrame,
+    location: str,
+    refreshed_at: datetime,
+    count_entities: bool = False,
 ) -> Release:
-    """Publish ``measures``, ``cards``, ``trend``, ``bridge``, ``matrix``, ``top_variances`` and ``coverage``.
+    """Publish the dashboard's overview.
 
-    The ledger is read once, into ``regional_ledger``, which does not grow with the number of entities. All other
-    tables are derived from that. Fails if a dimension repeats a key, since every amount joined to it would double.
+    That is ``measures``, ``cards``, ``trend``, ``bridge``, ``level1_bridge``, ``matrix``, ``top_variances`` and
+    ``coverage``. The ledger is read once, into ``regional_ledger``, which does not grow with the number of entities,
+    and all these are derived from that. ``count_entities`` reads it again, to add to the measures how many entities
+    have reported. Fails if a dimension repeats a key, since every amount joined to it would double.
     """
-    quality.require_unique_members({"entity": entities, "account_code": accounts})
-    by_region = (
-        with_region(with_standard_scenario(fact), entities)
-        .groupBy("region", "month_end_date", "scenario", "account_code")
-        .agg(sum_cents(to_cents(F.col("amount"))).alias("amount"), *quality.row_counts())
-    )
     with publish(fact.sparkSession, location) as draft:
-        draft.add_table("regional_ledger", by_region)
-        ledger = draft.table("regional_ledger")
-        calendar = build_calendar(years_of(ledger))
-        draft.add_table("measures", monthly_measures(ledger, ["region"]))
-        draft.add_table("cards", build_cards(total_kpis(ledger, ["year", "region"])))
-        draft.add_table("trend", build_trend(ledger, calendar))
-        draft.add_table("bridge", build_bridge(ledger, accounts, by=["region", "year"]))
-        draft.add_table("matrix", build_matrix(ledger, accounts))
-        draft.add_table("top_variances", largest_variances(ledger, accounts))
-        draft.add_table("coverage", quality.month_coverage(ledger, calendar, refreshed_at))
+        counts = [reporting_entities(fact, entities)] if count_entities else []
+        _add_overview(draft, fact, entities, accounts, refreshed_at, *counts)
     return draft.release
+
+
+def publish_pnl_pages(
+    spark: SparkSession, model: str, layout: DataFrame, location: str, refreshed_at: datetime
+) -> Release:
+    """Publish the whole dashboard of ``model``, a folder of tables or a release: its overview and its P&L pages.
+
+    ``report_lines`` has every line of the layout with its margins, per region and month. To drill through, join a
+    line's rows of ``line_accounts`` to ``account_detail``. The release also has the ``report_layout`` and links to
+    the model's tables, so reports can be run on it.
+    """
+    fact, entities, accounts = read_tables(spark, model, *_MODEL)
+    with publish(spark, location) as draft:
+        draft.add_table("report_layout", layout)
+        detail = report_layout.account_detail(fact, accounts, ["year", "month_end", "entity", "cost_center"])
+        draft.add_table("account_detail", with_region(detail, entities, ["month_end", "account_code"]), ["year"])
+        ledger = _add_overview(draft, fact, entities, accounts, refreshed_at)
+        ranges = report_layout.resolve_layout(layout)
+        draft.add_table("report_lines", report_layout.monthly_lines(ledger, layout, ranges, ["region"]))
+        draft.add_table("line_accounts", report_layout.line_accounts(ranges, ledger))
+        for name in _MODEL:
+            draft.link(name, as_release(spark, model, name), name)
+    return draft.release
+
+
+def add_standard_layout(draft: Draft) -> None:
+    """Give a model the ``report_layout`` that its reports use unless they are given another."""
+    draft.add_table("report_layout", report_layout.standard_layout(draft.release.spark))
+
+
+def _add_overview(
+    draft: Draft, fact: DataFrame, entities: DataFrame, accounts: DataFrame, refreshed_at: datetime, *counts: DataFrame
+) -> DataFrame:
+    """Start writing the overview's tables, and return the regional ledger."""
+    draft.add_table("regional_ledger", regional_ledger(fact, entities))
+    quality.require_unique_members({"entity": entities, "account_code": accounts})
+    ledger = draft.table("regional_ledger")
+    calendar = build_calendar(years_of(ledger))
+    draft.add_table("measures", monthly_measures(ledger, ["region"], *counts))
+    draft.add_table("cards", build_cards(total_kpis(ledger, ["year", "region"])))
+    draft.add_table("trend", build_trend(ledger, calendar))
+    draft.add_table("bridge", variances.build_bridge(ledger, accounts, by=["region", "year"]))
+    draft.add_table("level1_bridge", variances.build_level_bridge(ledger, accounts, by=["region", "year"]))
+    draft.add_table("matrix", variances.build_matrix(ledger, accounts))
+    draft.add_table("top_variances", variances.largest_variances(ledger, accounts))
+    draft.add_table("coverage", quality.month_coverage(ledger, calendar, refreshed_at))
+    return ledger

@@ -1,6 +1,7 @@
 """The reports' rules on hand-written ledgers, and the identities that tie reports together."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,8 +77,8 @@ def test_running_kpis_for_the_whole_group(fact):
 
 
 def test_bridge_through_another_level_of_the_chart(fact, accounts):
-    bridge = variances.build_bridge(fact, accounts, by=[], level="level1", steps=["People", "Premises", "Trading"])
-    assert rows_of(bridge) == [
+    bridge = variances.build_level_bridge(fact, accounts, by=[])
+    assert rows_of(bridge.drop("step_kind")) == [
         (0, "Budget", -100, -100),
         (1, "People", -10, -110),
         (2, "Premises", 0, -110),
@@ -107,16 +108,29 @@ def test_dashboard_refuses_a_dimension_that_would_double_amounts(spark, fact, ac
         refresh_dashboard(fact, entities, accounts, str(tmp_path), REFRESHED_AT)
 
 
-def test_an_unknown_report_line_has_no_detail_and_is_warned_of(spark, fact, accounts, caplog):
-    line = report_layout.find_line(table(spark, "report_layout", []), "opex")
-    assert report_layout.break_down_line(fact, line, accounts).isEmpty()
-    assert "no line 'opex'" in caplog.text
+def test_dashboard_over_ten_of_the_largest_amounts(spark, accounts, tmp_path):
+    largest = Decimal("9999999999999999.99")
+    fact = table(spark, "fact_pnl", [booking("2024-01-31", "Actual", "4001", largest)] * 10)
+    release = refresh_dashboard(fact, table(spark, "dim_entity", []), accounts, str(tmp_path), REFRESHED_AT)
+    assert rows_of(release.table("measures").where("kpi = 'ebitda' AND actual <> 0"), "actual") == [(10 * largest,)]
+    assert rows_of(release.table("level1_bridge").where("step_kind = 'end'"), "amount") == [(10 * largest,)]
 
 
-def test_an_oversized_layout_is_refused(spark):
-    lines = [{"line_code": str(n), "line_order": n} for n in range(report_layout.MAX_LINES + 1)]
-    with pytest.raises(ValueError, match="at most"):
-        report_layout.resolve_layout(table(spark, "report_layout", lines))
+def test_an_unknown_report_line_has_no_detail(spark, fact, accounts):
+    ranges = report_layout.resolve_layout(table(spark, "report_layout", []))
+    assert report_layout.break_down_line(report_layout.account_detail(fact, accounts), ranges, "opex").isEmpty()
+
+
+def test_a_layout_of_thousands_of_deeply_nested_lines(spark, fact):
+    # Line n covers the account 4001 + n, and takes in the line before it within each run of 300.
+    numbers = range(4001, 6002)
+    lines = [dict(line_code=str(n), line_order=n, account_from=n, account_to=n) for n in numbers]
+    for position, entry in enumerate(lines):
+        entry["includes"] = [str(entry["line_order"] - 1)] if position % 300 else None
+    layout = table(spark, "report_layout", lines)
+    report = report_layout.evaluate_lines(fact, layout, report_layout.resolve_layout(layout), by=[])
+    expected = [30] * 19 + [35] * 281 + [0] * 1700 + [-110]
+    assert rows_of(report, "line_order", "actual") == list(zip(numbers, expected))
 
 
 def test_a_printed_statement_reads_back_as_the_consolidated_ledger(spark, small_dir):
