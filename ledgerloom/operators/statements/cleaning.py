@@ -99,16 +99,12 @@ def statement_rows(grid: DataFrame, statements: DataFrame | None = None) -> Data
     Adds ``account`` and ``line_item`` as written, ``is_account_row``, the twelve ``amounts`` and ``total``.
     """
     layouts = find_statements(grid) if statements is None else statements
-    rows = with_layout(grid, layouts.where(is_usable()))
-    month_cells = F.slice(padded_cells(WIDTH_WITHOUT_TOTAL), FIRST_MONTH_CELL + 1, len(MONTH_NAMES))
-    parsed = {
-        "account": cell(0),
-        "line_item": cell(1),
-        "is_account_row": is_code(cell(0)),
-        "amounts": F.transform(month_cells, parse_amount),
-        "total": parse_amount(cell(WIDTH_WITH_TOTAL - 1)),
-    }
-    return rows.where((F.col("row_idx") >= F.col("start_row")) & has_value()).withColumns(parsed).drop("cells")
+    return _parsed(with_layout(grid, layouts.where(is_usable())).where(F.col("row_idx") >= F.col("start_row")))
+
+
+def rows_with_preamble(grid: DataFrame) -> DataFrame:
+    """Like :func:`statement_rows`, but from the top of every sheet of a statement's width, with a start row or not."""
+    return _parsed(with_layout(grid, find_statements(grid).where(has_statement_width())))
 
 
 def account_rows(rows: DataFrame) -> DataFrame:
@@ -242,5 +238,17 @@ def summarize_structure(grid: DataFrame, statements: DataFrame, samples: int = 5
     )
 
 
+def _parsed(rows: DataFrame) -> DataFrame:
+    month_cells = F.slice(padded_cells(WIDTH_WITHOUT_TOTAL), FIRST_MONTH_CELL + 1, len(MONTH_NAMES))
+    parsed = {
+        "account": cell(0),
+        "line_item": cell(1),
+        "is_account_row": is_code(cell(0)),
+        "amounts": F.transform(month_cells, parse_amount),
+        "total": parse_amount(cell(WIDTH_WITH_TOTAL - 1)),
+    }
+    return rows.where(has_value()).withColumns(parsed).drop("cells")
+
+
 def _month_amounts() -> list[Column]:
     return [F.col("amounts")[position].alias(name) for position, name in enumerate(MONTH_COLUMNS)]

@@ -62,13 +62,6 @@ def version_facts(grid: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def drop_superseded(facts: DataFrame, workbook: str = "workbook_id") -> DataFrame:
-    """Of fact rows from several versions, those of each statement's last one. ``workbook`` names their id column."""
-    versions = facts.select(*STATEMENT, "arrived_at", workbook).distinct()
-    winners = versions.groupBy(*STATEMENT).agg(F.max_by(workbook, F.struct("arrived_at", workbook)).alias(workbook))
-    return facts.join(winners, [workbook, "scenario", "year"], "left_semi").select(*facts.columns)
-
-
 def restatements(grid: DataFrame, versions: DataFrame) -> DataFrame:
     """Every account and month that a version ``added``, ``removed`` or ``changed`` against the one before it.
 

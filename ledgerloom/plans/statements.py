@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import STATEMENT_NAME
 from ledgerloom.operators.model.dimensions import as_chart, build_calendar, derive_accounts, derive_entities
+from ledgerloom.operators.model.standard import append_all
 from ledgerloom.operators.reporting.kpi_pack import build_entity_pack
 from ledgerloom.operators.statements import cleaning
 from ledgerloom.operators.statements.versions import latest_versions, version_facts, versions_of
-from ledgerloom.plans.intake import add_csv_by_sheet, decode_once
+from ledgerloom.plans.intake import add_csv_by_sheet, decode_once, scan_once
+from ledgerloom.plans.reporting import add_standard_layout
 from ledgerloom.sources.releases import Draft, Release, publish
-from ledgerloom.sources.workbooks import by_file_id, read_workbook_files, uploads_of
+from ledgerloom.sources.workbooks import by_file_id, read_workbook_files, readable_rows
 
 
 def latest_facts(draft: Draft, files: DataFrame) -> DataFrame:
@@ -19,10 +22,21 @@ def latest_facts(draft: Draft, files: DataFrame) -> DataFrame:
 
     What cannot be used is set aside in the draft, with a reason: ``unreadable_files`` and ``unusable_sheets``.
     """
-    grid = decode_once(draft, files, STATEMENT_NAME)
+    scan = scan_once(draft, files, STATEMENT_NAME)
+    grid, uploads = readable_rows(scan), scan.select("workbook_id", "entity", "arrived_at").distinct()
     statements = cleaning.find_statements(grid)
     draft.add_table("unusable_sheets", by_file_id(cleaning.unusable_statements(statements)))
-    return version_facts(grid, latest_versions(versions_of(statements, uploads_of(files))))
+    facts = version_facts(grid, latest_versions(versions_of(statements, uploads)))
+    return by_file_id(facts).withColumnRenamed("arrived_at", "loaded_at")
+
+
+def add_dimensions(draft: Draft, fact: DataFrame) -> None:
+    """Derive ``dim_date``, ``dim_entity`` and ``dim_account`` from :func:`latest_facts`, and add a report layout."""
+    draft.add_table("dim_date", build_calendar(fact.select("year").distinct()))
+    draft.add_table("dim_entity", derive_entities(fact))
+    add_standard_layout(draft)
+    labelled = fact.where("month_number = 1").withColumnsRenamed({"file_id": "workbook_id", "loaded_at": "arrived_at"})
+    draft.add_table("dim_account", as_chart(derive_accounts(labelled, "account_code")))
 
 
 def extract_statements(spark: SparkSession, workbooks: DataFrame | str, location: str) -> Release:
@@ -52,18 +66,29 @@ def extract_statements(spark: SparkSession, workbooks: DataFrame | str, location
     return draft.release
 
 
-def rebuild_model(spark: SparkSession, workbooks: DataFrame | str, location: str) -> Release:
+def append_sources(uploaded: DataFrame, workbooks: DataFrame | str, location: str) -> Release:
+    """Publish as ``fact`` all statements of an uploaded grid and of workbook files, told apart by ``source``."""
+    files = read_workbook_files(uploaded.sparkSession, workbooks)
+    with publish(uploaded.sparkSession, location) as draft:
+        grids = {"upload": uploaded, "file": decode_once(draft, files, STATEMENT_NAME)}
+        facts = {source: cleaning.long_facts(cleaning.statement_rows(grid)) for source, grid in grids.items()}
+        draft.add_table("fact", append_all([facts[name].select(F.lit(name).alias("source"), "*") for name in facts]))
+    return draft.release
+
+
+def rebuild_model(spark: SparkSession, workbooks: DataFrame | str, location: str, allow_empty: bool = False) -> Release:
     """Rebuild the star schema from all files, in the shape that the reports and the dashboard read.
 
-    Publishes ``fact_pnl`` by year and scenario, ``dim_account``, ``dim_date`` and ``dim_entity``.
+    Publishes ``fact_pnl`` by year and scenario, its dimensions and a ``report_layout``. Files without one usable
+    statement are most likely the wrong ones, so unless ``allow_empty`` they fail the job and the earlier model stays.
     """
     files = read_workbook_files(spark, workbooks)
     with publish(spark, location) as draft:
-        draft.add_table("fact_pnl", by_file_id(latest_facts(draft, files)), partition_by=["year", "scenario"])
-        fact = draft.table("fact_pnl").withColumnRenamed("file_id", "workbook_id")
-        draft.add_table("dim_date", build_calendar(fact.select("year").distinct()))
-        draft.add_table("dim_entity", derive_entities(fact))
-        draft.add_table("dim_account", as_chart(derive_accounts(fact, "account_code")))
+        draft.add_table("fact_pnl", latest_facts(draft, files), partition_by=["year", "scenario"])
+        fact = draft.table("fact_pnl")
+        if not allow_empty and fact.isEmpty():
+            raise ValueError("no workbook has a usable statement, so the model is left as it was")
+        add_dimensions(draft, fact)
     return draft.release
 
 

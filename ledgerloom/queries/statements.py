@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerloom.functions.labels import STATEMENT_NAME
 from ledgerloom.operators.analysis.reconciliation import reconcile_with_ledger
 from ledgerloom.operators.model.dimensions import derive_accounts
-from ledgerloom.operators.model.standard import append_all
 from ledgerloom.operators.statements import checks, cleaning, versions
 from ledgerloom.plans.intake import add_csv_by_sheet
+from ledgerloom.plans.statements import append_sources
 from ledgerloom.sources.releases import publish
-from ledgerloom.sources.scratch import new_folder, stage
+from ledgerloom.sources.scratch import new_folder
 from ledgerloom.sources.tables import read_table, read_tables
-from ledgerloom.sources.workbooks import readable_rows, scan_workbooks
 
 
 def statement_sheet_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +66,7 @@ def period_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of all uploads and of all workbook files as one table, told apart by ``source``."""
     uploaded, files = read_tables(spark, data_dir, "sheet_rows", "workbook_files")
-    grids = {"upload": uploaded, "file": readable_rows(stage(scan_workbooks(files, STATEMENT_NAME), "scan"))}
-    facts = {source: cleaning.long_facts(cleaning.statement_rows(grid)) for source, grid in grids.items()}
-    return append_all([rows.select(F.lit(source).alias("source"), "*") for source, rows in facts.items()])
+    return append_sources(uploaded, files, new_folder(spark, "all-facts")).table("fact")
 
 
 def unpivot_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +97,7 @@ def row_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncoded_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement rows whose amounts miss the fact because their account code is lost or damaged."""
-    return checks.find_uncoded_amounts(_rows(spark, data_dir))
+    return checks.find_uncoded_amounts(cleaning.rows_with_preamble(read_table(spark, data_dir, "sheet_rows")))
 
 
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
