@@ -10,36 +10,46 @@ from ledgerloom.sources.tables import read_tables
 from ledgerloom.streaming import ledger
 from ledgerloom.streaming.arrivals import replay_table
 from ledgerloom.streaming.merged_table import MergedTable
-from ledgerloom.streaming.workbooks import update_statement_facts
+from ledgerloom.streaming.workbooks import update_dashboard, update_model
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all workbook files have been merged into it."""
-    files = replay_table(spark, data_dir, "workbook_files")
-    fact = update_statement_facts(files, _new_table(spark, "monthly-refresh"), REFRESHED_AT)
+    with replay_table(spark, data_dir, "workbook_files") as files:
+        fact = update_model(files, new_folder(spark, "monthly-refresh"), REFRESHED_AT).table("fact_pnl")
     return fact.select("entity", "file_id", "sheet", "row_idx", "month_end_date", "scenario", "account_code", "amount")
 
 
+def monthly_dashboard_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every KPI by region and month, and how many entities have reported, after all workbook files have arrived."""
+    dimensions = read_tables(spark, data_dir, "dim_entity", "dim_account")
+    with replay_table(spark, data_dir, "workbook_files") as files:
+        return update_dashboard(files, *dimensions, new_folder(spark, "monthly-update"), REFRESHED_AT).table("measures")
+
+
 def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's monthly KPIs after all ledger rows have arrived."""
-    return ledger.update_monthly_kpis(replay_table(spark, data_dir, "fact_pnl"), _new_table(spark, "monthly-kpis"))
+    with replay_table(spark, data_dir, "fact_pnl") as rows:
+        return ledger.update_monthly_kpis(rows, _new_table(spark, "monthly-kpis"))
 
 
 def stream_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trial balance of the valid ledger rows after all have arrived."""
     entities, accounts = read_tables(spark, data_dir, "dim_entity", "dim_account")
-    rows = replay_table(spark, data_dir, "fact_pnl")
-    return ledger.update_trial_balance(rows, entities, accounts, _new_table(spark, "trial-balance"))
+    with replay_table(spark, data_dir, "fact_pnl") as rows:
+        return ledger.update_trial_balance(rows, entities, accounts, _new_table(spark, "trial-balance"))
 
 
 def stream_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which entity months have their Actual and their Budget, and since when."""
-    return ledger.update_completeness(replay_table(spark, data_dir, "fact_pnl"), _new_table(spark, "completeness"))
+    with replay_table(spark, data_dir, "fact_pnl") as rows:
+        return ledger.update_completeness(rows, _new_table(spark, "completeness"))
 
 
 def stream_repeated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that arrived more than once."""
-    return ledger.update_repeated_postings(replay_table(spark, data_dir, "fact_pnl"), _new_table(spark, "repeats"))
+    with replay_table(spark, data_dir, "fact_pnl") as rows:
+        return ledger.update_repeated_postings(rows, _new_table(spark, "repeats"))
 
 
 def _new_table(spark: SparkSession, purpose: str) -> MergedTable:

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from ledgerloom.sources.scratch import new_folder
-from ledgerloom.sources.storage import Storage, child
+from ledgerloom.sources.releases import open_release
+from ledgerloom.sources.scratch import WorkingTables
+from ledgerloom.sources.storage import Storage
 from ledgerloom.sources.tables import SCHEMAS, is_table_path, read_table, table_path
 from ledgerloom.sources.workbooks import LOOSE_FILE_OPTIONS, describe_loose_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# By default Spark silently ignores a file dated a week before the newest one. Nothing in accounting is too late.
+_ANY_AGE = {"maxFileAge": "365000d"}
 
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in ``folder``, under the declared schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**_batch_limit(files_per_batch)).parquet(str(folder))
+    """The Parquet files that land in ``folder``, however old they are, under the declared schema of an input table."""
+    return _reader(spark, SCHEMAS[table], files_per_batch).parquet(str(folder))
 
 
 def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,36 +34,38 @@ def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int | Non
     """
     if is_table_path(folder):
         return watch_table(spark, folder, "workbook_files", files_per_batch)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return describe_loose_files(reader.options(**LOOSE_FILE_OPTIONS, **_batch_limit(files_per_batch)).load(str(folder)))
+    files = _reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).load(str(folder), "binaryFile", **LOOSE_FILE_OPTIONS)
+    return describe_loose_files(files, str(folder))
 
 
-def replay_table(spark: SparkSession, folder: str, table: str, batches: int = 3) -> DataFrame:
+@contextmanager
+def replay_table(spark: SparkSession, folder: str, table: str, batches: int = 3) -> Iterator[DataFrame]:
     """All rows of a stored input table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A table of many files is streamed where it lies. One of too few is first split, in the shared folder.
+    A batch is made of whole files. A plain table that has enough of them is streamed where it lies, and any other
+    from a copy that lasts until the ``with`` block ends.
     """
-    rows, path = read_table(spark, folder, table), table_path(folder, table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        path = new_folder(spark, f"{table}-arrivals")
-        files = _split(rows, path, batches * spark.sparkContext.defaultParallelism)
-    return watch_table(spark, path, table, math.ceil(files / batches))
+    rows, path, storage = read_table(spark, folder, table), table_path(folder, table), Storage(spark)
+    if open_release(spark, folder) is None and len(list(islice(storage.data_files(path), batches))) == batches:
+        batch_bytes = math.ceil(storage.size(path) / batches)
+        yield _reader(spark, SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+        return
+    with WorkingTables(spark) as tables:
+        copy = tables.new_folder(f"{table}-arrivals")
+        files = _split(rows, copy, batches * spark.sparkContext.defaultParallelism)
+        yield watch_table(spark, copy, table, math.ceil(files / batches))
 
 
 def _split(rows: DataFrame, path: str, pieces: int) -> int:
-    """Write the rows as about ``pieces`` files that a stream meets in the rows' stored order, and count the files.
-
-    That is usually the order of arrival, in which a batch reopens few months.
-    """
+    """Write the rows as about ``pieces`` files that a stream meets in the rows' stored order, and count the files."""
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
     storage = Storage(rows.sparkSession)
-    names = [name for name in storage.names_in(path) if name.startswith("part-")]
-    now = datetime.now(UTC)
-    for age, name in enumerate(reversed(names)):
-        storage.set_modified_at(child(path, name), now - timedelta(seconds=age))
-    return len(names)
+    files, now = sorted(storage.data_files(path), reverse=True), datetime.now(UTC)
+    for age, file in enumerate(files):
+        storage.set_modified_at(file, now - timedelta(seconds=age))
+    return len(files)
 
 
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _reader(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**_ANY_AGE, **limit)

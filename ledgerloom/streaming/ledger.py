@@ -1,59 +1,83 @@
 """Tables kept current from a stream of ledger rows.
 
 Each job merges sums, counts, minima and maxima only, so its result is the same however the rows are cut into
-batches and in whatever order those come. Tables at the ledger's own grain are partitioned by month, so that a late
-row reopens only its month. The much smaller ones per entity and month are partitioned by year.
+batches and in whatever order those come. A batch is read once, and only its own totals are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import ACTUAL, BUDGET, KPI_CODES, SCENARIOS, standard_scenario
 from ledgerloom.functions.expressions import first_match, is_true, named
 from ledgerloom.functions.money import MONEY_TOTAL, or_zero, to_cents
-from ledgerloom.functions.periods import is_month_end, year_month
+from ledgerloom.functions.periods import is_month_end
 from ledgerloom.operators.lookup import look_up
 from ledgerloom.operators.model.quality import LEDGER_KEY
 from ledgerloom.operators.model.standard import with_standard_scenario
 from ledgerloom.operators.reporting.kpi_pack import in_pack_kpi, pack_ebitda
 from ledgerloom.operators.reporting.measures import total
-from ledgerloom.operators.reporting.trial_balance import BALANCE_KEY, debit_and_credit
+from ledgerloom.operators.reporting.trial_balance import BALANCE_KEY
 from ledgerloom.sources.releases import Draft
 from ledgerloom.streaming.merged_table import MergedTable, MergeRule
 
+# How each table is merged from rows of its own shape. The derived columns need not be among them.
+_MONTHLY_KPIS = f"""
+SELECT entity, month_end_date, scenario,
+    sum(revenue)::{MONEY_TOTAL} AS revenue, sum(cogs)::{MONEY_TOTAL} AS cogs, sum(opex)::{MONEY_TOTAL} AS opex,
+    sum(ebitda)::{MONEY_TOTAL} AS ebitda, sum(row_count) AS row_count
+FROM {{rows}} GROUP BY ALL
+"""
+_TRIAL_BALANCE = f"""
+SELECT {", ".join(BALANCE_KEY)}, sum(postings) AS postings,
+    greatest(-sum(net_amount), 0)::{MONEY_TOTAL} AS debit, greatest(sum(net_amount), 0)::{MONEY_TOTAL} AS credit,
+    sum(net_amount)::{MONEY_TOTAL} AS net_amount
+FROM {{rows}} GROUP BY ALL
+"""
+_COMPLETENESS = """
+SELECT *,
+    CASE WHEN actual_loaded_at IS NULL THEN 'no_actual' WHEN budget_loaded_at IS NULL THEN 'no_budget'
+        ELSE 'complete' END AS status,
+    if(status = 'complete', greatest(actual_loaded_at, budget_loaded_at), NULL) AS complete_at
+FROM (
+    SELECT entity, month_end_date, min(actual_loaded_at) AS actual_loaded_at, min(budget_loaded_at) AS budget_loaded_at
+    FROM {rows} GROUP BY ALL
+)
+"""
+_POSTINGS = f"""
+SELECT {", ".join(LEDGER_KEY)}, amount, sum(copies) AS copies,
+    min(first_loaded_at) AS first_loaded_at, max(last_loaded_at) AS last_loaded_at,
+    ((sum(copies) - 1) * amount)::{MONEY_TOTAL} AS excess_amount
+FROM {{rows}} GROUP BY ALL
+"""
+
 
 def update_monthly_kpis(ledger: DataFrame, table: MergedTable) -> DataFrame:
     """Keep the pack's KPIs and a row count per entity, date and scenario, and return the stored table."""
-    key = ["entity", "month_end_date", "scenario"]
 
     def changes_of(batch: DataFrame, _: Draft) -> DataFrame:
+        key = ["entity", "month_end_date", "scenario"]
         kpis = (total(covers=in_pack_kpi(kpi)).alias(kpi) for kpi in KPI_CODES)
         rows = with_standard_scenario(batch).withColumn("cents", or_zero(to_cents(F.col("amount"))))
-        return rows.groupBy(*key).agg(*kpis, F.count("*").alias("row_count"))
-
-    def merge(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*key).agg(*map(_money_sum, KPI_CODES), F.sum("row_count").alias("row_count"))
+        totals = rows.groupBy(*key).agg(*kpis, F.count("*").alias("row_count"))
         return totals.select(*key, *KPI_CODES, pack_ebitda(), "row_count")
 
-    return table.update_from(ledger, MergeRule(changes_of, merge, _year()))
+    return table.update_from(ledger, MergeRule(changes_of, _MONTHLY_KPIS))
 
 
 def update_trial_balance(ledger: DataFrame, entities: DataFrame, accounts: DataFrame, table: MergedTable) -> DataFrame:
     """Merge valid rows into a trial balance, and return it. All others go to the log ``quarantine``, with a reason."""
 
-    def changes_of(batch: DataFrame, draft: Draft) -> DataFrame:
+    def postings_of(batch: DataFrame, draft: Draft) -> DataFrame:
         checked = draft.stage(with_rejection_reason(batch, entities, accounts), "checked-rows")
         draft.add_table("quarantine", checked.dropna(subset="reason"))
         valid = with_standard_scenario(checked.where(F.col("reason").isNull()))
         return valid.select(*BALANCE_KEY, *named(postings=F.lit(1), net_amount=F.col("amount")))
 
-    def merge(rows: DataFrame) -> DataFrame:
-        nets = rows.groupBy(*BALANCE_KEY).agg(F.sum("postings").alias("postings"), _money_sum("net_amount"))
-        return nets.select(*BALANCE_KEY, "postings", *debit_and_credit(), "net_amount")
-
-    return table.update_from(ledger, MergeRule(changes_of, merge, _month()))
+    return table.update_from(ledger, _merging(postings_of, _TRIAL_BALANCE))
 
 
 def with_rejection_reason(rows: DataFrame, entities: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -68,29 +92,20 @@ def with_rejection_reason(rows: DataFrame, entities: DataFrame, accounts: DataFr
         "no amount": F.col("amount").isNotNull(),
     }
     reason = first_match((~is_true(holds), failure) for failure, holds in requirements.items())
-    looked_up = look_up(rows, known_entities, "entity").join(known_accounts, "account_code", "left")
+    looked_up = look_up(rows, known_entities, "entity", rows.columns).join(known_accounts, "account_code", "left")
     return looked_up.select(*rows.columns, reason.alias("reason"))
 
 
 def update_completeness(ledger: DataFrame, table: MergedTable) -> DataFrame:
     """Track since when each entity's month has had its Actual and its Budget, and return the stored table."""
-    key = ["entity", "month_end_date"]
-    first_loads = {"actual_loaded_at": ACTUAL, "budget_loaded_at": BUDGET}
 
-    def changes_of(batch: DataFrame, _: Draft) -> DataFrame:
-        scenario = F.col("scenario")
+    def loads_of(batch: DataFrame, _: Draft) -> DataFrame:
+        scenario, first_loads = F.col("scenario"), {"actual_loaded_at": ACTUAL, "budget_loaded_at": BUDGET}
         counts = F.col("entity").isNotNull() & is_month_end(F.col("month_end_date")) & scenario.isin(*SCENARIOS)
         loads = (F.when(scenario == wanted, F.col("loaded_at")).alias(name) for name, wanted in first_loads.items())
-        return with_standard_scenario(batch).where(counts).select(*key, *loads)
-
-    def merge(rows: DataFrame) -> DataFrame:
-        actual, budget = map(F.col, first_loads)
-        status = F.when(actual.isNull(), "no_actual").when(budget.isNull(), "no_budget").otherwise("complete")
-        months = rows.groupBy(*key).agg(*(F.min(name).alias(name) for name in first_loads))
-        complete_at = F.when(status == "complete", F.greatest(actual, budget))
-        return months.withColumns({"status": status, "complete_at": complete_at})
+        return with_standard_scenario(batch).where(counts).select("entity", "month_end_date", *loads)
 
-    return table.update_from(ledger, MergeRule(changes_of, merge, _year()))
+    return table.update_from(ledger, _merging(loads_of, _COMPLETENESS))
 
 
 def update_repeated_postings(ledger: DataFrame, table: MergedTable) -> DataFrame:
@@ -98,30 +113,14 @@ def update_repeated_postings(ledger: DataFrame, table: MergedTable) -> DataFrame
 
     Single postings are stored too, because a copy may follow at any later time.
     """
-    key = [*LEDGER_KEY, "amount"]
 
-    def changes_of(batch: DataFrame, _: Draft) -> DataFrame:
+    def postings_of(batch: DataFrame, _: Draft) -> DataFrame:
         seen = named(copies=F.lit(1), first_loaded_at=F.col("loaded_at"), last_loaded_at=F.col("loaded_at"))
-        return with_standard_scenario(batch).dropna(subset="amount").select(*key, *seen)
-
-    def merge(rows: DataFrame) -> DataFrame:
-        postings = rows.groupBy(*key).agg(
-            F.sum("copies").alias("copies"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        )
-        return postings.withColumn("excess_amount", ((F.col("copies") - 1) * F.col("amount")).cast(MONEY_TOTAL))
-
-    return table.update_from(ledger, MergeRule(changes_of, merge, _month())).where(F.col("copies") > 1)
-
-
-def _month() -> Column:
-    return F.coalesce(year_month(F.col("month_end_date")), F.lit("undated"))
-
+        return with_standard_scenario(batch).dropna(subset="amount").select(*LEDGER_KEY, "amount", *seen)
 
-def _year() -> Column:
-    return F.coalesce(F.year("month_end_date").cast("string"), F.lit("undated"))
+    return table.update_from(ledger, _merging(postings_of, _POSTINGS)).where(F.col("copies") > 1)
 
 
-def _money_sum(name: str) -> Column:
-    return F.sum(name).cast(MONEY_TOTAL).alias(name)
+def _merging(rows_of: Callable[[DataFrame, Draft], DataFrame], merge: str) -> MergeRule:
+    """The rule that reduces a batch's single rows by the same SQL that merges the table."""
+    return MergeRule(lambda batch, draft: batch.sparkSession.sql(merge, rows=rows_of(batch, draft)), merge)

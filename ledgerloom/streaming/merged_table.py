@@ -1,8 +1,10 @@
-"""A partitioned table that the batches of a stream are merged into, each exactly once.
+"""A table that the batches of a stream are merged into, each exactly once and at a cost that follows the batch.
 
-A partition holds one period of one bucket of entities. A batch rewrites only the partitions that it touches, into a
-new release. The release's notes record the batch's number and which release holds each partition now, so the data
-and the stream's progress are committed together.
+A batch is reduced on its own and appended as a *segment*. Readers merge the segments, by SQL that the manifest holds.
+Once the newer segments together far outweigh an older one, they are compacted with it, so a table has few segments
+and a row is rewritten a number of times that grows only with the logarithm of the table's size.
+
+Each batch is a release. Its manifest names the batch and all segments, so data and progress are committed together.
 """
 
 from __future__ import annotations
@@ -10,55 +12,51 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.releases import Draft, Release, current_release, publish, releases
-from ledgerloom.sources.storage import child
-from ledgerloom.sources.tables import table_path
+from ledgerloom.sources.storage import Storage, child
+
+ROWS = "rows"
 
-_ROWS = "rows"
-_PART = "part"
-_SHUFFLE_PARTITIONS_PER_BUCKET = 200
+_COMPACTION_RATIO = 3
 
 
 @dataclass(frozen=True)
 class MergeRule:
-    """How batches change a table that has an ``entity`` column.
+    """How batches change a table that has a ``month_end_date``.
 
-    ``changes_of`` turns a batch into rows of the table, and may add logs to the batch's release. ``merge`` reduces
-    those rows, together with the stored rows of the same partitions, to the partitions' new contents. ``period``
-    gives a row's period as short text that is never null.
+    ``changes_of`` turns a batch into the table that this batch alone would give, and may add logs to the batch's
+    release. ``merge`` is SQL that reduces ``{rows}``, the rows of several such tables, to one.
     """
 
     changes_of: Callable[[DataFrame, Draft], DataFrame]
-    merge: Callable[[DataFrame], DataFrame]
-    period: Column
+    merge: str
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """The table at ``location``.
-
-    With more ``entity_buckets``, a correction from a few entities rewrites less. The number is fixed by the first
-    batch, and by default grows with the session's shuffle partitions.
-    """
+    """The table at ``location``, which its releases publish as ``rows``."""
 
     spark: SparkSession
     location: str
-    entity_buckets: int | None = None
 
     def read(self) -> DataFrame:
         """The current rows."""
-        release = current_release(self.spark, self.location)
-        return self._read(release, release.notes["holders"])
+        return self.read_log(ROWS)
 
     def read_log(self, name: str) -> DataFrame:
-        """A table that every batch added to its release, such as a quarantine, over all batches."""
-        schema = current_release(self.spark, self.location).schema(name)
-        paths = [release.path(name) for release in releases(self.spark, self.location)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        """A table that every batch adds to, such as a quarantine, over all batches."""
+        return current_release(self.spark, self.location).table(name)
+
+    def replaced_segments(self) -> list[str]:
+        """The folders that compaction has replaced. They can be expired once no reader uses an older release."""
+        current, storage = current_release(self.spark, self.location), Storage(self.spark)
+        in_use = {path for name in current.outputs for path in current.segments(name)}
+        finished = (name for name in storage.names_in(self.location) if "release-" < name <= current.name)
+        folders = [child(self.location, name) for name in finished]
+        tables = (child(folder, name) for folder in folders for name in storage.names_in(folder))
+        return [path for path in tables if path.endswith(".parquet") and path not in in_use]
 
     def update_from(self, stream: DataFrame, rule: MergeRule) -> DataFrame:
         """Take in all that has arrived since the last call, also after a stop or a crash, and return the table."""
@@ -74,36 +72,37 @@ class MergedTable:
         return self.read()
 
     def apply(self, batch: DataFrame, batch_id: int, rule: MergeRule) -> None:
-        """Merge one batch, unless it is the one that was merged last and is being delivered again."""
+        """Add one batch, unless it is the one that was added last and is being delivered again."""
         last = self._last_release()
         if last and batch_id == last.notes["batch"]:
             return
         if last and batch_id < last.notes["batch"]:
             raise RuntimeError(f"the stream's checkpoint is older than the table at {self.location}")
-        holders, buckets = (last.notes["holders"], last.notes["buckets"]) if last else ({}, self._first_buckets())
-        part = F.concat_ws("_", rule.period, F.pmod(F.xxhash64("entity"), F.lit(buckets)))
+        if last and "segments" not in last.outputs[ROWS]:
+            raise RuntimeError(f"the table at {self.location} has an older format: stream into a new location")
         with publish(self.spark, self.location) as draft:
-            rows = rule.changes_of(batch, draft)
-            touched = rows.agg(F.collect_set(part)).first()[0]
-            if reopened := {value: holders[value] for value in touched if value in holders}:
-                rows = rows.unionByName(self._read(last, reopened).select(*rows.columns))
-            # Rebalancing keeps files few and still splits a partition that is too large for one task.
-            draft.add_table(_ROWS, rule.merge(rows).withColumn(_PART, part).hint("rebalance", _PART), [_PART])
-            rewritten = dict.fromkeys(touched, draft.release.name)
-            draft.release.notes.update(batch=batch_id, buckets=buckets, holders=holders | rewritten)
+            draft.add_table(ROWS, _by_date(rule.changes_of(batch, draft)))
+            draft.wait()
+            for name in draft.release.outputs:
+                self._append(draft.release, last, name, rule.merge if name == ROWS else None)
+            draft.release.notes["batch"] = batch_id
+
+    def _append(self, release: Release, last: Release | None, name: str, merge: str | None) -> None:
+        """Put the earlier segments before the one just written, and compact from the oldest that is outweighed."""
+        segments = [*(last.segments(name) if last else []), release.path(name)]
+        sizes = list(map(Storage(self.spark).size, segments))
+        outweighed = [n for n, size in enumerate(sizes) if _COMPACTION_RATIO * size < sum(sizes[n + 1 :])]
+        if outweighed:
+            release.set_segments(name, segments[outweighed[0] :], merge)
+            segments[outweighed[0] :] = [child(release.folder, f"{name}.compacted.parquet")]
+            rows = release.table(name)
+            (_by_date(rows) if merge else rows).write.parquet(segments[-1])
+        release.set_segments(name, segments, merge)
 
     def _last_release(self) -> Release | None:
         return next(releases(self.spark, self.location), None)
 
-    def _first_buckets(self) -> int:
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self.entity_buckets or max(1, partitions // _SHUFFLE_PARTITIONS_PER_BUCKET)
-
-    def _read(self, release: Release, holders: dict[str, str]) -> DataFrame:
-        """The given partitions, each from the release that holds it."""
-        schema = StructType([field for field in release.schema(_ROWS) if field.name != _PART])
-        folders = [
-            child(table_path(child(self.location, holder), _ROWS), f"{_PART}={value}")
-            for value, holder in holders.items()
-        ]
-        return self.spark.read.schema(schema).parquet(*folders)
+
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Sorted so that a reader of one period can skip most of each file."""
+    return rows.sortWithinPartitions("month_end_date")

@@ -1,39 +1,71 @@
-"""The fact table kept current from a stream of workbook files."""
+"""The model and the dashboard kept current from a stream of workbook files."""
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.model.dimensions import build_calendar, years_of
 from ledgerloom.operators.model.quality import month_coverage, row_counts
-from ledgerloom.operators.statements.versions import drop_superseded
-from ledgerloom.plans.statements import latest_facts
-from ledgerloom.sources.releases import Draft, publish
+from ledgerloom.plans.reporting import refresh_dashboard
+from ledgerloom.plans.statements import add_dimensions, latest_facts
+from ledgerloom.sources.releases import Draft, Release, current_release, publish
 from ledgerloom.sources.storage import child
-from ledgerloom.sources.workbooks import by_file_id
-from ledgerloom.streaming.merged_table import MergedTable, MergeRule
+from ledgerloom.sources.tables import read_table
+from ledgerloom.streaming.merged_table import ROWS, MergedTable, MergeRule
 
+# Of a file that was delivered twice, the later delivery counts.
+_LATEST_VERSIONS = """
+SELECT facts.*
+FROM {rows} facts
+LEFT SEMI JOIN (
+    SELECT scenario, year, max(struct(loaded_at, file_id, delivery)) AS version
+    FROM (SELECT DISTINCT entity, scenario, year, loaded_at, file_id, delivery FROM {rows})
+    GROUP BY entity, scenario, year
+) latest
+ON facts.scenario = latest.scenario AND facts.year = latest.year
+    AND facts.file_id = version.file_id AND facts.delivery = version.delivery
+"""
 
-def update_statement_facts(files: DataFrame, table: MergedTable, refreshed_at: datetime) -> DataFrame:
-    """Merge newly arrived workbook files into the stored fact, and return the fact.
 
-    A statement replaces its earlier versions whole. Which one is later is decided by arrival time and not by
-    batch, so the fact always equals a rebuild from all files. What cannot be used goes to the logs
-    ``unreadable_files`` and ``unusable_sheets``. Afterwards, the ``coverage`` of every month and scenario is
-    published in ``completeness`` below the table's location.
+def stored_facts(spark: SparkSession, location: str) -> MergedTable:
+    """The table in which the model at ``location`` keeps the facts of its statements."""
+    return MergedTable(spark, child(location, "facts"))
+
+
+def update_model(files: DataFrame, location: str, refreshed_at: datetime) -> Release:
+    """Merge the workbook files that are new in a stream into the model, and publish it with the tables of a rebuild.
+
+    Only the new files are read, and once. A statement replaces its earlier versions whole. Which one is later is
+    decided by arrival time and not by batch, so ``fact_pnl`` and its dimensions always equal a rebuild from all
+    files. ``unreadable_files`` and ``unusable_sheets`` hold all that could not be used so far, and ``coverage`` the
+    completeness of every month and scenario.
     """
 
     def changes_of(batch: DataFrame, draft: Draft) -> DataFrame:
-        return draft.stage(by_file_id(latest_facts(draft, batch)), "new-facts")
+        return latest_facts(draft, batch).distinct().withColumn("delivery", F.lit(draft.release.name))
 
-    rule = MergeRule(changes_of, partial(drop_superseded, workbook="file_id"), F.concat_ws("-", "year", "scenario"))
-    fact = table.update_from(files, rule)
+    table = stored_facts(files.sparkSession, location)
+    fact = table.update_from(files, MergeRule(changes_of, _LATEST_VERSIONS))
+    stored = current_release(table.spark, table.location)
+    with publish(table.spark, location) as draft:
+        for name in stored.outputs:
+            draft.link("fact_pnl" if name == ROWS else name, stored, name)
+        add_dimensions(draft, fact)
+        counts = fact.groupBy("month_end_date", "scenario").agg(*row_counts())
+        draft.add_table("coverage", month_coverage(counts, draft.table("dim_date"), refreshed_at))
+    return draft.release
 
-    counts = fact.groupBy("month_end_date", "scenario").agg(*row_counts())
-    with publish(table.spark, child(table.location, "completeness")) as draft:
-        draft.add_table("coverage", month_coverage(counts, build_calendar(years_of(fact)), refreshed_at))
-    return fact
+
+def update_dashboard(
+    files: DataFrame, entities: DataFrame, accounts: DataFrame, location: str, refreshed_at: datetime
+) -> Release:
+    """Update the model at ``location`` with the new files, and publish its dashboard in ``dashboard`` below it.
+
+    ``entities`` gives the regions and ``accounts`` the hierarchy. As statements come in one by one, the measures also
+    say how many entities have reported each month.
+    """
+    model = update_model(files, location, refreshed_at)
+    fact = read_table(model.spark, model.folder, "fact_pnl")
+    return refresh_dashboard(fact, entities, accounts, child(location, "dashboard"), refreshed_at, count_entities=True)

@@ -1,17 +1,21 @@
 """Streaming jobs across restarts, crashes and late arrivals."""
 
+import os
+import time
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from ledgerloom.sources.releases import current_release
+from ledgerloom.sources.scratch import shared_folder
 from ledgerloom.sources.storage import Storage
 from ledgerloom.streaming import ledger
 from ledgerloom.streaming.arrivals import replay_table, watch_table, watch_workbooks
 from ledgerloom.streaming.merged_table import MergedTable, MergeRule
-from ledgerloom.streaming.workbooks import update_statement_facts
+from ledgerloom.streaming.workbooks import update_dashboard, update_model
 from tests.support.building import booking, line, table, write_table
 from tests.support.comparing import rows_of
 from tests.support.xlsx_files import sent_file, workbook
@@ -30,6 +34,20 @@ def stored(spark, tmp_path) -> MergedTable:
     return MergedTable(spark, str(tmp_path / "table"))
 
 
+@pytest.fixture(scope="module")
+def dimensions(spark):
+    entities = [{"entity": name, "region": "Coast"} for name in ("North", "South")]
+    return table(spark, "dim_entity", entities), table(spark, "dim_account", [{"account_code": "4001"}])
+
+
+def date_back_a_year(path: Path) -> None:
+    os.utime(path, (0, time.time() - 400 * 86_400))
+
+
+def actuals(amount: str | None, year: int = 2024) -> bytes:
+    return workbook({f"Actual P&L {year}": [line("4001", "Goods", amount)]})
+
+
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
 def test_a_crash_neither_loses_nor_doubles_a_batch(spark, inbox, stored, monkeypatch, committed):
     def run():
@@ -50,13 +68,52 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(spark, inbox, stored, monkeyp
     assert rows_of(run(), "revenue", "row_count") == [(11, 2)]
 
 
-def test_a_late_row_rewrites_only_its_month_and_invalid_rows_are_kept_aside(spark, inbox, stored):
-    entities = table(spark, "dim_entity", [{"entity": "North"}])
-    accounts = table(spark, "dim_account", [{"account_code": "4001"}])
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (ledger.update_monthly_kpis, "revenue", [7, 10]),
+        (ledger.update_trial_balance, "credit", [7, 10]),
+        (ledger.update_completeness, "status", ["complete"]),
+        (ledger.update_repeated_postings, "excess_amount", [5]),
+    ],
+)
+def test_a_ledger_file_dated_a_year_back_is_taken_in_after_a_restart(
+    spark, inbox, stored, dimensions, job, column, expected
+):
+    def run():
+        return job(watch_table(spark, inbox, "fact_pnl"), *dimensions * (job is ledger.update_trial_balance), stored)
+
+    sale = booking("2024-01-31", "Actual", "4001", 5)
+    write_table(inbox, "fact_pnl", [sale], "on-time")
+    run()
+    write_table(inbox, "fact_pnl", [sale, booking("2024-01-31", "Budget", "4001", 7)], "late")
+    date_back_a_year(inbox / "late.parquet")
+    assert [value for (value,) in rows_of(run(), column)] == expected
 
+
+@pytest.mark.parametrize("folder", ["books", "workbook_files.parquet"])
+def test_a_workbook_dated_a_year_back_is_taken_in_after_a_restart(spark, tmp_path, folder):
+    def send(file_id: int, entity: str, amount: str) -> Path:
+        if folder == "books":
+            (path := tmp_path / folder / entity / "2024" / "close.xlsx").parent.mkdir(parents=True)
+            path.write_bytes(actuals(amount))
+            return path
+        write_table(tmp_path / folder, "workbook_files", [sent_file(file_id, actuals(amount), entity)], entity)
+        return tmp_path / folder / f"{entity}.parquet"
+
+    def run():
+        return update_model(watch_workbooks(spark, tmp_path / folder), str(tmp_path / "model"), REFRESHED_AT)
+
+    send(1, "North", "4")
+    run()
+    date_back_a_year(send(2, "South", "6"))
+    assert rows_of(run().table("fact_pnl"), "entity", "amount") == [("North", 4)] * 12 + [("South", 6)] * 12
+
+
+def test_a_late_row_reopens_its_month_and_invalid_rows_are_kept_aside(spark, inbox, stored, dimensions):
     def run(name: str, rows: list[dict]):
         write_table(inbox, "fact_pnl", rows, name)
-        return ledger.update_trial_balance(watch_table(spark, inbox, "fact_pnl"), entities, accounts, stored)
+        return ledger.update_trial_balance(watch_table(spark, inbox, "fact_pnl"), *dimensions, stored)
 
     days = ("2024-01-31", "2024-02-29", "2024-02-28")
     before = set(run("on-time", [booking(day, "Actual", "4001", 5) for day in days]).inputFiles())
@@ -65,22 +122,26 @@ def test_a_late_row_rewrites_only_its_month_and_invalid_rows_are_kept_aside(spar
         (date(2024, 1, 31), 2, 3, 0),
         (date(2024, 2, 29), 1, 0, 5),
     ]
-    assert [path.split("/")[-2] for path in before & set(balance.inputFiles())] == ["part=2024-02_0"]
+    assert before < set(balance.inputFiles())
     quarantine = stored.read_log("quarantine")
     assert rows_of(quarantine, "reason", "amount") == [("date is no month end", 5), ("unknown entity", -8)]
 
 
-def test_one_entitys_correction_rewrites_only_its_bucket(spark, inbox, stored):
-    def run(name: str, rows: list[dict], target: MergedTable):
-        write_table(inbox, "fact_pnl", rows, name)
-        return ledger.update_repeated_postings(watch_table(spark, inbox, "fact_pnl"), target)
+def test_rows_written_follow_rows_received_and_replaced_segments_are_not_needed(spark, inbox, stored):
+    load = [booking("2024-01-31", "Actual", "4001", n, f"Entity {n}") for n in range(20_000)]
+    write_table(inbox, "fact_pnl", load, "load")
+    date_back_a_year(inbox / "load.parquet")
+    for number in range(12):
+        write_table(inbox, "fact_pnl", [load[number % 10]], f"sent-again-{number}")
+    repeats = ledger.update_repeated_postings(watch_table(spark, inbox, "fact_pnl", files_per_batch=1), stored)
+    assert rows_of(repeats, "amount", "copies") == [(n, 3 if n < 2 else 2) for n in range(10)]
 
-    load = [booking("2024-01-31", "Actual", "4001", 5, entity) for entity in (None, *"ABCDEFGHIJKLMNOP")]
-    assert run("load", load, MergedTable(spark, stored.location, entity_buckets=4)).isEmpty()
-    assert rows_of(run("sent-again", load[:1], stored), "entity", "copies", "excess_amount") == [(None, 2, 5)]
-    holders = current_release(spark, stored.location).notes["holders"]
-    assert sorted(holders.values()) == ["release-000001"] * 3 + ["release-000002"]
-    assert stored.read().count() == len(load)
+    written = sum(pq.read_metadata(file).num_rows for file in Path(stored.location).rglob("part-*.parquet"))
+    assert written < len(load) + 3 * 12
+    segments = current_release(spark, stored.location).segments("rows")
+    assert len(segments) <= 6
+    on_disk = sorted(map(str, Path(stored.location).glob("release-*/*.parquet")))
+    assert sorted([*stored.replaced_segments(), *segments]) == on_disk
 
 
 def test_a_stream_may_start_before_anything_has_arrived(spark, inbox, stored):
@@ -92,22 +153,29 @@ def test_a_stream_may_start_before_anything_has_arrived(spark, inbox, stored):
     assert rows_of(run(), "status") == [("no_actual",)]
 
 
-def test_a_replay_has_several_batches_and_a_stale_checkpoint_is_refused(spark, small_dir, stored):
-    ledger.update_completeness(replay_table(spark, small_dir, "fact_pnl", batches=4), stored)
+def test_a_replay_has_several_batches_and_leaves_no_copy_and_a_stale_checkpoint_is_refused(spark, small_dir, stored):
+    with replay_table(spark, small_dir, "fact_pnl", batches=4) as rows:
+        ledger.update_completeness(rows, stored)
     assert current_release(spark, stored.location).notes["batch"] == 3
-    keep_all = MergeRule(lambda batch, _: batch, lambda rows: rows, F.lit("all"))
+    assert not list(Path(shared_folder(spark)).glob("*/fact_pnl-arrivals-*"))
     with pytest.raises(RuntimeError, match="older than the table"):
-        stored.apply(table(spark, "fact_pnl", []), 0, keep_all)
+        stored.apply(table(spark, "fact_pnl", []), 0, MergeRule(lambda batch, _: batch, "SELECT * FROM {rows}"))
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, stored):
+    for number in range(6):
+        write_table(tmp_path / "fact_pnl.parquet", "fact_pnl", [booking(None, "Actual", "4001", 1)], f"load-{number}")
+    with replay_table(spark, str(tmp_path), "fact_pnl") as rows:
+        assert rows_of(ledger.update_monthly_kpis(rows, stored), "revenue") == [(6,)]
+    assert current_release(spark, stored.location).notes["batch"] == 2
 
 
 def test_statements_are_replaced_by_arrival_time_and_not_by_batch(spark, inbox, stored):
     def run(name: str, files: list[dict]):
         write_table(inbox, "workbook_files", files, name)
-        fact = update_statement_facts(watch_table(spark, inbox, "workbook_files"), stored, REFRESHED_AT)
-        return rows_of(fact.where("month_number = 1"), "entity", "scenario", "account_code", "amount")
-
-    def actuals(amount: str) -> bytes:
-        return workbook({"Actual P&L 2024": [line("4001", "Goods", amount)]})
+        model = update_model(watch_table(spark, inbox, "workbook_files"), stored.location, REFRESHED_AT)
+        january = model.table("fact_pnl").where("month_number = 1")
+        return rows_of(january, "entity", "scenario", "account_code", "amount")
 
     two_accounts = [line("4001", "Goods", "1"), line("5001", "Parts", "-1")]
     original = workbook({"Actual P&L 2024": two_accounts, "Budget P&L 2024": two_accounts[:1]})
@@ -116,19 +184,28 @@ def test_statements_are_replaced_by_arrival_time_and_not_by_batch(spark, inbox,
     expected = [("North", "ACTUAL", "4001", 2), ("North", "BUDGET", "4001", 1), ("South", "ACTUAL", "4001", 7)]
     restated = sent_file(2, actuals("2"), arrived_at="2025-01-20")
     assert run("restated", [restated, unusable, sent_file(8, b"")]) == expected
-    assert run("overtaken", [sent_file(9, actuals("3"), arrived_at="2025-01-19")]) == expected
-
-    assert rows_of(stored.read_log("unreadable_files"), "file_id") == [(8,)]
-    assert rows_of(stored.read_log("unusable_sheets"), "file_id") == [(7,)]
-    coverage = current_release(spark, f"{stored.location}/completeness").table("coverage")
-    assert rows_of(coverage.where("month_end_date = '2024-01-31'"), "scenario", "row_count", "refreshed_at") == [
+    assert run("overtaken", [sent_file(9, actuals("3"), arrived_at="2025-01-19"), restated, restated]) == expected
+
+    model = current_release(spark, stored.location)
+    assert rows_of(model.table("unreadable_files"), "file_id") == [(8,)]
+    assert rows_of(model.table("unusable_sheets"), "file_id") == [(7,)]
+    assert rows_of(model.table("dim_account"), "account_code") == [("4001",)]
+    coverage = model.table("coverage").where("month_end_date = '2024-01-31'")
+    assert rows_of(coverage, "scenario", "row_count", "refreshed_at") == [
         ("ACTUAL", 2, REFRESHED_AT),
         ("BUDGET", 1, REFRESHED_AT),
     ]
 
 
-def test_loose_workbook_files_can_be_streamed(spark, inbox, stored):
-    (inbox / "North").mkdir()
-    (inbox / "North" / "close.xlsx").write_bytes(workbook({"Actual P&L 2024": [line("4001", "Goods", "4")]}))
-    fact = update_statement_facts(watch_workbooks(spark, inbox), stored, REFRESHED_AT)
-    assert rows_of(fact, "entity", "amount") == [("North", 4)] * 12
+def test_a_restatement_reaches_the_next_years_measures(spark, inbox, stored, dimensions):
+    def run(name: str, files: list[dict]):
+        write_table(inbox, "workbook_files", files, name)
+        stream = watch_table(spark, inbox, "workbook_files")
+        measures = update_dashboard(stream, *dimensions, stored.location, REFRESHED_AT).table("measures")
+        may = measures.where("month_end = '2024-05-31' AND kpi = 'revenue'")
+        return rows_of(may, "region", "actual", "prior_year", "yoy_pct", "actual_entities", "budget_entities")
+
+    first = [sent_file(1, actuals("10", 2023)), sent_file(2, actuals("15")), sent_file(3, actuals(None), "South")]
+    assert run("first", first) == [("Coast", 15, 10, 0.5, 1, 0)]
+    later = [sent_file(4, actuals("20", 2023)), sent_file(5, actuals("0"), "South"), sent_file(6, actuals(None), "?")]
+    assert run("later", later) == [(None, 0, None, None, 0, 0), ("Coast", 15, 20, -0.25, 2, 0)]
