@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.model.quality import LEDGER_KEY
+from ledgerloom.operators.model.star import with_account_attributes
 from ledgerloom.operators.sheets.inventory import positioned_cells
 from ledgerloom.operators.sheets.structured import MODEL_TABLES, typed_rows
 from ledgerloom.plans import intake, statements
+from ledgerloom.plans.conformed import conform_model
+from ledgerloom.queries.model import REFRESHED_AT
 from ledgerloom.queries.sheets import SKIPPED_SHEETS
 from ledgerloom.sources.scratch import new_folder
 from ledgerloom.sources.tables import table_path
@@ -48,6 +52,14 @@ def structured_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_file_id(typed_rows(release.table("loaded_rows"), ledger))
 
 
+def conformed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conform the dimension and fact sheets to a star schema with its dashboard, and return the described ledger."""
+    model = conform_model(spark, _files(data_dir), new_folder(spark, "conformed-model"), REFRESHED_AT)
+    attributes = ("account_name", "pnl_group")
+    fact = with_account_attributes(model.table("fact_pnl"), model.table("dim_account"), *attributes)
+    return fact.select("file_id", "row_idx", *LEDGER_KEY, *attributes, "amount", "loaded_at")
+
+
 def statements_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and export every statement in the files, and return the long fact."""
     return statements.extract_statements(spark, _files(data_dir), new_folder(spark, "statements")).table("fact")
@@ -55,8 +67,8 @@ def statements_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star schema from the latest statements, and return the published fact."""
-    release = statements.rebuild_model(spark, _files(data_dir), new_folder(spark, "full-refresh"))
-    return release.table("fact_pnl").drop("arrived_at", "sheet_idx")
+    release = statements.rebuild_model(spark, _files(data_dir), new_folder(spark, "full-refresh"), allow_empty=True)
+    return release.table("fact_pnl").drop("loaded_at", "sheet_idx")
 
 
 def workbook_kpi_pack(spark: SparkSession, data_dir: str) -> DataFrame:
