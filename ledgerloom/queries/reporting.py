@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.operators.model.standard import standardize
 from ledgerloom.operators.reporting import income_statement, kpis, over_time, report_layout, variances
 from ledgerloom.operators.reporting.kpi_pack import kpis_per_scenario, scenarios_side_by_side
 from ledgerloom.operators.reporting.ownership import consolidate_groups
 from ledgerloom.operators.reporting.trial_balance import net_ledger
-from ledgerloom.plans.reporting import prepare_kpi_pack, refresh_dashboard
+from ledgerloom.plans.handouts import export_statements, read_statements
+from ledgerloom.plans.reporting import prepare_kpi_pack, publish_pnl_pages, refresh_dashboard
 from ledgerloom.queries.model import REFRESHED_AT, calendar_dimension
 from ledgerloom.sources.scratch import new_folder
 from ledgerloom.sources.tables import read_table, read_tables
@@ -39,6 +39,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(*tables, new_folder(spark, "dashboard"), REFRESHED_AT).table("measures")
 
 
+def dashboard_pnl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole dashboard, and return every report line with its margins by region and month."""
+    layout, location = read_table(spark, data_dir, "report_layout"), new_folder(spark, "dashboard")
+    return publish_pnl_pages(spark, data_dir, layout, location, REFRESHED_AT).table("report_lines")
+
+
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger netted over products, with debit and credit sides."""
     return net_ledger(*_ledger_and_chart(spark, data_dir))
@@ -69,10 +75,15 @@ def format_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return income_statement.as_text(income_statement.build_statements(*_ledger_and_chart(spark, data_dir)))
 
 
+def statement_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each entity's statements as a workbook of its own, and return their lines as read back from the files."""
+    return read_statements(export_statements(*_ledger_and_chart(spark, data_dir), new_folder(spark, "handouts")))
+
+
 def pnl_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The management report of every entity and year."""
-    lines = report_layout.resolve_layout(read_table(spark, data_dir, "report_layout"))
-    return report_layout.evaluate_lines(_ledger(spark, data_dir), lines.values())
+    layout = read_table(spark, data_dir, "report_layout")
+    return report_layout.evaluate_lines(_ledger(spark, data_dir), layout, report_layout.resolve_layout(layout))
 
 
 def drill_through(
@@ -83,10 +94,9 @@ def drill_through(
     last_day: date = date(2024, 12, 31),
 ) -> DataFrame:
     """The entities, cost centres and accounts behind one line of the management report in one period."""
-    fact, accounts = _ledger_and_chart(spark, data_dir)
-    line = report_layout.find_line(read_table(spark, data_dir, "report_layout"), line_code)
-    in_period = fact.where(F.col("month_end_date").between(first_day, last_day))
-    return report_layout.break_down_line(in_period, line, accounts)
+    layout, accounts = read_tables(spark, data_dir, "report_layout", "dim_account")
+    detail = report_layout.account_detail(_ledger(spark, data_dir, (first_day, last_day)), accounts)
+    return report_layout.break_down_line(detail, report_layout.resolve_layout(layout), line_code)
 
 
 def pnl_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +109,11 @@ def variance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return variances.build_bridge(*_ledger_and_chart(spark, data_dir))
 
 
+def level1_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's yearly walk from budgeted to actual net income, through the first level of the chart."""
+    return variances.build_level_bridge(*_ledger_and_chart(spark, data_dir))
+
+
 def top_variance_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten accounts furthest from budget."""
     return variances.largest_variances(*_ledger_and_chart(spark, data_dir))
@@ -131,7 +146,7 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_snapshot(spark: SparkSession, data_dir: str, month_end: date = date(2024, 12, 31)) -> DataFrame:
     """Each entity's KPIs against budget for one month end."""
-    return kpis.build_snapshot(_ledger(spark, data_dir), month_end)
+    return kpis.build_snapshot(_ledger(spark, data_dir, (month_end, month_end)), month_end)
 
 
 def prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,13 +169,14 @@ def year_to_date_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_time.running_kpis(_ledger(spark, data_dir))
 
 
-def full_year_outlook(spark: SparkSession, data_dir: str, closed_through: date = date(2024, 6, 30)) -> DataFrame:
+def full_year_outlook(spark: SparkSession, data_dir: str, closed_through: date = date(2025, 3, 31)) -> DataFrame:
     """Each entity's expected revenue and EBITDA for the year: booked months plus forecast or budgeted ones."""
-    return over_time.project_year(_ledger(spark, data_dir), closed_through)
+    year = (date(closed_through.year, 1, 1), date(closed_through.year, 12, 31))
+    return over_time.project_year(_ledger(spark, data_dir, year), closed_through)
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fact_pnl")
+def _ledger(spark: SparkSession, data_dir: str, period: tuple[date, date] | None = None) -> DataFrame:
+    return read_table(spark, data_dir, "fact_pnl", period)
 
 
 def _ledger_and_chart(spark: SparkSession, data_dir: str) -> list[DataFrame]:
