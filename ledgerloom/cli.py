@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from ledgerloom.operators.posting.rules import DEFAULT_RULES, PostingRules
-from ledgerloom.plans import intake, learning, ledger, reporting, statements
+from ledgerloom.plans import conformed, handouts, intake, learning, ledger, reporting, statements
 from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.session import build_session
 from ledgerloom.sources.releases import current_release, publish, releases
@@ -20,7 +20,7 @@ from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.streaming import ledger as ledger_streams
 from ledgerloom.streaming.arrivals import watch_table, watch_workbooks
 from ledgerloom.streaming.merged_table import MergedTable
-from ledgerloom.streaming.workbooks import update_statement_facts
+from ledgerloom.streaming.workbooks import stored_facts, update_dashboard, update_model
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -45,7 +45,7 @@ _OPTIONS = {
     "--rules": {"type": Path, "help": "a JSON file of planning rules that replace the defaults"},
     "--refreshed-at": {"type": datetime.fromisoformat, "help": "the refresh time to report (default: now, in UTC)"},
     "--files-per-batch": {"type": int, "help": "the most files to take in at once"},
-    "--entity-buckets": {"type": int, "help": "how many buckets of entities a new table is partitioned into"},
+    "--layout": {"metavar": "TABLES", "help": "where to find the table report_layout, if not among the others"},
     "--keep": {"required": True, "choices": list(_LEDGER_STREAMS), "help": "the table to keep current"},
     "--release": {"required": True, "metavar": "LOCATION", "help": "the location that a job published to"},
     "statement": {"help": "Spark SQL, in which each output of the job is a table"},
@@ -63,17 +63,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            flag = option.strip("[]")
+            command.add_argument(flag, **_OPTIONS[flag] | ({} if flag == option else {"required": False}))
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    if "tables" in args:
-        args.tables = next((release.folder for release in releases(spark, args.tables)), args.tables)
+    for name in ("tables", "layout"):
+        if folder := getattr(args, name, None):
+            setattr(args, name, next((release.folder for release in releases(spark, folder)), folder))
     args.run(spark, args)
 
 
 def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    """Register a command. Brackets mark an option that others require and this one does not."""
+
     def register(run: Command) -> Command:
         _COMMANDS[name] = (run, options)
         return run
@@ -105,6 +109,12 @@ def _load_tables(spark: SparkSession, args: Namespace) -> None:
     intake.load_tables(spark, args.workbooks, args.output)
 
 
+@_command("conform", "--workbooks", "--output", "--refreshed-at")
+def _conform(spark: SparkSession, args: Namespace) -> None:
+    """Conform dimension and fact sheets to one star schema, and refresh its dashboard."""
+    conformed.conform_model(spark, args.workbooks, args.output, _time(args))
+
+
 @_command("extract", "--workbooks", "--output")
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Clean and unpivot all statements, and export them as CSV."""
@@ -117,11 +127,17 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     statements.rebuild_model(spark, args.workbooks, args.output)
 
 
-@_command("refresh", "--workbooks", "--output", "--refreshed-at", "--files-per-batch", "--entity-buckets")
+@_command("refresh", "--workbooks", "--output", "--refreshed-at", "--files-per-batch")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Merge the workbooks that are new since the last run into the fact table."""
+    """Merge the workbooks that are new since the last run into the star schema."""
+    update_model(watch_workbooks(spark, args.workbooks, args.files_per_batch), args.output, _time(args))
+
+
+@_command("update", "--workbooks", "--tables", "--output", "--refreshed-at", "--files-per-batch")
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Carry the workbooks that are new since the last run through the star schema to its dashboard."""
     files = watch_workbooks(spark, args.workbooks, args.files_per_batch)
-    update_statement_facts(files, _merged_table(spark, args), _time(args))
+    update_dashboard(files, *read_tables(spark, args.tables, "dim_entity", "dim_account"), args.output, _time(args))
 
 
 @_command("entity-pack", "--workbooks", "--output")
@@ -130,11 +146,11 @@ def _entity_pack(spark: SparkSession, args: Namespace) -> None:
     statements.pack_from_workbooks(spark, args.workbooks, args.output)
 
 
-@_command("post", "--tables", "--output", "--rules")
+@_command("post", "--tables", "--output", "--rules", "--refreshed-at")
 def _post(spark: SparkSession, args: Namespace) -> None:
     """Post the ledger from sales and headcount, and publish the whole model."""
     rules = PostingRules.from_json(args.rules.read_text(encoding="utf-8")) if args.rules else DEFAULT_RULES
-    ledger.publish_model(ledger.PostingInputs.read(spark, args.tables), args.output, rules)
+    ledger.publish_model(ledger.PostingInputs.read(spark, args.tables), args.output, _time(args), rules)
 
 
 @_command("check", "--tables", "--output")
@@ -143,11 +159,17 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     reporting.check_ledger(read_table(spark, args.tables, "fact_pnl"), args.output)
 
 
-@_command("dashboard", "--tables", "--output", "--refreshed-at")
+@_command("dashboard", "--tables", "--output", "--layout", "--refreshed-at")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the tables behind the finance dashboard."""
-    tables = read_tables(spark, args.tables, "fact_pnl", "dim_entity", "dim_account")
-    reporting.refresh_dashboard(*tables, args.output, _time(args))
+    layout = read_table(spark, args.layout or args.tables, "report_layout")
+    reporting.publish_pnl_pages(spark, args.tables, layout, args.output, _time(args))
+
+
+@_command("hand-out", "--tables", "--output")
+def _hand_out(spark: SparkSession, args: Namespace) -> None:
+    """Write each entity's statements as a workbook of its own."""
+    handouts.export_statements(*read_tables(spark, args.tables, "fact_pnl", "dim_account"), args.output)
 
 
 @_command("forecast", "--tables", "--output", "--year")
@@ -168,19 +190,19 @@ def _peers(spark: SparkSession, args: Namespace) -> None:
     learning.group_peers(*read_tables(spark, args.tables, "fact_pnl", "dim_entity"), args.output, args.groups)
 
 
-@_command("follow", "--arrivals", "--output", "--keep", "--files-per-batch", "--entity-buckets")
+@_command("follow", "--arrivals", "--output", "--keep", "--files-per-batch")
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Merge the ledger rows that are new since the last run into a summary table."""
     rows = watch_table(spark, args.arrivals, "fact_pnl", args.files_per_batch)
-    _LEDGER_STREAMS[args.keep](rows, _merged_table(spark, args))
+    _LEDGER_STREAMS[args.keep](rows, MergedTable(spark, args.output))
 
 
-@_command("book", "--arrivals", "--tables", "--output", "--files-per-batch", "--entity-buckets")
+@_command("book", "--arrivals", "--tables", "--output", "--files-per-batch")
 def _book(spark: SparkSession, args: Namespace) -> None:
     """Merge the valid ledger rows that are new since the last run into the trial balance."""
     rows = watch_table(spark, args.arrivals, "fact_pnl", args.files_per_batch)
     entities, accounts = read_tables(spark, args.tables, "dim_entity", "dim_account")
-    ledger_streams.update_trial_balance(rows, entities, accounts, _merged_table(spark, args))
+    ledger_streams.update_trial_balance(rows, entities, accounts, MergedTable(spark, args.output))
 
 
 @_command("query", "query", "--tables", "--output")
@@ -196,15 +218,24 @@ def _show(spark: SparkSession, args: Namespace) -> None:
     QUERIES[args.query](spark, args.tables).show(_ROWS_SHOWN, truncate=False)
 
 
-@_command("sql", "statement", "--release")
+@_command("sql", "statement", "--release", "[--output]")
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Print the first rows of your own SQL over what a job last published."""
+    """Run your own SQL over what a job last published. Publish all rows as `result`, or print the first."""
     current_release(spark, args.release).register_views()
-    spark.sql(args.statement).show(_ROWS_SHOWN, truncate=False)
+    if not args.output:
+        spark.sql(args.statement).show(_ROWS_SHOWN, truncate=False)
+        return
+    with publish(spark, args.output) as draft:
+        draft.add_table("result", spark.sql(args.statement))
 
 
-def _merged_table(spark: SparkSession, args: Namespace) -> MergedTable:
-    return MergedTable(spark, args.output, args.entity_buckets)
+@_command("replaced", "--release")
+def _replaced(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that a streaming job's current tables no longer need."""
+    is_model = "fact_pnl" in current_release(spark, args.release).outputs
+    table = stored_facts(spark, args.release) if is_model else MergedTable(spark, args.release)
+    for folder in table.replaced_segments():
+        print(folder)
 
 
 def _time(args: Namespace) -> datetime:

@@ -142,6 +142,7 @@ def _ledger(chance: random.Random) -> list[dict]:
     borderline = ["0.30"] * 4 + ["0.29"] * 3 + ["0.31", "0.31", "0.40", "0.41", "-0.30"]
     rows += [booking(_month_end(2024, n), "Actual", "7001", amount, "Flat") for n, amount in enumerate(borderline, 1)]
     rows += [booking("2026-03-31", "Forecast", "4001", 1), booking("2017-03-31", "Budget", "8000", None)]
+    rows += [{**row, "month_end_date": _month_end(2025, n % 6 + 1)} for n, row in enumerate(rows[:500])]
     # These have an entity of their own. Within a longer series, no regression in doubles would be exact to compare.
     rows += [booking("2015-06-30", "Actual", code, "9999999999999999.99", "Giant") for code in ("4001", "4001", "5001")]
     rows += [booking("2015-06-30", "Budget", "4001", "-1234567890123456.78", "Giant")]
@@ -183,7 +184,7 @@ def _sheets(chance: random.Random) -> tuple[list[dict], list[dict]]:
     books = [{name: _statement(chance) for name in chance.sample(names, 4)} for _ in range(24)]
     books.append({"Budget P&L 2024": [], "Notes": [["May"], [None, "x" * 5000]], "Blank": [HEADER, [" "] * 15]})
     books.append({"Actual P&L 2023": _long_statement(chance), "Header only": [HEADER], "Months": [["jan"]] * 70})
-    books += [{"FactPnL_Monthly": _ledger_sheet(chance)} for _ in range(5)]
+    books += [{"FactPnL_Monthly": _ledger_sheet(chance, n), "DimAccount": _chart_sheet(chance)} for n in (7, 8) * 5]
     ids = chance.sample(range(1, 100), len(books))
     grid = [
         row
@@ -236,7 +237,12 @@ def _long_statement(chance: random.Random) -> list[list]:
     return [*rows, line(None, "Total", "0")]
 
 
-def _ledger_sheet(chance: random.Random) -> list[list]:
+def _chart_sheet(chance: random.Random) -> list[list]:
+    columns = {"AccountCode": ["4001", " 4001", "5001", None], "accountname ": LABELS, "PnLGroup": ["Revenue", None]}
+    return [list(columns), *([chance.choice(values) for values in columns.values()] for _ in range(4)), ["end"]]
+
+
+def _ledger_sheet(chance: random.Random, width: int) -> list[list]:
     days = ["2024-01-31", " 2024-02-29 00:00:00", "2024-01-31 9:30", "2023-02-29", "31.01.2024"]
     days += ["2024-01-31T00:00", " "]
     columns = [
@@ -249,7 +255,7 @@ def _ledger_sheet(chance: random.Random) -> list[list]:
         ("amount", ["1"]),
         ("Product", ["Core", None]),
     ]
-    chosen = chance.sample(columns, 7)
+    chosen = chance.sample(columns, width)
     title = chance.choice([[], [["Ledger extract"], []], [["x"]] * 30])
     body = [chance.choice([[], [chance.choice(values) for _, values in chosen]]) for _ in range(40)]
     return [*title, [heading for heading, _ in chosen], *body, [" "]]

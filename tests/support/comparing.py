@@ -1,5 +1,7 @@
 """Comparing DataFrames with SQL run in DuckDB. Row order is ignored, and only doubles may differ slightly."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -25,6 +27,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
     """Check that the frame has the SQL's columns and rows, and return how many rows that is."""
     names, expected = run_sql(sql, data_dir)

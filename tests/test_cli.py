@@ -32,7 +32,10 @@ def places(spark, small_dir, tmp_path_factory) -> dict[str, str]:
         ("load-tables --workbooks {books}", "dim_entity"),
         ("extract --workbooks {books}", "long_fact"),
         ("rebuild --workbooks {books}", "fact_pnl"),
-        ("refresh --workbooks {books}", "rows"),
+        ("conform --workbooks {books}", "dim_entity"),
+        ("refresh --workbooks {books}", "fact_pnl"),
+        ("update --workbooks {books} --tables {tables}", "dim_account"),
+        ("hand-out --tables {tables}", "files"),
         ("entity-pack --workbooks {books}", "kpi_pack"),
         ("post --tables {tables} --rules {rules}", "trial_balance"),
         ("check --tables {tables}", "missing_months"),

@@ -1,26 +1,20 @@
 """Properties that decide whether a query still works on very large or very lopsided data."""
 
-import contextlib
-import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.lookup import look_up
+from ledgerloom.operators.lookup import join_salted, look_up
 from ledgerloom.operators.ordering import with_position, with_previous
+from ledgerloom.operators.reporting.regions import regional_ledger
 from ledgerloom.operators.sheets.grid import BLOCK_ROWS
 from ledgerloom.operators.statements.checks import reconcile_subtotals
 from ledgerloom.operators.statements.cleaning import statement_rows
 from ledgerloom.queries.catalog import QUERIES, equivalent_sql
-from tests.support.comparing import assert_matches_sql, rows_of
-
-
-def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+from ledgerloom.sources.tables import read_tables
+from tests.support.comparing import assert_matches_sql, plan_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -52,11 +46,33 @@ def test_results_are_the_same_when_no_dimension_can_be_broadcast(spark, awkward_
 
 
 @pytest.mark.parametrize("name", ["enrich_fact", "star_slice"])
-def test_beyond_the_threshold_only_the_list_of_heavy_keys_is_broadcast(spark, small_dir, configure, name):
+def test_beyond_the_threshold_a_query_is_lazy_and_filters_reach_the_scan(spark, small_dir, configure, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = plan_of(QUERIES[name](spark, small_dir))
-    assert set(re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)) == {"_heavy_key"}
-    assert not re.search("NestedLoop|Cartesian|Python|Arrow|Pandas", plan)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=None)
+    plan = plan_of(QUERIES[name](spark, small_dir).where("month_end_date = '2024-03-31'"))
+    assert max(jobs(), default=None) == before
+    assert plan.count("fact_pnl.parquet") == 1
+    assert re.search(r"PushedFilters: .*EqualTo\(month_end_date,2024-03-31\)", plan)
+    assert not re.search("Broadcast|Cartesian|Python|Arrow|Pandas", plan)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_the_dashboard_never_shuffles_ledger_rows(spark, small_dir, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    plan = plan_of(regional_ledger(*read_tables(spark, small_dir, "fact_pnl", "dim_entity")))
+    assert plan.index("fact_pnl.parquet") < plan.index("partial_sum") < plan.index(") Exchange")
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "scans"),
+    [("kpi_pack", "fact_pnl", 2), ("dashboard_refresh", "fact_pnl", 1), ("build_ledger", "sales_ops", 1)],
+)
+def test_a_job_scans_its_large_table_no_more_often_than_it_must(spark, small_dir, monkeypatch, name, source, scans):
+    written, start_writer = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda *args: written.append(args[1]) or start_writer(*args))
+    written.append(QUERIES[name](spark, small_dir))
+    assert sum(plan_of(rows).count(f"{source}.parquet") for rows in written) == scans
 
 
 @pytest.mark.parametrize("name", ["month_snapshot", "drill_through", "star_slice"])
@@ -93,15 +109,23 @@ def test_one_long_sheet_is_spread_over_tasks(spark, configure):
     assert {task.gap for task in tasks} == {0}
 
 
-@pytest.mark.parametrize("how", ["left", "left_semi"])
-def test_a_dominant_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, configure, how):
+@pytest.mark.parametrize(
+    ("join", "spread_by", "how"),
+    [
+        (look_up, ["id"], "left"),
+        (look_up, ["id"], "left_semi"),
+        (join_salted, "id", "left"),
+        (join_salted, "id", "inner"),
+    ],
+)
+def test_a_dominant_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, configure, join, spread_by, how):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.shuffle.partitions": "36"})
     configure({"spark.sql.adaptive.enabled": "false"})
     dimension = spark.range(4000).select(F.col("id").alias("key"), (F.col("id") % 7).alias("region"))
-    # A third of the rows are copies of one row, and another third have no key.
+    # A third of the rows have one key, and another third have none.
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 5000)
-    rows = spark.range(60_000, numPartitions=24).select(key.alias("key"))
-    joined = look_up(rows, dimension, "key", how)
+    rows = spark.range(60_000, numPartitions=24).select(key.alias("key"), "id")
+    joined = join(rows, dimension, "key", spread_by, how)
     assert rows_of(joined) == rows_of(rows.join(dimension, "key", how))
     assert max(size for (size,) in rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 20_000 / 2
 
