@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.hamming import ball, distance, longs
-from ledgerloom.llm.joins import join_salted, row_key, unused_name
+from ledgerloom.llm.row_keys import row_key, unused_name
 from ledgerloom.llm.window_hashes import with_window_fingerprints
+from ledgerloom.operators.lookup import join_salted
 from ledgerloom.sources.scratch import WorkingTables, stage
 
 # An item's windows have the largest of these numbers of words that fits into it.

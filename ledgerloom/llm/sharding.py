@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.joins import join_salted, unused_name
+from ledgerloom.llm.row_keys import unused_name
 from ledgerloom.llm.texts import utf8
+from ledgerloom.operators.lookup import join_salted
 from ledgerloom.sources.scratch import WorkingTables, stage
 
 # A group is large from this many times the mean size. At most one in as many groups can be.

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.hamming import ball, distance, longs, mask_of
-from ledgerloom.llm.joins import join_salted, row_key, unused_name
+from ledgerloom.llm.row_keys import row_key, unused_name
 from ledgerloom.llm.texts import shingle_hashes, utf8
+from ledgerloom.operators.lookup import join_salted
 from ledgerloom.sources.scratch import WorkingTables, stage
 
 # Segments of 32 bits keep chance matches rare up to billions of distinct fingerprints.

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.joins import join_salted
-from ledgerloom.operators.lookup import fits_broadcast
+from ledgerloom.operators.lookup import fits_broadcast, join_salted
 from ledgerloom.sources.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"

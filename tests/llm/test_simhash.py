@@ -8,7 +8,6 @@ import xxhash
 from ledgerloom.llm import queries
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.hamming import mask_of
-from ledgerloom.llm.joins import join_salted
 from ledgerloom.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
 from ledgerloom.sources.scratch import WorkingTables
 from ledgerloom.sources.tables import table_path
@@ -90,14 +89,3 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 def test_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, configure, how):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    rows = spark.range(4000).selectExpr("nullif(if(id % 2 = 0, 0, id), 7) AS key", "id")
-    per_key = spark.range(3000).selectExpr("id AS key", "-id AS value")
-    joined = join_salted(rows, per_key, "key", "id", how)
-    assert rows_of(joined) == rows_of(rows.join(per_key, "key", how))
-    by_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
-    assert max(row["count"] for row in by_task.collect()) < 1500

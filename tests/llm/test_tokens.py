@@ -1,4 +1,5 @@
 import random
+import struct
 from hashlib import sha256
 
 import pytest
@@ -115,13 +116,19 @@ def test_odd_rows_are_counted_as_in_the_library(spark, tokenizer_dir):
     assert values(count_tokens(with_clashing_columns(documents(spark, TEXTS)), vocabulary), "n_tokens") == expected
 
 
-def test_the_samples_counts_are_those_of_both_libraries(spark, sample_dir, tokenizer_dir):
+def test_the_samples_counts_are_the_librarys(spark, sample_dir, tokenizer_dir):
     vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_dir / "piece_bpe_32k.model")
     texts = values(queries.read_corpus_table(spark, sample_dir, "documents"), "text")
     expected = [len(encoding) for encoding in unigram_tokenizer(vocabulary).encode_batch(texts)]
     assert values(queries.unigram_token_counts(spark, sample_dir), "n_tokens") == expected
-    # SentencePiece adds in single precision. After an unknown character, which scores -1e9 in this vocabulary, it
-    # can no longer tell segmentations apart, so it is compared on single words of letters.
-    words = sorted({word for text in texts for word in text.split() if word.isascii() and word.isalpha()})
-    model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.normalizer + AS_UNIGRAM)
-    assert list(map(token_counts._Counter(vocabulary).count, words)) == [len(ids) for ids in model.encode(words)]
+
+
+def test_lines_are_counted_as_in_sentencepiece(spark, sample_dir, tokenizer_dir, tmp_path):
+    # SentencePiece adds in single precision, in which this vocabulary's scores of -1e9 would blur all the others.
+    stored = (tokenizer_dir / "piece_bpe_32k.model").read_bytes()
+    path = tmp_path / "unigram.model"
+    path.write_bytes(stored.replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4)) + AS_UNIGRAM)
+    texts = values(queries.read_corpus_table(spark, sample_dir, "documents"), "text")
+    lines = [line for text in texts for line in text.splitlines()]
+    expected = [len(ids) for ids in sentencepiece.SentencePieceProcessor(str(path)).encode(lines)]
+    assert list(map(token_counts._Counter(UnigramVocabulary.from_sentencepiece(path)).count, lines)) == expected
