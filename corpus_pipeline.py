@@ -6,6 +6,8 @@ folder with the tables ``documents`` and ``benchmark``. All stages but the last
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ledgerloom.llm.decontamination import drop_contaminated
 from ledgerloom.llm.language import keep_identified
 from ledgerloom.llm.queries import byte_bpe_vocabulary, language_model_of, read_corpus_table
 from ledgerloom.llm.simhash import drop_near_duplicates
+from ledgerloom.session import build_session
 from ledgerloom.sources.scratch import WorkingTables, stage
 
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, step in filters:
             docs = tables.stage(step(spark, docs, sf_dir), name)
         return stage(last_step(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet table for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
