@@ -1,10 +1,12 @@
 """A web page as a sequence of tags and runs of words, each with the two features that its weight depends on.
 
-The *kind* of a token is ``words``, ``link words`` or a class of tags. Its *zone* says where on the page it stands:
+The *kind* of a token is ``words``, ``link words`` or a class of tags, among which a ``box`` is a division around a
+single block of text. Its *zone* says where on the page it stands:
 
 - ``article``: in the element that the markup declares to be the article, and ``outside`` if it lies elsewhere;
-- ``prose``: without such a declaration, in the element whose paragraphs hold the most words, and else ``other``;
-- ``furniture``: in a menu, advert, form or the like, and ``inset`` if that stands among paragraphs.
+- ``prose``: without such a declaration, in the element whose paragraphs hold the most words;
+- ``furniture``: in what is marked as a menu, advert, form or the like, and ``inset`` if that stands among paragraphs;
+- ``other`` anywhere else, or ``unmarked`` if the page marks no furniture at all.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 WORD_KINDS = ("words", "link words")
@@ -82,29 +85,35 @@ class Page:
         self._elements = [self._current]
         self._open: dict[str, list[_Element]] = defaultdict(list)
         self._tokens: list[tuple[_Element, str, int, str, int]] = []
-        self._block, self._after_line_break = 0, False
+        self._block, self._counted_block, self._after_line_break = 0, None, False
         self._parse(html)
         self._sum_up()
 
-    def tokens(self, use_declarations: bool = True) -> list[Token]:
-        """The tokens in page order, zoned with or without the page's ``article`` and ``main`` elements."""
-        candidates = [element for element in self._elements if not element.in_furniture]
-        substantial = [element for element in candidates if 3 * element.words >= max(self._elements[0].words, 1)]
+    def tokens(self, use_declarations: bool = True, use_marks: bool = True) -> list[Token]:
+        """The tokens in page order, zoned with or without ``article`` and ``main`` elements and marks of furniture."""
+        root, candidates = self._elements[0], [element for element in self._elements if not element.in_furniture]
+        substantial = [element for element in candidates if 3 * element.words >= max(root.words, 1)]
         declared = [element for element in substantial if element.declares and use_declarations]
-        article = max((e for e in declared if e.declares == "article"), key=lambda e: e.words, default=None)
-        heart = article or max(candidates, key=lambda element: element.paragraph_words)
-        zones = {heart: "article"} if article else dict.fromkeys(declared, "other") | {heart: "prose"}
-        zones.setdefault(self._elements[0], "outside" if declared else "other")
+        article = max((e for e in declared if e.declares == "article"), key=attrgetter("words"), default=None)
+        heart = article or max(candidates, key=lambda element: element.paragraph_words * (1 + 2 * element.has_title))
+        rest = "other" if use_marks and len(candidates) < len(self._elements) else "unmarked"
+        zones = {heart: "article"} if article else dict.fromkeys(declared, rest) | {heart: "prose"}
+        zones.setdefault(root, "outside" if declared else rest)
         for element in self._elements[1:]:
             around = zones[element.parent]
-            if element.is_furniture and not element.parent.in_furniture:
+            if use_marks and element.is_furniture and not element.parent.in_furniture:
                 around = "inset" if around in ("article", "prose") else "furniture"
             zones.setdefault(element, around)
-        return [
-            # The tags that open and close the heart of the page are its border, and belong to what lies around it.
-            Token(zones[element.parent if element is heart and kind == "division" else element], kind, *rest)
-            for element, kind, *rest in self._tokens
-        ]
+
+        def features(element: _Element, kind: str) -> tuple[str, str]:
+            if kind != "division":
+                return zones[element], kind
+            # The heart's own tags are its border, and belong to what lies around it.
+            if element is heart:
+                return zones[element.parent], kind
+            return zones[element], "box" if element.text_blocks == 1 else kind
+
+        return [Token(*features(element, kind), *details) for element, kind, *details in self._tokens]
 
     def _parse(self, html: str) -> None:
         position = 0
@@ -148,8 +157,11 @@ class Page:
         words = len(text.split())
         self._tokens.append((element, WORD_KINDS[element.linked], self._block, text, words))
         self._after_line_break &= not words
+        if words and self._counted_block != self._block:
+            element.block.text_blocks += 1
+            self._counted_block = self._block
         if not element.linked:
-            element.own_words += words
+            element.block.own_words += words
 
     def _add_tag(self, element: _Element, name: str, side: str) -> None:
         if element.unseen:
@@ -174,27 +186,33 @@ class Page:
             element.wraps_content |= element.declares == "main" or bool(element.has_title and leads)
             element.is_furniture &= not element.wraps_content
             element.parent.all_words += element.all_words
+            element.parent.text_blocks += element.text_blocks
             element.parent.has_title |= element.has_title
             element.parent.wraps_content |= element.wraps_content
         for element in descendants:
             element.in_furniture = element.is_furniture or element.parent.in_furniture
+            if element.text_blocks < 2 or element.block is not element:
+                element.holder = element.parent.holder
         for element in reversed(self._elements):
             if not element.in_furniture:
                 element.words += element.own_words
-                holder = element.block if element.block.name in ("td", "body", "") else element.block.parent.block
-                holder.paragraph_words += element.own_words
+                element.holder.paragraph_words += element.own_words
                 if element.parent:
                     element.parent.words += element.words
 
 
 class _Element:
-    """An element's place and marks. ``words`` leaves out links and furniture, and ``all_words`` only links."""
+    """An element's place and marks.
+
+    ``words`` leaves out links and furniture, and ``all_words`` only links. Its ``holder`` is the nearest block around
+    it that has several ``text_blocks``, and counts its words as ``paragraph_words``.
+    """
 
-    own_words = all_words = words = paragraph_words = 0
+    own_words = all_words = words = paragraph_words = text_blocks = 0
     in_furniture = wraps_content = False
 
     def __init__(self, parent: _Element | None, name: str, attributes: dict[str, str]) -> None:
-        self.parent, self.name, self.has_title = parent, name, name == "h1"
+        self.parent, self.name, self.has_title, self.holder = parent, name, name == "h1", self
         self.block = parent.block if parent and name not in _BLOCKS else self
         self.declares = next((role for role in ("article", "main") if role in (name, attributes.get("role"))), None)
         self.in_article = self.declares == "article" or bool(parent and parent.in_article)

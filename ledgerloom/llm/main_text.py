@@ -26,25 +26,28 @@ BLOCK_SEPARATOR = "\n\n"
 _TAG_COST = 8.0
 # The probability of belonging to the content that is assumed before any page is seen, worth so many tokens.
 _PRIOR_TOKENS = 20
-_PRIOR_ZONES = ("article", "prose", "other", "inset", "outside", "furniture")
+_PRIOR_ZONES = ("article", "prose", "other", "unmarked", "inset", "outside", "furniture")
 _PRIORS = {
-    "words": (0.99, 0.95, 0.3, 0.001, 0.01, 0.001),
-    "link words": (0.3, 0.2, 0.05, 0.001, 0.001, 0.001),
-    "paragraph": (0.995, 0.99, 0.9, 0.999, 0.1, 0.01),
-    "heading": (0.995, 0.99, 0.9, 0.999, 0.1, 0.01),
-    "inline": (0.995, 0.99, 0.9, 0.999, 0.1, 0.01),
-    "list": (0.98, 0.97, 0.7, 0.999, 0.1, 0.01),
-    "table": (0.99, 0.97, 0.5, 0.999, 0.1, 0.01),
-    "media": (0.98, 0.97, 0.7, 0.999, 0.1, 0.01),
-    "link": (0.9, 0.9, 0.6, 0.999, 0.1, 0.01),
-    "division": (0.97, 0.7, 0.2, 0.995, 0.05, 0.01),
+    "words": (0.99, 0.95, 0.4, 0.1, 0.001, 0.01, 0.001),
+    "link words": (0.3, 0.2, 0.05, 0.01, 0.001, 0.001, 0.001),
+    "paragraph": (0.995, 0.99, 0.9, 0.7, 0.999, 0.1, 0.01),
+    "heading": (0.995, 0.99, 0.9, 0.5, 0.999, 0.1, 0.01),
+    "inline": (0.995, 0.99, 0.9, 0.7, 0.999, 0.1, 0.01),
+    "list": (0.98, 0.97, 0.7, 0.3, 0.999, 0.1, 0.01),
+    "table": (0.99, 0.97, 0.5, 0.3, 0.999, 0.1, 0.01),
+    "media": (0.98, 0.97, 0.7, 0.3, 0.999, 0.1, 0.01),
+    "link": (0.9, 0.9, 0.6, 0.3, 0.999, 0.1, 0.01),
+    "box": (0.99, 0.98, 0.4, 0.2, 0.999, 0.05, 0.01),
+    "division": (0.97, 0.7, 0.2, 0.1, 0.995, 0.05, 0.01),
 }
 
 
-def label_by_markup(pages: DataFrame, max_pages: int = 20_000, html_col: str = "html") -> DataFrame:
+def label_by_markup(
+    pages: DataFrame, max_pages: int = 20_000, id_col: str = "page_id", html_col: str = "html"
+) -> DataFrame:
     """``html, text`` for pages that declare their article, which serves where nobody has labelled pages by hand.
 
-    About ``max_pages`` pages are looked at, at most. They are drawn by the hash of their html.
+    About ``max_pages`` pages are looked at, at most. They are drawn by the hash of id and html.
     """
 
     @F.arrow_udf("string")
@@ -52,8 +55,8 @@ def label_by_markup(pages: DataFrame, max_pages: int = 20_000, html_col: str = "
         articles = ([token for token in Page(html).tokens() if token.zone == "article"] for html in decoded(htmls))
         return pa.array(map(_text_of, articles), pa.string())
 
-    sample = pages.select(F.col(html_col).alias("html"))
-    sample = sample.where(F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < max_pages)
+    is_drawn = F.pmod(F.xxhash64(id_col, html_col), F.lit(max(pages.count(), 1))) < max_pages
+    sample = pages.where(is_drawn).select(F.col(html_col).alias("html"))
     # Being marked so keeps Spark from parsing each page once for the filter and again for the column.
     return sample.withColumn("text", declared_text.asNondeterministic()(utf8("html"))).where("text != ''")
 
@@ -62,7 +65,7 @@ def fit_weights(labelled: DataFrame, html_col: str = "html", text_col: str = "te
     """The score of a word, always positive, or of a tag, always negative, by zone and kind.
 
     A label is the page's main text, with blank lines between its blocks. Every page is also counted as if it did not
-    declare its article, for the sake of pages that do not. Where there are no examples, the prior stands.
+    declare its article or mark its furniture, for the sake of pages that do not. Without examples, the prior stands.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +154,8 @@ def _count_tokens(page: Page, label: str, counts: Counter) -> None:
         first -= 1
     while words and last + 1 < len(tokens) and _frames_text(tokens[last + 1], ">"):
         last += 1
-    for zoned in {tuple(tokens), tuple(page.tokens(use_declarations=False))}:
+    plainer = (page.tokens(use_declarations=False, use_marks=use_marks) for use_marks in (True, False))
+    for zoned in {tuple(tokens), *map(tuple, plainer)}:
         for at, token in enumerate(zoned):
             in_content = at in words if token.kind in WORD_KINDS else first <= at <= last
             counts[token.zone, token.kind, in_content] += _size(token)

@@ -19,8 +19,8 @@ NOISE, COMMENT = made_up_text("noise", 30), made_up_text("comment", 45)
 ADVERT = f"<div class='ad-slot'><div><a href=/buy><img src=x>Buy</a><p>{NOISE}</p></div></div>"
 
 
-def body(inset: str = "", tag: str = "p") -> str:
-    blocks = [f"<{tag}>{paragraph}</{tag}>\n" for paragraph in PARAGRAPHS]
+def body(inset: str = "", markup: str = "<p>{}</p>") -> str:
+    blocks = [markup.format(paragraph) + "\n" for paragraph in PARAGRAPHS]
     return "".join([*blocks[:-1], inset, blocks[-1]])
 
 
@@ -39,7 +39,10 @@ LAYOUTS = {
         f"<div>{MENU}</div><div><div><h1>{TITLE}</h1>{body()}</div>"
         f"<div>{f'<div><div><a href=/u>reader</a></div><p>{COMMENT}</p></div>' * 5}</div></div><div>{NOISE}</div>"
     ),
-    "quotations": f"<div>{MENU}</div><div><h1>{TITLE}</h1>{body(tag='blockquote')}</div><div>All ours</div>",
+    **{
+        markup: f"<div>{MENU}</div><div><h1>{TITLE}</h1>{body(markup=markup)}</div><div>{NOISE}</div>"
+        for markup in ("<div>{}</div>", "<div><div><p>{}</div></div>", "{}<br><br>")
+    },
     "table": f"<table><tr><td>{MENU}<td><h1>{TITLE}</h1>{body()}<td>{MENU}<tr><td>All rights kept</table>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><div class=sidebar-layout><h1>{TITLE}</h1>{body()}</div></form>",
     "teasers": f"<div><h1>{TITLE}</h1>{body()}</div><div>{'<article><a href=/n>Next</a> up soon</article>' * 4}</div>",
