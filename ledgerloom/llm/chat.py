@@ -3,8 +3,8 @@
 Prefix sums of the turns' tokens choose spans of whole turns. A later window keeps the system turn and repeats a
 little history, and its loss mask leaves out what it repeats, so every assistant text is learned exactly once.
 
-Texts are shuffled once. A very long conversation is first cut into sections by its turn numbers alone, and each
-section is formatted on its own, so no task gathers more than one section of it.
+An ordinary conversation is shuffled once. A very long one is first sorted over many tasks and cut into sections,
+each formatted on its own, so nothing ever gathers more than one section of it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.llm import chat_template
-from ledgerloom.operators.lookup import join_salted
+from ledgerloom.operators.lookup import look_up
 from ledgerloom.operators.ordering import with_position
 from ledgerloom.sources.scratch import stage
 
@@ -27,7 +27,7 @@ _PIECE = r"[\p{L}\p{N}]{1,4}|\S"
 
 @dataclass(frozen=True)
 class WindowBudget:
-    """The most tokens in a window, the most turns and tokens that it repeats, and the turn numbers in a section."""
+    """The most tokens in a window, the most turns and tokens that it repeats, and the most turns in a section."""
 
     max_tokens: int = 1024
     history_turns: int = 2
@@ -73,23 +73,25 @@ def format_conversations(
 
 def _in_sections(rows: DataFrame, budget: WindowBudget) -> DataFrame:
     """Each row in its own ``section``, where it ``is_new``, and in those that need it as history or system turn."""
-    numbers = rows.select("conversation", "order").distinct()
-    long_ones = numbers.groupBy("conversation").count().where(F.col("count") > budget.section_turns)
-    ranked = with_position(numbers.join(long_ones, "conversation"), "position", ["conversation", "order"])
-    starts = ranked.groupBy("conversation").agg(F.min("position").alias("start"))
-    places = join_salted(ranked, starts, "conversation", spread_by="order").selectExpr(
-        "conversation",
-        "order",
+    lengths = rows.groupBy("conversation").count()
+    long_ones = stage(lengths.where(F.col("count") > budget.section_turns), "long-conversations")
+    in_order = ["order", "role", "text", "tokens"]
+    short = look_up(rows, long_ones, "conversation", in_order, "left_anti")
+    whole = short.selectExpr("*", "true AS opens", "1L AS n_sections", "0L AS section", "true AS is_new")
+
+    long = look_up(rows, long_ones, "conversation", in_order, "inner")
+    ranked = with_position(long, "position", ["conversation", *in_order])
+    starts = stage(ranked.groupBy("conversation").agg(F.min("position").alias("start")), "conversation-starts")
+    placed = look_up(ranked, starts, "conversation", ["position"], "inner").selectExpr(
+        "*",
         "position = start AS opens",
         f"(position - start) DIV {budget.section_turns} AS home",
         f"least(position - start + {budget.history_turns}, count - 1) DIV {budget.section_turns} AS reach",
         f"(count - 1) DIV {budget.section_turns} + 1 AS n_sections",
     )
-    placed = rows.join(stage(places, "sections"), ["conversation", "order"], "left")
-    placed = placed.fillna({"opens": True, "home": 0, "reach": 0, "n_sections": 1})
     last = F.when(F.col("opens") & (F.col("role") == "system"), F.col("n_sections") - 1).otherwise(F.col("reach"))
     copies = placed.withColumn("section", F.explode(F.sequence("home", last)))
-    return copies.withColumn("is_new", F.col("section") == F.col("home"))
+    return whole.union(copies.withColumn("is_new", F.col("section") == F.col("home")).select(*whole.columns))
 
 
 def _prefix_sums(values: Column) -> Column:

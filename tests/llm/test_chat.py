@@ -64,6 +64,12 @@ def test_every_turn_is_new_exactly_once_across_windows_and_sections(spark, histo
     assert any(carried_over) == bool(history_turns)
 
 
+def test_a_huge_conversation_is_cut_into_sections_even_if_its_rows_repeat(spark):
+    windows = windows_of(spark, [(None, n % 2, "assistant", "again", None) for n in range(20_000)])
+    assert {window.section for window in windows} == set(range(40))
+    assert sum(len(window.teaches) for window in windows) == 20_000
+
+
 def test_odd_rows(spark):
     long_text = "word " * 300_000
     rows = [
