@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from ledgerloom.llm.texts import WordCache, decoded, stretches, utf8
+from ledgerloom.llm.texts import WordCache, decoded, in_slices, stretches, utf8
 
 # How byte-level tokenizers cut a text into the words that are merged on their own.
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
@@ -71,7 +71,7 @@ def encode(
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(BpeVocabulary(**shared.value), too_new)
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pa.array([encoder.encode(text) for text in decoded(texts)], pa.list_(pa.int32()))
 
     return docs.withColumn(output_col, token_ids(utf8(text_col)))
@@ -87,15 +87,20 @@ def decode(
     shared = docs.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.pieces, b""], pa.binary()))
 
     @F.arrow_udf("string")
-    def texts(lists: pa.Array) -> pa.Array:
-        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(shared.value) - 1
-        pieces = shared.value.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
-        return pa.array(decoded(pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")), pa.string())
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_concatenate(lists, shared.value) for lists in in_slices(batches))
 
     return docs.withColumn(output_col, texts(ids_col))
 
 
+def _concatenate(lists: pa.Array, pieces: pa.Array) -> pa.Array:
+    """The text of each list of ids. The last piece is empty and stands for every unknown id."""
+    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(pieces) - 1
+    chosen = pieces.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
+    return pa.array(decoded(pc.binary_join(pa.ListArray.from_arrays(offsets, chosen), b"")), pa.string())
+
+
 class _Encoder:
     """One task's encoder. It holds a word's ids as packed ints, which are small to keep and quick to join."""
 

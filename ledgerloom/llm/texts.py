@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRETCH = 1 << 20
+_STRETCH = _SLICE_BYTES = 1 << 20
 _ASCII_SPACE = re.compile(rb"\s")
 _SHINGLE_SEED = 42
 
@@ -24,6 +24,13 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
+def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same values in batches of about a megabyte, for work whose temporaries are many times its input."""
+    for batch in batches:
+        rows = max(len(batch) * _SLICE_BYTES // max(batch.nbytes, 1), 1)
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def decoded(batch: pa.Array) -> list[str]:
     """A batch of :func:`utf8` values as strings, with U+FFFD for invalid bytes."""
     return [text.decode(errors="replace") for text in batch.to_pylist()]
