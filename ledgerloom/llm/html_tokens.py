@@ -92,7 +92,7 @@ class Page:
     def tokens(self, use_declarations: bool = True, use_marks: bool = True) -> list[Token]:
         """The tokens in page order, zoned with or without ``article`` and ``main`` elements and marks of furniture."""
         root, candidates = self._elements[0], [element for element in self._elements if not element.in_furniture]
-        substantial = [element for element in candidates if 3 * element.words >= max(root.words, 1)]
+        substantial = [e for e in candidates if 3 * e.words >= max(root.words, 1) or e.has_title and e.text_blocks > 1]
         declared = [element for element in substantial if element.declares and use_declarations]
         article = max((e for e in declared if e.declares == "article"), key=attrgetter("words"), default=None)
         heart = article or max(candidates, key=lambda element: element.paragraph_words * (1 + 2 * element.has_title))
@@ -131,7 +131,7 @@ class Page:
         self._add_text(html[position:])
 
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and self._current.unseen == self._current.block.unseen:
             while self._current.block.name in ("p", *_ENDS_OPEN.get(tag, "").split()):
                 self._leave(self._current.block)
         element = _Element(self._current, tag, attributes)
@@ -218,8 +218,9 @@ class _Element:
         self.in_article = self.declares == "article" or bool(parent and parent.in_article)
         self.linked = name == "a" and "href" in attributes or bool(parent and parent.linked)
         self.unseen = name in _UNSEEN or bool(parent and parent.unseen) or _is_hidden(attributes)
-        heads_article = name == "header" and self.in_article
-        self.is_furniture = not heads_article and (name in _FURNITURE_NAMES or _is_marked(name, attributes))
+        self.in_code = name in ("pre", "code") or self.block is not self and parent.in_code
+        is_content = self.in_code or name == "header" and self.in_article
+        self.is_furniture = not is_content and (name in _FURNITURE_NAMES or _is_marked(name, attributes))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -90,7 +90,8 @@ def test_references_white_space_and_unseen_content(spark, weights):
     page = (
         "<title>no</title><article><p><a href=x>Fish</a> &amp;&nbsp;\n ch<b>ip</b>s &#x263A;<br>to go &lt;p&gt;"
         "<script>var p='</p><p>no';</script><!-- no --><style>p{}</style> now<span hidden>no</span>"
-        "<ul><li>first thing<li>second thing</ul>one more<br> <br>and last</article>"
+        "<noscript><div>no</div></noscript><ul><li>first thing<li><code><i class=comment>second</i> thing</ul>"
+        "one more<br> <br>and last</article>"
     )
     expected = "Fish & chips ☺ to go <p> now\n\nfirst thing\n\nsecond thing\n\none more\n\nand last"
     assert extract(spark, weights, page) == [expected]
