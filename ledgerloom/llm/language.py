@@ -108,7 +108,13 @@ def keep_identified(
     min_known_share: float = 0.5,
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that are identified well enough as one of ``languages``, by default any learned one."""
+    """The rows, unchanged, that are identified well enough as one of ``languages``, by default any learned one.
+
+    A model that knows no language is no reason to lose a corpus: unless ``languages`` are asked for, it rejects only
+    the texts without a letter.
+    """
+    if not model.languages and languages is None:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     prediction = _predictor(docs, model)(utf8(text_col))
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     is_sure = (prediction["score"] >= min_score) & (prediction["known_share"] >= min_known_share)

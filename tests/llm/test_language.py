@@ -75,6 +75,7 @@ def test_empty_tables(spark, model):
     assert identify_language(documents(spark, []), model).count() == 0
     untaught = fit_language_model(labelled(spark, []))
     assert values(identify_language(documents(spark, ["abc"]), untaught), "lang_pred") == ["und"]
+    assert values(keep_identified(documents(spark, ["abc", "12", None]), untaught), "text") == ["abc"]
 
 
 def test_the_filter_rejects_letterless_foreign_and_unwanted_texts(spark, model):
