@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.row_keys import unused_name
 from ledgerloom.operators.lookup import fits_broadcast, join_salted
 from ledgerloom.sources.scratch import stage
 
@@ -64,6 +65,13 @@ def judge_urls(
     )
 
 
+def keep_allowed(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_col: str = "url") -> DataFrame:
+    """The rows, unchanged and repeated ones too, whose URL :func:`judge_urls` allows."""
+    key, url = unused_name(pages, "key"), F.coalesce(url_col, F.lit(""))
+    verdicts = judge_urls(pages.select(url.alias(key)).distinct(), rules, default, id_col=key, url_col=key)
+    return pages.join(verdicts.where(F.col("verdict") != ALLOW).select(key), url == F.col(key), "left_anti")
+
+
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """``token, rule, pattern, verdict``: each rule once, under its literal token that the fewest URLs have."""
     path = F.regexp_replace(F.coalesce("path", F.lit("")), r"\A(?=[^/])", "/")

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.url_rules import index_rules, judge_urls
+from ledgerloom.llm.url_rules import index_rules, judge_urls, keep_allowed
 from ledgerloom.sources.tables import table_path
 from tests.llm.corpus import with_clashing_columns
 from tests.support.comparing import assert_matches_sql, rows_of
@@ -50,6 +50,13 @@ def test_repeated_rows_tied_rules_and_null_rules(spark):
     assert found == [(None, "a.test", "/x", "a.test/", "block")] * 2
 
 
+def test_the_filter_keeps_allowed_rows_as_they_are(spark):
+    urls = [(None,), ("x://a.net/",), *[("x://example.net/en/",)] * 2]
+    pages = with_clashing_columns(spark.createDataFrame(urls, "url string"))
+    kept = keep_allowed(pages, spark.createDataFrame(list(queries.URL_RULES), RULE_COLUMNS))
+    assert (rows_of(kept, "url"), kept.columns) == ([urls[0], *urls[2:]], pages.columns)
+
+
 def test_empty_tables(spark):
     assert judged(spark, [], queries.URL_RULES) == []
     assert judged(spark, [(1, "x://a.test")], [], default="block") == [(1, "a.test", "", None, "block")]
