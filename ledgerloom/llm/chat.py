@@ -75,12 +75,10 @@ def _in_sections(rows: DataFrame, budget: WindowBudget) -> DataFrame:
     """Each row in its own ``section``, where it ``is_new``, and in those that need it as history or system turn."""
     lengths = rows.groupBy("conversation").count()
     long_ones = stage(lengths.where(F.col("count") > budget.section_turns), "long-conversations")
-    in_order = ["order", "role", "text", "tokens"]
-    short = look_up(rows, long_ones, "conversation", in_order, "left_anti")
+    short, long = (look_up(rows, long_ones, "conversation", ["order", "text"], how) for how in ("left_anti", "inner"))
     whole = short.selectExpr("*", "true AS opens", "1L AS n_sections", "0L AS section", "true AS is_new")
 
-    long = look_up(rows, long_ones, "conversation", in_order, "inner")
-    ranked = with_position(long, "position", ["conversation", *in_order])
+    ranked = with_position(long, "position", ["conversation", "order", "role", "text", "tokens"])
     starts = stage(ranked.groupBy("conversation").agg(F.min("position").alias("start")), "conversation-starts")
     placed = look_up(ranked, starts, "conversation", ["position"], "inner").selectExpr(
         "*",
