@@ -1,7 +1,8 @@
 """From raw documents to token ids: language filter, near-duplicate removal, decontamination and BPE encoding.
 
 Each stage is a function ``(spark, docs, sf_dir)`` of all the documents that the one before it kept. ``sf_dir`` is the
-folder with the tables ``documents`` and ``benchmark``. All stages but the last return rows of ``docs`` unchanged.
+folder with the tables ``documents`` and ``benchmark``. All stages but the last return rows of ``docs`` unchanged,
+with any extra columns. Texts are read whole, repeated rows last until the second stage, and no rows in means none out.
 """
 
 from __future__ import annotations
@@ -13,30 +14,36 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import bpe
 from ledgerloom.llm.decontamination import drop_contaminated
-from ledgerloom.llm.language import keep_identified
-from ledgerloom.llm.queries import byte_bpe_vocabulary, language_model_of, read_corpus_table
+from ledgerloom.llm.language import fit_language_model, keep_identified
+from ledgerloom.llm.queries import byte_bpe_vocabulary, read_corpus_table
 from ledgerloom.llm.simhash import drop_near_duplicates
 from ledgerloom.session import build_session
 from ledgerloom.sources.scratch import WorkingTables, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, null ones included, and those that are in none of the labelled languages."""
-    return keep_identified(docs, language_model_of(docs))
+    """Learn the languages from the documents' own labels, and drop those that are not clearly in one of them.
+
+    Texts that are null or have no letter always go. A null label, or none in the whole table, drops nothing.
+    """
+    return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep one row, with the smallest id, of each group of exact and near copies. Wordless texts are one group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, with ``n_tokens`` and whether decoding them ``restores_text``."""
+    """Replace each text by its ``token_ids``, with ``n_tokens`` and whether decoding them ``restores_text``.
+
+    A null text counts as an empty one, and columns that already have these names are replaced.
+    """
     vocabulary = byte_bpe_vocabulary()
     restored = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     checks = {"n_tokens": F.size("token_ids").cast("long"), "restores_text": F.expr("decoded = coalesce(text, '')")}
