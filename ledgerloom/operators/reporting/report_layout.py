@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import KPI_RANGES, LAST_ACCOUNT_NUMBER, account_number
@@ -62,10 +62,9 @@ def resolve_layout(layout: DataFrame) -> DataFrame:
             furthest = reach.where(F.col("steps") == depth).selectExpr("line_code", "reached AS via")
             onward = furthest.join(reach.withColumnRenamed("line_code", "via"), "via")
             paths = reach.union(onward.select("line_code", "reached", F.col("steps") + depth))
-            shortest, seen = paths.groupBy("line_code", "reached").agg(F.min("steps").alias("steps")), Observation()
+            reach = tables.stage(paths.groupBy("line_code", "reached").agg(F.min("steps").alias("steps")), "includes")
             depth *= 2
-            reach = tables.stage(shortest.observe(seen, F.count_if(F.col("steps") == depth).alias("open")), "includes")
-            if not seen.get["open"]:
+            if reach.where(F.col("steps") == depth).isEmpty():
                 break
         own = layout.select(F.col("line_code").alias("reached"), "account_from", "account_to").dropna()
         return stage(_merged(reach.join(own, "reached")), "line-ranges")
