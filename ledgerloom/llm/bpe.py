@@ -21,8 +21,9 @@ from tokenizers import Regex, normalizers
 
 from ledgerloom.llm.texts import WordCache, decoded, in_slices, stretches, utf8
 
-# How byte-level tokenizers cut a text into the words that are merged on their own.
-_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
+# How byte-level tokenizers cut a text into the words that are merged on their own, given three character classes.
+_WORD = "'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+"
+_LETTERS, _DIGITS, _SPACES = r"\p{L}", r"\p{N}", r"\s"
 _BETWEEN_WORDS = regex.compile(r"(?<=\S)\s")
 # The bytes that a vocabulary file writes as themselves. The others are written as U+0100 and up, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -105,13 +106,18 @@ class _Encoder:
     """One task's encoder. It holds a word's ids as packed ints, which are small to keep and quick to join."""
 
     def __init__(self, vocabulary: BpeVocabulary, too_new: str) -> None:
-        letter, digit = (rf"[\p{{{category}}}--[{too_new}]]" for category in "LN")
-        self._any_word = regex.compile(_WORD.format(letter=letter, digit=digit), regex.VERSION1)
+        known = (f"[{members}--[{too_new}]]" for members in (_LETTERS, _DIGITS))
+        self._any_word = regex.compile(_WORD.format(*known, _SPACES), regex.VERSION1)
         # The same and several times faster, for texts that stay below the first of those characters.
-        self._low_word = regex.compile(_WORD.format(letter=r"\p{L}", digit=r"\p{N}"))
+        low = "".join(map(chr, range(ord(too_new[0]))))
+        listed = (re.escape("".join(regex.findall(members, low))) for members in (_LETTERS, _DIGITS, _SPACES))
+        self._low_word = re.compile(_WORD.format(*listed))
         self._high_character = re.compile(f"[{too_new[0]}-\U0010ffff]")
         self._byte_ids, self._merges = vocabulary.byte_ids, vocabulary.merges
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
+        # The rank of a pair is self._ranks[left][right]. The last entry is that of _NO_SYMBOL.
+        self._ranks = [{} for _ in range(len(vocabulary.pieces) + 1)]
+        for rank, (left, right, _) in enumerate(vocabulary.merges):
+            self._ranks[left][right] = rank
         self._added = {text: array("i", [token_id]).tobytes() for text, token_id in vocabulary.added_tokens.items()}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_token = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
@@ -129,24 +135,26 @@ class _Encoder:
 
     def _merge(self, word: str) -> bytes:
         """Apply the merges by rank to a doubly linked list of symbols, in O(n log n) for a word of n bytes."""
-        rank_of, merges = self._ranks.get, self._merges
+        ranks, merges = self._ranks, self._merges
         # The extra symbol ends the list on both sides, as index -1 reaches it too.
         symbols = [*map(self._byte_ids.__getitem__, word.encode()), _NO_SYMBOL]
         before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-        queue = [(rank, at) for at, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
+        # An entry is rank * width + position, as plain numbers compare faster than pairs.
+        width, pair_ranks = len(symbols), map(dict.get, map(ranks.__getitem__, symbols), symbols[1:])
+        queue = [rank * width + at for at, rank in enumerate(pair_ranks) if rank is not None]
         heapify(queue)
         while queue:
-            rank, at = heappop(queue)
+            rank, at = divmod(heappop(queue), width)
             left, right, merged = merges[rank]
             if symbols[at] != left or symbols[partner := after[at]] != right:
                 continue  # Stale: an earlier merge has taken one of the two symbols.
             symbols[at], symbols[partner] = merged, _NO_SYMBOL
             following = after[at] = after[partner]
             before[following] = at
-            if (rank := rank_of((symbols[before[at]], merged))) is not None:
-                heappush(queue, (rank, before[at]))
-            if (rank := rank_of((merged, symbols[following]))) is not None:
-                heappush(queue, (rank, at))
+            if (rank := ranks[symbols[before[at]]].get(merged)) is not None:
+                heappush(queue, rank * width + before[at])
+            if (rank := ranks[merged].get(symbols[following])) is not None:
+                heappush(queue, rank * width + at)
         return array("i", [symbol for symbol in symbols if symbol != _NO_SYMBOL]).tobytes()
 
 
