@@ -12,11 +12,12 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from ledgerloom.operators.posting.rules import DEFAULT_RULES, PostingRules
+from ledgerloom.operators.reporting.report_layout import standard_layout
 from ledgerloom.plans import conformed, handouts, intake, learning, ledger, reporting, statements
 from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.session import build_session
 from ledgerloom.sources.releases import current_release, publish, releases
-from ledgerloom.sources.tables import read_table, read_tables
+from ledgerloom.sources.tables import has_table, read_table, read_tables
 from ledgerloom.streaming import ledger as ledger_streams
 from ledgerloom.streaming.arrivals import watch_table, watch_workbooks
 from ledgerloom.streaming.merged_table import MergedTable
@@ -45,7 +46,7 @@ _OPTIONS = {
     "--rules": {"type": Path, "help": "a JSON file of planning rules that replace the defaults"},
     "--refreshed-at": {"type": datetime.fromisoformat, "help": "the refresh time to report (default: now, in UTC)"},
     "--files-per-batch": {"type": int, "help": "the most files to take in at once"},
-    "--layout": {"metavar": "TABLES", "help": "where to find the table report_layout, if not among the others"},
+    "--layout": {"metavar": "TABLES", "help": "where to find report_layout (default: among the tables, or standard)"},
     "--keep": {"required": True, "choices": list(_LEDGER_STREAMS), "help": "the table to keep current"},
     "--release": {"required": True, "metavar": "LOCATION", "help": "the location that a job published to"},
     "statement": {"help": "Spark SQL, in which each output of the job is a table"},
@@ -162,7 +163,8 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 @_command("dashboard", "--tables", "--output", "--layout", "--refreshed-at")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the tables behind the finance dashboard."""
-    layout = read_table(spark, args.layout or args.tables, "report_layout")
+    given = args.layout or has_table(spark, args.tables, "report_layout")
+    layout = read_table(spark, args.layout or args.tables, "report_layout") if given else standard_layout(spark)
     reporting.publish_pnl_pages(spark, args.tables, layout, args.output, _time(args))
 
 

@@ -65,6 +65,12 @@ def is_table_path(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a plain folder or a release holds a table of this name."""
+    release = open_release(spark, folder)
+    return name in release.outputs if release else Storage(spark).exists(table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str, period: tuple[date, date] | None = None) -> DataFrame:
     """One input table, from a plain folder or a release, with exactly its declared columns.
 

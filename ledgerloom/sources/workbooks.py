@@ -134,7 +134,8 @@ def by_file_id(rows: DataFrame) -> DataFrame:
 
 def _with_empty_files(files: DataFrame) -> DataFrame:
     """Add the files of no length, which Spark lists but gives no row, so that they are reported as unreadable."""
-    spark, listed = files.sparkSession, files.inputFiles()
+    # The listing stays in the JVM unless such a file exists.
+    spark, listed = files.sparkSession, files._jdf.inputFiles()
     if files.count() == len(listed):
         return files
     paths = pa.table({"path": [unquote(uri).replace(":///", ":/", 1) for uri in listed]})

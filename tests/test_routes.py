@@ -100,6 +100,15 @@ def test_a_rebuilt_model_has_a_report_layout_and_is_read_by_year(spark, rebuilt)
     assert any("= 2024" in text for text in plan_of(snapshot).splitlines() if text.startswith("PartitionFilters"))
 
 
+def test_tables_without_a_layout_get_the_standard_report(spark, tmp_path):
+    fact = [booking("2024-01-31", "Actual", "950", 3)]
+    for name, rows in {"fact_pnl": fact, "dim_entity": [], "dim_account": []}.items():
+        write_table(tmp_path, name, rows)
+    run("dashboard", "--tables", tmp_path, "--output", tmp_path / "pages")
+    lines = current_release(spark, str(tmp_path / "pages")).table("report_lines")
+    assert rows_of(lines.where("actual = 3"), "label") == [("Net Income",), ("Unclassified",)]
+
+
 def test_a_rebuild_from_unreadable_files_leaves_the_model_as_it_was(spark, rebuilt, tmp_path):
     (tmp_path / "close.xlsx").write_bytes(b"made-up bytes that are no workbook")
     location = Path(rebuilt.folder).parent
@@ -118,7 +127,7 @@ def test_a_table_without_a_required_column_is_refused(spark, tmp_path):
             read_table(spark, folder, "fact_pnl")
 
 
-def test_sql_sees_all_batches_of_a_stream_and_can_publish_any_number_of_rows(spark, tmp_path):
+def test_sql_sees_all_batches_of_a_stream_and_can_publish_any_number_of_rows(spark, tmp_path, capsys):
     loads = {"first": [booking("2023-01-31", "Actual", "4001", 10, f"E{n}") for n in range(150)]}
     loads["second"] = [booking("2024-01-31", "Actual", "4001", 1), loads["first"][0]]
     for name, rows in loads.items():
@@ -126,6 +135,8 @@ def test_sql_sees_all_batches_of_a_stream_and_can_publish_any_number_of_rows(spa
         run("follow", "--arrivals", tmp_path / "inbox", "--keep", "monthly-kpis", "--output", tmp_path / "kpis")
     run("sql", "SELECT revenue FROM rows", "--release", tmp_path / "kpis", "--output", tmp_path / "answer")
     assert rows_of(current_release(spark, str(tmp_path / "answer")).table("result")) == [(1,), *[(10,)] * 149, (20,)]
+    run("replaced", "--release", tmp_path / "kpis")
+    assert capsys.readouterr().out == ""
 
 
 def test_handed_out_workbooks_are_valid_and_rebuild_the_same_ledger(spark, tmp_path):
