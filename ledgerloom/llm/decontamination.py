@@ -7,19 +7,19 @@
 3. For each candidate, the words that line up with the whole item are compared with it exactly, by weighted shingles.
 
 Items of nearly the same length share a window size, and each is indexed by overlapping windows that cover it from
-end to end. The work per word thus does not grow with the number of lengths. Only candidates are shuffled.
+end to end. The work per word thus does not grow with the number of lengths. Only verified matches are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.hamming import ball, distance, longs
+from ledgerloom.llm.hamming import ball, distance, longs, mask_of
 from ledgerloom.llm.row_keys import row_key, unused_name
 from ledgerloom.llm.window_hashes import with_window_fingerprints
 from ledgerloom.operators.lookup import join_salted
@@ -39,8 +39,8 @@ class LeakSearch:
     Words are runs of letters and digits in any case. A candidate is within ``radius`` bits of an item's window. Its
     similarity is the share of the item's distinct shingles that it holds, each weighted by one over the number of
     items that have it, so that wording common to many items proves little. Items shorter than a shingle occur by
-    chance and never match. An index of more than ``max_index_rows`` is broadcast in parts, one per pass over the
-    documents, with the same result.
+    chance and never match. The index is broadcast with its items. If it has more than ``max_index_rows``, the
+    items are searched for in parts, one per pass over the documents, with the same result.
     """
 
     radius: int = 7
@@ -100,15 +100,26 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, id_col: st
     texts = docs.select(row_key(id_col, text_col).alias("key"), _words(text_col).alias("words"))
     with WorkingTables(docs.sparkSession) as tables:
         items = tables.stage(_distinct_items(benchmark, search.shingle_words), "benchmark-items")
-        windows_by_size = dict(items.groupBy("window_size").agg(F.sum(F.size("offsets"))).collect())
-        sizes = sorted(windows_by_size) or WINDOW_SIZES[:1]
+        sizes = sorted(items.agg(F.collect_set("window_size")).first()[0]) or WINDOW_SIZES[:1]
         variants = ball(range(_BLOCK_BITS), search.radius // _BLOCKS)
-        passes = ceil(sum(windows_by_size.values()) * _BLOCKS * len(variants) / search.max_index_rows) or 1
         index, probes = _index(items, sizes, variants), _probes(texts, sizes)
-        part = F.pmod(F.xxhash64("item", "offset", "block_key"), F.lit(passes))
-        found = [_candidates(probes, index.where(part == number), search.radius) for number in range(passes)]
-        candidates = reduce(DataFrame.union, [tables.stage(rows, "leak-candidates") for rows in found])
-        return stage(_verified(candidates, items, search), "leaks")
+        shingles = tables.stage(_weighted_shingles(items, search.shingle_words), "benchmark-shingles")
+        found = []
+        for part in _parts(items, search.max_index_rows // (_BLOCKS * len(variants))):
+            candidates = _candidates(probes, index.where(part), search.radius)
+            found.append(stage(_verified(candidates, shingles.where(part), search), "leaks"))
+        return reduce(DataFrame.union, found)
+
+
+def _parts(items: DataFrame, max_windows: int) -> list[Column]:
+    """Conditions that divide the items so that no part has more windows, not counting its longest item."""
+    parts, windows = 1, F.size("offsets")
+    while True:
+        part = F.pmod(F.xxhash64("item"), F.lit(parts))
+        sizes = items.groupBy(part).agg((F.sum(windows) - F.max(windows)).alias("windows"))
+        if sizes.where(F.col("windows") > max_windows).isEmpty():
+            return [part == number for number in range(parts)]
+        parts += parts // 4 + 1
 
 
 def _words(text_col: str) -> Column:
@@ -162,26 +173,36 @@ def _probes(texts: DataFrame, sizes: list[int]) -> DataFrame:
 
 def _candidates(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     """``key, item, first_word`` and the document's ``words`` that line up with the whole item."""
-    near = probes.join(F.broadcast(index), "block_key").where(distance("fingerprint", "item_fingerprint") <= radius)
+    is_near = distance("fingerprint", "item_fingerprint") <= radius
+    # A pair that several blocks find is kept for the first of them only.
+    differing = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
+    for block in range(_BLOCKS - 1):
+        in_block = differing.bitwiseAND(mask_of(range(block * _BLOCK_BITS, (block + 1) * _BLOCK_BITS)))
+        is_near &= (F.col("block") <= block) | (F.bit_count(in_block) > radius // _BLOCKS)
+    near = probes.join(F.broadcast(index), "block_key").where(is_near)
     start = F.col("position") - F.col("offset")
     first_word = F.greatest(start, F.lit(0))
     words = F.slice("words", first_word + 1, start + F.col("item_words") - first_word)
-    return near.select("key", "item", first_word.alias("first_word"), words.alias("words")).distinct()
+    return near.select("key", "item", first_word.alias("first_word"), words.alias("words"))
 
 
-def _verified(candidates: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    shingles = items.select("item", "item_id", F.explode(F.array_distinct(_shingles(search.shingle_words))).alias("s"))
-    counted = join_salted(shingles, shingles.groupBy("s").agg(F.count("*").alias("n_items")), "s", spread_by="item")
-    by_weight = counted.groupBy("item", "item_id", "n_items").agg(F.collect_list("s").alias("shingles"))
+def _weighted_shingles(items: DataFrame, length: int) -> DataFrame:
+    """Per ``item``, its distinct shingles in ``classes`` by the ``n_items`` that have them."""
+    own = items.select("item", "item_id", F.explode(F.array_distinct(_shingles(length))).alias("shingle"))
+    counted = join_salted(own, own.groupBy("shingle").agg(F.count("*").alias("n_items")), "shingle", spread_by="item")
+    by_weight = counted.groupBy("item", "item_id", "n_items").agg(F.collect_list("shingle").alias("shingles"))
     classes = F.array_sort(F.collect_list(F.struct("n_items", "shingles"))).alias("classes")
-    weighted = by_weight.groupBy("item", "item_id").agg(classes)
+    return by_weight.groupBy("item", "item_id").agg(classes)
+
 
-    def weight(among) -> Column:
+def _verified(candidates: DataFrame, shingles: DataFrame, search: LeakSearch) -> DataFrame:
+    def weight(among: Callable[[Column], Column]) -> Column:
         return F.aggregate("classes", F.lit(0.0), lambda total, c: total + F.size(among(c["shingles"])) / c["n_items"])
 
-    pairs = join_salted(candidates, weighted, "item", spread_by="key").where(F.size("words") >= search.shingle_words)
+    pairs = candidates.join(F.broadcast(shingles), "item")
     shared = weight(lambda own: F.array_intersect(own, _shingles(search.shingle_words)))
-    scored = pairs.withColumn("similarity", shared / weight(lambda own: own))
+    # Coming out of a generator, the similarity is not worked out again inside the join.
+    scored = pairs.withColumn("similarity", F.explode(F.array(shared / weight(lambda own: own))))
     first_word = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word")
-    best = scored.groupBy("key", "item", "item_id").agg(F.max("similarity").alias("similarity"), first_word)
-    return best.where(F.col("similarity") >= search.min_similarity).drop("item")
+    matches = scored.where(F.col("similarity") >= search.min_similarity).groupBy("key", "item", "item_id")
+    return matches.agg(F.max("similarity").alias("similarity"), first_word).drop("item")
