@@ -19,14 +19,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.expressions import named
 from ledgerloom.llm.hamming import ball, distance, longs, mask_of
 from ledgerloom.llm.row_keys import row_key, unused_name
 from ledgerloom.llm.window_hashes import with_window_fingerprints
 from ledgerloom.operators.lookup import join_salted
 from ledgerloom.sources.scratch import WorkingTables, stage
 
-# An item's windows have the largest of these numbers of words that fits into it.
+# An item's windows have the largest of these numbers of words that fits into it. Its two ends also get a window of the
+# size before, which finds it when the other end is cut off, unless so short a window would often match by chance.
 WINDOW_SIZES = (1, 3, 5, 7, 9, 11, 13, 17, 21, 27, 35, 45, 57)
+SHORTEST_END_WINDOW = 17
 
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
@@ -100,7 +103,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, id_col: st
     texts = docs.select(row_key(id_col, text_col).alias("key"), _words(text_col).alias("words"))
     with WorkingTables(docs.sparkSession) as tables:
         items = tables.stage(_distinct_items(benchmark, search.shingle_words), "benchmark-items")
-        sizes = sorted(items.agg(F.collect_set("window_size")).first()[0]) or WINDOW_SIZES[:1]
+        in_use = items.select(F.inline("windows")).agg(F.collect_set("window_size")).first()[0]
+        sizes = sorted(in_use) or WINDOW_SIZES[:1]
         variants = ball(range(_BLOCK_BITS), search.radius // _BLOCKS)
         index, probes = _index(items, sizes, variants), _probes(texts, sizes)
         shingles = tables.stage(_weighted_shingles(items, search.shingle_words), "benchmark-shingles")
@@ -113,7 +117,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, id_col: st
 
 def _parts(items: DataFrame, max_windows: int) -> list[Column]:
     """Conditions that divide the items so that no part has more windows, not counting its longest item."""
-    parts, windows = 1, F.size("offsets")
+    parts, windows = 1, F.size("windows")
     while True:
         part = F.pmod(F.xxhash64("item"), F.lit(parts))
         sizes = items.groupBy(part).agg((F.sum(windows) - F.max(windows)).alias("windows"))
@@ -137,13 +141,21 @@ def _shingles(length: int) -> Column:
 
 
 def _distinct_items(benchmark: DataFrame, min_words: int) -> DataFrame:
-    """``item, item_id, words``, with the ``window_size`` and the ``offsets`` of the windows that cover the item."""
+    """``item, item_id, words``, and the ``windows`` that cover the item, as ``window_size`` and ``position``."""
     worded = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= min_words)
     items = worded.groupBy("words").agg(F.min("item_id").alias("item_id"))
-    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= F.size("words")))
-    last, step = F.size("words") - F.col("window_size"), (F.col("window_size") / 8 + 1).cast("int")
-    items = items.withColumns({"item": F.unhex(F.md5(F.array_join("words", " "))), "window_size": size})
-    return items.withColumn("offsets", F.array_union(F.sequence(F.lit(0), last, step), F.array(last)))
+    return items.withColumns({"item": F.unhex(F.md5(F.array_join("words", " "))), "windows": _cover(F.size("words"))})
+
+
+def _cover(words: Column) -> Column:
+    def windows(size: Column, step: Column) -> Column:
+        positions = F.array_union(F.sequence(F.lit(0), words - size, step), F.array(words - size))
+        return F.transform(positions, lambda position: F.struct(*named(window_size=size, position=position)))
+
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= words)
+    size, shorter = (F.try_element_at(fitting, F.lit(place)) for place in (-1, -2))
+    ends = F.when(shorter >= SHORTEST_END_WINDOW, windows(shorter, step=words)).otherwise(F.array())
+    return F.concat(windows(size, step=(size / 8 + 1).cast("int")), ends)
 
 
 def _with_block_keys(windows: DataFrame) -> DataFrame:
@@ -154,7 +166,7 @@ def _with_block_keys(windows: DataFrame) -> DataFrame:
 
 
 def _index(items: DataFrame, sizes: list[int], variants: list[int]) -> DataFrame:
-    starts = _hashed(items).select("item", "window_size", "hashes", F.explode("offsets").alias("position"))
+    starts = _hashed(items).select("item", "hashes", F.inline("windows"))
     blocks = _with_block_keys(with_window_fingerprints(starts, sizes).where("size = window_size"))
     return blocks.withColumn("flips", F.explode(longs(variants))).selectExpr(
         "block_key ^ flips AS block_key",

@@ -1,12 +1,13 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 import regex
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import decontamination, queries
 from ledgerloom.llm.decontamination import WINDOW_SIZES, LeakSearch, drop_contaminated, find_leaks, flag_contaminated
 from ledgerloom.llm.window_hashes import with_window_fingerprints
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_text, made_up_words, with_clashing_columns
@@ -35,10 +36,11 @@ def plain_leaks(docs: list[list[str]], items: list[list[str]], search: LeakSearc
 
     spread, best = Counter(shingle for item in items for shingle in shingles(item)), {}
     for item_id, item in enumerate(items):
-        size = max(size for size in WINDOW_SIZES if size <= len(item))
-        offsets = {*range(0, len(item) - size, size // 8 + 1), len(item) - size}
-        indexed = {offset: fingerprint(item[offset : offset + size]) for offset in offsets}
-        for doc_id, doc in enumerate(docs):
+        *_, shorter, size = (size for size in WINDOW_SIZES if size <= len(item))
+        offsets = {size: {*range(0, len(item) - size, size // 8 + 1), len(item) - size}}
+        offsets |= {shorter: {0, len(item) - shorter}} if shorter >= decontamination.SHORTEST_END_WINDOW else {}
+        for size, (doc_id, doc) in product(offsets, enumerate(docs)):
+            indexed = {offset: fingerprint(item[offset : offset + size]) for offset in offsets[size]}
             for position in range(len(doc) - size + 1):
                 window = fingerprint(doc[position : position + size])
                 for start in (position - at for at in indexed if (window ^ indexed[at]).bit_count() <= search.radius):
@@ -82,6 +84,13 @@ def test_most_long_items_with_one_changed_word_are_found(spark):
     assert find_leaks(docs, benchmark(spark, map(" ".join, items))).where("doc_id = item_id").count() >= 54
 
 
+def test_an_item_is_found_with_a_seventh_cut_off_either_end(spark):
+    items = [made_up_words(n, n) for n in range(21, 120)]
+    parts = [item[len(item) // 7 :] if n % 2 else item[: -(len(item) // 7)] for n, item in enumerate(items)]
+    found = find_leaks(documents(spark, [*map(" ".join, parts)]), benchmark(spark, map(" ".join, items)))
+    assert rows_of(found, "doc_id", "item_id") == [(n, n) for n in range(len(items))]
+
+
 def test_the_sample_is_flagged_exactly_where_it_quotes_an_item(spark, sample_dir):
     def plain(name: str) -> dict[int, str]:
         rows = queries.read_corpus_table(spark, sample_dir, name).collect()
