@@ -61,7 +61,8 @@ def drop_near_duplicates(
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     leaders = _leaders(members, max_distance).where("leads").select(F.col("leader").alias(key))
     other_columns = F.xxhash64(F.to_json(F.struct("*").dropFields(text_col)))
-    keyed = docs.withColumns({key: row_key(id_col, text_col), copy: other_columns})
+    # With exactly the leaders' type, the join needs no cast and can use the window's shuffle.
+    keyed = docs.withColumns({key: row_key(id_col, text_col).cast(leaders.schema[key].dataType), copy: other_columns})
     numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
     return numbered.where(F.col(copy) == 1).join(leaders, key, "left_semi").drop(key, copy)
 

@@ -12,7 +12,7 @@ from ledgerloom.llm.simhash import drop_near_duplicates, group_near_duplicates,
 from ledgerloom.sources.scratch import WorkingTables
 from ledgerloom.sources.tables import table_path
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_text, with_clashing_columns
-from tests.support.comparing import rows_of
+from tests.support.comparing import plan_of, rows_of
 
 ALL_BITS = (1 << 64) - 1
 
@@ -87,5 +87,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert rows_of(group_near_duplicates(docs), "doc_id", "component_id") == expected
 
 
+def test_texts_are_shuffled_once_when_the_leaders_cannot_be_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(drop_near_duplicates(documents(spark, ["a text"])))
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plan)) == 1
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
