@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from heapq import heapify, heappop, heappush
@@ -66,16 +66,7 @@ def encode(
     Null and empty texts have no ids. The string of an added token, such as ``<|endoftext|>``, becomes that token.
     Where the best merge fits in several places, the leftmost comes first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
-    too_new = _too_new_characters()
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(BpeVocabulary(**shared.value), too_new)
-        for texts in in_slices(batches):
-            yield pa.array([encoder.encode(text) for text in decoded(texts)], pa.list_(pa.int32()))
-
-    return docs.withColumn(output_col, token_ids(utf8(text_col)))
+    return docs.withColumn(output_col, F.arrow_udf(_encoding(docs, vocabulary), "array<int>")(utf8(text_col)))
 
 
 def decode(
@@ -85,7 +76,7 @@ def decode(
 
     A null list gives an empty text, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.pieces, b""], pa.binary()))
+    shared = docs.sparkSession.sparkContext.broadcast(_piece_table(vocabulary))
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -94,8 +85,38 @@ def decode(
     return docs.withColumn(output_col, texts(ids_col))
 
 
+def round_trip(docs: DataFrame, vocabulary: BpeVocabulary, text_col: str = "text") -> DataFrame:
+    """The same as :func:`encode` and then :func:`decode`, with one Python process per task instead of two."""
+    id_lists = _encoding(docs, vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(_piece_table(vocabulary))
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in id_lists(batches):
+            yield pa.StructArray.from_arrays([lists, _concatenate(lists, shared.value)], ["token_ids", "decoded"])
+
+    result = both(utf8(text_col))
+    return docs.withColumns({name: result[name] for name in ("token_ids", "decoded")})
+
+
+def _encoding(docs: DataFrame, vocabulary: BpeVocabulary) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """A function for tasks that turns batches of texts into batches of lists of ids."""
+    shared, too_new = docs.sparkSession.sparkContext.broadcast(vars(vocabulary)), _too_new_characters()
+
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _Encoder(BpeVocabulary(**shared.value), too_new)
+        for texts in in_slices(batches):
+            yield pa.array([encoder.encode(text) for text in decoded(texts)], pa.list_(pa.int32()))
+
+    return token_ids
+
+
+def _piece_table(vocabulary: BpeVocabulary) -> pa.Array:
+    """The bytes of each id, and last an empty piece that stands for every unknown id."""
+    return pa.array([*vocabulary.pieces, b""], pa.binary())
+
+
 def _concatenate(lists: pa.Array, pieces: pa.Array) -> pa.Array:
-    """The text of each list of ids. The last piece is empty and stands for every unknown id."""
     ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(pieces) - 1
     chosen = pieces.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
     offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)

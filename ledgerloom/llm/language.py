@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import decoded, utf8
+from ledgerloom.llm.texts import decoded, in_slices, utf8
 
 UNDETERMINED = "und"
 
@@ -143,8 +143,9 @@ def _predictor(docs: DataFrame, model: LanguageModel):
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("lang_pred string, score double, known_share double")
-    def predict(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(_predict(decoded(texts), LanguageModel(**shared.value)), _PREDICTION)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            yield pa.StructArray.from_arrays(_predict(decoded(texts), LanguageModel(**shared.value)), _PREDICTION)
 
     return predict
 

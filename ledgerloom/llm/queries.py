@@ -96,8 +96,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = byte_bpe_vocabulary(tokenizer_dir)
-    restored = bpe.decode(bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    restored = bpe.round_trip(read_corpus_table(spark, data_dir, "documents"), byte_bpe_vocabulary(tokenizer_dir))
     return restored.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

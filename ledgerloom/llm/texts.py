@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Hashable, Iterator
 from itertools import repeat
 from typing import Any, AnyStr
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -62,16 +63,19 @@ def shingle_hashes(text: bytes, length: int) -> Iterator[np.ndarray]:
 
 
 class WordCache(dict):
-    """``cache[word]`` is ``compute(word)``. Short words are remembered, and all are forgotten when it is full."""
+    """``cache[word]`` is ``compute(word)``. Short words are remembered, and all are forgotten when it is full.
+
+    ``compute`` is a method of the cache's owner. It is held weakly, so both are freed as soon as their task ends.
+    """
 
     _CAPACITY = 500_000
     _LONGEST_WORD = 64
 
     def __init__(self, compute: Callable[[Any], Any]) -> None:
-        self._compute = compute
+        self._compute = WeakMethod(compute)
 
     def __missing__(self, word: Hashable) -> Any:
-        value = self._compute(word)
+        value = self._compute()(word)
         if len(word) <= self._LONGEST_WORD:
             if len(self) >= self._CAPACITY:
                 self.clear()

@@ -48,8 +48,10 @@ def unigram_tokenizer(vocabulary: UnigramVocabulary) -> Tokenizer:
     return tokenizer
 
 
-def test_odd_rows_encode_as_in_the_library_and_come_back(spark, vocabulary, library):
-    restored = bpe.decode(bpe.encode(with_clashing_columns(documents(spark, TEXTS)), vocabulary), vocabulary)
+@pytest.mark.parametrize("at_once", [False, True])
+def test_odd_rows_encode_as_in_the_library_and_come_back(spark, vocabulary, library, at_once):
+    docs = with_clashing_columns(documents(spark, TEXTS))
+    restored = bpe.round_trip(docs, vocabulary) if at_once else bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     rows = sorted(restored.collect(), key=lambda row: row.doc_id)
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in TEXTS]
     assert [row.token_ids for row in rows] == expected
