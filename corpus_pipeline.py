@@ -44,8 +44,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text counts as an empty one, and columns that already have these names are replaced.
     """
-    vocabulary = byte_bpe_vocabulary()
-    restored = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    restored = bpe.round_trip(docs, byte_bpe_vocabulary())
     checks = {"n_tokens": F.size("token_ids").cast("long"), "restores_text": F.expr("decoded = coalesce(text, '')")}
     return restored.withColumns(checks).drop("text", "decoded")
 
