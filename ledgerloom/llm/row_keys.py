@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,13 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
 
+def number_copies(docs: DataFrame, identity: Column, key_col: str, copy_col: str, text_col: str) -> DataFrame:
+    """Add ``identity`` as ``key_col``, and number the rows that share it from 1, by a hash of all but their text."""
+    other_columns = F.xxhash64(F.to_json(F.struct("*").dropFields(text_col)))
+    keyed = docs.withColumns({key_col: identity, copy_col: other_columns})
+    return keyed.withColumn(copy_col, F.row_number().over(Window.partitionBy(key_col).orderBy(copy_col)))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

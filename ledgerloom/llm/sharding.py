@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.row_keys import unused_name
+from ledgerloom.llm.row_keys import number_copies, unused_name
 from ledgerloom.llm.texts import utf8
 from ledgerloom.operators.lookup import join_salted
 from ledgerloom.sources.scratch import WorkingTables, stage
@@ -32,23 +32,23 @@ def assign_shards(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """A manifest with one row per input row: its id, ``size``, ``text_crc32``, ``shard`` and ``slot``.
+    """A manifest with one row per input row: its id, ``size``, ``text_crc32``, ``group``, ``shard`` and ``slot``.
 
     The size is the text's UTF-8 bytes plus ``row_overhead``, and a null text counts as an empty one. Equal texts,
-    and so repeated rows, share a shard even if they overfill it. Slots number a shard's rows from 0 without gaps.
-    Hashes of the texts decide ties. No text is shuffled, and a task holds about ``lot_groups_per_shard`` sizes
-    for each shard.
+    and so repeated rows, are a group and share a shard even if they overfill it. Slots number a shard's rows from 0
+    without gaps, and rows with the same id and text follow each other. Hashes of the texts decide ties. No text is
+    shuffled, and a task holds about ``lot_groups_per_shard`` sizes for each shard.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    sized = docs.select(F.col(id_col).alias("id"), F.xxhash64(utf8(text_col)).alias("group"), *_measures(text_col))
+    sized = docs.select(F.col(id_col).alias("id"), _group(text_col), *_measures(text_col))
     rows = stage(sized.withColumn("size", F.col("size") + row_overhead), "sizes")
     with WorkingTables(docs.sparkSession) as tables:
         groups = tables.stage(rows.groupBy("group").agg(F.sum("size").alias("size")), "groups")
         placed = _place(groups, shards, shards * lot_groups_per_shard, tables)
         placed = stage(placed.select("group", "shard"), "placed-groups")
     slotted = _with_slots(join_salted(rows, placed, "group", spread_by="id"))
-    return slotted.select(F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot")
+    return slotted.select(F.col("id").alias(id_col), "size", "text_crc32", "group", "shard", "slot")
 
 
 def write_shards(
@@ -56,17 +56,16 @@ def write_shards(
 ) -> None:
     """Write the documents, with their ``slot``, to a new Parquet table that has a folder per ``shard``.
 
-    Each file holds a run of slots in order, so a shard of any size is written by many tasks.
+    Each file holds a run of slots in order, so a shard of any size is written by many tasks. Rows with the same id
+    and text take their slots in the order of a hash of their other columns.
     """
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-
-    def numbered(rows: DataFrame, checksum: Column) -> DataFrame:
-        identity = F.struct(F.col(id_col).alias("id"), checksum.alias("checksum"))
-        keyed = rows.withColumns({key: identity, copy: F.xxhash64(F.to_json(F.struct("*")))})
-        return keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
-
-    places = numbered(manifest, F.col("text_crc32")).select(key, copy, "shard", "slot")
-    rows = numbered(docs.drop("shard", "slot"), F.crc32(utf8(text_col))).join(places, [key, copy]).drop(key, copy)
+    docs, key, copy = docs.drop("shard", "slot"), unused_name(docs, "key"), unused_name(docs, "copy")
+    by_key = manifest.groupBy(F.struct(id_col, "group").alias(key))
+    places = by_key.agg(F.min("shard").alias("shard"), F.min("slot").alias("slot"))
+    # With exactly the manifest's type, the join needs no cast and can use the window's shuffle.
+    identity = F.struct(id_col, _group(text_col)).cast(places.schema[key].dataType)
+    placed = number_copies(docs, identity, key, copy, text_col).join(places, key)
+    rows = placed.withColumn("slot", F.col("slot") + F.col(copy) - 1).drop(key, copy)
     rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(path, None, "shard")
 
 
@@ -101,6 +100,10 @@ def largest_differencing(sizes: Sequence[int], loads: Sequence[int]) -> list[int
     return [root - count for root in joined_to[:count]]
 
 
+def _group(text_col: str) -> Column:
+    return F.xxhash64(utf8(text_col)).alias("group")
+
+
 def _measures(text_col: str) -> list[Column]:
     return [F.octet_length(utf8(text_col)).cast("long").alias("size"), F.crc32(utf8(text_col)).alias("text_crc32")]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.hamming import ball, distance, longs, mask_of
-from ledgerloom.llm.row_keys import row_key, unused_name
+from ledgerloom.llm.row_keys import number_copies, row_key, unused_name
 from ledgerloom.llm.texts import shingle_hashes, utf8
 from ledgerloom.operators.lookup import join_salted
 from ledgerloom.sources.scratch import WorkingTables, stage
@@ -60,10 +60,9 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, id_col, text_col)
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     leaders = _leaders(members, max_distance).where("leads").select(F.col("leader").alias(key))
-    other_columns = F.xxhash64(F.to_json(F.struct("*").dropFields(text_col)))
     # With exactly the leaders' type, the join needs no cast and can use the window's shuffle.
-    keyed = docs.withColumns({key: row_key(id_col, text_col).cast(leaders.schema[key].dataType), copy: other_columns})
-    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
+    identity = row_key(id_col, text_col).cast(leaders.schema[key].dataType)
+    numbered = number_copies(docs, identity, key, copy, text_col)
     return numbered.where(F.col(copy) == 1).join(leaders, key, "left_semi").drop(key, copy)
 
 

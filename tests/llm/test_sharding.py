@@ -72,6 +72,16 @@ def test_odd_rows_are_measured_and_written(spark, tmp_path):
     assert rows_of(written, "doc_id", "text", "key") == rows_of(docs, "doc_id", "text", "key")
 
 
+def test_texts_with_the_same_id_and_checksum_are_written_to_their_own_shards(spark, tmp_path):
+    texts = ["plumless", "buckeroo"]
+    assert zlib.crc32(texts[0].encode()) == zlib.crc32(texts[1].encode())
+    docs = spark.createDataFrame([(1, texts[n % 2], n) for n in range(20)], "doc_id long, text string, extra int")
+    write_shards(docs, assign_shards(docs, 2), str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert len(set(rows_of(written, "shard", "text"))) == 2
+    assert rows_of(written, "shard", "slot") == [(shard, slot) for shard in range(2) for slot in range(10)]
+
+
 def test_an_empty_table_and_no_shards(spark):
     assert assign_shards(documents(spark, []), 3).count() == 0
     with pytest.raises(ValueError, match="at least one"):
