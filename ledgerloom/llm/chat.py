@@ -54,12 +54,14 @@ def format_conversations(
     repeated row is a turn of its own. The system turn is a conversation's first, if it has that role.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    tokens = F.coalesce(tokens_col, F.lit(0)) if tokens_col else F.regexp_count(text, F.lit(_PIECE))
+    given_tokens = F.coalesce(tokens_col, F.lit(0)) if tokens_col else F.lit(None)
     rows = turns.select(
         *named(conversation=F.struct("conv_id"), order=F.struct(F.isnull("turn").alias("last"), "turn")),
-        *named(role=F.coalesce("role", F.lit("")), text=text, tokens=tokens.cast("long") + _TEMPLATE_TOKENS),
+        *named(role=F.coalesce("role", F.lit("")), text=text, tokens=given_tokens.cast("long")),
     )
-    turn = F.struct("order", "role", "text", "tokens", "is_new", "opens")
+    # Tokens are estimated after the rows are placed in sections, because placing them reads them several times.
+    tokens = F.coalesce("tokens", F.regexp_count("text", F.lit(_PIECE))) + _TEMPLATE_TOKENS
+    turn = F.struct("order", "role", "text", tokens.alias("tokens"), "is_new", "opens")
     placed = _in_sections(rows, budget).withColumn("conv_id", F.col("conversation.conv_id"))
     by_section = placed.groupBy("conv_id", "section", "n_sections")
     sections = by_section.agg(F.sort_array(F.collect_list(turn)).alias("turns")).withColumns(

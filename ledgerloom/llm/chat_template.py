@@ -7,6 +7,8 @@ One that already has backslashes there gets one more, which makes the escape rev
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,12 +21,15 @@ CONTROL_STRINGS = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>
 
 def escape(text: Column) -> Column:
     """The text without any control string."""
-    return F.regexp_replace(text, _first_character(followed_by=""), r"$0\\")
+    # Looking for a character is far cheaper than the pattern, and most texts have none of these.
+    may_hold_one = reduce(or_, map(text.contains, sorted({control[0] for control in CONTROL_STRINGS})))
+    return F.when(may_hold_one, F.regexp_replace(text, _first_character(followed_by=""), r"$0\\")).otherwise(text)
 
 
 def unescape(text: Column) -> Column:
     """The inverse of :func:`escape`."""
-    return F.regexp_replace(text, "(" + _first_character(followed_by=r"\\") + r")\\", "$1")
+    restored = F.regexp_replace(text, "(" + _first_character(followed_by=r"\\") + r")\\", "$1")
+    return F.when(text.contains("\\"), restored).otherwise(text)
 
 
 def header(role: Column) -> Column:
