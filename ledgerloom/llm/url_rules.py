@@ -65,11 +65,17 @@ def judge_urls(
     )
 
 
-def keep_allowed(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_col: str = "url") -> DataFrame:
-    """The rows, unchanged and repeated ones too, whose URL :func:`judge_urls` allows."""
-    key, url = unused_name(pages, "key"), F.coalesce(url_col, F.lit(""))
-    verdicts = judge_urls(pages.select(url.alias(key)).distinct(), rules, default, id_col=key, url_col=key)
-    return pages.join(verdicts.where(F.col("verdict") != ALLOW).select(key), url == F.col(key), "left_anti")
+def keep_allowed(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_col: str = "url", id_col: str = "page_id"
+) -> DataFrame:
+    """The rows, unchanged and repeated ones too, whose URL :func:`judge_urls` allows.
+
+    If the table has the id column, verdicts come back by id and URL, so a URL of very many rows is no hot key.
+    """
+    key, ids = unused_name(pages, "key"), [F.col(id_col).alias("id")] if id_col in pages.columns else []
+    identity = F.struct(*ids, F.col(url_col).alias("url"))
+    verdicts = judge_urls(pages.select(identity.alias(key)).distinct(), rules, default, key, f"{key}.url")
+    return pages.join(verdicts.where(F.col("verdict") != ALLOW).select(key), identity == F.col(key), "left_anti")
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:

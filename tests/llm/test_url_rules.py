@@ -57,6 +57,17 @@ def test_the_filter_keeps_allowed_rows_as_they_are(spark):
     assert (rows_of(kept, "url"), kept.columns) == ([urls[0], *urls[2:]], pages.columns)
 
 
+def test_pages_that_share_a_url_are_filtered_by_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    allowed = [(page_id, "x://a.org/fr/") for page_id in (None, *range(200))]
+    blocked = [(None, None), (1, None), (1, "x://a.net/"), (None, "x://a.net/")]
+    pages = spark.createDataFrame(allowed + blocked, "page_id long, url string")
+    kept = keep_allowed(pages, spark.createDataFrame(list(queries.URL_RULES), RULE_COLUMNS), default="block")
+    rows = rows_of(kept.selectExpr("*", "spark_partition_id() AS task"))
+    assert [row[:2] for row in rows] == allowed
+    assert len({row[2] for row in rows}) > 4
+
+
 def test_empty_tables(spark):
     assert judged(spark, [], queries.URL_RULES) == []
     assert judged(spark, [(1, "x://a.test")], [], default="block") == [(1, "a.test", "", None, "block")]
