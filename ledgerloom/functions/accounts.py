@@ -5,6 +5,8 @@ Income is positive and costs are negative, so every profit line is a plain sum o
 
 from __future__ import annotations
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ KPI_CODES = {
     "opex": ("6001", "6002", "6003", "6004", "6005", "6006"),
 }
 
-CODE_DIGITS = "[0-9]{3,6}"
+_SHORTEST_CODE, _LONGEST_CODE = 3, 6
+CODE_DIGITS = f"[0-9]{{{_SHORTEST_CODE},{_LONGEST_CODE}}}"
 LAST_ACCOUNT_NUMBER = 999_999
 
 
@@ -50,7 +53,8 @@ def is_code(text: Column) -> Column:
 
 def account_number(text: Column) -> Column:
     """The value of a code, so that ``' 4001'`` and ``'004001'`` are both 4001. Null for other text."""
-    is_bare = text.rlike(rf"^{CODE_DIGITS}\z")
+    # Nearly all codes are bare digits, which are recognised without a regular expression.
+    is_bare = F.octet_length(text).between(_SHORTEST_CODE, _LONGEST_CODE) & (F.ltrim(text, F.lit(digits)) == "")
     return F.when(is_bare, text).when(is_code(text), trimmed(text)).cast("int")
 
 

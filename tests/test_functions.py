@@ -28,6 +28,12 @@ def test_safe_names(spark):
     check(spark, text.safe_name, [(" Actual P&L 2024 ", "actual_p_l_2024"), ("Übersicht__1", "bersicht_1"), ("&", "")])
 
 
+def test_only_three_to_six_ascii_digits_have_an_account_number(spark):
+    codes = [("000", 0), ("999999", 999_999), ("004001", 4001), ("401\n", 401), ("\xa04001", 4001)]
+    others = [None, "", "12", "1234567", "+401", "-401", "4e2", "40.1", "40 1", "401x", "٤٠١", "４0"]
+    check(spark, accounts.account_number, [*codes, *((other, None) for other in others)])
+
+
 def test_accounting_text_becomes_money(spark):
     readable = {
         "7,250": "7250",
