@@ -6,7 +6,6 @@ import re
 import sys
 from collections.abc import Iterator
 from itertools import islice
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -134,13 +133,16 @@ def by_file_id(rows: DataFrame) -> DataFrame:
 
 def _with_empty_files(files: DataFrame) -> DataFrame:
     """Add the files of no length, which Spark lists but gives no row, so that they are reported as unreadable."""
-    # The listing stays in the JVM unless such a file exists.
+    # The listing stays in the JVM. Only the paths of such files come into Python, which asks for their times.
     spark, listed = files.sparkSession, files._jdf.inputFiles()
     if files.count() == len(listed):
         return files
-    paths = pa.table({"path": [unquote(uri).replace(":///", ":/", 1) for uri in listed]})
-    storage = Storage(spark)
-    skipped = spark.createDataFrame(paths).subtract(files.select("path")).collect()
+    jvm, storage = spark.sparkContext._jvm, Storage(spark)
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    sequence = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed)
+    uris = DataFrame(spark._jsparkSession.createDataset(sequence, as_text).toDF(), spark)
+    path = F.regexp_replace(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))), "^([^/]*):///", "$1:/")
+    skipped = uris.select(path).subtract(files.select("path")).collect()
     empty = [(path, storage.modified_at(path), 0, b"") for (path,) in skipped]
     return files.union(spark.createDataFrame(empty, files.schema))
 
