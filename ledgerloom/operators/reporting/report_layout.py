@@ -36,7 +36,7 @@ STANDARD_LINES = (
 
 _LINE = ["line_code", "line_order", "label", "line_type"]
 _SIDES = ("actual", "budget")
-# Ranges and account numbers meet by their thousand. Every total also meets every line, under a thousand of its own.
+# Ranges and account numbers meet by their thousand. One total per group also meets every line, under number -1.
 _BUCKET_SIZE, _EVERY_LINE = 1000, -1
 
 
@@ -89,10 +89,10 @@ def monthly_lines(fact: DataFrame, layout: DataFrame, ranges: DataFrame, by: Seq
     key = [*by, "year", "month_number"]
     totals = compare_scenarios(fact, [*key, "account_number"])
     totals = totals.unionByName(every_month(reported_rows(fact), by), allowMissingColumns=True)
-    is_revenue = (F.col("bucket") == _EVERY_LINE) & F.col("account_number").between(*KPI_RANGES["revenue"])
-    revenues = (_covered(side, is_revenue).alias(f"revenue_{side}") for side in _SIDES)
+    is_revenue = F.col("account_number").between(*KPI_RANGES["revenue"])
+    revenues = {f"revenue_{side}": F.sum(F.when(is_revenue, F.col(side))) for side in _SIDES}
     margins = {f"margin_{side}": ratio(F.col(side), F.col(f"revenue_{side}")) for side in _SIDES}
-    lines = _per_line(totals, layout, ranges, key, *revenues).withColumns(margins)
+    lines = _per_line(totals, layout, ranges, key, **revenues).withColumns(margins)
     earlier = {"actual": "prior_year", "margin_actual": "margin_py"}
     return with_prior_year(lines, [*by, "month_number", "line_code"], earlier).select(
         *by,
@@ -152,18 +152,24 @@ def _within(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     return bucketed.join(_by_bucket(ranges), "bucket").where(_in_range())
 
 
-def _covered(side: str, covers: Column) -> Column:
-    """Aggregate: a side's totals where ``covers`` holds, which is 0 and not null if the side has any others."""
-    return F.sum(F.when(covers, F.col(side)).when(F.col(side).isNotNull(), 0)).cast(MONEY_TOTAL)
-
+def _per_line(
+    totals: DataFrame, layout: DataFrame, ranges: DataFrame, by: Sequence[str], **group_amounts: Column
+) -> DataFrame:
+    """Totals per ``by`` and ``account_number``, added up for every line, beside aggregates of their whole group.
 
-def _per_line(totals: DataFrame, layout: DataFrame, ranges: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
-    """Totals per ``by`` and ``account_number``, added up for every line."""
+    A line that covers nothing is 0 on a side on which its group has any total, and null on any other.
+    """
     lines = layout.select(*_LINE)
     bridge = _by_bucket(ranges).join(lines, "line_code")
     bridge = bridge.unionByName(lines.withColumn("bucket", F.lit(_EVERY_LINE)), allowMissingColumns=True)
-    # With a group's totals in one task, its lines are added up there and never shuffled.
-    grouped = totals.repartition(*by) if by else totals
-    offered = grouped.withColumn("bucket", F.explode(F.array(_bucket("account_number"), F.lit(_EVERY_LINE))))
-    met = offered.join(bridge, "bucket").where(_in_range() | (F.col("bucket") == _EVERY_LINE))
-    return met.groupBy(*by, *_LINE).agg(*(_covered(side, _in_range()).alias(side) for side in _SIDES), *more)
+    # A group has one total per account number. With those in one task, its lines are added up without a shuffle.
+    group = Window.partitionBy(*by)
+    zeros = {f"zero_{side}": F.min(F.when(F.isnotnull(side), 0)) for side in _SIDES}
+    grouped = totals.withColumns({name: value.over(group) for name, value in (zeros | group_amounts).items()})
+    grouped = grouped.withColumn("leads", F.row_number().over(group.orderBy("account_number")) == 1)
+    buckets = F.array(_bucket("account_number"), F.when(F.col("leads"), _EVERY_LINE))
+    met = grouped.withColumn("bucket", F.explode(buckets)).join(bridge, "bucket")
+    amounts = {side: F.coalesce(F.sum(F.when(_in_range(), F.col(side))), F.min(f"zero_{side}")) for side in _SIDES}
+    amounts |= {name: F.min(name) for name in group_amounts}
+    by_line = met.where(_in_range() | (F.col("bucket") == _EVERY_LINE)).groupBy(*by, *_LINE)
+    return by_line.agg(*(amount.cast(MONEY_TOTAL).alias(name) for name, amount in amounts.items()))
