@@ -74,8 +74,16 @@ def sum_cents(cents: Column) -> Column:
     cheaper, but a single 64-bit total could overflow on a very large ledger, so lots of a million cents and
     the remaining cents are totalled apart and put together once per group.
     """
-    lots = F.sum(F.call_function("div", cents, F.lit(_CENTS_PER_LOT)))
-    rest = F.sum(cents % _CENTS_PER_LOT)
+    return from_lots(*map(F.sum, to_lots(cents)))
+
+
+def to_lots(cents: Column) -> tuple[Column, Column]:
+    """Cents as whole lots and the rest, two integers that can be added up over any number of steps."""
+    return F.call_function("div", cents, F.lit(_CENTS_PER_LOT)), cents % _CENTS_PER_LOT
+
+
+def from_lots(lots: Column, rest: Column) -> Column:
+    """The sums of the two parts of :func:`to_lots` as a money total."""
     return ((lots.cast("decimal(19,0)") * _CENTS_PER_LOT + rest) * _CENT).cast(MONEY_TOTAL)
 
 

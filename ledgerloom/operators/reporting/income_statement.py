@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import PNL_GROUPS
-from ledgerloom.functions.expressions import constant, named
-from ledgerloom.functions.money import MONEY_TOTAL, format_amount
+from ledgerloom.functions.expressions import constant, first_match, named
+from ledgerloom.functions.money import MONEY_TOTAL, format_amount, from_lots, to_lots
 from ledgerloom.functions.periods import MONTH_COLUMNS
 from ledgerloom.operators.model.star import with_account_attributes
 from ledgerloom.operators.reporting.measures import fill_months, reported_rows, total
+from ledgerloom.sources.spreading import spread
 
 # Each group's heading, the label of its total, and the profit line that follows it.
 SECTIONS = {
@@ -72,8 +73,8 @@ def build_statements(fact: DataFrame, accounts: DataFrame) -> DataFrame:
 def statement_lines(fact: DataFrame, accounts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The numbered lines of one statement per ``by``, year and scenario.
 
-    Each account is offered to its own line and to all fixed lines, which take it if they cover its group. One pass
-    thus yields every line, also those of sections that have no accounts.
+    Each account goes to its own line and to the fixed lines that cover its group. A statement's first account is
+    offered to all fixed lines. One pass thus yields every line, also those of sections that have no accounts.
     """
     statement = [*by, *_STATEMENT]
     group = F.col("pnl_group")
@@ -88,18 +89,31 @@ def statement_lines(fact: DataFrame, accounts: DataFrame, by: Sequence[str] = ()
             groups=F.array(group),
         )
     )
-    fixed_lines = constant(_fixed_lines(), f"array<{_LINE_TYPE}>")
+    offers = [(F.col("is_first"), _fixed_lines())]
+    offers += [(group == name, [line for line in _fixed_lines() if name in line["groups"]]) for name in SECTIONS]
+    fixed_lines = first_match((applies, constant(offer, f"array<{_LINE_TYPE}>")) for applies, offer in offers)
     lines = F.when(group.isin(*SECTIONS), F.concat(fixed_lines, F.array(own_line))).otherwise(fixed_lines)
-    covers = F.array_contains("groups", group)
-    taken = (F.sum(F.when(covers, F.col(name)).otherwise(0)).cast(MONEY_TOTAL).alias(name) for name in AMOUNT_COLUMNS)
+    lots, rests = ([f"{month}_{part}" for month in MONTH_COLUMNS] for part in ("lots", "rest"))
+    booked = (
+        F.sum(F.when(F.col("month_number") == month, F.col(part)).otherwise(0)).alias(name)
+        for part, names in (("lots", lots), ("rest", rests))
+        for month, name in enumerate(names, 1)
+    )
+    taken = (F.sum(F.when(F.col("covers"), F.col(name)).otherwise(0)).alias(name) for name in (*lots, *rests))
+    parts = ([*map(F.col, names), sum(map(F.col, names))] for names in (lots, rests))
+    amounts = zip(AMOUNT_COLUMNS, map(from_lots, *parts))
     down_the_page = Window.partitionBy(*statement).orderBy("section", "slot", "account")
     has_amounts = F.col("slot") >= _ACCOUNTS
+    # Amounts stay integers until their line is complete.
+    in_lots = {name: part.cast("bigint") for name, part in zip(("lots", "rest"), to_lots(F.col("cents")))}
+    wide = reported_rows(fact).withColumns(in_lots).groupBy(*statement, "account_code").agg(*booked)
     # One shuffle by statement serves all further steps.
-    monthly = consolidate(fact, by).repartition(*(by or _STATEMENT))
-    wide = monthly.groupBy(*statement, "account_code").agg(*_month_sums(F.col("amount")))
+    wide = spread(wide, *by, weight=2) if by else wide.repartition(*_STATEMENT)
     return (
         with_account_attributes(wide, accounts, "account_name", "pnl_group")
+        .withColumn("is_first", F.row_number().over(Window.partitionBy(*statement).orderBy("account_code")) == 1)
         .select("*", F.inline(lines))
+        .withColumn("covers", F.array_contains("groups", group))
         .groupBy(*statement, "section", "slot", "row_style", "account", "line_item")
         .agg(*taken)
         .select(
@@ -108,7 +122,7 @@ def statement_lines(fact: DataFrame, accounts: DataFrame, by: Sequence[str] = ()
             "row_style",
             "account",
             "line_item",
-            *(F.when(has_amounts, F.col(name)).alias(name) for name in AMOUNT_COLUMNS),
+            *(F.when(has_amounts, amount).alias(name) for name, amount in amounts),
         )
     )
 

@@ -18,7 +18,7 @@ from ledgerloom.operators.statements.cleaning import FIRST_MONTH_CELL, STATEMENT
 from ledgerloom.sources import xlsx_writer
 from ledgerloom.sources.releases import Release, publish
 from ledgerloom.sources.storage import child
-from ledgerloom.sources.workbooks import read_workbook_files, scan_workbooks, write_loose_files
+from ledgerloom.sources.workbooks import read_loose_files, scan_workbooks, write_loose_files
 
 WORKBOOKS_FOLDER = "workbooks"
 
@@ -36,7 +36,7 @@ def export_statements(fact: DataFrame, accounts: DataFrame, location: str) -> Re
     The table ``files`` gives each entity's ``name``, which is safe on any file system and shared with no other.
     """
     with publish(fact.sparkSession, location) as draft:
-        lines = statement_lines(fact, accounts, by=["entity"])
+        lines = _as_cells(statement_lines(fact, accounts, by=["entity"]))
         workbooks = lines.groupBy("entity").applyInArrow(_as_workbook, "entity string, content binary")
         files = draft.stage(workbooks.withColumn("name", _unique_name(F.col("entity"))), "workbooks")
         draft.add_table("files", files.select("entity", "name"))
@@ -45,10 +45,13 @@ def export_statements(fact: DataFrame, accounts: DataFrame, location: str) -> Re
 
 
 def read_statements(export: Release) -> DataFrame:
-    """The lines below the header of every exported sheet, decoded from the files. A damaged file is an error."""
-    scan = scan_workbooks(read_workbook_files(export.spark, child(export.folder, WORKBOOKS_FOLDER)))
-    is_line = F.when(F.col("error").isNotNull(), F.raise_error("error")).otherwise(F.col("row_idx") > _HEADER_ROW)
-    return scan.where(is_line).withColumnRenamed("entity", "name").join(export.table("files"), "name").select(
+    """The lines below the header of every exported sheet, decoded from the files. A lost or damaged one is an error."""
+    files = read_loose_files(export.table("files"), child(export.folder, WORKBOOKS_FOLDER))
+    sent = {"file_id": F.xxhash64("name"), "file_name": F.col("name"), "arrived_at": F.lit(None).cast("timestamp_ntz")}
+    scan = scan_workbooks(files.withColumns(sent))
+    error = F.col("error")
+    is_line = F.when(error.isNotNull(), F.raise_error(error)).otherwise(F.col("row_idx") > _HEADER_ROW)
+    return scan.where(is_line).select(
         "entity",
         "sheet",
         (F.col("row_idx") - _HEADER_ROW).alias("line_order"),
@@ -61,14 +64,20 @@ def _unique_name(entity: Column) -> Column:
     return F.coalesce(F.concat(F.left(safe_name(entity), F.lit(40)), F.lit("-"), F.md5(entity)), F.lit("no_entity"))
 
 
+def _as_cells(lines: DataFrame) -> DataFrame:
+    """Spark prints the amounts, because making a Python object of each costs more than writing the file."""
+    amounts = F.array_join(F.array(*AMOUNT_COLUMNS).cast("array<string>"), ",", "").alias("amounts")
+    bold = F.col("row_style").isin("section", "total").alias("bold")
+    return lines.select("entity", "year", "scenario", "line_order", "account", "line_item", amounts, bold)
+
+
 def _as_workbook(lines: pa.Table) -> pa.Table:
     """One entity's lines, of which the calendar and the chart of accounts bound the number, as one file."""
     entity, sheets = lines["entity"][0].as_py(), {}
-    in_order = sorted(lines.to_pylist(), key=itemgetter("year", "scenario", "line_order"))
-    cells_of = itemgetter("account", "line_item", *AMOUNT_COLUMNS)
-    for (year, scenario), statement in groupby(in_order, itemgetter("year", "scenario")):
+    in_order = sorted(zip(*(column.to_numpy().tolist() for column in lines.drop_columns("entity").columns)))
+    for (year, scenario), statement in groupby(in_order, itemgetter(0, 1)):
         name = f"{scenario.title()} P&L {year:04d}"
-        rows = [(cells_of(line), line["row_style"] in ("section", "total")) for line in statement]
-        sheets[name] = [([f"{entity or 'No entity'}: {name}"], True), (STATEMENT_COLUMNS, True), *rows]
+        rows = [((account, label), amounts.split(","), bold) for *_, account, label, amounts, bold in statement]
+        sheets[name] = [([f"{entity or 'No entity'}: {name}"], (), True), (STATEMENT_COLUMNS, (), True), *rows]
     content = xlsx_writer.write_workbook(sheets, _COLUMN_WIDTHS)
-    return pa.table({"entity": pa.array([entity], pa.string()), "content": [content]})
+    return pa.table({"entity": pa.array([entity], pa.string()), "content": pa.array([content], pa.binary())})

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 import sys
+import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources import xlsx
+from ledgerloom.sources.spreading import spread
 from ledgerloom.sources.storage import Storage, child
 from ledgerloom.sources.tables import SCHEMAS, is_table_path
 
@@ -33,6 +37,8 @@ _SCAN_SCHEMA = pa.schema(
 _SENDER = ["entity", "file_name", "arrived_at"]
 _ROWS_PER_BATCH = 4096
 _BATCHES_HELD = 16
+_FILES_PER_BATCH = 256
+_PARALLEL_RENAMES = 16
 
 # The decoder travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -76,18 +82,45 @@ def describe_loose_files(files: DataFrame, root: str) -> DataFrame:
 def write_loose_files(files: DataFrame, folder: str) -> None:
     """Write each ``content``, a zip archive without comment, as ``<name>/<name>.xlsx`` in a new folder.
 
-    Spark's text writer does it, so the executors write to any file system and lost tasks leave nothing behind. It
-    ends each record with a line break, which the archive is told to expect as a comment of one byte.
+    On a local or mounted file system, the tasks put each file in its place. Any other is reached through Spark's text
+    writer, whose files have to be renamed afterwards. That ends each record with a line break, so on both the archive
+    gets one as its comment.
     """
-    archive = F.overlay("content", F.lit(b"\x01\x00"), F.length("content") - 1)
-    files.select("name", archive.cast("string")).write.partitionBy("name").text(folder, compression="none")
-    storage = Storage(files.sparkSession)
-    for part in storage.data_files(folder):
-        written = part.rpartition("/")[0]
-        if (name := written.rpartition("/")[2]).startswith("name="):
-            name = name.removeprefix("name=")
-            storage.rename(part, child(written, f"{name}.xlsx"))
-            storage.rename(written, child(folder, name))
+    archive = F.overlay("content", F.lit(b"\x01\x00"), F.length("content") - 1).alias("content")
+    mount = _mounted_path(files.sparkSession, folder)
+    if mount is None:
+        _write_as_text(files.select("name", archive.cast("string")), folder)
+        return
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(*batch.columns):
+                _write_whole(_loose_file(mount, name.as_py()), content.as_py() + b"\n")
+            yield batch.select(["name"])
+
+    mount.mkdir(parents=True)
+    files.select("name", archive).mapInArrow(write, "name string").write.save(format="noop", mode="append")
+
+
+def read_loose_files(files: DataFrame, folder: str) -> DataFrame:
+    """The rows with the ``content`` that :func:`write_loose_files` wrote under their ``name``, null if it is gone.
+
+    On a local or mounted file system, the tasks open the files by name, so the folder is never listed.
+    """
+    spark = files.sparkSession
+    mount = _mounted_path(spark, folder)
+    if mount is None:
+        return files.join(read_workbook_files(spark, folder).selectExpr("entity AS name", "content"), "name", "left")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+                rows = batch.slice(start, _FILES_PER_BATCH)
+                paths = (_loose_file(mount, name) for name in rows["name"].to_pylist())
+                contents = [path.read_bytes() if path.exists() else None for path in paths]
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+
+    return spread(files, "name").mapInArrow(read, StructType([*files.schema]).add("content", "binary"))
 
 
 def scan_workbooks(files: DataFrame, sheet_pattern: str | None = None, max_rows: int | None = None) -> DataFrame:
@@ -131,6 +164,39 @@ def by_file_id(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("workbook_id", "file_id")
 
 
+def _mounted_path(spark: SparkSession, folder: str) -> Path | None:
+    """The folder as the operating system names it, or None if only Hadoop can reach it."""
+    match = re.fullmatch("file:(/[^/].*)", Storage(spark).qualified(folder))
+    return Path(match[1]) if match else None
+
+
+def _loose_file(folder: Path, name: str) -> Path:
+    return folder / name / f"{name}.xlsx"
+
+
+def _write_whole(path: Path, content: bytes) -> None:
+    """Write under a hidden name first, so that no reader meets half a file, even if a task is lost or runs twice."""
+    path.parent.mkdir(exist_ok=True)
+    draft = path.with_name(f".{uuid.uuid4().hex}.draft")
+    draft.write_bytes(content)
+    draft.replace(path)
+
+
+def _write_as_text(files: DataFrame, folder: str) -> None:
+    files.write.partitionBy("name").text(folder, compression="none")
+    storage = Storage(files.sparkSession)
+
+    def put_in_place(name: str) -> None:
+        written = child(folder, f"name={name}")
+        storage.rename(next(storage.data_files(written)), child(written, f"{name}.xlsx"))
+        storage.rename(written, child(folder, name))
+
+    names = (name for (name,) in files.select("name").toLocalIterator())
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as renamers:
+        while some := list(islice(names, _FILES_PER_BATCH)):
+            list(renamers.map(put_in_place, some))
+
+
 def _with_empty_files(files: DataFrame) -> DataFrame:
     """Add the files of no length, which Spark lists but gives no row, so that they are reported as unreadable."""
     # The listing stays in the JVM. Only the paths of such files come into Python, which asks for their times.
