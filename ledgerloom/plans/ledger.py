@@ -17,11 +17,22 @@ from ledgerloom.operators.posting.rules import DEFAULT_RULES, PostingRules
 from ledgerloom.operators.reporting.income_statement import build_statements
 from ledgerloom.operators.reporting.trial_balance import net_ledger
 from ledgerloom.plans.reporting import add_standard_layout
+from ledgerloom.session import changed_settings
 from ledgerloom.sources.releases import Draft, Release, publish
+from ledgerloom.sources.spreading import spread
 from ledgerloom.sources.tables import read_tables
 
 _BY_YEAR_AND_SCENARIO = ("year", "scenario")
 
+# A task keeps a file open for each year and scenario, and so need not sort its rows, which would spill them all.
+# Small row groups bound what those files buffer. They also allow small splits, which a ledger needs because a row
+# takes only a few bytes on disk.
+_LEDGER_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    "parquet.block.size": str(8 << 20),
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+
 
 @dataclass(frozen=True)
 class PostingInputs:
@@ -58,7 +69,8 @@ def publish_model(
     That is the facts ``fact_pnl``, ``trial_balance``, ``sales_ops`` and ``headcount_ops``, by year and, where they
     have one, scenario; five ``dim_`` tables; a ``report_layout``; and the consolidated ``statements``.
     """
-    with publish(inputs.sales.sparkSession, location) as draft:
+    spark = inputs.sales.sparkSession
+    with changed_settings(spark, _LEDGER_SETTINGS), publish(spark, location) as draft:
         _add_ledger(draft, inputs, posted_at, rules)
         add_standard_layout(draft)
         draft.add_table("dim_account", inputs.accounts)
@@ -72,7 +84,9 @@ def publish_model(
         draft.add_table("dim_date", build_calendar(years_of(days)))
 
         ledger = draft.table("fact_pnl")
-        draft.add_table("trial_balance", net_ledger(ledger, inputs.accounts), _BY_YEAR_AND_SCENARIO)
+        # The calendar and the dimensions bound the number of one entity's postings.
+        by_entity = spread(ledger, "entity", weight=3)
+        draft.add_table("trial_balance", net_ledger(by_entity, inputs.accounts), _BY_YEAR_AND_SCENARIO)
         draft.add_table("statements", build_statements(ledger, inputs.accounts))
     return draft.release
 
