@@ -58,3 +58,16 @@ def test_the_model_nets_its_ledger_in_small_tasks_and_leaves_the_settings_alone(
     assert rows_of(balance.where("account_code = '4001' AND scenario = 'ACTUAL'"), "credit") == [(10,)]
     assert [tasks_of_first_grouping(rows) > 0 for rows in written if "net_amount" in rows.columns] == [True]
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("job", [posting.publish_ledger, posting.publish_model])
+def test_postings_are_written_by_year_and_scenario_without_being_sorted(spark, inputs, tmp_path, job):
+    job(inputs, str(tmp_path), POSTED_AT)
+    folders = tmp_path.glob("*/fact_pnl.parquet/year=2024/scenario=*")
+    assert sorted(folder.name for folder in folders) == ["scenario=ACTUAL", "scenario=BUDGET"]
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history = spark._jsparkSession.sharedState().statusStore()
+    latest = history.executionsList(max(history.executionsCount() - 30, 0), 30)
+    plans = (latest.apply(n).physicalPlanDescription() for n in range(latest.size()))
+    (write,) = (plan for plan in plans if re.search(rf"Arguments: file:{re.escape(str(tmp_path))}/\S+/fact_pnl", plan))
+    assert not re.search(r"year#\d+ ASC", write)
