@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.scratch import WorkingTables
+from ledgerloom.sources.spreading import spread
 from ledgerloom.sources.storage import Storage, child
 
 # Standard quoting, and no trimming, so that commas, quotes, line breaks and indents survive an export.
@@ -84,8 +85,10 @@ class Release:
         schema, file_format, paths = self.schema(name), self.outputs[name]["format"], self.segments(name)
         options = _READ_OPTIONS[file_format] | self.outputs[name].get("options", {})
         rows = self.spark.read.load(paths, file_format, schema, **options).select(*schema.names)
-        merge = self.outputs[name].get("merge")
-        return self.spark.sql(merge, rows=rows) if merge and len(paths) > 1 else rows
+        merge, spread_by = self.outputs[name].get("merge"), self.outputs[name].get("spread_by")
+        if not merge or len(paths) < 2:
+            return rows
+        return self.spark.sql(merge, rows=spread(rows, *spread_by) if spread_by else rows)
 
     def register_views(self) -> None:
         """Make every output available to the session's SQL under its name."""

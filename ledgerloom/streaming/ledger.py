@@ -22,6 +22,7 @@ from ledgerloom.operators.reporting.kpi_pack import in_pack_kpi, pack_ebitda
 from ledgerloom.operators.reporting.measures import total
 from ledgerloom.operators.reporting.trial_balance import BALANCE_KEY
 from ledgerloom.sources.releases import Draft
+from ledgerloom.sources.spreading import spread
 from ledgerloom.streaming.merged_table import MergedTable, MergeRule
 
 # How each table is merged from rows of its own shape. The derived columns need not be among them.
@@ -54,6 +55,9 @@ SELECT {", ".join(LEDGER_KEY)}, amount, sum(copies) AS copies,
 FROM {{rows}} GROUP BY ALL
 """
 
+# Fine enough to split a large entity, yet it keeps rows that are alike side by side, where they compress well.
+_COST_CENTER_MONTH = ("month_end_date", "scenario", "entity", "cost_center")
+
 
 def update_monthly_kpis(ledger: DataFrame, table: MergedTable) -> DataFrame:
     """Keep the pack's KPIs and a row count per entity, date and scenario, and return the stored table."""
@@ -77,7 +81,7 @@ def update_trial_balance(ledger: DataFrame, entities: DataFrame, accounts: DataF
         valid = with_standard_scenario(checked.where(F.col("reason").isNull()))
         return valid.select(*BALANCE_KEY, *named(postings=F.lit(1), net_amount=F.col("amount")))
 
-    return table.update_from(ledger, _merging(postings_of, _TRIAL_BALANCE))
+    return table.update_from(ledger, _merging(postings_of, _TRIAL_BALANCE, _COST_CENTER_MONTH))
 
 
 def with_rejection_reason(rows: DataFrame, entities: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -121,6 +125,13 @@ def update_repeated_postings(ledger: DataFrame, table: MergedTable) -> DataFrame
     return table.update_from(ledger, _merging(postings_of, _POSTINGS)).where(F.col("copies") > 1)
 
 
-def _merging(rows_of: Callable[[DataFrame, Draft], DataFrame], merge: str) -> MergeRule:
+def _merging(
+    rows_of: Callable[[DataFrame, Draft], DataFrame], merge: str, spread_by: tuple[str, ...] = ()
+) -> MergeRule:
     """The rule that reduces a batch's single rows by the same SQL that merges the table."""
-    return MergeRule(lambda batch, draft: batch.sparkSession.sql(merge, rows=rows_of(batch, draft)), merge)
+
+    def changes_of(batch: DataFrame, draft: Draft) -> DataFrame:
+        rows = rows_of(batch, draft)
+        return batch.sparkSession.sql(merge, rows=spread(rows, *spread_by) if spread_by else rows)
+
+    return MergeRule(changes_of, merge, spread_by)

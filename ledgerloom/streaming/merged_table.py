@@ -27,11 +27,13 @@ class MergeRule:
     """How batches change a table that has a ``month_end_date``.
 
     ``changes_of`` turns a batch into the table that this batch alone would give, and may add logs to the batch's
-    release. ``merge`` is SQL that reduces ``{rows}``, the rows of several such tables, to one.
+    release. ``merge`` is SQL that reduces ``{rows}``, the rows of several such tables, to one. If it leaves nearly
+    as many rows as it gets, ``spread_by`` names a part of its key, by which they are first dealt into small tasks.
     """
 
     changes_of: Callable[[DataFrame, Draft], DataFrame]
     merge: str
+    spread_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,7 @@ class MergedTable:
         with publish(self.spark, self.location) as draft:
             draft.add_table(ROWS, _by_date(rule.changes_of(batch, draft)))
             draft.wait()
+            draft.release.outputs[ROWS]["spread_by"] = rule.spread_by
             for name in draft.release.outputs:
                 self._append(draft.release, last, name, rule.merge if name == ROWS else None)
             draft.release.notes["batch"] = batch_id

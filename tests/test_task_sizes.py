@@ -60,6 +60,20 @@ def test_the_model_nets_its_ledger_in_small_tasks_and_leaves_the_settings_alone(
     assert spark.conf.getAll == settings
 
 
+def test_a_trial_balance_is_merged_in_more_tasks_as_it_grows(spark, inputs, tmp_path, tiny_tasks, written):
+    accounts = building.table(spark, "dim_account", [dict(account_code="4001")])
+    stored, tasks = MergedTable(spark, str(tmp_path / "table")), []
+    for amount in (1, 2, -7):
+        load = [building.booking("2024-01-31", "Actual", "4001", amount, cost_center=None)]
+        building.write_table(tmp_path / "inbox", "fact_pnl", load, f"load{amount}")
+        arrivals = watch_table(spark, tmp_path / "inbox", "fact_pnl")
+        balance = streaming.update_trial_balance(arrivals, inputs.entities, accounts, stored)
+        tasks.append(tasks_of_first_grouping(balance))
+    assert rows_of(balance, "cost_center", "postings", "debit") == [(None, 3, 4)]
+    assert tasks[1] < tasks[2]
+    assert [tasks_of_first_grouping(rows) > 0 for rows in written if "postings" in rows.columns] == [True] * 3
+
+
 @pytest.mark.parametrize("job", [posting.publish_ledger, posting.publish_model])
 def test_postings_are_written_by_year_and_scenario_without_being_sorted(spark, inputs, tmp_path, job):
     job(inputs, str(tmp_path), POSTED_AT)
