@@ -12,6 +12,7 @@ from ledgerloom.operators.model.quality import row_counts
 from ledgerloom.operators.model.standard import standardize
 from ledgerloom.operators.reporting.kpis import compare_scenarios
 from ledgerloom.operators.reporting.measures import reported_rows, total
+from ledgerloom.sources.spreading import spread
 
 # Sketch sizes: distinct counts have a standard error of 0.6%, and a quantile is within about 0.1% of the rows.
 _DISTINCT_SKETCH_BITS = 15
@@ -40,7 +41,8 @@ def sketch_ledger(fact: DataFrame) -> DataFrame:
 
 def spread_of_variances(fact: DataFrame) -> DataFrame:
     """Per year and account, estimated percentiles of how far entities missed their monthly budget."""
-    named_rows = fact.dropna(subset=["entity", "account_code"])
+    day = F.col("month_end_date")
+    named_rows = spread(fact.dropna(subset=["entity", "account_code"]), "entity", F.year(day), F.month(day))
     misses = compare_scenarios(named_rows, ["year", "account_code", "entity", "month_number"])
     return (
         misses.dropna(subset="variance_pct")

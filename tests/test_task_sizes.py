@@ -74,6 +74,18 @@ def test_a_trial_balance_is_merged_in_more_tasks_as_it_grows(spark, inputs, tmp_
     assert [tasks_of_first_grouping(rows) > 0 for rows in written if "postings" in rows.columns] == [True] * 3
 
 
+def test_monthly_variances_are_worked_out_in_more_tasks_as_the_ledger_grows(spark, tmp_path, tiny_tasks):
+    load = [building.booking("2024-01-31", "Actual", "4001", 3), building.booking("2024-01-15", "Budget", "4001", 2)]
+    tasks = []
+    for name in ("first", "second"):
+        building.write_table(tmp_path / "fact_pnl.parquet", "fact_pnl", load, name)
+        percentiles = spread_of_variances(read_table(spark, str(tmp_path), "fact_pnl"))
+        tasks.append(tasks_of_first_grouping(percentiles))
+    assert tasks[0] < tasks[1]
+    assert plan_of(percentiles).count(") Exchange") == 2
+    assert rows_of(percentiles, "observations", "p50") == [(1, 0.5)]
+
+
 @pytest.mark.parametrize("job", [posting.publish_ledger, posting.publish_model])
 def test_postings_are_written_by_year_and_scenario_without_being_sorted(spark, inputs, tmp_path, job):
     job(inputs, str(tmp_path), POSTED_AT)
