@@ -122,7 +122,7 @@ def update_repeated_postings(ledger: DataFrame, table: MergedTable) -> DataFrame
         seen = named(copies=F.lit(1), first_loaded_at=F.col("loaded_at"), last_loaded_at=F.col("loaded_at"))
         return with_standard_scenario(batch).dropna(subset="amount").select(*LEDGER_KEY, "amount", *seen)
 
-    return table.update_from(ledger, _merging(postings_of, _POSTINGS)).where(F.col("copies") > 1)
+    return table.update_from(ledger, _merging(postings_of, _POSTINGS, _COST_CENTER_MONTH)).where(F.col("copies") > 1)
 
 
 def _merging(

@@ -97,3 +97,14 @@ def test_postings_are_written_by_year_and_scenario_without_being_sorted(spark, i
     plans = (latest.apply(n).physicalPlanDescription() for n in range(latest.size()))
     (write,) = (plan for plan in plans if re.search(rf"Arguments: file:{re.escape(str(tmp_path))}/\S+/fact_pnl", plan))
     assert not re.search(r"year#\d+ ASC", write)
+
+
+def test_postings_are_counted_in_small_tasks_within_and_across_batches(spark, tmp_path, tiny_tasks, written):
+    sale = building.booking(None, "Actual", "4001", 5, None, cost_center=None)
+    building.write_table(tmp_path / "inbox", "fact_pnl", [sale, sale, sale | {"cost_center": ""}], "first")
+    building.write_table(tmp_path / "inbox", "fact_pnl", [sale | {"scenario": " actual"}], "second")
+    arrivals = watch_table(spark, tmp_path / "inbox", "fact_pnl", files_per_batch=1)
+    repeats = streaming.update_repeated_postings(arrivals, MergedTable(spark, str(tmp_path / "table")))
+    assert [tasks_of_first_grouping(rows) > 0 for rows in (*written, repeats)] == [True] * 3
+    assert plan_of(repeats).count(") Exchange") == 1
+    assert rows_of(repeats, "cost_center", "copies", "excess_amount") == [(None, 3, 10)]
